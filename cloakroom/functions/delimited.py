@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED_FIELD = f'(?s)"({_INSIDE_QUOTES})"?(.*)'

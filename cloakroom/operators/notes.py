@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.text import literal_pattern, name_words, romanize, without_letter
+from cloakroom.functions.text import literal_pattern, matches, name_words, romanize, without_letter
 from cloakroom.operators.anonymization import Anonymizer
 from cloakroom.operators.skew import skew_join, with_once
 from cloakroom.sources.scratch import Scratch
@@ -18,10 +18,9 @@ SHORTEST_OWN_VALUE = 5
 
 # Shorter strings are one typing error away from too many names, and longer ones are no names.
 _LOOSE_MATCH_LETTERS = (7, 60)
-_MOST_NAME_WORDS = 3
 
 _WORD = r"[\p{L}\p{M}]++"
-_GAP_INSIDE_NAME = r'\A(?:-|[,"]?[\h\v]{1,3}"?)\z'
+_SPACE = r"[\h\v]{1,3}"
 
 
 def scrub_own_values(records: DataFrame) -> DataFrame:
@@ -45,23 +44,24 @@ def replace_other_names(records: DataFrame, reviewed: DataFrame, anonymizer: Ano
 
     Known names come from all records and from the cells that staff labelled as names. They are found
     whatever their case, accents, script or spacing, surname first, around a nickname, or with one typing
-    error. A known given name before a known surname counts too. All spellings of a name get one fake.
-    The list of names is joined with the words of the notes, so it may be of any size.
+    error, and all spellings of a name get one fake. People who are no customers are found by a known given
+    name or surname. The list of names is joined with the words of the notes, so it may be of any size.
     """
     scratch = Scratch(records.sparkSession, "note-names")
     known = scratch.keep(_known_names(records, reviewed))
     notes = records.where(F.col("note").isNotNull()).select("record_id", "name_", "note")
     phrases = _phrases(notes)
-    distinct = scratch.keep(phrases.select("phrase", "capitalized").distinct())
-    people = scratch.keep(_people_named(distinct, known))
+    people = scratch.keep(_people_named(scratch.keep(phrases.select("phrase", "capitals").distinct()), known))
 
-    mentions = skew_join(phrases, people, ["phrase", "capitalized"])
     own = F.array_join(name_words(F.col("name_")), "")
-    is_own = [F.levenshtein(own, _letters(F.col(name)), 1) >= 0 for name in ("person", "phrase")]
-    others = mentions.where(~(is_own[0] | is_own[1]).eqNullSafe(True))
-    faked = anonymizer.anonymize(others, {"person": "name"})
+    mentions = with_once(skew_join(phrases, people, ["phrase", "capitals"]), "own", own)
+    for letters in (_letters(F.col("person")), _letters(F.col("phrase"))):
+        is_own = F.col("own").contains(letters) | (F.levenshtein("own", letters, 1) >= 0)
+        mentions = mentions.where(~is_own.eqNullSafe(True))
+
     # Of mentions that start at the same word, the longest comes first and wins.
     span = F.struct("start", (-F.col("length")).alias("order"), "length", F.col("person").alias("fake"))
+    faked = anonymizer.anonymize(mentions, {"person": "name"})
     spans = faked.groupBy("record_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     return _replace_spans(notes.join(spans, "record_id", "left"))
 
@@ -71,7 +71,7 @@ def _letters(phrase: Column) -> Column:
 
 
 def _known_names(records: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Each known ``spelling`` of a name, the ``person`` it stands for, and how often it was seen.
+    """The ``letters`` of each known spelling of a name, the ``person`` they stand for, and how often ``seen``.
 
     A spelling that is close to the one most used under the same customer id stands for that one.
     """
@@ -82,71 +82,90 @@ def _known_names(records: DataFrame, reviewed: DataFrame) -> DataFrame:
     usual = spellings.groupBy("id").agg(F.max_by("spelling", F.struct("seen", "spelling")).alias("usual"))
     person = F.when(F.levenshtein("spelling", "usual", 2) >= 0, F.col("usual")).otherwise(F.col("spelling"))
     readings = skew_join(spellings, usual, "id", "left").withColumn("person", person)
-    best = F.max_by("person", F.struct(F.col("id").isNotNull(), "seen", "person"))
-    return readings.groupBy("spelling").agg(best.alias("person"), F.sum("seen").alias("seen"))
+    best = F.max_by("person", F.struct(F.col("id").isNotNull(), "seen", "person")).alias("person")
+    return readings.groupBy(_letters(F.col("spelling")).alias("letters")).agg(best, F.sum("seen").alias("seen"))
 
 
 def _phrases(notes: DataFrame) -> DataFrame:
-    """Every run of up to three words that could be a name: its ``start``, ``length`` and romanized ``phrase``."""
+    """Every run of one to three words that could be a name: its ``start``, ``length`` and romanized ``phrase``.
+
+    ``capitals`` tells how many of its two ends are capitalized. In a single word, a capital after a small
+    letter is the trace of a lost space and counts for both.
+    """
     split = with_once(notes, "words", F.regexp_extract_all("note", F.lit(_WORD), 0))
-    split = with_once(split, "gaps", F.split("note", _WORD))
-    split = with_once(split, "plain", F.split(romanize(F.array_join("words", " ")), " "))
-    starts = split.select("*", F.posexplode("words").alias("start", "word"))
-
-    start, joined, longest = F.col("start"), F.lit(True), F.lit(1)
-    for offset in range(1, _MOST_NAME_WORDS):
-        joined &= (start + offset < F.size("words")) & F.get("gaps", start + offset).rlike(_GAP_INSIDE_NAME)
-        longest += joined.cast("int")
-    runs = starts.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-
-    length = F.col("length")
-    first, last = F.get("plain", start), F.get("plain", start + length - 1)
-    first_gap, last_gap = F.get("gaps", start + 1), F.get("gaps", start + length - 1)
-    phrase = (
-        F.when(length == 1, first)
-        .when((length == 2) & first_gap.startswith(","), F.concat_ws(" ", last, first))
-        .when((length == 3) & first_gap.endswith('"') & last_gap.startswith('"'), F.concat_ws(" ", first, last))
-        .when(~F.concat(first_gap, last_gap).rlike('[,"]'), F.array_join(F.slice("plain", start + 1, length), " "))
+    described = F.arrays_zip(
+        F.split(romanize(F.array_join("words", " ")), " ").alias("text"),
+        F.col("words").alias("typed"),
+        F.slice(F.split("note", _WORD), 1, F.size("words")).alias("gap_before"),
     )
-    capitalized = F.concat(F.col("word"), F.get("words", start + length - 1)).rlike(r"\p{Lu}")
-    return runs.select("record_id", "name_", "start", "length", phrase.alias("phrase"), capitalized.alias("capitalized"))
+    split = with_once(split, "words", described)
+    shifted = (F.slice("words", place, F.size("words")).alias(f"word_{place}") for place in (1, 2, 3))
+    windows = split.select("record_id", "name_", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
+
+    first, second, third = (F.col(f"window.word_{place}") for place in (1, 2, 3))
+
+    def run(length: int, phrase: Column, capitals: Column) -> Column:
+        return F.struct(F.lit(length).alias("length"), phrase.alias("phrase"), capitals.alias("capitals"))
 
+    def spelled(*words: Column) -> Column:
+        return F.concat_ws(" ", *(word["text"] for word in words))
+
+    def capitals(*ends: Column) -> Column:
+        return sum(word["typed"].rlike(r"\A\p{Lu}").cast("int") for word in ends)
+
+    def follows(word: Column, gap: str = f"-|{_SPACE}") -> Column:
+        return matches(word["gap_before"], gap)
+
+    pair = F.when(follows(second), spelled(first, second)).when(follows(second, f",{_SPACE}"), spelled(second, first))
+    nickname = follows(second, f'{_SPACE}"') & follows(third, f'"{_SPACE}')
+    triple = F.when(follows(second) & follows(third), spelled(first, second, third))
+    runs = F.array(
+        run(1, first["text"], 2 * first["typed"].rlike(r"\p{Ll}\p{M}*\p{Lu}").cast("int")),
+        run(2, pair, capitals(first, second)),
+        run(3, triple.when(nickname, spelled(first, third)), capitals(first, third)),
+    )
+    return windows.select("record_id", "name_", "start", F.inline(runs)).where(F.col("phrase") != "")
 
-def _with_variants(rows: DataFrame, text: str) -> DataFrame:
-    """Adds a row for the letters of ``text`` and for each way to leave one out, hashed as ``variant``.
+
+def _with_variants(rows: DataFrame) -> DataFrame:
+    """Adds a row for the ``letters`` and for each way to leave one out, hashed as ``variant``.
 
     Two texts share a variant if one has a letter more, another letter, or two letters swapped.
     """
     letters = F.col("letters")
-    sized = rows.withColumn("letters", _letters(F.col(text))).where(F.length(letters).between(*_LOOSE_MATCH_LETTERS))
+    sized = rows.where(F.length(letters).between(*_LOOSE_MATCH_LETTERS))
     places = sized.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(letters))))
-    variant = F.xxhash64(without_letter(letters, F.col("place")))
-    return places.select(*rows.columns, variant.alias("variant"))
+    return places.select(*rows.columns, F.xxhash64(without_letter(letters, F.col("place"))).alias("variant"))
+
+
+def _strangers(phrases: DataFrame, known: DataFrame) -> DataFrame:
+    """The capitalized pairs in which one word is a known part of a name, and the other ends as such parts do."""
+
+    def clues(name: str) -> Column:
+        parts = [F.substring_index(name, " ", end) for end in (1, -1)]
+        return F.posexplode(F.array(*parts, *(F.right(part, F.lit(2)) for part in parts))).alias("clue_no", "clue")
+
+    pairs = phrases.where((F.col("capitals") == 2) & matches(F.col("phrase"), r"\S+ \S+")).select("*", clues("phrase"))
+    familiar = skew_join(pairs, known.select(clues("person")).distinct(), ["clue_no", "clue"], "left_semi")
+    named = familiar.groupBy("phrase", "capitals").count().where(F.col("count") >= 3)
+    return named.withColumns({"person": F.col("phrase"), "seen": F.lit(0)})
 
 
 def _people_named(phrases: DataFrame, known: DataFrame) -> DataFrame:
     """The ``person`` whom each distinct phrase names, for those that name one."""
-    phrase = F.col("phrase")
-    capitalized = phrases.where("capitalized")
-    turned = F.concat_ws(" ", F.reverse(F.split(phrase, " ")))
-    exact = phrases.withColumn("spelling", phrase).join(known, "spelling")
-    surname_first = phrases.withColumn("spelling", turned).join(known, "spelling")
-
+    as_written = phrases.withColumn("letters", _letters(F.col("phrase")))
+    turned = phrases.withColumn("letters", F.array_join(F.reverse(F.split("phrase", " ")), ""))
     likeliest = F.max(F.struct("seen", "person")).alias("likeliest")
-    by_variant = _with_variants(known, "spelling").groupBy("variant").agg(likeliest).select("variant", "likeliest.*")
-    mistyped = skew_join(_with_variants(capitalized, "phrase"), by_variant, "variant")
-
-    unlisted = capitalized.where(F.size(F.split(phrase, " ")) == 2).withColumns({"person": phrase, "seen": F.lit(0)})
-    for end in (1, -1):
-        parts = known.select(F.substring_index("person", " ", end).alias("part")).distinct()
-        unlisted = skew_join(unlisted.withColumn("part", F.substring_index(phrase, " ", end)), parts, "part", "left_semi")
-
-    readings = [
-        rows.select("phrase", "capitalized", "person", "seen", F.lit(-rank).alias("trust"))
-        for rank, rows in enumerate((exact, surname_first, mistyped, unlisted))
-    ]
+    by_variant = _with_variants(known).groupBy("variant").agg(likeliest).select("variant", "likeliest.*")
+    mistyped = skew_join(_with_variants(as_written.where(F.col("capitals") > 0)), by_variant, "variant")
+
+    by_trust = (_strangers(phrases, known), mistyped, turned.join(known, "letters"), as_written.join(known, "letters"))
+    readings = (
+        rows.select("phrase", "capitals", "person", "seen", F.lit(trust).alias("trust"))
+        for trust, rows in enumerate(by_trust)
+    )
     best = F.max_by("person", F.struct("trust", "seen", "person")).alias("person")
-    return reduce(DataFrame.union, readings).groupBy("phrase", "capitalized").agg(best)
+    return reduce(DataFrame.union, readings).groupBy("phrase", "capitals").agg(best)
 
 
 def _replace_spans(notes: DataFrame) -> DataFrame:

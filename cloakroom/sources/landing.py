@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from cloakroom.errors import SourceError
 from cloakroom.functions.delimited import BYTE_ORDER_MARK, separator_of, split_fields, without_carriage_return
@@ -55,10 +54,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(listing).select(F.substring_index("path", "/", -1).alias("file_name"), "*")
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every ``line`` of the files, with ``file_name``, ``file_size``, ``file_time`` and the offset of its ``block``."""
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return reader.text(paths, lineSep="\n").select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("file_time"),
@@ -103,14 +102,16 @@ class Landing:
         self._fits_broadcast = (size or 0) <= broadcast_bytes
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, file_names: Sequence[str] | None = None) -> Landing:
+    def open(
+        cls, spark: SparkSession, folder: str, file_names: Sequence[str] | None = None, scratch: Scratch | None = None
+    ) -> Landing:
         """Reads the headers of a folder's files, or of the named ones. A missing or empty folder raises."""
         # Two scans must number lines alike, so their splits may not follow the count of live executors.
         if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
             spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
         paths = [folder] if file_names is None else [f"{folder}/{name}" for name in file_names]
         with reporting_errors(folder):
-            landing = cls(scan_lines(spark.read, [escape_glob(path) for path in paths]), Scratch(spark, "headers"))
+            landing = cls(scan_lines(spark, list(map(escape_glob, paths))), scratch or Scratch(spark, "headers"))
             if landing.is_empty:
                 raise FileNotFoundError("the folder holds no file with any content")
         return landing

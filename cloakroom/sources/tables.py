@@ -42,7 +42,9 @@ class Warehouse:
         self.files = FileSystem(spark, location)
         self.location = self.files.absolute(location)
         self.database = _checked(database or f"cloakroom_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", {"folder": self.location})
+        # Dropping a database removes its folder. The tables lie outside it, so that no key is lost that way.
+        own_folder = {"folder": f"{self.location}/_database"}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", own_folder)
 
     def table(self, name: str) -> Table:
         """The table of this name, which need not exist yet."""
