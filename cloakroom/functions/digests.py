@@ -25,5 +25,8 @@ def keyed_pseudonym(spark: SparkSession, value: Column, secret: Secret) -> Colum
 
 
 def digest_number(digest: Column, slot: int = 0) -> Column:
-    """One of the four independent 60-bit numbers (slots 0 to 3) in a hex SHA-256."""
-    return F.conv(F.substring(digest, 15 * slot + 1, 15), 16, 10).cast("bigint")
+    """A 60-bit number that is as unpredictable as the digest, and unrelated for each ``slot``.
+
+    Hashing the digest again costs a small part of what parsing its hex digits would.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(slot), digest), 4)

@@ -6,14 +6,15 @@ with no shared dictionary and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.errors import SourceError
 from cloakroom.functions.digests import digest_number, utf8
-from cloakroom.functions.text import lower_ascii
+from cloakroom.functions.secret import unprinted
 
 # Domains reserved for examples (RFC 2606): mail sent to a fake reaches nobody.
 MAIL_DOMAINS = ("example.com", "example.org", "example.net")
@@ -45,8 +46,8 @@ class NameWords:
         return cls(first, last)
 
 
-def _pick(choices: Column, number: Column) -> Column:
-    return F.get(choices, (number % F.size(choices)).cast("int"))
+def _pick(choices: Column, count: int, number: Column) -> Column:
+    return F.get(choices, (number % count).cast("int"))
 
 
 def _places(number: Column, *bases: int) -> list[Column]:
@@ -81,25 +82,42 @@ def phone(number: Column) -> Column:
 
 def mailbox(local_part: Column, number: Column) -> Column:
     """An address at the reserved domain that the number picks."""
-    return F.concat(local_part, F.lit("@"), _pick(F.lit(list(MAIL_DOMAINS)), number))
+    return F.concat(local_part, F.lit("@"), _pick(F.lit(list(MAIL_DOMAINS)), len(MAIL_DOMAINS), number))
 
 
-def full_name(digest: Column, first_words: Column, last_words: Column, separator: str = " ") -> Column:
-    """A first and a last word, picked by a hex digest from two arrays."""
-    first, last = _pick(first_words, digest_number(digest, 0)), _pick(last_words, digest_number(digest, 1))
-    return F.concat(first, F.lit(separator), last)
+class Speller:
+    """Spells each kind of fake from a hex digest; null from null."""
 
+    def __init__(self, spark: SparkSession, words: NameWords):
+        # As literals, the word lists would bury every printed plan.
+        self._word_lists = [(unprinted(spark, choices), len(choices)) for choices in (words.first, words.last)]
 
-def email(digest: Column, first_words: Column, last_words: Column) -> Column:
-    """An address such as ``first.last4711@example.org``."""
-    name = lower_ascii(full_name(digest, first_words, last_words, "."))
-    return mailbox(F.concat(name, (digest_number(digest, 2) % 10_000).cast("string")), digest_number(digest, 3))
+    def name(self, digest: Column, separator: str = " ") -> Column:
+        """A first and a last word."""
+        first, last = (_pick(*words, digest_number(digest, slot)) for slot, words in enumerate(self._word_lists))
+        return F.concat(first, F.lit(separator), last)
 
+    def email(self, digest: Column) -> Column:
+        """An address such as ``first.last4711@example.org``."""
+        return self._address(digest, (digest_number(digest, 2) % 10_000).cast("string"))
 
-def unique_email(digest: Column, first_words: Column, last_words: Column) -> Column:
-    """An address that carries 128 bits of the digest, so that it can serve as a join key."""
-    name = lower_ascii(full_name(digest, first_words, last_words, "."))
-    return mailbox(F.concat(name, F.lit("."), F.substring(digest, 33, 32)), digest_number(digest, 3))
+    def unique_email(self, digest: Column) -> Column:
+        """An address that carries 128 bits of the digest, so that it can serve as a join key."""
+        return self._address(digest, F.concat(F.lit("."), F.substring(digest, 33, 32)))
+
+    def national_id(self, digest: Column) -> Column:
+        return _spell_once(digest_number(digest), national_id)
+
+    def phone(self, digest: Column) -> Column:
+        return _spell_once(digest_number(digest), phone)
+
+    def _address(self, digest: Column, suffix: Column) -> Column:
+        return mailbox(F.concat(F.lower(self.name(digest, ".")), suffix), digest_number(digest, 3))
+
+
+def _spell_once(number: Column, spell: Callable[[Column], Column]) -> Column:
+    """Computes the number once. It also keeps a wide projection from becoming one method too large to compile."""
+    return F.transform(F.array(number), spell)[0]
 
 
 def fake_id(subject: Column, seed: Column) -> Column:

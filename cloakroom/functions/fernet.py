@@ -35,18 +35,17 @@ def _to_bytes(text: str) -> str:
     return f"try_to_binary(replace(replace({text}, '-', '+'), '_', '/'), 'base64')"
 
 
-def _key_block(key_bytes: str, pad: int) -> str:
-    """The signing key XORed with an HMAC pad. Spark has XOR only for integers, hence two of 64 bits."""
-    mask = int.from_bytes(bytes([pad] * 8))
-    first, second = (
-        f"lpad(hex(bigint(conv(hex(substr({key_bytes}, {start}, 8)), 16, -10)) ^ {mask}L), 16, '0')" for start in (1, 9)
-    )
-    return f"unhex({first} || {second}) || X'{bytes([pad] * (HMAC_BLOCK_BYTES - 16)).hex()}'"
+def _signature(key_bytes: str, body: str) -> str:
+    """The HMAC of ``body``. Spark has XOR only for integers, so the signing key is read as two of 64 bits."""
 
+    def key_block(pad: int) -> str:
+        mask, filler = int.from_bytes(bytes([pad] * 8)), bytes([pad] * (HMAC_BLOCK_BYTES - 16)).hex()
+        first, second = (f"lpad(hex(halves[{half}] ^ {mask}L), 16, '0')" for half in (0, 1))
+        return f"unhex({first} || {second}) || X'{filler}'"
 
-def _signature(key_bytes: str, body: str) -> str:
-    inner = f"unhex(sha2({_key_block(key_bytes, HMAC_INNER_PAD)} || {body}, 256))"
-    return f"unhex(sha2({_key_block(key_bytes, HMAC_OUTER_PAD)} || {inner}, 256))"
+    halves = ", ".join(f"bigint(conv(hex(substr({key_bytes}, {start}, 8)), 16, -10))" for start in (1, 9))
+    inner = f"unhex(sha2({key_block(HMAC_INNER_PAD)} || {body}, 256))"
+    return _let("halves", f"array({halves})", f"unhex(sha2({key_block(HMAC_OUTER_PAD)} || {inner}, 256))")
 
 
 def _new_key() -> str:
@@ -68,8 +67,11 @@ def _encrypt(text: str, key: str) -> str:
 
 
 def _try_decrypt(token: str, key: str) -> str:
+    # The decoder would also take '+', '/', white space and missing padding.
     verified = (
-        f"length(raw) >= {_SHORTEST_TOKEN_BYTES} AND {_to_text('raw')} = {token}"
+        f"length(raw) >= {_SHORTEST_TOKEN_BYTES} AND NOT contains({token}, '+') AND NOT contains({token}, '/')"
+        f" AND octet_length({token}) = (length(raw) + 2) div 3 * 4"
+        f" AND endswith({token}, repeat('=', pmod(-length(raw), 3)))"
         f" AND substr(raw, -32) = {_signature('key_bytes', 'substr(raw, 1, length(raw) - 32)')}"
     )
     content = "try_aes_decrypt(substr(raw, 10, length(raw) - 41), substr(key_bytes, 17), 'CBC', 'PKCS')"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.generalize import decade
-from cloakroom.operators.skew import latest_records, skew_join, with_running_total
+from cloakroom.operators.skew import latest_records, multiplied, skew_join, with_running_total
 from cloakroom.sources.scratch import Scratch
 
 # In the order of drawing: the attributes that are drawn together, and those that they depend on.
@@ -82,7 +82,7 @@ def draw(model: DataFrame, count: int | None = None, seed: int | None = None) ->
         placed = skew_join(rows.select("*", _context(factor)), totals, "context")
         ticketed = placed.withColumn("ticket", below(F.col("total"), drawn[0])).withColumn("page", page(F.col("ticket")))
         owners = pages.select("context", "page", "first_ticket", "tickets", *drawn)
-        won = skew_join(ticketed, owners, ["context", "page"]).where(F.col("ticket").between(first, last))
+        won = skew_join(ticketed, multiplied(owners), ["context", "page"]).where(F.col("ticket").between(first, last))
         rows = won.select(*rows.columns, *drawn)
 
     new_year = F.make_date("year", F.lit(1), F.lit(1))

@@ -1,7 +1,7 @@
 """A Bloom filter of addresses, kept as a table so that neither building nor using it needs one machine.
 
 The filter is cut into blocks of eight 64-bit words. The SHA-256 of a folded address picks a block with
-its first 15 hex digits, and one bit in each word with the next eight pairs of digits. With 32 addresses
+its first 15 hex digits, and with the next 15, six bits at a time, one bit in each word. With 32 addresses
 to a block, about one in a thousand other addresses is blocked wrongly. The filter holds no address,
 but like any list it answers whether a guessed one is on it.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.functions.digests import digest_number, pseudonym
+from cloakroom.functions.digests import pseudonym
 from cloakroom.operators.requests import address_of
 from cloakroom.operators.skew import skew_join
 
@@ -21,19 +21,24 @@ _SPARE_BLOCKS = 4
 _SCHEMA = "block bigint, blocks bigint, bits string"
 
 
-def _bit(digest: Column, word: int) -> Column:
-    place = F.conv(F.substring(digest, 16 + 2 * word, 2), 16, 10).cast("int") % 64
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+def _with_places(rows: DataFrame, address: Column, blocks: int) -> DataFrame:
+    """Adds the address's ``_block``, and as ``_places`` the six bits that pick its bit in each word."""
+    first, second = (F.conv(F.substring("_digest", start, 15), 16, 10).cast("bigint") for start in (1, 16))
+    hashed = rows.withColumn("_digest", pseudonym(address))
+    return hashed.withColumns({"_block": first % blocks, "_places": second}).drop("_digest")
+
+
+def _bit(word: int) -> Column:
+    return F.expr(f"shiftleft(1L, int(shiftright(_places, {6 * word}) % 64))")
 
 
 def build_filter(addresses: DataFrame) -> DataFrame:
     """The blocks, with their bits in base64, for a table of distinct folded ``address`` values."""
     blocks = addresses.count() // _ADDRESSES_PER_BLOCK + _SPARE_BLOCKS
-    digest = F.col("digest")
-    words = [F.lpad(F.hex(F.bit_or(_bit(digest, word))), 16, "0") for word in range(_WORDS)]
+    words = [F.lpad(F.hex(F.bit_or(_bit(word))), 16, "0") for word in range(_WORDS)]
     return (
-        addresses.select(pseudonym(F.col("address")).alias("digest"))
-        .groupBy((digest_number(digest) % blocks).alias("block"), F.lit(blocks).cast("bigint").alias("blocks"))
+        _with_places(addresses, F.col("address"), blocks)
+        .groupBy(F.col("_block").alias("block"), F.lit(blocks).cast("bigint").alias("blocks"))
         .agg(F.replace(F.base64(F.unhex(F.concat(*words))), F.lit("\r\n")).alias("bits"))
     )
 
@@ -51,13 +56,11 @@ def read_filter(spark: SparkSession, folder: str) -> DataFrame:
 def screen(rows: DataFrame, address_filter: DataFrame) -> DataFrame:
     """Adds ``blocked``, which is true for every ``email`` in the filter and false for a null or empty one."""
     any_block = address_filter.select("blocks").first()
-    digest = F.col("_digest")
     bits = F.hex(F.unbase64("bits"))
     words = [F.conv(F.substring(bits, 16 * word + 1, 16), 16, -10).cast("bigint") for word in range(_WORDS)]
     blocks = address_filter.select(F.col("block").alias("_block"), F.array(*words).alias("_words"))
 
-    hashed = rows.withColumn("_digest", pseudonym(address_of(F.col("email"))))
-    placed = hashed.withColumn("_block", digest_number(digest) % (any_block.blocks if any_block else 1))
-    all_set = F.least(*(F.col("_words")[word].bitwiseAND(_bit(digest, word)) != 0 for word in range(_WORDS)))
+    placed = _with_places(rows, address_of(F.col("email")), any_block.blocks if any_block else 1)
+    all_set = F.least(*(F.col("_words")[word].bitwiseAND(_bit(word)) != 0 for word in range(_WORDS)))
     screened = skew_join(placed, blocks, "_block", "left").withColumn("blocked", all_set.eqNullSafe(True))
-    return screened.drop("_digest", "_block", "_words")
+    return screened.drop("_block", "_places", "_words")

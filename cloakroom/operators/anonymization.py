@@ -5,30 +5,29 @@ Columns that are not replaced can still single a customer out; `cloakroom.operat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+import dataclasses
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions import fakes
 from cloakroom.functions.digests import digest_number, pseudonym, utf8
-from cloakroom.functions.fakes import NameWords
-from cloakroom.functions.secret import Secret, unprinted
+from cloakroom.functions.fakes import NameWords, Speller, fake_id
+from cloakroom.functions.secret import Secret
 from cloakroom.schema import PERSONAL_COLUMNS, column, find_column, require_column
-from cloakroom.sources.landing import Landing, has_field
+from cloakroom.sources.landing import Landing, field, has_field
 
 PERSONAL_RULES = {"name_": "name", "email": "email", "tcnumber": "national_id", "telnr": "phone"}
 
 # For tables that are joined with each other: ids and addresses never collide.
 LINKED_RULES = {**PERSONAL_RULES, "id": "id", "email": "unique_email"}
 
-_SPELLINGS: dict[str, Callable[[Column], Column]] = {
-    "name": lambda digest: fakes.full_name(digest, F.col("_first"), F.col("_last")),
-    "email": lambda digest: fakes.email(digest, F.col("_first"), F.col("_last")),
-    "unique_email": lambda digest: fakes.unique_email(digest, F.col("_first"), F.col("_last")),
-    "national_id": lambda digest: fakes.national_id(digest_number(digest)),
-    "phone": lambda digest: fakes.phone(digest_number(digest)),
+_SPELLINGS = {
+    "name": Speller.name,
+    "email": Speller.email,
+    "unique_email": Speller.unique_email,
+    "national_id": Speller.national_id,
+    "phone": Speller.phone,
 }
 FAKE_KINDS = (*_SPELLINGS, "id")
 
@@ -38,7 +37,7 @@ def rules_for(rows: DataFrame, rules: Mapping[str, str]) -> dict[str, str]:
     return {name: kind for name, kind in rules.items() if find_column(rows, name)}
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Anonymizer:
     """Makes the same fake from the same text, in any table, batch or run that uses the same seed.
 
@@ -46,7 +45,7 @@ class Anonymizer:
     """
 
     words: NameWords
-    seed: Secret = field(default_factory=Secret.random)
+    seed: Secret = dataclasses.field(default_factory=Secret.random)
 
     def anonymize(
         self,
@@ -68,22 +67,17 @@ class Anonymizer:
         if unknown := set(kinds.values()) - set(FAKE_KINDS):
             raise ValueError(f"unknown kinds of fake {sorted(unknown)}; choose from {FAKE_KINDS}")
 
-        spark = rows.sparkSession
-        constants = {
-            "_seed": self.seed.derive(spark, "fakes"),
-            "_first": unprinted(spark, self.words.first),
-            "_last": unprinted(spark, self.words.last),
-        }
+        speller = Speller(rows.sparkSession, self.words)
         digests, replacements = {}, {}
         for number, (name, kind) in enumerate(kinds.items()):
             if kind == "id":
-                replacements[name] = fakes.fake_id(column(name), F.col("_seed"))
+                replacements[name] = fake_id(column(name), F.col("_seed"))
             else:
                 digests[f"_digest_{number}"] = _digest(kind, column(name), scope, fake_nulls)
-                replacements[name] = _SPELLINGS[kind](F.col(f"_digest_{number}"))
+                replacements[name] = _SPELLINGS[kind](speller, F.col(f"_digest_{number}"))
         originals = {f"original_{name}": column(name) for name in kinds if keep_originals}
-        prepared = rows.withColumns(constants).withColumns({**originals, **digests})
-        return prepared.withColumns(replacements).drop(*constants, *digests)
+        seeded = rows.withColumn("_seed", self.seed.derive(rows.sparkSession, "fakes"))
+        return seeded.withColumns(originals | digests).withColumns(replacements).drop("_seed", *digests)
 
     def anonymize_landing(self, landing: Landing) -> DataFrame:
         """The records of a landing folder, with a mapping of its own for each file.
@@ -91,20 +85,16 @@ class Anonymizer:
         A personal column that a file has gets fakes in every row, which also hides where it was empty.
         One that the file lacks stays null.
         """
-        present = F.struct(*(has_field(name).alias(name) for name in PERSONAL_COLUMNS)).alias("_present")
-        faked = self.anonymize(landing.rows.select(*landing.all_columns, present), scope="file_name", fake_nulls=True)
-        kept = {name: F.when(F.col("_present")[name], F.col(name)) for name in PERSONAL_COLUMNS}
-        return faked.withColumns(kept).drop("_present")
+        filled = {name: F.when(has_field(name), F.coalesce(field(name), F.lit(""))) for name in PERSONAL_COLUMNS}
+        return self.anonymize(landing.records(**filled), scope="file_name")
 
 
 def _digest(kind: str, value: Column, scope: str | None, fake_nulls: bool) -> Column:
     """A keyed digest of the value. The scope goes in with its length, so no two inputs read alike."""
+    realm = [] if scope is None else [F.concat_ws(":", F.octet_length(utf8(column(scope))), column(scope))]
     text = F.concat(F.lit("="), value.cast("string"))
-    if fake_nulls:
-        text = F.coalesce(text, F.lit(""))
-    realm = F.lit("") if scope is None else F.coalesce(column(scope).cast("string"), F.lit(""))
-    message = F.concat(F.lit(f"{kind}:"), F.length(realm).cast("string"), F.lit(":"), realm, text)
-    return F.sha2(F.concat(F.col("_seed"), utf8(message)), 256)
+    message = F.concat(F.lit(f"{kind}:"), *realm, F.coalesce(text, F.lit("")) if fake_nulls else text)
+    return F.sha2(F.concat("_seed", utf8(message)), 256)
 
 
 def sample_subjects(rows: DataFrame, share: float = 0.1) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.text import fold, without_letter
-from cloakroom.operators.skew import latest_records, skew_join, tiled_join
+from cloakroom.operators.skew import latest_records, multiplied, skew_join, tiled_join
 from cloakroom.sources.scratch import Scratch
 
 PLACEHOLDER_BIRTH_DATE = datetime.date(1900, 1, 1)
@@ -54,10 +54,10 @@ def _deletions(names: DataFrame) -> DataFrame:
     return both.select(*names.columns, signature.alias("signature")).distinct()
 
 
-def _close_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The pairs of different names that share a birth date and a signature and really are close."""
-    met = skew_join(first, second.withColumnRenamed("name", "other"), ["birth_date", "signature"])
-    pairs = met.where(F.col("name") != F.col("other")).select(
+def _close_pairs(first: DataFrame, second: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` pairs of names that share a birth date and a signature and really are close."""
+    met = skew_join(first, multiplied(second.withColumnRenamed("name", "other")), ["birth_date", "signature"])
+    pairs = met.where(wanted).select(
         "birth_date",
         F.least("name", "other").alias("name"),
         F.greatest("name", "other").alias("other"),
@@ -73,14 +73,16 @@ def close_names(names: DataFrame, scratch: Scratch, crowd: int) -> DataFrame:
     probes = _segments(names, _PROBES)
     crowded = own.groupBy(*bucket).count().where(F.col("count") > crowd).select(*bucket)
     crowded, crowded_count = scratch.keep_measured(crowded, F.count("*"))
+    # A name probes for those that are shorter, and of two that are equally long one need probe.
+    probing = F.struct(F.length("name"), "name") > F.struct(F.length("other"), F.col("other").alias("name"))
     if not crowded_count:
-        return _close_pairs(probes, own).distinct()
+        return _close_pairs(probes, own, probing).distinct()
 
     # A name's own segments are among its probes, so this finds both ends of every pair in a crowd.
     in_crowds = skew_join(probes, crowded, bucket, "left_semi").drop("signature").distinct()
     shortened = _deletions(in_crowds)
     uncrowded = skew_join(own, crowded, bucket, "left_anti")
-    return _close_pairs(probes, uncrowded).union(_close_pairs(shortened, shortened)).distinct()
+    return _close_pairs(probes, uncrowded, probing).union(_close_pairs(shortened, shortened, probing)).distinct()
 
 
 def near_duplicates(records: DataFrame, crowd: int = 64) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.text import literal_pattern, matches, name_words, romanize, without_letter
 from cloakroom.operators.anonymization import Anonymizer
-from cloakroom.operators.skew import skew_join, with_once
+from cloakroom.operators.skew import multiplied, skew_join, with_once
 from cloakroom.sources.scratch import Scratch
 
 # In the order in which they are replaced: an address may contain the name.
@@ -157,7 +157,7 @@ def _people_named(phrases: DataFrame, known: DataFrame) -> DataFrame:
     turned = phrases.withColumn("letters", F.array_join(F.reverse(F.split("phrase", " ")), ""))
     likeliest = F.max(F.struct("seen", "person")).alias("likeliest")
     by_variant = _with_variants(known).groupBy("variant").agg(likeliest).select("variant", "likeliest.*")
-    mistyped = skew_join(_with_variants(as_written.where(F.col("capitals") > 0)), by_variant, "variant")
+    mistyped = skew_join(_with_variants(as_written.where(F.col("capitals") > 0)), multiplied(by_variant), "variant")
 
     by_trust = (_strangers(phrases, known), mistyped, turned.join(known, "letters"), as_written.join(known, "letters"))
     readings = (

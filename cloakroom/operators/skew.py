@@ -28,6 +28,11 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
+def multiplied(rows: DataFrame) -> DataFrame:
+    """Keeps the next join from broadcasting rows that an explode has multiplied. Spark estimates them as before it."""
+    return rows.hint("merge")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], tile_rows: int = 500
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def tiled_join(
     count = F.coalesce("_tiles", F.lit(1))
     dealt = skew_join(left, tiles, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*spread_by), count))
     copied = skew_join(right, tiles, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
-    return skew_join(dealt.drop("_tiles"), copied.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    return skew_join(dealt.drop("_tiles"), multiplied(copied.drop("_tiles")), [*keys, "_tile"]).drop("_tile")
 
 
 def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloakroom.functions.fakes import NameWords
 from cloakroom.functions.secret import Secret
@@ -26,7 +27,8 @@ SECRET_SETTINGS = {
     "master": ("spark.cloakroom.secret.master", "example-master"),
 }
 
-_SMALL_BYTES_PER_CORE = 32 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_LARGEST_SPLIT_BYTES = 128 * 2**20
 
 
 class Dataset:
@@ -43,10 +45,13 @@ class Dataset:
         return read_source(self.spark, self.path(name), "parquet", TABLE_SCHEMAS[name])
 
     def read_spread(self, name: str) -> DataFrame:
-        """For costly work on each row: a table too small to be split for all cores is dealt out among them."""
+        """For costly work on each row: a small table with too few row groups for the cores is dealt out to them."""
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        is_small = FileSystem(self.spark, self._data_dir).size(self.path(name)) < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        bytes_per_core = FileSystem(self.spark, self._data_dir).size(self.path(name)) / cores
+        is_split = bytes_per_core > _LARGEST_SPLIT_BYTES or (
+            bytes_per_core > _SMALLEST_SPLIT_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores / 2
+        )
+        return rows if is_split else rows.repartition(cores, rows.columns[0])
 
     def secret_text(self, purpose: str) -> str:
         return self.spark.conf.get(*SECRET_SETTINGS[purpose])

@@ -67,23 +67,32 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def has_field(name: str) -> Column:
-    """Whether the header of a row's file has the lower-case name."""
-    return F.array_contains("names", name)
+    """Whether the header of a row's file has one of the `STANDARD_COLUMNS`."""
+    return F.col(f"place_of_{name}") >= 0
 
 
 def field(name: str) -> Column:
-    """A data row's field under the lower-case name, or under the first if the header has it twice.
+    """A data row's value in one of the `STANDARD_COLUMNS`.
 
     Absent, missing and empty fields are null, as are ids and balances that are no such numbers.
     Everything else keeps its exact text.
     """
-    text = non_empty(F.get("fields", (F.array_position("names", name) - 1).cast("int")))
+    text = _text_at(f"place_of_{name}")
     if name not in _TYPED_COLUMNS:
         return text
     pattern, data_type = _TYPED_COLUMNS[name]
     return if_matches(text, pattern).cast(data_type)
 
 
+def _place_of(name: str) -> Column:
+    """Where a header first has the lower-case name, or -1. Looked up once per file rather than per row."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def _text_at(place: str) -> Column:
+    return F.expr(f"nullif(get(fields, {place}), '')")
+
+
 class Landing:
     """The files of a landing folder, or of one batch of them, as lines, cells or records.
 
@@ -97,7 +106,8 @@ class Landing:
             {"position": F.monotonically_increasing_id(), "text": without_carriage_return(F.col("line"))}
         )
         row_bytes = 96 + F.octet_length("file_name") + 2 * F.octet_length(F.concat_ws(" " * 16, "header"))
-        self.headers, size = scratch.keep_measured(self._find_headers(), F.sum(row_bytes))
+        headers, size = scratch.keep_measured(self._find_headers(), F.sum(row_bytes))
+        self.headers = headers.withColumns({f"place_of_{name}": _place_of(name) for name in STANDARD_COLUMNS})
         self.is_empty = size is None
         self._fits_broadcast = (size or 0) <= broadcast_bytes
 
@@ -119,12 +129,7 @@ class Landing:
     @cached_property
     def parsed_lines(self) -> DataFrame:
         """All lines with their file's header. ``fields`` is null for the header and for blank lines."""
-        if self._fits_broadcast:
-            joined = self.lines.join(F.broadcast(self.headers), "file_name")
-        else:
-            joined = skew_join(self.lines, self.headers, "file_name")
-        is_data = (F.trim("text") != "") & (F.col("position") != F.col("header_position"))
-        return with_once(joined, "fields", F.when(is_data, split_fields(F.col("text"), F.col("separator"))))
+        return self._parse(self.headers)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -132,17 +137,25 @@ class Landing:
         return self.parsed_lines.where(F.col("fields").isNotNull())
 
     @cached_property
-    def all_columns(self) -> list[Column]:
-        """``file_name``, the standard columns, then by name every further one that some file has."""
+    def further_names(self) -> list[str]:
+        """The lower-case names, other than the `STANDARD_COLUMNS`, that some file's header has."""
         found = self.headers.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise SourceError(f"the files name over {MAX_COLUMNS} different columns; do they all have a header?")
-        names = [*STANDARD_COLUMNS, *sorted({name for (name,) in found} - set(STANDARD_COLUMNS))]
-        return [F.col("file_name"), *(field(name).alias(_output_name(name, names)) for name in names)]
+        return sorted({name for (name,) in found} - set(STANDARD_COLUMNS))
 
-    def records(self) -> DataFrame:
-        """One row for each data row, with `all_columns`."""
-        return self.rows.select(*self.all_columns)
+    def records(self, **overrides: Column) -> DataFrame:
+        """One row for each data row: ``file_name``, the standard columns, then every further one by name.
+
+        ``overrides`` take the place of `field` for standard columns.
+        """
+        further = {f"further_{number}": name for number, name in enumerate(self.further_names)}
+        lines = self._parse(self.headers.withColumns({place: _place_of(name) for place, name in further.items()}))
+        return lines.where(F.col("fields").isNotNull()).select(
+            "file_name",
+            *(overrides.get(name, field(name)).alias(name) for name in STANDARD_COLUMNS),
+            *(_text_at(place).alias(_output_name(name, self.further_names)) for place, name in further.items()),
+        )
 
     def version(self) -> str:
         """A label that changes when a file is added, removed or written to."""
@@ -163,6 +176,14 @@ class Landing:
             F.col("col").alias("value"),
         )
 
+    def _parse(self, headers: DataFrame) -> DataFrame:
+        if self._fits_broadcast:
+            joined = self.lines.join(F.broadcast(headers), "file_name")
+        else:
+            joined = skew_join(self.lines, headers, "file_name")
+        is_data = F.expr("trim(text) != '' AND position != header_position")
+        return with_once(joined, "fields", F.when(is_data, split_fields(F.col("text"), F.col("separator"))))
+
     def _find_headers(self) -> DataFrame:
         filled = F.when(F.trim("text") != "", F.struct("block", "position", "text"))
         first = self.lines.groupBy("file_name").agg(

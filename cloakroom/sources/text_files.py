@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cloakroom.errors import SourceError
 from cloakroom.sources.filesystem import FileSystem
@@ -15,27 +16,26 @@ from cloakroom.sources.filesystem import FileSystem
 _PARALLEL_RENAMES = 8
 
 
-def write_text_files(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+def write_text_files(lines: DataFrame, folder: str, order: Sequence[str], part_lines: int = 50_000) -> None:
     """Writes the column ``line`` to one file for each ``file_name``, sorted by ``order``.
 
     Executors write the lines into a hidden folder, and each finished file is then renamed into
     place, so a file of the same name changes in one step. Other files of the folder are not touched.
-    Where the file system can concatenate, many tasks share a large file; elsewhere each file has one
-    writer, which streams it through a spilling sort.
+    Where the file system can concatenate, many tasks share a file of over ``part_lines`` that is more
+    than one task's share. Any other file has one writer, which streams it through a spilling sort.
     """
-    spark = lines.sparkSession
-    files = FileSystem(spark, folder)
+    files = FileSystem(lines.sparkSession, folder)
     files.make_folder(folder)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if files.can_concatenate(folder):
-        shared_out = lines.repartitionByRange(tasks, "file_name", *order)
-    else:
-        shared_out = lines.repartition(tasks, "file_name")
-
     unfinished = f"{folder}/_unfinished"
-    writer = shared_out.sortWithinPartitions("file_name", *order).select("file_name", "line").write
-    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").partitionBy("file_name").mode("overwrite")
-    writer.text(unfinished, compression="none", lineSep="\n")
+    shared_out = _share_out(lines.select("file_name", "line", *order), order, files.can_concatenate(folder), part_lines)
+    (
+        shared_out.sortWithinPartitions("file_name", *order)
+        .select("file_name", "line")
+        .write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+        .partitionBy("file_name")
+        .mode("overwrite")
+        .text(unfinished, compression="none", lineSep="\n")
+    )
 
     def finish(name: str, parts: list[str]) -> None:
         whole = parts[0]
@@ -50,6 +50,22 @@ def write_text_files(lines: DataFrame, folder: str, order: Sequence[str]) -> Non
     files.remove_own(unfinished)
 
 
+def _share_out(lines: DataFrame, order: Sequence[str], may_split: bool, part_lines: int) -> DataFrame:
+    """Deals whole files to tasks by name, and ranges of the large ones, of which there are fewer than tasks."""
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = []
+    if may_split:
+        sizes = lines.rollup("file_name").count().where(F.col("count") > part_lines)
+        counts = dict(sizes.orderBy(F.desc("count")).take(tasks + 1))
+        total = counts.pop(None, 0)
+        large = [name for name, count in counts.items() if count * tasks > total]
+    if not large:
+        return lines.repartition(tasks, "file_name")
+    is_large = F.col("file_name").isin(large)
+    in_ranges = lines.where(is_large).repartitionByRange(tasks, "file_name", *order)
+    return lines.where(~is_large).repartition(tasks, "file_name").union(in_ranges)
+
+
 def _task_number(part: str) -> int:
     return int(part.rsplit("/part-", 1)[1].split("-")[0])
 

@@ -5,6 +5,7 @@ import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.formats import read_source
 from cloakroom.sources.landing import Landing, list_files, restore_folder, scan_lines
 from cloakroom.sources.scratch import Scratch, shared_folder
+from cloakroom.sources.text_files import write_text_files
 from tests.helpers import assert_same_rows, by, final_plan, rows_of, split_line, write_files
 from tests.odd_tables import FILES
 
@@ -31,8 +33,17 @@ def test_any_line_splits_as_in_the_csv_module(frame):
 
 
 @pytest.mark.parametrize("concatenates", [True, False])
-def test_restored_folder_has_exactly_the_archived_files(given, tmp_path, monkeypatch, concatenates):
+def test_a_large_file_keeps_its_order_whether_or_not_tasks_share_it(spark, tmp_path, monkeypatch, concatenates):
     monkeypatch.setattr(FileSystem, "can_concatenate", lambda *_: concatenates)
+    name = F.when(F.col("id") < 3_000, "large.txt").otherwise(F.concat(F.col("id") % 5, F.lit(".txt")))
+    lines = spark.range(3_050).select(name.alias("file_name"), "id", F.col("id").cast("string").alias("line"))
+    with mock.patch.object(FileSystem, "concatenate", autospec=True, side_effect=FileSystem.concatenate) as joins:
+        write_text_files(lines.repartition(3), str(tmp_path), order=["id"], part_lines=100)
+    assert joins.call_count == int(concatenates) and len(os.listdir(tmp_path)) == 6
+    assert (tmp_path / "large.txt").read_text().split() == list(map(str, range(3_000)))
+
+
+def test_restored_folder_has_exactly_the_archived_files(given, tmp_path):
     restore_folder(given("landing_lines"), str(tmp_path))
     found = {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()}
     assert found == {name: "".join(f"{line}\n" for line in lines) for name, lines in FILES.items()}
