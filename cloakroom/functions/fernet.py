@@ -155,9 +155,10 @@ def issued_at(token: Column) -> Column:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Gives the session's SQL ``generate_key``, ``encrypt_val``, ``decrypt_val`` and ``try_decrypt_val``."""
+    """Makes key generation, encryption and both kinds of decryption callable from the session's SQL."""
     definitions = {
         "generate_key()": _new_key(),
+        "generate_key_using_fernet()": _new_key(),
         "encrypt_val(clear_text STRING, key_text STRING)": _encrypt("clear_text", "key_text"),
         "decrypt_val(token STRING, key_text STRING)": _decrypt("token", "key_text"),
         "try_decrypt_val(token STRING, key_text STRING)": _try_decrypt("token", "key_text"),

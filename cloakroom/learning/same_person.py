@@ -26,7 +26,7 @@ _MISSING, _EQUAL, _CLOSE, _DIFFERENT = range(4)
 
 def _number(text: Column) -> Column:
     """The digits without leading zeros. One digit repeated is a placeholder and counts as missing."""
-    digits = F.ltrim(F.regexp_replace(text, "[^0-9]+", ""), F.lit("0"))
+    digits = F.regexp_replace(text, r"\A[^1-9]+|[^0-9]+", "")
     return F.when(~digits.rlike(r"\A(.)\1*+\z"), digits)
 
 
@@ -39,7 +39,7 @@ _COMPARED: dict[str, tuple[Callable[[Column], Column], int]] = {
     "phone": (lambda record: _number(record["telnr"]), 2),
     "birth_date": (lambda record: F.nullif(record["birth_date"], F.lit(PLACEHOLDER_BIRTH_DATE)).cast("string"), 1),
     "gender": (lambda record: record["gender"], 0),
-    "postcode": (lambda record: F.ltrim(record["postcode"], F.lit("0")), 0),
+    "postcode": (lambda record: F.regexp_replace(record["postcode"], r"\A0+", ""), 0),
 }
 
 
@@ -49,22 +49,22 @@ def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         fields = records.select(F.col("record_id").alias(f"{side}_record_id"), F.struct(*_SOURCE_COLUMNS).alias(side))
         paired = skew_join(paired, fields, f"{side}_record_id")
-    values = {
-        side: F.struct(*(non_empty(read(F.col(side))).alias(name) for name, (read, _) in _COMPARED.items()))
-        for side in ("left", "right")
-    }
+
+    def comparable(record: Column) -> Column:
+        return F.struct(*(read(record).alias(name) for name, (read, _) in _COMPARED.items()))
 
     def level(name: str, edits: int) -> Column:
-        left, right = F.col("left")[name], F.col("right")[name]
+        left, right = F.col("values")[0][name], F.col("values")[1][name]
         return (
-            F.when(left.isNull() | right.isNull(), _MISSING)
+            F.when(non_empty(left).isNull() | non_empty(right).isNull(), _MISSING)
             .when(left == right, _EQUAL)
             .when(F.levenshtein(left, right, edits) > 0, _CLOSE)
             .otherwise(_DIFFERENT)
         )
 
     levels = F.array(*(level(name, edits) for name, (_, edits) in _COMPARED.items()))
-    return paired.withColumns(values).select(*pairs.columns, levels.alias("levels"))
+    prepared = paired.withColumn("values", F.transform(F.array("left", "right"), comparable))
+    return prepared.select(*pairs.columns, levels.alias("levels"))
 
 
 def _with_features(compared: DataFrame) -> DataFrame:

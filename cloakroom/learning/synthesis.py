@@ -80,7 +80,8 @@ def draw(model: DataFrame, count: int | None = None, seed: int | None = None) ->
     rows = model.sparkSession.range(1, count + 1).toDF("synthetic_id")
     for factor, (drawn, _) in enumerate(_FACTORS):
         placed = skew_join(rows.select("*", _context(factor)), totals, "context")
-        ticketed = placed.withColumn("ticket", below(F.col("total"), drawn[0])).withColumn("page", page(F.col("ticket")))
+        ticketed = placed.withColumn("ticket", below(F.col("total"), drawn[0]))
+        ticketed = ticketed.withColumn("page", page(F.col("ticket")))
         owners = pages.select("context", "page", "first_ticket", "tickets", *drawn)
         won = skew_join(ticketed, multiplied(owners), ["context", "page"]).where(F.col("ticket").between(first, last))
         rows = won.select(*rows.columns, *drawn)

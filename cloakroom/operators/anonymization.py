@@ -6,14 +6,15 @@ Columns that are not replaced can still single a customer out; `cloakroom.operat
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.digests import digest_number, pseudonym, utf8
+from cloakroom.functions.digests import pseudonym, utf8
 from cloakroom.functions.fakes import NameWords, Speller, fake_id
 from cloakroom.functions.secret import Secret
+from cloakroom.operators.skew import skew_join
 from cloakroom.schema import PERSONAL_COLUMNS, column, find_column, require_column
 from cloakroom.sources.landing import Landing, field, has_field
 
@@ -97,6 +98,23 @@ def _digest(kind: str, value: Column, scope: str | None, fake_nulls: bool) -> Co
     return F.sha2(F.concat("_seed", utf8(message)), 256)
 
 
+def apply_replacement_map(
+    rows: DataFrame, replacements: DataFrame, columns: Sequence[str], reverse: bool = False
+) -> DataFrame:
+    """Replaces the columns with their fakes from a stored map or, in ``reverse``, fakes with their originals.
+
+    A value that the map lacks fails the query: it may neither pass through nor be lost.
+    """
+    known, wanted = ("fake", "original") if reverse else ("original", "fake")
+    for name in columns:
+        own = require_column(rows, name)
+        entries = replacements.where(F.col("field_name") == name).select(known, wanted).toDF(own, "_replacement")
+        unmapped = F.when(column(own).isNotNull(), F.raise_error(f"the replacement map lacks a value of {name}"))
+        looked_up = skew_join(rows, entries, own, "left")
+        rows = looked_up.withColumn(own, F.coalesce("_replacement", unmapped)).drop("_replacement")
+    return rows
+
+
 def sample_subjects(rows: DataFrame, share: float = 0.1) -> DataFrame:
     """All rows of about ``share`` of the customers, in steps of 1/256.
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.text import literal_pattern, matches, name_words, romanize, without_letter
+from cloakroom.functions.text import if_matches, literal_pattern, matches, name_words, romanize, without_letter
 from cloakroom.operators.anonymization import Anonymizer
 from cloakroom.operators.skew import multiplied, skew_join, with_once
 from cloakroom.sources.scratch import Scratch
@@ -16,6 +16,13 @@ from cloakroom.sources.scratch import Scratch
 OWN_VALUE_MARKS = {"email": "[EMAIL]", "name_": "[NAME]", "telnr": "[PHONE]", "tcnumber": "[ID]"}
 SHORTEST_OWN_VALUE = 5
 
+# What a value of each personal column looks like in running text.
+_CONTACT_PATTERNS = {
+    "email": r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]++@[\p{L}\w-]++(?:\.[\p{L}\w-]++)++",
+    "telnr": r"(?<![0-9])(?:\+[0-9]{11}|[0-9]{12}|[0-9]{4} [0-9]{4} [0-9]{4}|\([0-9]{4}\) [0-9]{4}-[0-9]{4})(?![0-9])",
+    "tcnumber": r"(?<![0-9])[0-9]{11}(?![0-9])",
+}
+
 # Shorter strings are one typing error away from too many names, and longer ones are no names.
 _LOOSE_MATCH_LETTERS = (7, 60)
 
@@ -39,6 +46,26 @@ def scrub_own_values(records: DataFrame) -> DataFrame:
     return rows.select("record_id", "note", "replacements")
 
 
+def replace_contact_values(records: DataFrame, anonymizer: Anonymizer) -> DataFrame:
+    """Each note with every address, national id and phone in it, whoever it belongs to, replaced by a fake.
+
+    A value gets the same fake as it does in a column, so an anonymized note still refers to the right customer.
+    """
+    notes = records.where(F.col("note").isNotNull()).select("record_id", "note")
+    any_value = "|".join(_CONTACT_PATTERNS.values())
+    found = notes.select("record_id", F.posexplode(F.regexp_extract_all("note", F.lit(any_value), 0)))
+    by_kind = found.withColumns({name: if_matches(F.col("col"), shape) for name, shape in _CONTACT_PATTERNS.items()})
+    fake = F.struct("pos", F.coalesce(*_CONTACT_PATTERNS).alias("fake"))
+    fakes = anonymizer.anonymize(by_kind).groupBy("record_id").agg(F.sort_array(F.collect_list(fake)).alias("fakes"))
+    pieces = F.zip_with(F.split("note", any_value), "fakes.fake", lambda text, value: F.concat_ws("", text, value))
+    has_values = F.col("fakes").isNotNull()
+    return notes.join(fakes, "record_id", "left").select(
+        "record_id",
+        F.when(has_values, F.array_join(pieces, "")).otherwise(F.col("note")).alias("note"),
+        F.when(has_values, F.size("fakes")).otherwise(0).alias("replacements"),
+    )
+
+
 def replace_other_names(records: DataFrame, reviewed: DataFrame, anonymizer: Anonymizer) -> DataFrame:
     """Each note with the names of people other than its own customer replaced by fakes.
 

@@ -75,7 +75,8 @@ def _cuts(points: DataFrame, k: int) -> DataFrame:
     Days and cents have at most 41 bits, so no window sees over 2**21 rows, whatever the size of the group.
     """
     values = points.select("path", "size", F.posexplode(F.array("days", "cents")).alias("axis", "value"))
-    counts = values.groupBy("path", "size", "axis", "value").count().withColumn("high", F.shiftright("value", _LOW_BITS))
+    counts = values.groupBy("path", "size", "axis", "value").count()
+    counts = counts.withColumn("high", F.shiftright("value", _LOW_BITS))
     coarse = counts.groupBy("path", "size", "axis", "high").agg(F.sum("count").alias("count"))
     near = _holding_median(coarse, "high", F.lit(0)).select(
         "path", "axis", "high", (F.col("through") - F.col("count")).alias("before")

@@ -27,7 +27,7 @@ def per_column(landing: Landing, measures: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(value: Column) -> Column:
-    digits = F.length(F.ltrim(value, F.lit("+-0")))
+    digits = F.length(F.regexp_replace(value, r"\A[+-]?0*", ""))
     number = value.try_cast("decimal(38,0)")
     whole = (
         F.when(digits < 10, _INT)
@@ -81,6 +81,13 @@ def unprotected_columns(landing: Landing) -> DataFrame:
     return columns.fillna(0).fillna(False)
 
 
+def flagged_columns(landing: Landing) -> list[str]:
+    """The further columns of `Landing.records` that `unprotected_columns` flags in at least one file."""
+    names = unprotected_columns(landing).where("flagged").select(F.lower("column_name").alias("name")).distinct()
+    further = names.where(F.col("name").isin(landing.further_names)).collect()
+    return sorted(landing.column_name(row.name) for row in further)
+
+
 def _fault() -> Column:
     return F.when(F.size("fields") != F.size("names"), "ragged").when(field("id").isNull(), "bad_id")
 

@@ -140,11 +140,13 @@ def guessable_pseudonyms(protected: DataFrame, records: DataFrame) -> DataFrame:
     A name is tried as ``first.last`` at each domain with at least 1% of the known addresses, of which
     there cannot be more than a hundred. Only the two flags leave the job, never an address.
     """
-    domains = records.groupBy(mail_domain(F.col("email")).alias("domain")).count().dropna()
+    addresses = records.dropna(subset="email").groupBy("email").count()
+    addresses = pseudonymize(addresses).withColumn("domain", mail_domain(F.col("email"))).drop("email")
+    addresses = Scratch(records.sparkSession, "addresses").keep(addresses)
+    domains = addresses.dropna().groupBy("domain").agg(F.sum("count").alias("count"))
     is_common = F.col("count") * 100 >= domains.agg(F.sum("count")).scalar()
     common = domains.where(is_common).agg(F.collect_list("domain")).scalar()
-    addresses = records.select("email").dropna().distinct()
-    known = addresses.select(pseudonym(F.col("email")).alias(PSEUDONYM), F.lit(True).alias("known"))
+    known = addresses.select(PSEUDONYM, F.lit(True).alias("known"))
 
     local_part = F.translate(fold(F.translate("name_", _TURKISH_LETTERS, _ADDRESS_LETTERS)), " ", ".")
     rows = protected.dropna(subset=PSEUDONYM).select("record_id", PSEUDONYM, local_part.alias("local_part"))

@@ -9,6 +9,7 @@ from cloakroom.functions.digests import pseudonym
 from cloakroom.functions.text import fold, lower_ascii, non_empty
 from cloakroom.operators.skew import skew_join
 from cloakroom.schema import PSEUDONYM
+from cloakroom.sources.scratch import Scratch
 
 
 def of_type(requests: DataFrame, request_type: str) -> DataFrame:
@@ -59,7 +60,7 @@ def erasure_residue(requests: DataFrame, records: DataFrame) -> DataFrame:
     in_note = F.array_distinct(F.split(lower_ascii(F.coalesce("note", F.lit(""))), "[ \n<>,]+"))
     mentions = records.select("id", F.posexplode(F.concat(F.array(fold(F.col("email"))), in_note)))
     mentions = mentions.select("id", F.col("col").alias("address"), (F.col("pos") == 0).alias("is_email"))
-    per_holder = (
+    per_holder = Scratch(records.sparkSession, "residue").keep(
         skew_join(mentions, erased_addresses(requests), "address", "left_semi")
         .groupBy("address", "id")
         .agg(F.count_if("is_email").alias("own_emails"), F.count_if(~F.col("is_email")).alias("own_notes"))

@@ -11,11 +11,11 @@ from cloakroom.functions.text import fold, mail_domain
 from cloakroom.operators.encryption import open_token, with_opened
 from cloakroom.operators.keys import ROW_KEY, join_keys, usable_keys
 from cloakroom.operators.skew import latest_records
-from cloakroom.schema import PSEUDONYM
+from cloakroom.schema import PSEUDONYM, column
 
 
 def token_status(protected: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each row, the first thing that is wrong with its token or pseudonym, and when the token was made."""
+    """Adds as ``status`` the first thing that is wrong with a row's token or pseudonym, and ``issued_at``."""
     keyed = join_keys(protected, usable_keys(keys), how="left")
     email, content = F.col("email"), F.col("content")
     status = (
@@ -29,7 +29,7 @@ def token_status(protected: DataFrame, keys: DataFrame) -> DataFrame:
     )
     issued_at = F.when(content.isNotNull(), fernet.issued_at(email))
     opened = keyed.withColumn("content", open_token(keyed, "email"))
-    return opened.select("record_id", "id", status.alias("status"), issued_at.alias("issued_at"))
+    return opened.select(*map(column, protected.columns), status.alias("status"), issued_at.alias("issued_at"))
 
 
 def changed_emails(records: DataFrame, protected: DataFrame, keys: DataFrame) -> DataFrame:

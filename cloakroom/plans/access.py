@@ -14,6 +14,7 @@ from cloakroom.operators.requests import of_type
 from cloakroom.operators.skew import skew_join
 from cloakroom.schema import PERSONAL_COLUMNS, column
 from cloakroom.sources.formats import MICROSECOND_TIMES
+from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table
 from cloakroom.sources.text_files import write_text_files
 
@@ -57,7 +58,7 @@ def export_subject_data(
 
     The access requests that found nothing, those without an id among them, are stored in ``unanswered``.
     """
-    found = requested_rows(requests, sources, keys)
+    found = Scratch(requests.sparkSession, "export").keep(requested_rows(requests, sources, keys))
     documents = found.withColumn("file_name", F.concat(F.lit("request-"), "request_id", F.lit(".jsonl")))
     write_text_files(documents, folder, order=["source_table", "row_id"])
     answered = found.select("request_id").distinct()

@@ -19,7 +19,7 @@ from cloakroom.sources.tables import Table, Warehouse
 _SCATTER = 387_420_499
 
 # For each mapped column: how many fakes there are, and how a number below that is spelled.
-_MAPPED_COLUMNS: dict[str, tuple[int, Callable[[Column], Column]]] = {
+MAPPED_COLUMNS: dict[str, tuple[int, Callable[[Column], Column]]] = {
     "email": (10**15, lambda number: fakes.mailbox(F.concat(F.lit("user"), number), number)),
     "tcnumber": (fakes.NATIONAL_ID_COUNT, fakes.national_id),
     "telnr": (fakes.PHONE_COUNT, fakes.phone),
@@ -46,27 +46,30 @@ def extend_replacement_map(replacements: Table, rows: DataFrame, run_no: int) ->
     tells only in which run its original came. The job fails when a column's fakes are used up.
     """
     spark = replacements.spark
-    values = F.create_map(*(part for name in _MAPPED_COLUMNS for part in (F.lit(name), F.col(name))))
+    values = F.create_map(*(part for name in MAPPED_COLUMNS for part in (F.lit(name), F.col(name))))
     originals = rows.select(F.explode(values).alias("field_name", "original")).dropna().distinct()
-    next_free = dict.fromkeys(_MAPPED_COLUMNS, 1)
+    next_free = dict.fromkeys(MAPPED_COLUMNS, 1)
     if replacements.recover().exists():
         stored = replacements.read()
         originals = originals.join(stored, ["field_name", "original"], "left_anti")
-        next_free.update(stored.groupBy("field_name").agg(F.max("serial") + 1).take(len(_MAPPED_COLUMNS)))
+        next_free.update(stored.groupBy("field_name").agg(F.max("serial") + 1).take(len(MAPPED_COLUMNS)))
 
     lot = F.sha2(F.concat(Secret.random().derive(spark, "lot"), utf8(F.col("original"))), 256)
+    first_serial = _by_field({name: F.lit(number) for name, number in next_free.items()})
     with Scratch(spark, "replacements") as scratch:
-        queued = with_running_total(originals.withColumn("lot", lot), "place", F.lit(1), ["field_name"], ["lot"], scratch)
-        serial = F.col("place") + _by_field({name: F.lit(number) for name, number in next_free.items()})
-        count = _by_field({name: F.lit(count) for name, (count, _) in _MAPPED_COLUMNS.items()})
-        scattered = (F.col("serial").cast("decimal(20,0)") * _SCATTER % count).cast("bigint")
-        used_up = F.raise_error(F.concat(F.lit("no fakes are left for "), "field_name"))
-        numbered = queued.withColumn("serial", serial).withColumn(
-            "number", F.when(F.col("serial") <= count, scattered).otherwise(used_up)
-        )
-        fake = _by_field({name: spell(F.col("number")) for name, (_, spell) in _MAPPED_COLUMNS.items()})
-        entries = numbered.select("field_name", "original", fake.alias("fake"), F.lit(run_no).alias("first_run"), "serial")
-        return replacements.append(entries)
+        drawn = originals.withColumn("lot", lot)
+        queued = with_running_total(drawn, "place", F.lit(1), ["field_name"], ["lot"], scratch)
+        entries = _with_fakes(queued.withColumns({"serial": first_serial + F.col("place"), "first_run": F.lit(run_no)}))
+        return replacements.append(entries.select("field_name", "original", "fake", "first_run", "serial"))
+
+
+def _with_fakes(entries: DataFrame) -> DataFrame:
+    count = _by_field({name: F.lit(count) for name, (count, _) in MAPPED_COLUMNS.items()})
+    scattered = (F.col("serial").cast("decimal(20,0)") * _SCATTER % count).cast("bigint")
+    used_up = F.raise_error(F.concat(F.lit("no fakes are left for "), "field_name"))
+    number = F.when(F.col("serial") <= count, scattered).otherwise(used_up)
+    fake = _by_field({name: spell(F.col("number")) for name, (_, spell) in MAPPED_COLUMNS.items()})
+    return entries.withColumn("number", number).withColumn("fake", fake)
 
 
 def _by_field(values: Mapping[str, Column]) -> Column:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators.anonymization import Anonymizer
-from cloakroom.operators.comparison import compare_landing
+from cloakroom.operators.comparison import compare
 from cloakroom.plans.key_management import check_one_key_per_id, issue_keys
 from cloakroom.plans.protection import protected_rows, verify_protected
 from cloakroom.sources.landing import Landing
+from cloakroom.sources.scratch import cached
 from cloakroom.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ def deidentify(spark: SparkSession, input_folder: str, output_location: str, ano
     ``rejected`` and ``comparison`` hold clear text and need the same protection as the input.
     """
     landing = Landing.open(spark, input_folder)
-    records = landing.records()
+    numbered = landing.records(_position=F.col("position"))
+    records = numbered.drop("_position")
     warehouse = Warehouse(spark, output_location)
     tables = {name: warehouse.table(name) for name in OUTPUTS}
 
@@ -48,10 +50,11 @@ def deidentify(spark: SparkSession, input_folder: str, output_location: str, ano
         table.save(anonymizer.anonymize_landing(landing), replace_schema=True)
 
     def store_comparison(table: Table) -> None:
-        table.save(compare_landing(landing, tables["anonymized"].read()))
+        table.save(compare(numbered, tables["anonymized"].read(), on=("file_name", "id"), row_key="_position"))
 
     stages = (store_keys, store_protected, store_rejected, store_anonymized, store_comparison)
-    _run_unfinished(dict(zip(tables.values(), stages)), tag=f"input_{landing.version()}")
+    with cached(numbered):
+        _run_unfinished(dict(zip(tables.values(), stages)), tag=f"input_{landing.version()}")
     return reduce(DataFrame.union, (_counts(name, table) for name, table in tables.items()))
 
 

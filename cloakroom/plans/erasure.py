@@ -13,11 +13,10 @@ from cloakroom.functions.delimited import BYTE_ORDER_MARK
 from cloakroom.operators.encryption import replace_columns
 from cloakroom.operators.requests import address_of, erased_addresses, erased_ids, of_type
 from cloakroom.operators.skew import skew_join
-from cloakroom.plans.key_management import delete_keys
-from cloakroom.schema import PSEUDONYM
+from cloakroom.schema import PSEUDONYM, require_column
 from cloakroom.sources.landing import Landing, field
 from cloakroom.sources.scratch import Scratch
-from cloakroom.sources.tables import Table
+from cloakroom.sources.tables import Table, Transform
 from cloakroom.sources.text_files import write_text_files
 
 CLEARED_COLUMNS = ("name_", "tcnumber", "telnr", PSEUDONYM)
@@ -25,6 +24,15 @@ CLEARED_COLUMNS = ("name_", "tcnumber", "telnr", PSEUDONYM)
 _MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 
 
+def delete_subjects(table: Table, ids: DataFrame) -> Table:
+    """Removes all rows of the given ids for good. In a key table, that makes their tokens unreadable."""
+    return table.amend(_rows_of(ids), lambda rows: skew_join(rows, ids.select("id"), "id", "left_anti"))
+
+
+def _rows_of(ids: DataFrame) -> Transform:
+    return lambda rows: skew_join(rows, ids.select("id"), "id", "left_semi")
+
+
 def erase_subjects(customers: Table, keys: Table, requests: DataFrame, unidentified: Table) -> Table:
     """Deletes the keys of the customers who asked, then clears their other identifiers and sets ``erased``.
 
@@ -32,17 +40,18 @@ def erase_subjects(customers: Table, keys: Table, requests: DataFrame, unidentif
     the table. Erase requests without an id are listed in ``unidentified``. Every step may be repeated.
     """
     ids = erased_ids(requests)
-    unidentified.save(of_type(requests, "erase").where(F.col("id").isNull()).distinct())
-    delete_keys(keys, ids)
 
-    rows = customers.recover().read()
-    erased_before = F.col("erased").eqNullSafe(True) if "erased" in rows.columns else F.lit(False)
-    asked = skew_join(rows, ids.withColumn("_asked", F.lit(True)), "id", "left")
-    flagged = asked.withColumn("erased", F.col("_asked").isNotNull() | erased_before).drop("_asked")
-    stays, email = ~F.col("erased"), F.col("email")
-    values = {name: F.when(stays, F.col(name)) for name in CLEARED_COLUMNS}
-    values["email"] = F.when(stays | fernet.looks_like_token(email), email)
-    return customers.replace(replace_columns(flagged, values))
+    def clear(rows: DataFrame) -> DataFrame:
+        asked = skew_join(rows, ids.withColumn("_asked", F.lit(True)), "id", "left")
+        stays, email = F.col("_asked").isNull(), F.col("email")
+        values = {require_column(rows, name): F.when(stays, F.col(name)) for name in CLEARED_COLUMNS}
+        values[require_column(rows, "email")] = F.when(stays | fernet.looks_like_token(email), email)
+        erased = F.coalesce("_asked", "erased") if "erased" in rows.columns else F.col("_asked")
+        return replace_columns(asked, values).withColumn("erased", erased).drop("_asked")
+
+    unidentified.save(of_type(requests, "erase").where(F.col("id").isNull()).distinct())
+    delete_subjects(keys, ids)
+    return customers.amend(_rows_of(ids), clear)
 
 
 def purge_inactive(customers: Table, keys: Table, activity: DataFrame, cutoff: datetime.datetime, log: Table) -> Table:
@@ -54,9 +63,8 @@ def purge_inactive(customers: Table, keys: Table, activity: DataFrame, cutoff: d
     decided, carried_out = f"cutoff_{cutoff:%Y%m%d%H%M%S%f}", "carried_out"
     if not log.has_tag(decided) or log.has_tag(carried_out):
         log.save(_retention_decisions(customers.read(), keys.read(), activity, cutoff)).tag(decided)
-    purged = log.read().where("purged").select("id")
-    delete_keys(keys, purged)
-    customers.rewrite(lambda rows: skew_join(rows, purged, "id", "left_anti"))
+    for table in (keys, customers):
+        delete_subjects(table, log.read().where("purged"))
     log.tag(carried_out)
     return log
 
@@ -88,28 +96,30 @@ def erase_from_folder(spark: SparkSession, folder: str, requests: DataFrame) ->
     """
     lines = _with_erased_flag(Landing.open(spark, folder).parsed_lines, requests)
     tally = lines.groupBy("file_name").agg(
-        F.count("fields").alias("rows_before"),
-        F.count_if("erased").alias("rows_removed"),
-        F.min(F.when(F.col("block") == 0, F.col("position"))).alias("first_position"),
-        (F.max("file_size") - F.sum(F.octet_length("line") + 1)).alias("unread_bytes"),
+        F.count("fields").alias("rows_before"), F.count_if("erased").alias("rows_removed")
     )
-    # The line reader hides a byte order mark, and the last line feed may be missing. Any other difference
-    # means that the file is compressed, and plain lines must not be written under its name.
-    is_affected, unread = F.col("rows_removed") > 0, F.col("unread_bytes")
-    has_mark = unread.isin(_MARK_BYTES - 1, _MARK_BYTES)
-    is_plain = has_mark | unread.isin(-1, 0)
-    tally, all_plain = Scratch(spark, "erasure").keep_measured(tally, F.bool_and(F.when(is_affected, is_plain)))
-
-    if all_plain is not None:
-        if not all_plain:
-            raise SourceError(f"{folder} has compressed files with lines to erase; unpack them first")
-        affected = tally.where(is_affected).select("file_name", F.when(has_mark, F.col("first_position")).alias("mark"))
-        kept = skew_join(lines.where(~F.col("erased")), affected, "file_name")
-        line = F.concat(F.when(F.col("position") == F.col("mark"), BYTE_ORDER_MARK).otherwise(""), "line")
-        write_text_files(kept.withColumn("line", line), folder, order=["block", "position"])
-
-    after = Landing.open(spark, folder).headers.select("file_name", F.col("data_rows").alias("rows_after"))
-    return tally.select("file_name", "rows_before", "rows_removed").join(after, "file_name")
+    tally = Scratch(spark, "erasure").keep(tally)
+    # Only names come back here, and Spark needs them in this process to plan any scan.
+    affected = [row.file_name for row in tally.where(F.col("rows_removed") > 0).select("file_name").collect()]
+    if not affected:
+        return tally.withColumn("rows_after", F.col("rows_before"))
+
+    _rewrite_files(Landing.open(spark, folder, affected), folder, requests)
+    recount = Landing.open(spark, folder, affected).headers.select("file_name", "data_rows")
+    rows_after = F.coalesce("data_rows", "rows_before").alias("rows_after")
+    return tally.join(recount, "file_name", "left").select(*tally.columns, rows_after)
+
+
+def _rewrite_files(landing: Landing, folder: str, requests: DataFrame) -> None:
+    # The line reader hides a byte order mark, and the last line feed may be missing. Any other difference in
+    # size means that the file is compressed, and plain lines must not be written under its name.
+    has_mark = F.col("unread_bytes").isin(_MARK_BYTES - 1, _MARK_BYTES)
+    compressed = landing.headers.where(~has_mark & ~F.col("unread_bytes").isin(-1, 0)).first()
+    if compressed:
+        raise SourceError(f"{folder}/{compressed.file_name} is compressed and has lines to erase; unpack it first")
+    mark = F.when(has_mark & (F.col("position") == F.col("first_position")), BYTE_ORDER_MARK).otherwise("")
+    kept = _with_erased_flag(landing.parsed_lines, requests).where(~F.col("erased"))
+    write_text_files(kept.withColumn("line", F.concat(mark, "line")), folder, order=["block", "position"])
 
 
 def _with_erased_flag(lines: DataFrame, requests: DataFrame) -> DataFrame:

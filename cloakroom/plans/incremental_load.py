@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cloakroom.operators.profiling import content_fingerprints
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.operators.skew import skew_join
-from cloakroom.sources.landing import Landing, list_files
+from cloakroom.sources.formats import reporting_errors
+from cloakroom.sources.landing import Landing, file_names
 from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table
 
@@ -22,7 +23,8 @@ def load_new_files(folder: str, customers: Table, ledger: Table, run_no: int | N
     """
     spark = customers.spark
     known = ledger.read() if ledger.recover().exists() else None
-    unseen = list_files(spark, folder).where((F.col("size_bytes") > 0) & ~F.col("file_name").rlike(r"\A[_.]"))
+    with reporting_errors(folder):
+        unseen = file_names(spark.read, folder)
     if known is not None:
         unseen = unseen.join(known, "file_name", "left_anti")
     # Only names come back here, and Spark needs them in this process to plan any scan.

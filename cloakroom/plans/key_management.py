@@ -1,4 +1,4 @@
-"""Issuing, rotating, wrapping and deleting the keys of a stored key table.
+"""Issuing, rotating and wrapping the keys of a stored key table.
 
 A key is always stored, and read back, before anything is encrypted under it. An unstored key would be
 drawn anew whenever a lost task is run again.
@@ -24,7 +24,7 @@ from cloakroom.operators.keys import (
     with_new_keys,
     wrap_keys,
 )
-from cloakroom.schema import KEY, PREVIOUS_KEY, column, require_column
+from cloakroom.schema import KEY, PREVIOUS_KEY, column
 from cloakroom.sources.tables import Table
 
 ISSUED_BY = "issued_by"
@@ -82,11 +82,6 @@ def replace_malformed_keys(keys: Table, issuer: str, rows: DataFrame | None = No
         keys.replace(entries.join(malformed, "id", "left_anti").unionByName(fresh, allowMissingColumns=True))
 
 
-def delete_keys(keys: Table, ids: DataFrame) -> None:
-    """Removes the entries of the given ids for good. Their tokens can then never be opened again."""
-    keys.rewrite(lambda entries: entries.join(ids.select("id"), "id", "left_anti"))
-
-
 def rotate_keys(keys: Table, tables: Sequence[Table], columns: Sequence[str] = ("email",)) -> None:
     """Replaces every usable key, and encrypts the tokens of ``tables`` anew under the new ones.
 

@@ -14,6 +14,8 @@ from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.operators.skew import latest, skew_join
 from cloakroom.plans.key_management import extend_key_table, replace_malformed_keys
 from cloakroom.schema import PERSONAL_COLUMNS, column
+from cloakroom.sources.landing import Landing
+from cloakroom.sources.scratch import cached
 from cloakroom.sources.tables import Table
 
 
@@ -45,6 +47,14 @@ def protect(
     return customers.save(protected_rows(records, keys.read(), columns), replace_schema=True)
 
 
+def protect_folder(
+    folder: str, customers: Table, keys: Table, set_aside: Table, columns: Sequence[str] = ("email",)
+) -> Table:
+    """`protect` for the files of a landing folder, which are parsed once for all its steps."""
+    with cached(Landing.open(customers.spark, folder).records()) as records:
+        return protect(records, customers, keys, set_aside, columns)
+
+
 def verify_protected(records: DataFrame, customers: Table, keys: Table, columns: Sequence[str] = ("email",)) -> None:
     """Raises unless the stored tokens open to exactly the values of the records that have an id.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.operators import notes
-from cloakroom.operators.anonymization import PERSONAL_RULES
+from cloakroom.operators.anonymization import PERSONAL_RULES, apply_replacement_map
 from cloakroom.plans import copies
 from cloakroom.queries.dataset import Dataset
 from cloakroom.schema import PERSONAL_COLUMNS
@@ -94,12 +94,27 @@ def maintain_replacement_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return replacements.read().select("field_name", "original", "fake", "first_run")
 
 
+def anonymize_with_replacement_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed without names, its other personal values replaced from a stored map that can undo it."""
+    data = Dataset(spark, data_dir)
+    updates = data.read("customer_updates")
+    replacements = copies.extend_replacement_map(data.table("replacements"), updates, run_no=1).read()
+    return apply_replacement_map(updates.drop("name_"), replacements, list(copies.MAPPED_COLUMNS))
+
+
 def scrub_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note with its own customer's address, name, phone and national id replaced by marks."""
     return notes.scrub_own_values(Dataset(spark, data_dir).read("customer_records"))
 
 
+def replace_contact_values_in_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each note with anyone's address, national id or phone replaced by the fake it has in the columns."""
+    data = Dataset(spark, data_dir)
+    return notes.replace_contact_values(data.read_spread("customer_records"), data.anonymizer())
+
+
 def replace_third_party_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note with other people's names, however spelled, replaced by consistent fakes."""
     data = Dataset(spark, data_dir)
-    return notes.replace_other_names(data.read_spread("customer_records"), data.read("reviewed_values"), data.anonymizer())
+    records, reviewed = data.read_spread("customer_records"), data.read("reviewed_values")
+    return notes.replace_other_names(records, reviewed, data.anonymizer())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table, Warehouse
 from cloakroom.streaming.runner import StreamOptions, replay
 
+log = logging.getLogger(__name__)
+
 REPLAY_BATCHES = 3
 
 # Session settings for the secrets, which Spark redacts in its logs, and the public examples used without them.
@@ -48,13 +51,19 @@ class Dataset:
         """For costly work on each row: a small table with too few row groups for the cores is dealt out to them."""
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         bytes_per_core = FileSystem(self.spark, self._data_dir).size(self.path(name)) / cores
-        is_split = bytes_per_core > _LARGEST_SPLIT_BYTES or (
-            bytes_per_core > _SMALLEST_SPLIT_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores / 2
-        )
-        return rows if is_split else rows.repartition(cores, rows.columns[0])
+        if bytes_per_core > _LARGEST_SPLIT_BYTES:
+            return rows
+        filled_splits = rows.select(F.spark_partition_id()).distinct()
+        if bytes_per_core > _SMALLEST_SPLIT_BYTES and filled_splits.count() > cores / 2:
+            return rows
+        return rows.repartition(cores, rows.columns[0])
 
     def secret_text(self, purpose: str) -> str:
-        return self.spark.conf.get(*SECRET_SETTINGS[purpose])
+        setting, example = SECRET_SETTINGS[purpose]
+        text = self.spark.conf.get(setting, None)
+        if text is None:
+            log.warning("%s is not set; using a public example, which protects nothing", setting)
+        return example if text is None else text
 
     def anonymizer(self) -> Anonymizer:
         return Anonymizer(NameWords.from_table(self.read("fake_words")), Secret(self.secret_text("fakes")))

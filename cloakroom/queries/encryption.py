@@ -36,7 +36,8 @@ def decrypt_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def encrypt_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that have a usable key, with the address encrypted and every other column as it was."""
     data = Dataset(spark, data_dir)
-    return encryption.encrypt_table(data.read_spread("customer_records"), data.read("encryption_keys"), drop_keyless=True)
+    records, keys = data.read_spread("customer_records"), data.read("encryption_keys")
+    return encryption.encrypt_table(records, keys, drop_keyless=True)
 
 
 def encrypt_personal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +108,15 @@ def unwrap_repeated_encryption(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     keys = data.read("encryption_keys")
     customers = repair.unwrap_layers(data.stored_copy("protected_customers", spread=True), keys)
-    return encryption.with_opened(customers.read().select("record_id", "id", "layers", "email"), keys, "email_read_back")
+    stored = customers.read().select("record_id", "id", "layers", "email")
+    return encryption.with_opened(stored, keys, "email_read_back")
 
 
 def audit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each stored token and its pseudonym, and when the token was made."""
     data = Dataset(spark, data_dir)
-    return token_reports.token_status(data.read_spread("protected_customers"), data.read("encryption_keys"))
+    audited = token_reports.token_status(data.read_spread("protected_customers"), data.read("encryption_keys"))
+    return audited.select("record_id", "id", "status", "issued_at")
 
 
 def detect_changed_emails(spark: SparkSession, data_dir: str) -> DataFrame:

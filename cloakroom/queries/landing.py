@@ -12,10 +12,10 @@ from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.plans.deidentification import deidentify
 from cloakroom.plans.erasure import erase_from_folder
 from cloakroom.plans.incremental_load import load_new_files
-from cloakroom.plans.protection import protect
+from cloakroom.plans.protection import protect_folder
 from cloakroom.queries.dataset import Dataset
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
-from cloakroom.sources.landing import STANDARD_COLUMNS, list_files, restore_folder
+from cloakroom.sources.landing import STANDARD_COLUMNS, Landing, list_files, restore_folder
 
 SECOND_DELIVERY = "20250201"
 
@@ -51,11 +51,19 @@ def protect_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores keys and the protected table for the folder, and opens each stored token with its stored key."""
     data = Dataset(spark, data_dir)
     keys = data.table("encryption_keys")
-    customers = protect(data.landing().records(), data.table("customers"), keys, data.table("rows_without_id"))
+    customers = protect_folder(data.landing_folder(), data.table("customers"), keys, data.table("rows_without_id"))
     stored = customers.read().select("file_name", "id", "name_", "email", PSEUDONYM)
     return with_opened(stored, keys.read(), "email_read_back")
 
 
+def protect_flagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the folder with all personal columns encrypted, also those found under other headers by their values."""
+    data = Dataset(spark, data_dir)
+    folder = data.landing_folder()
+    columns = [*PERSONAL_COLUMNS, *profiling.flagged_columns(Landing.open(spark, folder))]
+    return protect_folder(folder, *map(data.table, ("customers", "encryption_keys", "rows_without_id")), columns).read()
+
+
 def anonymize_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row with all its columns, the personal ones faked consistently within each file."""
     data = Dataset(spark, data_dir)

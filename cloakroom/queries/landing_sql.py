@@ -70,7 +70,8 @@ SELECT file_name, column_no, column_name,
         WHEN count(try_cast(value AS BIGINT)) FILTER (whole) = count(value) THEN 'bigint'
         WHEN bool_and(regexp_full_match(value, '[+-]?0*[0-9]{{1,38}}')) THEN 'decimal'
         WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'double'
-        WHEN count(*) FILTER (length(value) = 10 AND try_cast(value AS DATE)::VARCHAR = value) = count(value) THEN 'date'
+        WHEN count(*) FILTER (length(value) = 10 AND try_cast(value AS DATE)::VARCHAR = value) = count(value)
+            THEN 'date'
         ELSE 'string'
     END AS inferred_type,
     inferred_type NOT IN ('string', 'date') AND bool_or(regexp_matches(value, '^(\+|0[0-9])')) AS loses_text

@@ -32,7 +32,8 @@ def export_subject_data(spark: SparkSession, data_dir: str) -> DataFrame:
         access.SubjectData("customer_updates", data.read("customer_updates"), "update_id", has_copies=True),
     ]
     asked, keys = data.read("privacy_requests"), data.read("encryption_keys")
-    return access.export_subject_data(asked, sources, keys, f"{data.workspace}/exports", data.table("unanswered_requests"))
+    folder, unanswered = f"{data.workspace}/exports", data.table("unanswered_requests")
+    return access.export_subject_data(asked, sources, keys, folder, unanswered)
 
 
 def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,9 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     customers, keys = data.stored_copy("protected_customers", spread=True), data.stored_copy("encryption_keys")
     erasure.erase_subjects(customers, keys, data.read("privacy_requests"), data.table("requests_without_id"))
-    readable = F.col("content").isNotNull().alias("readable")
+    erased, readable = F.col("erased").isNotNull().alias("erased"), F.col("content").isNotNull().alias("readable")
     opened = with_opened(customers.read(), keys.read(), "content")
-    return opened.select("record_id", "id", "erased", *PERSONAL_COLUMNS, PSEUDONYM, "balance", readable)
+    return opened.select("record_id", "id", erased, *PERSONAL_COLUMNS, PSEUDONYM, "balance", readable)
 
 
 def purge_inactive_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def stream_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes keys as erase requests arrive, and returns the log with one row for each customer."""
     data = Dataset(spark, data_dir)
     feed, keys, log = data.stream("privacy_requests"), data.stored_copy("encryption_keys"), data.table("erasure_log")
-    erasure.erase_on_request(feed, keys, data.read("protected_customers"), log, data.stream_options()).awaitTermination()
+    protected = data.read("protected_customers")
+    erasure.erase_on_request(feed, keys, protected, log, data.stream_options()).awaitTermination()
     return log.read().drop("last_batch")
 
 

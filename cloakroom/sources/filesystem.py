@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 8
+
 
 def escape_glob(path: str) -> str:
     """The path in a form that Spark's readers do not take for a pattern."""
@@ -59,24 +62,37 @@ class FileSystem:
     def move(self, source: str, target: str) -> None:
         """Renames a file. If the target exists, readers see either its old or its new content."""
         source_path, target_path = self._path(source), self._path(target)
-        if self._is_local and self._plain_client.exists(checksum := self._client.getChecksumFile(target_path)):
-            # The old content's checksum would reject the new; an empty one is ignored.
-            self._plain_client.create(checksum).close()
-        if not self._plain_client.rename(source_path, target_path):
+        client = self._plain_client
+        if self._is_local and client.exists(self._client.getChecksumFile(target_path)):
+            # The old content's checksum would reject the new, so it has to be replaced along with it.
+            client = self._hadoop.LocalFileSystem(client)
+        if not client.rename(source_path, target_path):
             option = getattr(self._hadoop, "Options$Rename")
             context = self._hadoop.FileContext.getFileContext(self._client.getUri(), self._conf)
             context.rename(source_path, target_path, self._array(option, [option.OVERWRITE]))
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Moves each file to its target, several at a time, since every rename waits for the storage."""
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
+    def copy(self, source: str, target: str) -> str:
+        """Copies a small file and returns the new path."""
+        client = self._plain_client
+        self._hadoop.FileUtil.copy(client, self._path(source), client, self._path(target), False, self._conf)
+        return target
+
     def can_concatenate(self, folder: str) -> bool:
         """Whether files written by several tasks can be joined into one. HDFS encryption zones forbid it."""
         path = self._path(folder)
         supported = self._plain_client.hasPathCapability(path, "fs.capability.paths.concat")
         return supported and not self._client.getFileStatus(path).isEncrypted()
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Joins files of one folder into a new file there. On HDFS no data moves."""
+    def concatenate(self, parts: Sequence[str], target: str) -> str:
+        """Joins files of one folder into a new file there, and returns its path. On HDFS no data moves."""
         self.touch(target)
         self._plain_client.concat(self._path(target), self._array(self._path, [self._path(part) for part in parts]))
+        return target
 
     def remove_own(self, folder: str) -> None:
         """Removes a working folder. Only for one that the caller has itself just made."""

@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cloakroom.errors import SourceError
 from cloakroom.functions.delimited import BYTE_ORDER_MARK, separator_of, split_fields, without_carriage_return
-from cloakroom.functions.text import if_matches, non_empty
+from cloakroom.functions.text import if_matches
 from cloakroom.operators.skew import skew_join, with_once
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
 from cloakroom.sources.filesystem import FileSystem, escape_glob
@@ -30,8 +31,8 @@ STANDARD_COLUMNS = ("id", *PERSONAL_COLUMNS, "city", "segment", "balance")
 MAX_COLUMNS = 2_000
 MAX_BROADCAST_BYTES = 256 * 2**20
 
-# Columns that jobs add. A file's column of such a name is carried through as source_<name>.
 _RESERVED = ("file_name", "new_key", "run_no", PSEUDONYM)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TYPED_COLUMNS = {
     "id": ("[0-9]{1,18}", "bigint"),
     "balance": (r"-?[0-9]{1,10}(\.[0-9]{1,2})?", "decimal(12,2)"),
@@ -54,6 +55,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(listing).select(F.substring_index("path", "/", -1).alias("file_name"), "*")
 
 
+def file_names(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``file_name`` of each file that a scan would read, which leaves out empty and hidden ones."""
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(escape_glob(folder))
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"))
+
+
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every ``line`` of the files, with ``file_name``, ``file_size``, ``file_time`` and the offset of its ``block``."""
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
@@ -97,8 +104,8 @@ class Landing:
     """The files of a landing folder, or of one batch of them, as lines, cells or records.
 
     ``lines`` adds to `scan_lines` a ``position``, which orders the lines of a block. ``headers`` has
-    one row per file: its ``separator``, its ``header`` as spelled, its lower-case ``names`` and the
-    number of its ``data_rows``.
+    one row per file: its ``separator``, its ``header`` as spelled, its lower-case ``names``, the number
+    of its ``data_rows``, and the ``unread_bytes`` by which its size exceeds that of its lines.
     """
 
     def __init__(self, lines: DataFrame, scratch: Scratch, broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -113,13 +120,13 @@ class Landing:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, file_names: Sequence[str] | None = None, scratch: Scratch | None = None
+        cls, spark: SparkSession, folder: str, names: Sequence[str] | None = None, scratch: Scratch | None = None
     ) -> Landing:
         """Reads the headers of a folder's files, or of the named ones. A missing or empty folder raises."""
         # Two scans must number lines alike, so their splits may not follow the count of live executors.
         if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
             spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-        paths = [folder] if file_names is None else [f"{folder}/{name}" for name in file_names]
+        paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
         with reporting_errors(folder):
             landing = cls(scan_lines(spark, list(map(escape_glob, paths))), scratch or Scratch(spark, "headers"))
             if landing.is_empty:
@@ -144,18 +151,24 @@ class Landing:
             raise SourceError(f"the files name over {MAX_COLUMNS} different columns; do they all have a header?")
         return sorted({name for (name,) in found} - set(STANDARD_COLUMNS))
 
-    def records(self, **overrides: Column) -> DataFrame:
+    def records(self, **columns: Column) -> DataFrame:
         """One row for each data row: ``file_name``, the standard columns, then every further one by name.
 
-        ``overrides`` take the place of `field` for standard columns.
+        ``columns`` are computed from `rows`, and take the place of standard columns or follow the others.
         """
-        further = {f"further_{number}": name for number, name in enumerate(self.further_names)}
-        lines = self._parse(self.headers.withColumns({place: _place_of(name) for place, name in further.items()}))
-        return lines.where(F.col("fields").isNotNull()).select(
-            "file_name",
-            *(overrides.get(name, field(name)).alias(name) for name in STANDARD_COLUMNS),
-            *(_text_at(place).alias(_output_name(name, self.further_names)) for place, name in further.items()),
-        )
+        places = {f"further_{number}": name for number, name in enumerate(self.further_names)}
+        lines = self._parse(self.headers.withColumns({place: _place_of(name) for place, name in places.items()}))
+        standard = {name: field(name) for name in STANDARD_COLUMNS}
+        further = {self.column_name(name): _text_at(place) for place, name in places.items()}
+        values = (value.alias(name) for name, value in (standard | further | columns).items())
+        return lines.where(F.col("fields").isNotNull()).select("file_name", *values)
+
+    def column_name(self, name: str) -> str:
+        """What `records` calls a further column. Names that jobs use themselves get the prefix ``source_``."""
+        if not name or name in _RESERVED or name.startswith("_"):
+            while name in self.further_names:
+                name = f"source_{name}"
+        return name
 
     def version(self) -> str:
         """A label that changes when a file is added, removed or written to."""
@@ -190,22 +203,14 @@ class Landing:
             F.min(filled).alias("first"),
             F.greatest(F.count(filled) - 1, F.lit(0)).alias("data_rows"),
             F.xxhash64("file_name", F.max("file_size"), F.max("file_time")).alias("file_version"),
+            F.min(F.when(F.col("block") == 0, F.col("position"))).alias("first_position"),
+            (F.max("file_size") - F.sum(F.octet_length("line") + 1)).alias("unread_bytes"),
         )
         text = F.regexp_replace("first.text", rf"\A{BYTE_ORDER_MARK}", "")
         header = F.coalesce(split_fields(text, separator_of(text)), F.array().cast("array<string>"))
         return first.select(
-            "file_name",
-            "file_version",
-            "data_rows",
+            *first.drop("first").columns,
             F.col("first.position").alias("header_position"),
             separator_of(text).alias("separator"),
             header.alias("header"),
         ).withColumn("names", F.transform("header", lambda name: F.lower(name)))
-
-
-def _output_name(name: str, taken: Sequence[str]) -> str:
-    if name and name not in _RESERVED and not name.startswith("_"):
-        return name
-    while name in taken:
-        name = f"source_{name}"
-    return name

@@ -5,22 +5,21 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloakroom.errors import SchemaMismatchError, SourceError
-from cloakroom.sources.filesystem import FileSystem
+from cloakroom.schema import find_column
+from cloakroom.sources.filesystem import FileSystem, escape_glob
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _BUCKET = "_bucket"
 _BUCKET_COUNT = "_bucket_count"
-
-
-def _layout(schema: StructType) -> list[tuple[str, str]]:
-    return [(field.name.lower(), field.dataType.simpleString()) for field in schema]
+_FILE = "_file"
 
 
 def _checked(name: str) -> str:
@@ -85,9 +84,9 @@ class Table:
         """Creates the table or overwrites its rows, in a single write. For rows that can be built again."""
         self.recover()
         if not replace_schema and self.exists():
-            stored = self.read().schema
-            if _layout(stored) != _layout(rows.schema):
-                raise SchemaMismatchError(f"{self.sql_name} is {stored.simpleString()}, not {rows.schema.simpleString()}")
+            stored, given = (frame.schema.simpleString().lower() for frame in (self.read(), rows))
+            if stored != given:
+                raise SchemaMismatchError(f"{self.sql_name} is {stored}, not {given}")
         self._overwrite(rows)
         return self
 
@@ -115,10 +114,26 @@ class Table:
             rows.write.save(self.path, self._format, mode="append")
         else:
             rows.write.save(f"{self.path}/{_checked(part)}", self._format, mode="overwrite")
-        stored = {name.lower() for name in self._published(rows.schema if is_first else None).columns}
-        added = StructType([field for field in rows.schema if field.name.lower() not in stored])
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toNullable().toDDL()})")
+        self._add_columns(self._published(rows.schema if is_first else None), rows.schema)
+        return self
+
+    def amend(self, concerned: Transform, transform: Transform) -> Table:
+        """Like `rewrite`, but only for the files in which ``concerned`` finds a row: erasing a few customers
+        does not copy the table.
+
+        ``transform`` may change or drop rows and add columns, and must pass on the columns it does not know.
+        Each file is replaced in one step. After a stop some files are done and some not, so the
+        transformation must be one that can be applied twice.
+        """
+        stored = self.recover()._published()
+        found = concerned(stored.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
+        # Only paths come back here, of which this process holds the full list anyway.
+        paths = {label: unquote(path) for label, path in found.select(F.sha1(_FILE), _FILE).collect()}
+        old = self.spark.read.load(list(map(escape_glob, paths.values())), self._format, stored.drop(_BUCKET).schema)
+        new = transform(old.withColumn(_FILE, F.sha1("_metadata.file_path")))
+        self._add_columns(stored, new.drop(_FILE).schema)
+        if paths:
+            self._replace_files(new, paths)
         return self
 
     def upsert(self, changes: DataFrame, key: str, merge: Transform, buckets: int | None = None) -> Table:
@@ -129,7 +144,9 @@ class Table:
         one for each core of the cluster.
         """
         stored = self._published() if self.recover().exists() else None
-        any_row = stored and stored.select(_BUCKET_COUNT).first()
+        if stored is not None and _BUCKET not in stored.columns:
+            raise SchemaMismatchError(f"{self.sql_name} is not partitioned for upserts")
+        any_row = None if stored is None else stored.select(_BUCKET_COUNT).first()
         buckets = any_row[0] if any_row else buckets or self.spark.sparkContext.defaultParallelism
         bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
         if any_row:
@@ -168,6 +185,24 @@ class Table:
         catalog.refreshTable(self.sql_name)
         return self.spark.table(self.sql_name)
 
+    def _add_columns(self, stored: DataFrame, schema: StructType) -> None:
+        added = StructType([field for field in schema if not find_column(stored, field.name)])
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toNullable().toDDL()})")
+
+    def _replace_files(self, rows: DataFrame, paths: dict[str, str]) -> None:
+        options = {"maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
+        rows.repartition(len(paths), _FILE).write.save(self._staged, self._format, "overwrite", _FILE, **options)
+        parts = self._files.glob(self._staged, f"{_FILE}=*/part-*")
+        moves = {part: paths[part.split("/")[-2].removeprefix(f"{_FILE}=")] for part in parts}
+        if emptied := set(paths.values()) - set(moves.values()):
+            rows.drop(_FILE).limit(0).write.save(f"{self._staged}/empty", self._format)
+            (empty,) = self._files.glob(f"{self._staged}/empty", "part-*")
+            moves |= {self._files.copy(empty, f"{empty}.{number}"): path for number, path in enumerate(emptied)}
+        self._files.move_all(moves)
+        self._files.remove_own(self._staged)
+        self.spark.catalog.refreshTable(self.sql_name)
+
     def _declare_partitions(self, schema: StructType) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({schema.toDDL()})"

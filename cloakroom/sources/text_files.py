@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 from cloakroom.errors import SourceError
 from cloakroom.sources.filesystem import FileSystem
 
-_PARALLEL_RENAMES = 8
-
 
 def write_text_files(lines: DataFrame, folder: str, order: Sequence[str], part_lines: int = 50_000) -> None:
     """Writes the column ``line`` to one file for each ``file_name``, sorted by ``order``.
@@ -37,16 +34,11 @@ def write_text_files(lines: DataFrame, folder: str, order: Sequence[str], part_l
         .text(unfinished, compression="none", lineSep="\n")
     )
 
-    def finish(name: str, parts: list[str]) -> None:
-        whole = parts[0]
-        if len(parts) > 1:
-            whole = f"{parts[0]}.whole"
-            files.concatenate(sorted(parts, key=_task_number), whole)
-        files.move(whole, f"{folder}/{name}")
+    def joined(parts: list[str]) -> str:
+        return parts[0] if len(parts) == 1 else files.concatenate(sorted(parts, key=_task_number), f"{parts[0]}.whole")
 
     parts_by_name = _by_file_name(files.glob(unfinished, "file_name=*/part-*"))
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(finish, parts_by_name, parts_by_name.values()))
+    files.move_all({joined(parts): f"{folder}/{name}" for name, parts in parts_by_name.items()})
     files.remove_own(unfinished)
 
 

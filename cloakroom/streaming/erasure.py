@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.operators.requests import of_type
 from cloakroom.operators.skew import skew_join
-from cloakroom.plans.key_management import delete_keys
+from cloakroom.plans.erasure import delete_subjects
 from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table
 from cloakroom.streaming.runner import EVENT_TIME, StreamOptions, batch_part, each_once, start
@@ -19,18 +19,22 @@ def _erasures(requests: DataFrame, options: StreamOptions) -> DataFrame:
     return each_once(identified, "request_id", "requested_at", options)
 
 
-def erase_on_request(requests: DataFrame, keys: Table, protected: DataFrame, log: Table, options: StreamOptions) -> StreamingQuery:
+def erase_on_request(
+    requests: DataFrame, keys: Table, protected: DataFrame, log: Table, options: StreamOptions
+) -> StreamingQuery:
     """Deletes the key of each customer who asks to be erased, and keeps one row about it in ``log``.
 
     The log is written before the keys go, while it can still be seen who had one. Each row notes the
-    last batch that it includes, so a batch that comes again only finishes the deletion.
+    last batch that it includes, so a batch that comes again only finishes the deletion. ``rows_affected``
+    counts the rows that ``protected`` had when the job started, so that no batch has to scan that table.
     """
+    row_counts = Scratch(keys.spark, "row-counts").keep(protected.groupBy("id").count())
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         asked = batch.groupBy("id").agg(F.count("*").alias("requests"), F.min("requested_at").alias("first"))
-        ids = batch.select("id")
+        ids = asked.select("id")
         keyed = skew_join(keys.read().select("id", F.lit(True).alias("keyed")), ids, "id", "left_semi")
-        rows = skew_join(protected.select("id"), ids, "id", "left_semi").groupBy("id").count()
+        rows = skew_join(row_counts, ids, "id", "left_semi")
         entries = (
             asked.join(keyed, "id", "left")
             .join(rows, "id", "left")
@@ -47,7 +51,7 @@ def erase_on_request(requests: DataFrame, keys: Table, protected: DataFrame, log
             entries, keys_to_delete = scratch.keep_measured(entries, F.count_if("key_deleted"))
             log.upsert(entries, "id", _merge_entries)
             if keys_to_delete:
-                delete_keys(keys, entries)
+                delete_subjects(keys, entries)
 
     keys.recover()
     return start(_erasures(requests, options), store_batch, options)
@@ -93,8 +97,9 @@ def alert_on_updates_after_erasure(
         conditions.append(f"{change_time} >= {watch_time} - INTERVAL 1 DAY")
         conditions.append(f"{change_time} <= {watch_time} + INTERVAL {days + 1} DAYS")
     pairs = changes.alias("change").join(watches.alias("watch"), F.expr(" AND ".join(conditions)))
+    pairs = pairs.select("request_id", "update_id", "change.id", "requested_at", "changed_at")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         alerts.append(batch, batch_part(batch_id))
 
-    return start(pairs.select("request_id", "update_id", "change.id", "requested_at", "changed_at"), store_batch, options)
+    return start(pairs, store_batch, options)

@@ -12,13 +12,12 @@ from cloakroom.operators.encryption import encrypt_columns
 from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.plans.key_management import ISSUED_BY, check_one_key_per_id, issue_keys, replace_malformed_keys
-from cloakroom.sources.landing import Landing
-from cloakroom.sources.scratch import Scratch
+from cloakroom.sources.landing import Landing, file_names
+from cloakroom.sources.scratch import Scratch, cached
 from cloakroom.sources.tables import Table
 from cloakroom.streaming.runner import StreamOptions, batch_part, start
 
 _ISSUER = "stream"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def protect_arriving_files(
@@ -40,21 +39,21 @@ def protect_arriving_files(
     check_one_key_per_id(keys)
     replace_malformed_keys(keys, _ISSUER)
 
+    def store_records(records: DataFrame, part: str) -> None:
+        set_aside.append(records.where(F.col("id").isNull()), part)
+        identified = records.where(F.col("id").isNotNull())
+        issue_keys(keys, identified, _ISSUER)
+        new_key = F.col(ISSUED_BY).eqNullSafe(_ISSUER).alias("new_key")
+        keyed = join_keys(pseudonymize(identified), keys.read(), how="left", carry=[new_key])
+        customers.append(drop_keys(encrypt_columns(keyed, columns, F.col(ROW_KEY))), part)
+
     def store_batch(arrivals: DataFrame, batch_id: int) -> None:
         # A set, because Spark repeats a batch's files if one of them has a wildcard character in its name.
-        names = sorted({row.file_name for row in arrivals.collect()})
-        if not names:
-            return
-        with Scratch(spark, "headers") as scratch:
-            records = Landing.open(spark, folder, names, scratch).records()
-            set_aside.append(records.where(F.col("id").isNull()), batch_part(batch_id))
-            identified = records.where(F.col("id").isNotNull())
-            issue_keys(keys, identified, _ISSUER)
-            new_key = F.col(ISSUED_BY).eqNullSafe(_ISSUER).alias("new_key")
-            keyed = join_keys(pseudonymize(identified), keys.read(), carry=[new_key])
-            customers.append(drop_keys(encrypt_columns(keyed, columns, F.col(ROW_KEY))), batch_part(batch_id))
+        if names := sorted({row.file_name for row in arrivals.collect()}):
+            with Scratch(spark, "batch") as scratch:
+                with cached(Landing.open(spark, folder, names, scratch).records()) as records:
+                    store_records(records, batch_part(batch_id))
 
     # The stream carries only the names of at most files_per_batch files; their content is scanned per batch.
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    arrivals = reader.load(folder).select(F.substring_index("path", "/", -1).alias("file_name"))
+    arrivals = file_names(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
     return start(arrivals, store_batch, options)

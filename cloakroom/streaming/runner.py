@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.sources.filesystem import FileSystem
+from cloakroom.sources.scratch import cached
 
 EVENT_TIME = "_event_time"
 
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -70,14 +72,10 @@ def start(stream: DataFrame, store_batch: Callable[[DataFrame, int], None], opti
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Stateful queries switch adaptive execution off; the joins inside a batch need it for hot keys.
-        rows = batch.drop(EVENT_TIME).persist()
-        try:
-            with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                # Counting runs all of the batch, as its state requires. The first one creates the outputs.
-                if rows.count() or batch_id == 0:
-                    store_batch(rows, batch_id)
-        finally:
-            rows.unpersist()
+        with cached(batch.drop(EVENT_TIME)) as rows, _settings(batch.sparkSession, _ADAPTIVE):
+            # Counting runs all of the batch, as its state requires. The first one creates the outputs.
+            if rows.count() or batch_id == 0:
+                store_batch(rows, batch_id)
 
     settings: dict[str, str | int] = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
     if options.state_partitions:

@@ -44,7 +44,9 @@ def encrypt_updates(
     return start(each_once(updates, "update_id", "changed_at", options), store_batch, options)
 
 
-def anonymize_updates(updates: DataFrame, anonymizer: Anonymizer, output: Table, options: StreamOptions) -> StreamingQuery:
+def anonymize_updates(
+    updates: DataFrame, anonymizer: Anonymizer, output: Table, options: StreamOptions
+) -> StreamingQuery:
     """Appends each change once to ``output``, with fakes. Restart with the same seed to keep them consistent."""
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:

@@ -25,9 +25,13 @@ _ARROW_TYPES = {
 
 HOT_ID = 1001
 IDS = [None, 0, -7, 2**62, -(2**63), 2**63 - 1, 4_000_000_001, *range(1, 60)]
-NAMES = [None, "", "  ", "Al", "A", "Ada Stone", " ADA STONE ", "Ada Stane", "Ada Sto", "Çağrı Öz", "ÇAĞRI ÖZ", "İlk Şen"]
+NAMES = [
+    None, "", "  ", "Al", "A", "Ada Stone", " ADA STONE ", "Ada Stane", "Ada Sto", "Çağrı Öz", "ÇAĞRI ÖZ", "İlk Şen"
+]
 NAMES += ["Stone, Ada", 'Bo "B" Reed', "José Luna", "Иван Петров", "a.b*c (d) \\E $1", "🙂🙂 Smile", "x" * 300]
-EMAILS = [None, None, "", " ", "n/a", "@", "a@", "a@@b.test", "ada.stone@mail.test", " Ada.Stone@Mail.test ", "İ@mail.test"]
+EMAILS = [
+    None, None, "", " ", "n/a", "@", "a@", "a@@b.test", "ada.stone@mail.test", " Ada.Stone@Mail.test ", "İ@mail.test"
+]
 EMAILS += ["cagri.oz@post.test", "tab@mail.test\t", "line@mail.test\n", "gAAAAA@mail.test", "y" * 400 + "@long.test"]
 NATIONAL_IDS = [None, "", "11111111111", "11111111111", "01234567890", "1234567890", "12345678901\n", "١٢٣٤٥٦٧٨٩٠١"]
 PHONES = [None, "", "1234", "099912345678", "+99912345678", "(0999) 1234-5678", " 0999 1234 5678 "]
@@ -58,8 +62,12 @@ FILES = {
     "20250103_reordered_lines.csv": [USUAL_HEADER, *reversed(USUAL_LINES)],
     "20250104_header_only.csv": [USUAL_HEADER],
     "20250105_blank.csv": ["", "  "],
-    "20250106_late_header.csv": ["", " \r", "email;Id;EMAIL;a.b;;file_name;_key", 'user5@mail.test;5;second;"x;y";e;f;k'],
-    "20250201_windows.csv": ["\ufeffID,EMAIL,FAX\r", "1,user1@mail.test,(0999) 1234-5678\r", "\r", "999,keep@x.test,\r"],
+    "20250106_late_header.csv": [
+        "", " \r", "email;Id;EMAIL;a.b;;file_name;_key", 'user5@mail.test;5;second;"x;y";e;f;k'
+    ],
+    "20250201_windows.csv": [
+        "\ufeffID,EMAIL,FAX\r", "1,user1@mail.test,(0999) 1234-5678\r", "\r", "999,keep@x.test,\r"
+    ],
     "20250202_marked_copy.csv": ["\ufeff" + USUAL_HEADER, *USUAL_LINES],
     "20250203_third_copy_ş.csv": [USUAL_HEADER, *USUAL_LINES],
     "20250204_no_id.csv": ["HOLDER,CONTACT,REF_NO", "Ada,a@b.c,12345678901", "Bo,a@.c, 12345678901 ", "Cy, a@b..c ,1"],
@@ -138,7 +146,9 @@ def _request(draw: random.Random, request_id: int) -> dict:
     subject = draw.choice([None, None, HOT_ID, 777, *IDS[:25]])
     email = draw.choice([f"user{subject}@mail.test", f" USER{draw.choice(IDS)}@mail.test", draw.choice(EMAILS)])
     kind = draw.choice(["erase", "erase", "access", "Erase"])
-    return {"request_id": request_id, "id": subject, "email": email, "request_type": kind, "requested_at": _time(draw, 2025)}
+    return {
+        "request_id": request_id, "id": subject, "email": email, "request_type": kind, "requested_at": _time(draw, 2025)
+    }
 
 
 def _keys() -> list[dict]:
@@ -149,7 +159,9 @@ def _keys() -> list[dict]:
 
 def _words() -> list[dict]:
     stems = [a + b + c for a in "BDKLM" for b in "aeiou" for c in "lnrs"]
-    return [{"word": stem + end, "word_kind": kind} for stem in stems for end, kind in (("a", "first"), ("ton", "last"))]
+    return [
+        {"word": stem + end, "word_kind": kind} for stem in stems for end, kind in (("a", "first"), ("ton", "last"))
+    ]
 
 
 def odd_tables() -> dict[str, list[dict]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cloakroom.errors import MissingColumnError, SourceError
 from cloakroom.functions import fakes
 from cloakroom.functions.secret import Secret
-from cloakroom.operators.anonymization import Anonymizer
+from cloakroom.operators.anonymization import Anonymizer, apply_replacement_map
 from cloakroom.operators.comparison import audit_copy, compare
 from cloakroom.plans.copies import extend_replacement_map
 from cloakroom.queries import anonymization, landing, streams
@@ -138,7 +138,9 @@ def test_comparison_pairs_all_rows_of_a_file_and_id(spark, data):
 def test_comparison_of_a_frequent_key_is_whole_and_shared_among_tasks(spark, as_on_a_cluster):
     rows = spark.range(2_100).select((F.col("id") / 2_000).cast("int").alias("id"), F.col("id").alias("email"))
     pairs = compare(rows, rows, columns=["email"]).withColumn("task", F.spark_partition_id())
-    tasks = pairs.groupBy("task").agg(F.count("*"), F.sum(F.col("original_email") * F.col("anonymized_email"))).collect()
+    tasks = pairs.groupBy("task").agg(
+        F.count("*"), F.sum(F.col("original_email") * F.col("anonymized_email"))
+    ).collect()
     assert sum(count for _, count, _ in tasks) == 2_000**2 + 100**2
     assert sum(product for _, _, product in tasks) == sum(range(2_000)) ** 2 + sum(range(2_000, 2_100)) ** 2
     assert max(count for _, count, _ in tasks) < 0.6 * 2_000**2
@@ -188,7 +190,9 @@ def test_sample_keeps_all_rows_of_the_chosen_customers(spark, data):
 def test_replacement_map_is_complete_and_free_of_collisions(spark, data, as_on_a_cluster):
     result = rows_of(anonymization.maintain_replacement_maps(spark, data.dir))
     for name in ("email", "tcnumber", "telnr"):
-        runs = {row[name]: run for run, table in ((2, "customer_updates"), (1, "customer_records")) for row in data[table]}
+        runs = {
+            row[name]: run for run, table in ((2, "customer_updates"), (1, "customer_records")) for row in data[table]
+        }
         del runs[None]
         entries = by("fake", (row for row in result if row["field_name"] == name))
         assert sorted((row["original"], row["first_run"]) for row in entries.values()) == sorted(runs.items())
@@ -202,6 +206,18 @@ def test_replacement_map_keeps_its_entries(given, warehouse):
     assert_same_rows(extend_replacement_map(table, given("customer_updates"), 3).read().where("first_run = 1"), first)
 
 
+def test_replacement_map_replaces_and_restores(spark, odd, given, warehouse):
+    result = rows_of(anonymization.anonymize_with_replacement_map(spark, odd.dir))
+    assert_anonymized(result, odd["customer_updates"], "update_id")
+
+    updates, columns = given("customer_updates"), ["email", "tcnumber", "telnr"]
+    replacements = extend_replacement_map(warehouse.table("replacements"), updates, 1).read()
+    faked = apply_replacement_map(updates, replacements, columns)
+    assert_same_rows(apply_replacement_map(faked, replacements, columns, reverse=True), updates)
+    with pytest.raises(Exception, match="lacks a value"):
+        apply_replacement_map(faked, replacements, columns).collect()
+
+
 def test_replacement_map_fails_rather_than_reuse_a_fake(frame, given, warehouse):
     last_entry = ("tcnumber", "x", "001-01-0001", 1, fakes.NATIONAL_ID_COUNT)
     full = frame("field_name string, original string, fake string, first_run int, serial bigint", [last_entry])

@@ -73,6 +73,7 @@ def test_dataframe_and_sql_decryption_agree(spark, data):
         if row["id"] in data.keys
     ]
     assert_same_rows(encryption.decrypt_table(spark, data.dir), expected)
+    assert_same_rows(keys.decrypt_with_wrapped_keys(spark, data.dir), expected)
     assert_same_rows(encryption.sql_decrypt(spark, data.dir), (pick(row, "id", "email", PSEUDONYM) for row in expected))
 
 
@@ -94,6 +95,16 @@ def test_protect_landing_folder(spark, data):
     assert_same_rows(without_fresh_tokens(landing.protect_landing_folder(spark, data.dir)), expected)
 
 
+def test_personal_values_under_other_headers_are_encrypted_too(spark, larger_sample):
+    result = rows_of(landing.protect_flagged_columns(spark, larger_sample.dir))
+    landed = [row for row in larger_sample.landed if row["id"] is not None]
+    for name in (*PERSONAL_COLUMNS, "contact", "ref_no", "gsm"):
+        tokens = [row[name] for row in result if row[name] is not None]
+        assert len(tokens) == sum(row.get(name) is not None for row in landed) > 0
+        assert all(token.startswith("gAAAAA") for token in tokens)
+    assert {row["postcode"] for row in result} == {row.get("postcode") for row in landed}
+
+
 def test_stream_protect_files(spark, data):
     result = streams.stream_protect_files(spark, data.dir)
     expected = (
@@ -281,7 +292,9 @@ def test_masked_views_by_role(spark, data):
 def test_export_subject_data(spark, data):
     tables = {
         "customer_records": by("record_id", data["customer_records"]),
-        "protected_customers": by("record_id", (row | {"email": data.open(row)} for row in data["protected_customers"])),
+        "protected_customers": by(
+            "record_id", (row | {"email": data.open(row)} for row in data["protected_customers"])
+        ),
         "customer_updates": {row["update_id"]: row for row in data["customer_updates"]},
     }
     asked = {row["request_id"]: row["id"] for row in data["privacy_requests"] if row["request_type"] == "access"}

@@ -35,7 +35,9 @@ def test_value_kinds(spark, larger_sample, altered, caplog):
     result = by("value_id", learning.learn_value_kinds(spark, larger_sample.dir))
     cells = [row | result[row["value_id"]] for row in larger_sample["reviewed_values"]]
     assert all(row["held_out"] == (row["value_id"] % 5 == 0) for row in cells)
-    accuracy = share(row["predicted_kind"] == row["value_kind"] for row in cells if row["held_out"] and row["value_kind"])
+    accuracy = share(
+        row["predicted_kind"] == row["value_kind"] for row in cells if row["held_out"] and row["value_kind"]
+    )
     assert accuracy >= 0.95 and str(accuracy) in caplog.text
     assert {row["predicted_kind"] for row in cells if not row["cell_text"]} == {"other"}
 

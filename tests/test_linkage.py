@@ -21,7 +21,9 @@ def test_groups_of_long_chains_hubs_and_placeholders(frame):
     chains = [*itertools.pairwise(shuffled), *itertools.pairwise(range(2_000, 2_200))]
     hub = [(3_500, spoke) for spoke in range(3_000, 3_500)]
     groups = subject_groups(records_of(frame, [*chains, *hub, range(20), range(100, 121)]))
-    expected = [range(1_000, 1_300), range(2_000, 2_200), range(3_000, 3_501), range(20), *([n] for n in range(100, 121))]
+    expected = [
+        range(1_000, 1_300), range(2_000, 2_200), range(3_000, 3_501), range(20), *([n] for n in range(100, 121))
+    ]
     assert sorted(groups.collect()) == sorted((subject, min(ids), len(ids)) for ids in expected for subject in ids)
 
 

@@ -4,7 +4,18 @@ import inspect
 
 import pytest
 
-from cloakroom.queries import anonymization, encryption, keys, landing, learning, pseudonyms, requests, risk, streams, tables
+from cloakroom.queries import (
+    anonymization,
+    encryption,
+    keys,
+    landing,
+    learning,
+    pseudonyms,
+    requests,
+    risk,
+    streams,
+    tables,
+)
 from tests.helpers import assert_same_rows, rows_of
 from tests.test_reference_sql import STATEMENTS
 

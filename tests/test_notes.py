@@ -2,9 +2,9 @@
 
 import re
 
-from cloakroom.operators.notes import replace_other_names
+from cloakroom.operators.notes import replace_contact_values, replace_other_names
 from cloakroom.queries import anonymization
-from tests.helpers import assert_same_rows, by
+from tests.helpers import assert_same_rows, by, rows_of
 
 MARKS = [("email", "[EMAIL]"), ("name_", "[NAME]"), ("telnr", "[PHONE]"), ("tcnumber", "[ID]")]
 
@@ -22,6 +22,27 @@ def test_scrub_notes(spark, data):
     assert_same_rows(anonymization.scrub_notes(spark, data.dir), expected)
 
 
+def test_contact_values_get_the_fakes_they_have_in_columns(frame, anonymizer):
+    def note(row):
+        return f"<{row['email']}>, {'x' * 9_000} {row['email']}.\nCall {row['telnr']}, card {row['tcnumber']}. 1234567890123"
+
+    phones = ["099912345678", "+99912345678", "0999 1234 5678", "(0999) 1234-5678"]
+    rows = [
+        {"record_id": n, "email": "şu.12345678901@mail.test", "tcnumber": "01234567890", "telnr": phone}
+        for n, phone in enumerate(phones)
+    ]
+    records = frame("customer_records", [*(row | {"note": note(row)} for row in rows), {"record_id": 9, "note": ""}])
+    faked = rows_of(anonymizer.anonymize(records.where("note != ''")))
+    expected = [(row["record_id"], note(row), 4) for row in faked] + [(9, "", 0)]
+    assert sorted(replace_contact_values(records, anonymizer).collect()) == expected
+
+
+def test_no_real_address_stays_in_a_note(spark, data):
+    result = rows_of(anonymization.replace_contact_values_in_notes(spark, data.dir))
+    assert len(result) == sum(row["note"] is not None for row in data["customer_records"])
+    assert not any(re.search(r"\w@\w+\.(test|example)\b", row["note"]) for row in result)
+
+
 def replace(frame, anonymizer, notes):
     """The notes of Ada Stone, after replacement, given a few other customers and one reviewed name."""
     others = ["Daçiv Şolağlo", "Daçiv Şolağlo", "Mira Benson", "Anna Maria Rossi"]

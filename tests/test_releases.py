@@ -46,7 +46,9 @@ def test_noisy_counts_cover_every_cell_and_stay_near_the_truth(spark, data):
     customers = [row for row in latest_by_id(data["customer_records"]).values() if row["birth_date"]]
     truth = Counter((row["birth_date"].year // 10 * 10, row["segment"]) for row in customers)
     result = risk.publish_noisy_counts(spark, data.dir).collect()
-    assert sorted(row[:2] for row in result) == sorted((year, segment) for year in BIRTH_DECADES for segment in SEGMENTS)
+    assert sorted(row[:2] for row in result) == sorted(
+        (year, segment) for year in BIRTH_DECADES for segment in SEGMENTS
+    )
     assert all(0 < abs(row.noisy_count - truth[row[:2]]) < 20 for row in result)
 
 

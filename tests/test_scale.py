@@ -91,14 +91,18 @@ def test_each_token_is_made_or_opened_once_and_in_the_jvm(given, as_on_a_cluster
 
 def test_scans_read_only_the_columns_they_need(spark, given, odd):
     plan = final_plan(domain_counts(given("protected_customers"), given("encryption_keys")))
-    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {"id:bigint,email:string", "id:bigint,encryption_key:string"}
+    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {
+        "id:bigint,email:string", "id:bigint,encryption_key:string"
+    }
     assert "TakeOrderedAndProject" in final_plan(tables.preview_masked_rows(spark, odd.dir))
 
 
 def test_plans_are_the_same_for_any_secret(given, anonymizer):
     def plans(secret):
         faked = type(anonymizer)(anonymizer.words, secret).anonymize(given("customer_records"))
-        frames = faked, pseudonymize(given("customer_records"), secret=secret), wrap_keys(given("encryption_keys"), secret)
+        frames = faked, pseudonymize(
+            given("customer_records"), secret=secret
+        ), wrap_keys(given("encryption_keys"), secret)
         ids_and_token_time = r"#\d+|0x80[0-9A-F]{16}\b"
         return [re.sub(ids_and_token_time, "", f"{rows._jdf.queryExecution()}{final_plan(rows)}") for rows in frames]
 

@@ -58,7 +58,9 @@ def run_with_a_stop(request):
 
 def test_files_are_protected_once(odd, keys, warehouse, options, tmp_path, run_with_a_stop):
     folder, customers, aside = write_files(tmp_path / "in", FILES), warehouse.table("out"), warehouse.table("aside")
-    run_with_a_stop(lambda: landing.protect_arriving_files(folder, customers, keys, aside, options, files_per_batch=5), 7)
+    run_with_a_stop(
+        lambda: landing.protect_arriving_files(folder, customers, keys, aside, options, files_per_batch=5), 7
+    )
     stored = decrypt_table(customers.read().select("file_name", "id", "email"), keys.read())
     expected = [{"file_name": row["file_name"], "id": row["id"], "email": row.get("email")} for row in odd.landed]
     assert_same_rows(stored.union(aside.read().select(stored.columns)), expected)
@@ -123,6 +125,8 @@ def test_a_maximum_delay_lets_old_state_go(spark, odd, given, frame, warehouse,
     alerts, later = warehouse.table("alerts"), datetime.datetime(2026, 1, 1)
     state_at_first = run(given("customer_updates"), given("privacy_requests"))
     change = {"update_id": 900, "id": 900, "change_type": "upsert", "changed_at": later}
-    state_later = run(frame("customer_updates", [change]), frame("privacy_requests", [(901, 901, None, "erase", later)]))
+    state_later = run(
+        frame("customer_updates", [change]), frame("privacy_requests", [(901, 901, None, "erase", later)])
+    )
     assert state_later < state_at_first / 10
     assert_same_rows(alerts.read(), odd.sql(streams_sql.UPDATES_AFTER_ERASURE)[1])

@@ -38,7 +38,9 @@ def test_rewrite_reads_what_it_replaces(spark, tmp_path, format):
 
 
 def test_rewrite_leaves_no_older_version(spark, warehouse, tmp_path):
-    warehouse.table("numbers").save(spark.range(3)).rewrite(lambda rows: rows).rewrite(lambda rows: rows.where("id = 1"))
+    warehouse.table("numbers").save(spark.range(3)).rewrite(lambda rows: rows).rewrite(
+        lambda rows: rows.where("id = 1")
+    )
     assert stored_values(tmp_path) == {1}
 
 
@@ -65,6 +67,17 @@ def test_append_adds_columns_and_stores_a_part_once(frame, warehouse):
     assert values(table) == [(1, None), (3, "x")]
 
 
+def test_amend_rewrites_only_the_files_concerned(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "a place")).table("numbers").save(spark.range(0, 40, 1, 4))
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    table.amend(lambda rows: rows.where("id < 21"), lambda rows: rows.where("id >= 21").withColumn("seen", F.lit("x")))
+    expected = [(number, "x" if number < 30 else None) for number in range(21, 40)]
+    assert sorted(spark.table(table.sql_name).collect()) == expected
+    assert set(tmp_path.rglob("*.parquet")) == set(before)
+    assert sum(path.read_bytes() == content for path, content in before.items()) == 1
+    assert values(table.amend(lambda rows: rows.where("id < 0"), lambda rows: rows.where("false"))) == expected
+
+
 def test_upsert_rewrites_only_the_partitions_that_change(spark, warehouse, tmp_path):
     table = warehouse.table("states").upsert(spark.range(100).withColumn("version", F.lit(1)), "id", newest, buckets=10)
     files = set(tmp_path.rglob("*.parquet"))
