@@ -25,8 +25,8 @@ def keyed_pseudonym(spark: SparkSession, value: Column, secret: Secret) -> Colum
 
 
 def digest_number(digest: Column, slot: int = 0) -> Column:
-    """A 60-bit number that is as unpredictable as the digest, and unrelated for each ``slot``.
+    """A 60-bit number that is as unpredictable as the digest, and unrelated for each ``slot``; null for null.
 
     Hashing the digest again costs a small part of what parsing its hex digits would.
     """
-    return F.shiftrightunsigned(F.xxhash64(F.lit(slot), digest), 4)
+    return F.when(digest.isNotNull(), F.shiftrightunsigned(F.xxhash64(F.lit(slot), digest), 4))

@@ -105,10 +105,9 @@ def test_mistaken_rules_and_word_lists_are_refused(given, anonymizer):
 def test_folder_is_faked_file_by_file(spark, data):
     result = rows_of(landing.anonymize_landing_folder(spark, data.dir))
     kept = ("file_name", "id", "city", "segment")
-    assert_same_rows(
-        (pick(row, *kept) | {name: row[name] is not None for name in PERSONAL_COLUMNS} for row in result),
-        ({name: row.get(name) for name in kept} | {name: name in row for name in PERSONAL_COLUMNS} for row in data.landed),
-    )
+    filled = (pick(row, *kept) | {c: row[c] is not None for c in PERSONAL_COLUMNS} for row in result)
+    present = ({c: row.get(c) for c in kept} | {c: c in row for c in PERSONAL_COLUMNS} for row in data.landed)
+    assert_same_rows(filled, present)
     originals = Counter((row["file_name"], row["email"]) for row in data.landed if "email" in row)
     faked = Counter(row["email"] for row in result if row["email"] is not None)
     assert sorted(faked.values()) == sorted(originals.values())

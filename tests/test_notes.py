@@ -24,7 +24,8 @@ def test_scrub_notes(spark, data):
 
 def test_contact_values_get_the_fakes_they_have_in_columns(frame, anonymizer):
     def note(row):
-        return f"<{row['email']}>, {'x' * 9_000} {row['email']}.\nCall {row['telnr']}, card {row['tcnumber']}. 1234567890123"
+        text = "<{email}>, {filler} {email}.\nCall {telnr}, card {tcnumber}. 1234567890123"
+        return text.format(**row, filler="x" * 9_000)
 
     phones = ["099912345678", "+99912345678", "0999 1234 5678", "(0999) 1234-5678"]
     rows = [
