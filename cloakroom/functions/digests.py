@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.secret import Secret
 
 
+def short_digest(text: str) -> str:
+    """Sixteen hex digits that stand for any text in the name of a database, view or folder."""
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def utf8(value: Column) -> Column:
     """The bytes of a value's text."""
     return value.cast("string").cast("binary")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cloakroom.errors import AlreadyProtectedError
 from cloakroom.functions import fernet
-from cloakroom.operators.keys import ROW_KEY, ROW_PREVIOUS_KEY, drop_keys, join_keys, usable_keys
+from cloakroom.functions.secret import Secret
+from cloakroom.operators.keys import ROW_KEY, ROW_PREVIOUS_KEY, drop_keys, join_keys, keys_for, unwrap_keys, usable_keys
 from cloakroom.operators.skew import with_once
 from cloakroom.schema import column, quoted, require_column
 
@@ -84,6 +85,13 @@ def decrypt_table(
     return (clear if strict else clear.withColumn("failed", filled < F.col("_filled"))).drop("_filled")
 
 
+def decrypt_with_wrapped_keys(
+    rows: DataFrame, wrapped: DataFrame, master: Secret, columns: Sequence[str] = ("email",), strict: bool = True
+) -> DataFrame:
+    """`decrypt_table` for a key table that is stored wrapped. Each needed key is unwrapped once, and no other."""
+    return decrypt_table(rows, unwrap_keys(keys_for(rows, wrapped), master), columns, strict=strict)
+
+
 def with_opened(rows: DataFrame, keys: DataFrame, output: str, source: str = "email") -> DataFrame:
     """All rows, with the text of the token in ``source`` as ``output``: null if it does not open."""
     keyed = join_keys(rows, keys, how="left")

@@ -32,6 +32,14 @@ def usable_keys(keys: DataFrame) -> DataFrame:
     return keys.where(fernet.is_usable_key(F.col(KEY)))
 
 
+def keys_for(batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """The entries of a batch's customers.
+
+    For a small batch this only scans the key table, which an outer join with all of it would shuffle.
+    """
+    return keys.join(distinct_subjects(batch), "id", "left_semi")
+
+
 def join_keys(
     rows: DataFrame, keys: DataFrame, subject: str = "id", how: str = "inner", carry: Sequence[Column] = ()
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Callable
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.errors import SourceError
-from cloakroom.functions.digests import pseudonym
+from cloakroom.functions.digests import pseudonym, short_digest
 from cloakroom.functions.text import last_four
 from cloakroom.operators.encryption import with_opened
 from cloakroom.schema import PERSONAL_COLUMNS
@@ -43,7 +42,7 @@ def _masked(treatments: dict[str, str]) -> list[Column]:
 def view_name(role: str) -> str:
     """``customers_for_<role>``. A role that is no plain identifier gets a digest, to keep it apart from others."""
     plain = re.sub("[^a-z0-9_]", "_", role.lower())
-    suffix = "" if plain == role else f"_{hashlib.sha256(role.encode()).hexdigest()[:8]}"
+    suffix = "" if plain == role else f"_{short_digest(role)}"
     return f"customers_for_{plain}{suffix}"
 
 

@@ -49,7 +49,7 @@ def erase_subjects(customers: Table, keys: Table, requests: DataFrame, unidentif
         erased = F.coalesce("_asked", "erased") if "erased" in rows.columns else F.col("_asked")
         return replace_columns(asked, values).withColumn("erased", erased).drop("_asked")
 
-    unidentified.save(of_type(requests, "erase").where(F.col("id").isNull()).distinct())
+    unidentified.append_missing(of_type(requests, "erase").where(F.col("id").isNull()).distinct(), ["request_id"])
     delete_subjects(keys, ids)
     return customers.amend(_rows_of(ids), clear)
 

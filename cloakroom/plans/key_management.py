@@ -55,7 +55,9 @@ def issue_keys(keys: Table, rows: DataFrame, issuer: str = "load") -> Table:
     subjects = distinct_subjects(rows)
     if keys.recover().exists():
         stored = keys.read().select(F.col("id").alias("stored_id"))
-        subjects = subjects.join(stored, F.col("id").eqNullSafe(F.col("stored_id")), "left_anti")
+        same = F.col("id").eqNullSafe(F.col("stored_id"))
+        # Narrowing the stored ids first spares a small batch the shuffle of the whole key table.
+        subjects = subjects.join(stored.join(subjects, same, "left_semi"), same, "left_anti")
     return keys.append(with_new_keys(subjects).withColumn(ISSUED_BY, F.lit(issuer)))
 
 

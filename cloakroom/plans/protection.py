@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.errors import VerificationError
+from cloakroom.functions.digests import short_digest
 from cloakroom.operators.encryption import decrypt_table, encrypt_table, token_columns
 from cloakroom.operators.keys import rows_without_key
 from cloakroom.operators.pseudonyms import pseudonymize
@@ -26,7 +27,8 @@ def encrypt_in_place(customers: Table, keys: DataFrame, set_aside: Table, column
     """
     rows = customers.recover().read()
     encrypted = encrypt_table(rows, keys, columns, drop_keyless=True)
-    set_aside.save(rows_without_key(rows, keys), replace_schema=True)
+    # One part for each set of columns: a rerun replaces its own rows, and keeps those of a run for other columns.
+    set_aside.append(rows_without_key(rows, keys), part=f"columns_{short_digest(','.join(sorted(columns)).lower())}")
     return customers.replace(encrypted)
 
 
@@ -78,20 +80,23 @@ def merge_updates(customers: Table, keys: Table, updates: DataFrame, set_aside:
     ignored, so merging a batch again changes nothing, not even a token. A deletion leaves no trace, so
     batches must be merged in order. Changes without an id go to ``set_aside``.
     """
-    set_aside.save(updates.where(F.col("id").isNull()).distinct())
+    set_aside.append_missing(updates.where(F.col("id").isNull()).distinct(), ["update_id"])
     rows = customers.recover().read()
-    if "update_id" not in rows.columns:
-        rows = rows.withColumn("update_id", F.lit(None).cast("bigint"))
+    with cached(_due_changes(updates, rows)) as due:
+        upserts = due.where(F.col("change_type") != "delete").select("id", *PERSONAL_COLUMNS, "updated_at", "update_id")
+        extend_key_table(keys, upserts, issuer="merge")
+        replace_malformed_keys(keys, "merge", upserts)
+        added = protected_rows(upserts, keys.read(), token_columns(rows.select(*PERSONAL_COLUMNS), ["email"]))
+        untouched = skew_join(rows, due.select("id"), "id", "left_anti")
+        return customers.replace(untouched.unionByName(added, allowMissingColumns=True))
+
 
+def _due_changes(updates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each customer's latest change, unless the table already has that one or a later one."""
     newest = latest(updates.where(F.col("id").isNotNull()), "id", ["changed_at", "update_id"])
     newest = newest.withColumnRenamed("changed_at", "updated_at")
+    if "update_id" not in rows.columns:
+        return newest
     version = F.struct("updated_at", "update_id")
     merged_before = rows.where(F.col("update_id").isNotNull()).select("id", version.alias("merged"))
-    due = newest.join(merged_before, "id", "left").where(F.col("merged").isNull() | (version > F.col("merged")))
-    upserts = due.where(F.col("change_type") != "delete").select("id", *PERSONAL_COLUMNS, "updated_at", "update_id")
-
-    extend_key_table(keys, upserts, issuer="merge")
-    replace_malformed_keys(keys, "merge", upserts)
-    added = protected_rows(upserts, keys.read(), token_columns(rows.select(*PERSONAL_COLUMNS), ["email"]))
-    untouched = skew_join(rows, due.select("id"), "id", "left_anti")
-    return customers.replace(untouched.unionByName(added, allowMissingColumns=True))
+    return newest.join(merged_before, "id", "left").where(F.col("merged").isNull() | (version > F.col("merged")))

@@ -30,9 +30,7 @@ def finish_encryption(customers: Table, keys: DataFrame, quarantine: Table) -> T
     is_clear = email.isNotNull() & ~fernet.looks_like_token(email)
 
     stranded = rows_without_key(rows.where(is_clear), keys).select("record_id", "id", "email")
-    if quarantine.exists():
-        stranded = stranded.join(quarantine.read(), ["record_id", "email"], "left_anti").select(stranded.columns)
-    quarantine.append(stranded)
+    quarantine.append_missing(stranded, ["record_id", "email"])
 
     outcome = F.when(~is_clear, "kept").when(key.isNotNull(), "encrypted").otherwise("set_aside")
     token = F.when(~is_clear, email).when(key.isNotNull(), fernet.encrypt(email, key))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import cached_property
 
@@ -65,6 +66,9 @@ class Dataset:
             log.warning("%s is not set; using a public example, which protects nothing", setting)
         return example if text is None else text
 
+    def master_key(self) -> Secret:
+        return Secret(hashlib.sha256(self.secret_text("master").encode()).digest())
+
     def anonymizer(self) -> Anonymizer:
         return Anonymizer(NameWords.from_table(self.read("fake_words")), Secret(self.secret_text("fakes")))
 

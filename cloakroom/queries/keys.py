@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.fernet import register_sql_functions
-from cloakroom.functions.secret import Secret
-from cloakroom.operators.encryption import decrypt_table, with_opened
-from cloakroom.operators.keys import distinct_subjects, key_coverage, unwrap_keys, with_new_keys
+from cloakroom.operators.encryption import with_opened
+from cloakroom.operators.keys import key_coverage, with_new_keys
 from cloakroom.plans import key_management
 from cloakroom.queries.dataset import Dataset
 from cloakroom.schema import KEY, PSEUDONYM
@@ -58,20 +55,8 @@ def rotate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return opened.select("record_id", "id", "rotated", "email", "email_read_back", PSEUDONYM)
 
 
-def _master_key(data: Dataset) -> Secret:
-    return Secret(hashlib.sha256(data.secret_text("master").encode()).digest())
-
-
 def wrap_key_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the key table encrypted under a master key, which is the SHA-256 of the master secret."""
     data = Dataset(spark, data_dir)
     keys = data.read_spread("encryption_keys")
-    return key_management.wrap_key_table(keys, data.table("wrapped_keys"), _master_key(data)).read()
-
-
-def decrypt_with_wrapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads the protected addresses with only the wrapped key table and the master key. Unwraps no unused key."""
-    data = Dataset(spark, data_dir)
-    protected = data.read_spread("protected_customers").select("record_id", "id", "email", PSEUDONYM)
-    needed = wrap_key_table(spark, data_dir).join(distinct_subjects(protected), "id", "left_semi")
-    return decrypt_table(protected, unwrap_keys(needed, _master_key(data)), strict=False)
+    return key_management.wrap_key_table(keys, data.table("wrapped_keys"), data.master_key()).read()

@@ -17,8 +17,8 @@ from cloakroom.queries.dataset import Dataset
 from cloakroom.schema import KEY, PERSONAL_COLUMNS, PSEUDONYM
 from cloakroom.sources.formats import read_source, write_export
 
-_SEMICOLON_CSV = {"sep": ";", "multiLine": True, "lineSep": "\n"}
-_EXPORT_OPTIONS = {"json": {}, "orc": {}, "csv": _SEMICOLON_CSV}
+SEMICOLON_CSV = {"sep": ";", "multiLine": True, "lineSep": "\n"}
+_EXPORT_OPTIONS = {"json": {}, "orc": {}, "csv": SEMICOLON_CSV}
 
 
 def read_source_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +41,6 @@ def read_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, Dataset(spark, data_dir).path("customer_updates"), "parquet", mergeSchema=True)
 
 
-def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A CSV export read back without a schema: ids, dates and amounts get types, personal columns stay text."""
-    data = Dataset(spark, data_dir)
-    folder = f"{data.workspace}/csv"
-    records = data.read_spread("customer_records").select("record_id", "id", *PERSONAL_COLUMNS, "birth_date", "balance")
-    write_export(records, folder, **_SEMICOLON_CSV)
-    return read_source(spark, folder, **_SEMICOLON_CSV)
-
-
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, tokens and pseudonyms of the protected table, queried in SQL by its catalog name."""
     customers = Dataset(spark, data_dir).stored_copy("protected_customers")

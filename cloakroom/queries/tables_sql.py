@@ -17,10 +17,6 @@ FROM customer_records
 
 CHANGE_FEED = "SELECT * FROM customer_updates"
 
-INFERRED_CSV = f"""
-SELECT record_id, id, {_PERSONAL_FROM_CSV}, birth_date, balance::DOUBLE AS balance FROM customer_records
-"""
-
 STORED_TOKENS = "SELECT record_id, id, email, customer_pseudo_id FROM protected_customers"
 
 WELL_FORMED_KEYS = f"SELECT * FROM {USABLE_KEYS}"

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloakroom.errors import SchemaMismatchError, SourceError
+from cloakroom.functions.digests import short_digest
 from cloakroom.schema import find_column
 from cloakroom.sources.filesystem import FileSystem, escape_glob
 
@@ -40,7 +40,7 @@ class Warehouse:
         self.format = format
         self.files = FileSystem(spark, location)
         self.location = self.files.absolute(location)
-        self.database = _checked(database or f"cloakroom_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}")
+        self.database = _checked(database or f"cloakroom_{short_digest(self.location)}")
         # Dropping a database removes its folder. The tables lie outside it, so that no key is lost that way.
         own_folder = {"folder": f"{self.location}/_database"}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", own_folder)
@@ -117,9 +117,14 @@ class Table:
         self._add_columns(self._published(rows.schema if is_first else None), rows.schema)
         return self
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> Table:
+        """Adds the rows whose ``key`` the table does not have yet, so that a rerun neither repeats nor drops any."""
+        if self.recover().exists():
+            rows = rows.join(self.read(), list(key), "left_anti")
+        return self.append(rows)
+
     def amend(self, concerned: Transform, transform: Transform) -> Table:
-        """Like `rewrite`, but only for the files in which ``concerned`` finds a row: erasing a few customers
-        does not copy the table.
+        """Like `rewrite`, but only for the files in which ``concerned`` finds a row.
 
         ``transform`` may change or drop rows and add columns, and must pass on the columns it does not know.
         Each file is replaced in one step. After a stop some files are done and some not, so the
@@ -192,7 +197,8 @@ class Table:
 
     def _replace_files(self, rows: DataFrame, paths: dict[str, str]) -> None:
         options = {"maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
-        rows.repartition(len(paths), _FILE).write.save(self._staged, self._format, "overwrite", _FILE, **options)
+        tasks = min(len(paths), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        rows.repartition(tasks, _FILE).write.save(self._staged, self._format, "overwrite", _FILE, **options)
         parts = self._files.glob(self._staged, f"{_FILE}=*/part-*")
         moves = {part: paths[part.split("/")[-2].removeprefix(f"{_FILE}=")] for part in parts}
         if emptied := set(paths.values()) - set(moves.values()):

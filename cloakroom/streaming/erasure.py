@@ -11,7 +11,7 @@ from cloakroom.operators.skew import skew_join
 from cloakroom.plans.erasure import delete_subjects
 from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table
-from cloakroom.streaming.runner import EVENT_TIME, StreamOptions, batch_part, each_once, start
+from cloakroom.streaming.runner import EVENT_TIME, StreamOptions, each_once, start
 
 
 def _erasures(requests: DataFrame, options: StreamOptions) -> DataFrame:
@@ -100,6 +100,6 @@ def alert_on_updates_after_erasure(
     pairs = pairs.select("request_id", "update_id", "change.id", "requested_at", "changed_at")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts.append(batch, batch_part(batch_id))
+        alerts.append(batch, options.part(batch_id))
 
     return start(pairs, store_batch, options)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.operators.encryption import encrypt_columns
-from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys
+from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys, keys_for
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.plans.key_management import ISSUED_BY, check_one_key_per_id, issue_keys, replace_malformed_keys
 from cloakroom.sources.landing import Landing, file_names
 from cloakroom.sources.scratch import Scratch, cached
 from cloakroom.sources.tables import Table
-from cloakroom.streaming.runner import StreamOptions, batch_part, start
+from cloakroom.streaming.runner import StreamOptions, start
 
 _ISSUER = "stream"
 
@@ -44,7 +44,7 @@ def protect_arriving_files(
         identified = records.where(F.col("id").isNotNull())
         issue_keys(keys, identified, _ISSUER)
         new_key = F.col(ISSUED_BY).eqNullSafe(_ISSUER).alias("new_key")
-        keyed = join_keys(pseudonymize(identified), keys.read(), how="left", carry=[new_key])
+        keyed = join_keys(pseudonymize(identified), keys_for(identified, keys.read()), how="left", carry=[new_key])
         customers.append(drop_keys(encrypt_columns(keyed, columns, F.col(ROW_KEY))), part)
 
     def store_batch(arrivals: DataFrame, batch_id: int) -> None:
@@ -52,7 +52,7 @@ def protect_arriving_files(
         if names := sorted({row.file_name for row in arrivals.collect()}):
             with Scratch(spark, "batch") as scratch:
                 with cached(Landing.open(spark, folder, names, scratch).records()) as records:
-                    store_records(records, batch_part(batch_id))
+                    store_records(records, options.part(batch_id))
 
     # The stream carries only the names of at most files_per_batch files; their content is scanned per batch.
     arrivals = file_names(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)

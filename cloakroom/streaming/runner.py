@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cloakroom.functions.digests import short_digest
 from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.scratch import cached
 
@@ -39,6 +40,10 @@ class StreamOptions:
     max_delay: str | None = None
     state_partitions: int | None = None
 
+    def part(self, batch_id: int) -> str:
+        """The part of a table that holds a batch's rows. Batches of another checkpoint never replace them."""
+        return f"stream_{short_digest(self.checkpoint.rstrip('/'))}_{batch_id:08d}"
+
 
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
@@ -85,11 +90,6 @@ def start(stream: DataFrame, store_batch: Callable[[DataFrame, int], None], opti
         return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=options.checkpoint)
 
 
-def batch_part(batch_id: int) -> str:
-    """The part of a table that holds a batch's rows."""
-    return f"batch_{batch_id:08d}"
-
-
 def replay(feed: DataFrame, folder: str, batches: int) -> DataFrame:
     """Copies a stored feed, in its order, to a new folder and reads that as a stream of several batches."""
     spark = feed.sparkSession

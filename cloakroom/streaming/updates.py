@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.operators.anonymization import Anonymizer
 from cloakroom.operators.encryption import encrypt_columns
-from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys, rows_without_key, usable_keys
+from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys, keys_for, rows_without_key, usable_keys
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.operators.skew import latest
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
+from cloakroom.sources.scratch import cached
 from cloakroom.sources.tables import Table
-from cloakroom.streaming.runner import StreamOptions, batch_part, each_once, start
+from cloakroom.streaming.runner import StreamOptions, each_once, start
 
 
 def encrypt_or_hold(updates: DataFrame, keys: DataFrame, columns: Sequence[str] = ("email",)) -> DataFrame:
@@ -37,9 +38,9 @@ def encrypt_updates(
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        stored_keys = keys.read()
-        quarantine.append(rows_without_key(batch, stored_keys), batch_part(batch_id))
-        output.append(encrypt_or_hold(batch, stored_keys), batch_part(batch_id))
+        with cached(keys_for(batch, keys.read())) as needed_keys:
+            quarantine.append(rows_without_key(batch, needed_keys), options.part(batch_id))
+            output.append(encrypt_or_hold(batch, needed_keys), options.part(batch_id))
 
     return start(each_once(updates, "update_id", "changed_at", options), store_batch, options)
 
@@ -50,7 +51,7 @@ def anonymize_updates(
     """Appends each change once to ``output``, with fakes. Restart with the same seed to keep them consistent."""
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        output.append(anonymizer.anonymize(batch), batch_part(batch_id))
+        output.append(anonymizer.anonymize(batch), options.part(batch_id))
 
     return start(each_once(updates, "update_id", "changed_at", options), store_batch, options)
 
@@ -107,7 +108,7 @@ def monitor_key_gaps(updates: DataFrame, keys: Table, daily: Table, options: Str
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = key_gaps(batch, keys.read())
+        counts = key_gaps(batch, keys_for(batch, keys.read()))
         sums = [F.sum(name).alias(name) for name in counts.columns[1:]]
         counts = counts.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
         if daily.recover().exists():

@@ -73,7 +73,6 @@ def test_dataframe_and_sql_decryption_agree(spark, data):
         if row["id"] in data.keys
     ]
     assert_same_rows(encryption.decrypt_table(spark, data.dir), expected)
-    assert_same_rows(keys.decrypt_with_wrapped_keys(spark, data.dir), expected)
     assert_same_rows(encryption.sql_decrypt(spark, data.dir), (pick(row, "id", "email", PSEUDONYM) for row in expected))
 
 

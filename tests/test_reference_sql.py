@@ -62,7 +62,6 @@ STATEMENTS = {
     tables.preview_masked_rows: tables_sql.FIRST_MASKED_ROWS,
     tables.preview_records: tables_sql.FIRST_RECORDS,
     tables.read_change_feed: tables_sql.CHANGE_FEED,
-    tables.read_csv_inferred: tables_sql.INFERRED_CSV,
     tables.read_source_formats: tables_sql.EXPORTS_READ_BACK,
     tables.rewrite_table: tables_sql.WITHOUT_CLEAR_COLUMNS,
     tables.save_table: tables_sql.WELL_FORMED_KEYS,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cloakroom.functions.secret import Secret
 from cloakroom.operators.encryption import decrypt_table, encrypt_table
 from cloakroom.operators.keys import wrap_keys
+from cloakroom.operators.linkage import linked_sets
 from cloakroom.operators.pseudonyms import history, pseudonymize
 from cloakroom.operators.skew import skew_join, with_running_total
 from cloakroom.operators.token_reports import domain_counts, token_status
@@ -74,6 +75,10 @@ def test_history_mends_runs_that_span_slices(spark, frame, odd, as_on_a_cluster)
     assert sorted(history(frame("customer_updates", updates)).collect()) == expected
 
 
+def test_a_placeholder_is_cut_short_before_its_holders_meet(given, as_on_a_cluster):
+    assert re.search(r"WindowGroupLimit .* 21, Partial", final_plan(linked_sets(given("customer_records"))))
+
+
 def test_replacing_values_needs_no_shuffle_and_no_python(given, anonymizer):
     for rows in (anonymizer.anonymize(given("customer_records")), pseudonymize(given("customer_records"))):
         assert not re.search("Exchange|Python", final_plan(rows))
@@ -103,7 +108,7 @@ def test_plans_are_the_same_for_any_secret(given, anonymizer):
         frames = faked, pseudonymize(
             given("customer_records"), secret=secret
         ), wrap_keys(given("encryption_keys"), secret)
-        ids_and_token_time = r"#\d+|0x80[0-9A-F]{16}\b"
+        ids_and_token_time = r"#\d+|\b[xy]_\d+|0x80[0-9A-F]{16}\b"
         return [re.sub(ids_and_token_time, "", f"{rows._jdf.queryExecution()}{final_plan(rows)}") for rows in frames]
 
     assert plans(Secret.random()) == plans(Secret.random())
