@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
@@ -32,7 +33,7 @@ class Warehouse:
     """A catalog database whose tables each have a folder below ``location``.
 
     The files decide what exists, so a new session finds earlier tables even without a metastore.
-    Unless it is named, the database is named after the location. It should hold no other tables.
+    Unless it is named, the database is named after the location.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None, format: str = "parquet"):
@@ -46,8 +47,13 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", own_folder)
 
     def table(self, name: str) -> Table:
-        """The table of this name, which need not exist yet."""
-        return Table(self, _checked(name))
+        """The table of this name, which need not exist yet. A name that is taken by some other table is refused."""
+        table = Table(self, _checked(name))
+        if self.spark.catalog.tableExists(table.sql_name):
+            described = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table.sql_name} AS JSON").first()[0])
+            if described.get("location") != table.path:
+                raise SourceError(f"{table.sql_name} exists already, and not at {table.path}")
+        return table
 
 
 class Table:
@@ -174,7 +180,8 @@ class Table:
         return self._files.exists(f"{self.path}/_tag_{_checked(label)}")
 
     def _has_files(self) -> bool:
-        return self._files.has_match(self.path, f"{{[!_.]*,{_BUCKET}=*}}")
+        """Whether there is a data file. A write that stopped may have left folders without any."""
+        return any(self._files.has_match(self.path, f"{depth}[!_.]*.*") for depth in ("", "*/"))
 
     def _published(self, schema: StructType | None = None) -> DataFrame:
         """The catalog's table, declared from the files if this catalog has not seen it yet."""

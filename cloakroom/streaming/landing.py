@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloakroom.operators.encryption import encrypt_columns
+from cloakroom.operators.encryption import encrypt_columns, token_columns
 from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys, keys_for
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.plans.key_management import ISSUED_BY, check_one_key_per_id, issue_keys, replace_malformed_keys
@@ -34,10 +34,12 @@ def protect_arriving_files(
     Malformed keys are replaced once, at the start. From then on keys are only ever appended, and before
     the tokens that need them, so a batch that comes again finds the keys it issued the first time.
     ``new_key`` tells whether this job issued a row's key. Rows without an id go to ``set_aside``.
+    Besides ``columns``, any that the table already holds encrypted is encrypted too.
     """
     spark = customers.spark
     check_one_key_per_id(keys)
     replace_malformed_keys(keys, _ISSUER)
+    encrypted_before = token_columns(customers.read()) if customers.exists() else []
 
     def store_records(records: DataFrame, part: str) -> None:
         set_aside.append(records.where(F.col("id").isNull()), part)
@@ -45,7 +47,8 @@ def protect_arriving_files(
         issue_keys(keys, identified, _ISSUER)
         new_key = F.col(ISSUED_BY).eqNullSafe(_ISSUER).alias("new_key")
         keyed = join_keys(pseudonymize(identified), keys_for(identified, keys.read()), how="left", carry=[new_key])
-        customers.append(drop_keys(encrypt_columns(keyed, columns, F.col(ROW_KEY))), part)
+        secret = {*map(str.lower, columns), *(name for name in encrypted_before if name in records.columns)}
+        customers.append(drop_keys(encrypt_columns(keyed, sorted(secret), F.col(ROW_KEY))), part)
 
     def store_batch(arrivals: DataFrame, batch_id: int) -> None:
         # A set, because Spark repeats a batch's files if one of them has a wildcard character in its name.

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,6 +73,19 @@ def data(request) -> Data:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict[tuple[Callable, str], Future[pa.Table]]:
+    """The result of each selected test's ``query`` on its ``dataset``, several of them run at once."""
+
+    def run(query: Callable, folder: str) -> pa.Table:
+        return query(spark.newSession(), folder).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["query"], case["dataset"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(query, name): pool.submit(run, query, request.getfixturevalue(name).dir) for query, name in cases}
+
+
 @pytest.fixture
 def given(spark, odd) -> Callable[[str], DataFrame]:
     """Reads one of the odd tables."""

@@ -42,6 +42,13 @@ def test_keys_can_live_apart(tmp_path):
     assert customers & keys == {1} and "ada@mail.test" not in customers
 
 
+def test_later_files_get_the_protection_of_the_first(tmp_path):
+    first, later = (write_files(tmp_path / name, {"a.csv": ["ID,NAME_", "1,Ada Stone"]}) for name in ("first", "later"))
+    run("protect", warehouse=tmp_path / "tables", folder=first, columns="name_")
+    run("watch", warehouse=tmp_path / "tables", folder=later, checkpoint=tmp_path / "checkpoint")
+    assert "Ada Stone" not in stored_values(tmp_path / "tables")
+
+
 def test_merge_then_purge(given, odd, warehouse):
     customers = warehouse.table("protected").save(given("protected_customers"))
     warehouse.table("keys").save(given("encryption_keys"))

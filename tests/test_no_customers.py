@@ -16,7 +16,7 @@ from cloakroom.queries import (
     streams,
     tables,
 )
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from tests.test_reference_sql import STATEMENTS
 
 QUERIES = [
@@ -34,8 +34,9 @@ ROWS_WITHOUT_CUSTOMERS = {
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_runs_without_customers(spark, bare, query):
-    rows = rows_of(query(spark, bare.dir))
+@pytest.mark.parametrize("dataset", ["bare"])
+def test_query_runs_without_customers(outcomes, bare, query, dataset):
+    rows = outcomes[query, dataset].result().to_pylist()
     if query in STATEMENTS:
         assert_same_rows(rows, bare.sql(STATEMENTS[query])[1])
     else:

@@ -74,8 +74,9 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_duckdb(spark, data, query):
-    result = query(spark, data.dir)
-    columns, rows = data.sql(STATEMENTS[query])
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+def test_query_agrees_with_duckdb(request, outcomes, query, dataset):
+    result = outcomes[query, dataset].result()
+    columns, rows = request.getfixturevalue(dataset).sql(STATEMENTS[query])
+    assert result.column_names == columns
+    assert_same_rows(result.to_pylist(), rows)

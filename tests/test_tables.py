@@ -67,6 +67,14 @@ def test_append_adds_columns_and_stores_a_part_once(frame, warehouse):
     assert values(table) == [(1, None), (3, "x")]
 
 
+def test_a_first_append_that_stops_makes_no_table(spark, warehouse):
+    table = warehouse.table("loads")
+    with pytest.raises(Stopped), stopping(after=0):
+        table.append(spark.range(1), part="first")
+    assert not table.exists()
+    assert values(table.append(spark.range(1), part="first")) == [(0,)]
+
+
 def test_amend_rewrites_only_the_files_concerned(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "a place")).table("numbers").save(spark.range(0, 40, 1, 4))
     before = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
@@ -107,6 +115,14 @@ def test_tables_are_found_without_their_catalog(spark, frame, warehouse):
     assert values(again.table("upserted")) == [(1, 2)]
 
 
+def test_a_table_of_the_same_name_elsewhere_is_left_alone(spark, tmp_path):
+    here, there = (Warehouse(spark, str(tmp_path / place), database="default") for place in ("here 100%", "there"))
+    here.table("taken").save(spark.range(1))
+    with pytest.raises(SourceError, match="exists already"):
+        there.table("taken")
+    assert values(here.table("taken")) == [(0,)]
+
+
 def test_unknown_tables_and_odd_names_are_refused(warehouse):
     with pytest.raises(SourceError):
         warehouse.table("missing").read()
