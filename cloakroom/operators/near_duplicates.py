@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.text import fold, without_letter
-from cloakroom.operators.skew import latest_records, multiplied, skew_join, tiled_join
+from cloakroom.operators.skew import latest_records, multiplied, shuffle_partitions, skew_join, tiled_join
 from cloakroom.sources.scratch import Scratch
 
 PLACEHOLDER_BIRTH_DATE = datetime.date(1900, 1, 1)
@@ -79,13 +79,14 @@ def close_names(names: DataFrame, scratch: Scratch, crowd: int) -> DataFrame:
         return _close_pairs(probes, own, probing).distinct()
 
     # A name's own segments are among its probes, so this finds both ends of every pair in a crowd.
-    in_crowds = skew_join(probes, crowded, bucket, "left_semi").drop("signature").distinct()
-    shortened = _deletions(in_crowds)
+    in_crowds = skew_join(probes, crowded, bucket, "left_semi").drop("signature")
+    # A fixed number of tasks, since Spark would size them by the names and not by their many deletions.
+    shortened = _deletions(in_crowds.repartition(shuffle_partitions(names), "birth_date", "name").distinct())
     uncrowded = skew_join(own, crowded, bucket, "left_anti")
     return _close_pairs(probes, uncrowded, probing).union(_close_pairs(shortened, shortened, probing)).distinct()
 
 
-def near_duplicates(records: DataFrame, crowd: int = 64) -> DataFrame:
+def near_duplicates(records: DataFrame, crowd: int = 256) -> DataFrame:
     """Every pair ``left_id`` < ``right_id`` whose latest records have one birth date and nearly one name.
 
     ``crowd`` is the number of names from which a segment counts as crowded. It changes the cost, never

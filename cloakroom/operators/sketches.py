@@ -18,22 +18,25 @@ _MERGE_LANES = 256
 _HLL_REGISTER_BITS = 14
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    values = F.create_map(*(part for name in columns for part in (F.lit(name), column(name).cast("string"))))
-    lane = (F.spark_partition_id() % _MERGE_LANES).alias("lane")
-    return rows.select(*kept, lane, F.explode(values).alias("field_name", "value"))
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
 
 
 def distinct_estimates(
     rows: DataFrame, columns: Sequence[str] = ("id", *PERSONAL_COLUMNS), by: str = "source_system"
 ) -> DataFrame:
     """Filled rows and estimated distinct values of each column, for each value of ``by`` and in total."""
-    # The sketch skips empty text, so it is fed with hashes.
-    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+
+    def summary(name: str) -> Column:
+        # The sketch skips empty text, so it is fed with hashes.
+        sketch = F.hll_sketch_agg(F.when(column(name).isNotNull(), F.xxhash64(column(name))), _HLL_REGISTER_BITS)
+        return F.struct(F.lit(name).alias("field_name"), F.count(column(name)).alias("filled"), sketch.alias("sketch"))
+
     lanes = (
-        _cells(rows, columns, by)
-        .groupBy("field_name", by, "lane")
-        .agg(F.count("value").alias("filled"), F.hll_sketch_agg(hashed, _HLL_REGISTER_BITS).alias("sketch"))
+        _with_lane(rows)
+        .groupBy(by, "lane")
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(by, F.inline("summaries"))
         .withColumn("is_total", F.explode(F.lit([False, True])))
     )
     totals = rows.sparkSession.range(1).select(
@@ -57,7 +60,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str] = PERSONAL_COLUMNS,
     ``share`` and none below half of it.
     """
     tracked, reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
-    filled = _cells(rows, columns).where(F.col("value").isNotNull())
+    values = F.create_map(*(part for name in columns for part in (F.lit(name), column(name).cast("string"))))
+    filled = _with_lane(rows).select("lane", F.explode(values).alias("field_name", "value")).dropna()
     lanes = filled.groupBy("field_name", "lane").agg(
         F.count("*").alias("filled"),
         F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),

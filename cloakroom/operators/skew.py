@@ -13,6 +13,11 @@ from cloakroom.sources.scratch import Scratch
 SLICE = "_slice"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session is set to use for a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split. ``rows`` keeps its column order.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -13,11 +14,14 @@ from pyspark.sql.types import StructType
 
 from cloakroom.errors import SchemaMismatchError, SourceError
 from cloakroom.functions.digests import short_digest
+from cloakroom.operators.skew import shuffle_partitions
 from cloakroom.schema import find_column
 from cloakroom.sources.filesystem import FileSystem, escape_glob
 
 Transform = Callable[[DataFrame], DataFrame]
 
+FORMATS = ("parquet", "orc")
+
 _BUCKET = "_bucket"
 _BUCKET_COUNT = "_bucket_count"
 _FILE = "_file"
@@ -37,6 +41,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None, format: str = "parquet"):
+        if format not in FORMATS:
+            raise ValueError(f"tables can be stored as {' or '.join(FORMATS)}, not as {format}")
         self.spark = spark
         self.format = format
         self.files = FileSystem(spark, location)
@@ -116,10 +122,9 @@ class Table:
         so a batch that is delivered again is stored once.
         """
         is_first = not self.recover().exists()
-        if part is None:
-            rows.write.save(self.path, self._format, mode="append")
-        else:
-            rows.write.save(f"{self.path}/{_checked(part)}", self._format, mode="overwrite")
+        # Always a folder of its own: in a shared one, Spark would commit what a killed write had left there.
+        folder = f"{self.path}/{_checked(part or f'added_{uuid.uuid4().hex}')}"
+        rows.write.save(folder, self._format, mode="overwrite")
         self._add_columns(self._published(rows.schema if is_first else None), rows.schema)
         return self
 
@@ -204,7 +209,7 @@ class Table:
 
     def _replace_files(self, rows: DataFrame, paths: dict[str, str]) -> None:
         options = {"maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
-        tasks = min(len(paths), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(len(paths), shuffle_partitions(rows))
         rows.repartition(tasks, _FILE).write.save(self._staged, self._format, "overwrite", _FILE, **options)
         parts = self._files.glob(self._staged, f"{_FILE}=*/part-*")
         moves = {part: paths[part.split("/")[-2].removeprefix(f"{_FILE}=")] for part in parts}

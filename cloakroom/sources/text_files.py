@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.errors import SourceError
+from cloakroom.operators.skew import shuffle_partitions
 from cloakroom.sources.filesystem import FileSystem
 
 
@@ -44,7 +45,7 @@ def write_text_files(lines: DataFrame, folder: str, order: Sequence[str], part_l
 
 def _share_out(lines: DataFrame, order: Sequence[str], may_split: bool, part_lines: int) -> DataFrame:
     """Deals whole files to tasks by name, and ranges of the large ones, of which there are fewer than tasks."""
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(lines)
     large = []
     if may_split:
         sizes = lines.rollup("file_name").count().where(F.col("count") > part_lines)

@@ -121,15 +121,11 @@ def test_reader_never_binds_reordered_columns_by_position(spark, tmp_path):
 
 
 def test_scratch_lives_in_the_configured_folder_and_removes_only_itself(spark, tmp_path, configure):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", write_files(tmp_path, {"other.txt": ["stays"]}))
-    try:
-        with Scratch(spark, "test") as scratch:
-            assert scratch.keep(spark.range(3)).count() == 3
-            assert Path(scratch.folder).parent == tmp_path
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before or "")
+    folder = write_files(tmp_path, {"other.txt": ["stays"]})
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": folder})
+    with Scratch(spark, "test") as scratch:
+        assert scratch.keep(spark.range(3)).count() == 3
+        assert Path(scratch.folder).parent == tmp_path
     assert os.listdir(tmp_path) == ["other.txt"]
 
 

@@ -11,7 +11,7 @@ from cloakroom.plans.key_management import issue_keys
 from cloakroom.queries import streams_sql
 from cloakroom.streaming import erasure, landing, runner, updates
 from cloakroom.streaming.runner import StreamOptions, replay
-from tests.helpers import assert_same_rows, by, rows_of, write_files
+from tests.helpers import assert_same_rows, by, final_plan, rows_of, write_files
 from tests.odd_tables import FILES
 from tests.stops import Stopped, stopping
 
@@ -111,6 +111,13 @@ def test_alerts_are_raised_once(odd, feed, warehouse, options, run_with_a_stop):
     assert_same_rows(alerts.read(), odd.sql(streams_sql.UPDATES_AFTER_ERASURE)[1])
 
 
+def test_batches_of_a_stateful_stream_run_adaptively(feed, options):
+    plans, stream = [], runner.each_once(feed("customer_updates"), "update_id", "changed_at", options)
+    query = runner.start(stream, lambda batch, _: plans.append(final_plan(batch.groupBy("id").count())), options)
+    query.awaitTermination()
+    assert len(plans) == 3 and all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
+
+
 def test_a_maximum_delay_lets_old_state_go(spark, odd, given, frame, warehouse, options, tmp_path):
     def deliver(name, rows):
         rows.write.mode("append").parquet(str(tmp_path / name))

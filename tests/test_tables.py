@@ -128,3 +128,5 @@ def test_unknown_tables_and_odd_names_are_refused(warehouse):
         warehouse.table("missing").read()
     with pytest.raises(ValueError, match="lower-case"):
         warehouse.table("../elsewhere")
+    with pytest.raises(ValueError, match="parquet or orc"):
+        Warehouse(warehouse.spark, warehouse.location, format="csv")
