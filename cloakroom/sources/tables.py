@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +66,9 @@ class Table:
     """A stored table, known to SQL as ``sql_name``. It may have one writer at a time.
 
     Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses rows.
-    `replace`, `rewrite` and `upsert` therefore write a complete staged copy first. If the overwrite
-    does not finish, `read` serves that copy until `recover`, or the next write, has published it.
+    `replace`, `rewrite` and `upsert` therefore write the new files to a staging folder first, and publish
+    them only when all are there. If publishing does not finish, `read` serves the new rows all the same,
+    and `recover` or the next write completes it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -78,6 +79,7 @@ class Table:
         self._files = warehouse.files
         self._staged = f"{warehouse.location}/_staged/{name}"
         self._staged_marker = f"{self._staged}/_READY"
+        self._emptied_marker = f"{self._staged}/_TABLE_EMPTIED"
 
     def exists(self) -> bool:
         return self._files.exists(self._staged_marker) or self._has_files()
@@ -86,7 +88,9 @@ class Table:
         """The table's present rows. Read it again after a write."""
         if not self._files.exists(self._staged_marker):
             return self._published().drop(_BUCKET, _BUCKET_COUNT)
-        staged = self.spark.read.load(self._staged, self._format)
+        if self._files.exists(self._emptied_marker):
+            return self._load((self._data_files(self.path) | self._data_files(self._staged)).values())
+        staged = self._load([self._staged])
         if _BUCKET in staged.columns and self._has_files():
             self._declare_partitions(staged.schema)
             staged = staged.unionByName(self._published().join(staged.select(_BUCKET).distinct(), _BUCKET, "left_anti"))
@@ -145,7 +149,7 @@ class Table:
         found = concerned(stored.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
         # Only paths come back here, of which this process holds the full list anyway.
         paths = {label: unquote(path) for label, path in found.select(F.sha1(_FILE), _FILE).collect()}
-        old = self.spark.read.load(list(map(escape_glob, paths.values())), self._format, stored.drop(_BUCKET).schema)
+        old = self._load(paths.values(), stored.drop(_BUCKET).schema)
         new = transform(old.withColumn(_FILE, F.sha1("_metadata.file_path")))
         self._add_columns(stored, new.drop(_FILE).schema)
         if paths:
@@ -188,6 +192,12 @@ class Table:
         """Whether there is a data file. A write that stopped may have left folders without any."""
         return any(self._files.has_match(self.path, f"{depth}[!_.]*.*") for depth in ("", "*/"))
 
+    def _data_files(self, folder: str) -> dict[str, str]:
+        return {path.rsplit("/", 1)[1]: path for path in self._files.glob(folder, "part-*")}
+
+    def _load(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(list(map(escape_glob, paths)), self._format, schema)
+
     def _published(self, schema: StructType | None = None) -> DataFrame:
         """The catalog's table, declared from the files if this catalog has not seen it yet."""
         catalog = self.spark.catalog
@@ -195,7 +205,7 @@ class Table:
             if not self._has_files():
                 raise SourceError(f"there is no table at {self.path}")
             if self._files.has_match(self.path, f"{_BUCKET}=*"):
-                self._declare_partitions(self.spark.read.load(self.path, self._format).schema)
+                self._declare_partitions(self._load([self.path]).schema)
             else:
                 options = {"mergeSchema": "true", "recursiveFileLookup": "true"}
                 catalog.createTable(self.sql_name, self.path, self._format, schema and schema.toNullable(), **options)
@@ -233,10 +243,15 @@ class Table:
         rows.write.saveAsTable(self.sql_name, self._format, "overwrite", path=self.path, recursiveFileLookup=True)
 
     def _publish(self, schema: StructType | None = None) -> None:
-        rows = self.spark.read.load(self._staged, self._format, schema)
-        if _BUCKET in rows.columns:
+        """Overwrites the staged partitions, or else empties the table and moves the staged files in."""
+        rows = None if self._files.exists(self._emptied_marker) else self._load([self._staged], schema)
+        if rows is not None and _BUCKET in rows.columns:
             rows.write.save(self.path, self._format, "overwrite", partitionBy=_BUCKET, partitionOverwriteMode="dynamic")
             self._declare_partitions(rows.schema)
         else:
-            self._overwrite(rows)
+            if rows is not None:
+                self._overwrite(rows.limit(0))
+                self._files.touch(self._emptied_marker)
+            self._files.move_all({path: f"{self.path}/{name}" for name, path in self._data_files(self._staged).items()})
+            self._published()
         self._files.move(self._staged_marker, f"{self._staged}/_PUBLISHED")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.errors import SchemaMismatchError, SourceError
 from cloakroom.operators.skew import latest
+from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.tables import Table, Warehouse
 from tests.helpers import stored_values
 from tests.stops import Stopped, stopping
@@ -60,6 +61,21 @@ def test_rows_survive_a_stop_in_the_middle_of_the_overwrite(spark, warehouse):
     assert values(table.append(spark.range(7, 8)).recover()) == [(1,), (2,), (7,)]
 
 
+@pytest.mark.parametrize("moved", [0, 2, 4])
+def test_rows_survive_a_stop_while_the_new_files_are_moved_in(spark, warehouse, monkeypatch, moved):
+    def move_some(files, targets):
+        for source, target in list(targets.items())[:moved]:
+            files.move(source, target)
+        raise Stopped
+
+    table = warehouse.table("numbers").save(spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "move_all", move_some)
+        table.replace(spark.range(10, 14, 1, 4))
+    assert values(table) == values(table.recover()) == [(10,), (11,), (12,), (13,)]
+    assert spark.table(table.sql_name).count() == 4
+
+
 def test_append_adds_columns_and_stores_a_part_once(frame, warehouse):
     table = warehouse.table("loads").append(frame("id int", [(1,)]), part="first")
     for number in (2, 3):
