@@ -34,10 +34,11 @@ def _rows_of(ids: DataFrame) -> Transform:
 
 
 def erase_subjects(customers: Table, keys: Table, requests: DataFrame, unidentified: Table) -> Table:
-    """Deletes the keys of the customers who asked, then clears their other identifiers and sets ``erased``.
+    """Deletes the keys of the customers who asked, then clears their other identifiers.
 
-    Business values stay. So do tokens, which without their key are unreadable here and in every copy of
-    the table. Erase requests without an id are listed in ``unidentified``. Every step may be repeated.
+    The column ``erased`` is true for their rows and null for all others. Business values stay. So do
+    tokens, which without their key are unreadable here and in every copy of the table.
+    Erase requests without an id are listed in ``unidentified``. Every step may be repeated.
     """
     ids = erased_ids(requests)
 

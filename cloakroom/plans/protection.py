@@ -40,7 +40,7 @@ def protected_rows(records: DataFrame, keys: DataFrame, columns: Sequence[str] =
 def protect(
     records: DataFrame, customers: Table, keys: Table, set_aside: Table, columns: Sequence[str] = ("email",)
 ) -> Table:
-    """Issues missing keys and stores the records protected, so that ``customers`` never holds clear text.
+    """Issues missing keys and stores the records protected. The ``columns`` are encrypted before the first write.
 
     Records without an id go to ``set_aside`` as they are. A rerun keeps all keys and rebuilds both tables.
     """

@@ -97,14 +97,14 @@ class Table:
         return staged.drop(_BUCKET, _BUCKET_COUNT)
 
     def save(self, rows: DataFrame, replace_schema: bool = False) -> Table:
-        """Creates the table or overwrites its rows, in a single write. For rows that can be built again."""
-        self.recover()
-        if not replace_schema and self.exists():
-            stored, given = (frame.schema.simpleString().lower() for frame in (self.read(), rows))
-            if stored != given:
-                raise SchemaMismatchError(f"{self.sql_name} is {stored}, not {given}")
-        self._overwrite(rows)
-        return self
+        """Creates the table or replaces its rows. Other columns or types are refused unless ``replace_schema``."""
+        if not self.recover().exists():
+            self._overwrite(rows)
+            return self
+        stored, given = (frame.schema.simpleString().lower() for frame in (self.read(), rows))
+        if stored != given and not replace_schema:
+            raise SchemaMismatchError(f"{self.sql_name} is {stored}, not {given}")
+        return self.replace(rows)
 
     def replace(self, rows: DataFrame) -> Table:
         """Replaces rows and schema, completely or not at all. ``rows`` may read this table."""
@@ -182,11 +182,11 @@ class Table:
         return self
 
     def tag(self, label: str) -> None:
-        """Notes a fact about the table's present rows. Overwriting the table clears its tags."""
+        """Notes a fact about the table's present rows. Replacing the rows clears all tags."""
         self._files.touch(f"{self.path}/_tag_{_checked(label)}")
 
     def has_tag(self, label: str) -> bool:
-        return self._files.exists(f"{self.path}/_tag_{_checked(label)}")
+        return not self._files.exists(self._staged_marker) and self._files.exists(f"{self.path}/_tag_{_checked(label)}")
 
     def _has_files(self) -> bool:
         """Whether there is a data file. A write that stopped may have left folders without any."""

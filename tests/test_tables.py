@@ -45,10 +45,12 @@ def test_rewrite_leaves_no_older_version(spark, warehouse, tmp_path):
     assert stored_values(tmp_path) == {1}
 
 
-def test_failed_rewrite_changes_nothing(spark, warehouse):
+def test_failed_rewrite_or_save_changes_nothing(spark, warehouse):
     table = warehouse.table("numbers").save(spark.range(3))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.rewrite(lambda rows: rows.select((1 / F.col("id")).alias("id")))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.save(spark.range(3).select((1 / F.col("id")).alias("id")), replace_schema=True)
     assert values(table) == [(0,), (1,), (2,)]
 
 
