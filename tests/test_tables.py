@@ -83,6 +83,7 @@ def test_append_adds_columns_and_stores_a_part_once(frame, warehouse):
     for number in (2, 3):
         table.append(frame("`a b` string, id int", [("x", number)]), part="second")
     assert values(table) == [(1, None), (3, "x")]
+    assert values(table.rewrite(lambda rows: rows.hint("rebalance"))) == [(1, None), (3, "x")]
 
 
 def test_a_first_append_that_stops_makes_no_table(spark, warehouse):
