@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.schema import column, quoted
+from cloakroom.schema import column, quoted, unused_name
 from cloakroom.sources.scratch import Scratch
 
 SLICE = "_slice"
@@ -27,8 +27,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     own. Nothing is hinted, so a side is broadcast only if Spark finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*(column(key).cast("string") for key in keys))
-    joined = rows.withColumn("_route", route).join(other.withColumn("_route", route), [*keys, "_route"], how)
+    name, route = unused_name("_route", rows, other), F.hash(*(column(key).cast("string") for key in keys))
+    joined = rows.withColumn(name, route).join(other.withColumn(name, route), [*keys, name], how)
     added = joined.columns[len(rows.columns) + 1 :]
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 

@@ -50,6 +50,13 @@ def find_column(rows: DataFrame, name: str) -> str | None:
     return next((own for own in rows.columns if own.lower() == name.lower()), None)
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    while any(find_column(rows, name) for rows in tables):
+        name = f"_{name}"
+    return name
+
+
 def require_column(rows: DataFrame, name: str) -> str:
     """Like `find_column`, but a typo raises instead of leaving data in clear text."""
     found = find_column(rows, name)

@@ -59,6 +59,14 @@ class FileSystem:
         """Creates an empty file."""
         self._plain_client.create(self._path(path)).close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Creates a small file."""
+        stream = self._plain_client.create(self._path(path))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Renames a file. If the target exists, readers see either its old or its new content."""
         source_path, target_path = self._path(source), self._path(target)

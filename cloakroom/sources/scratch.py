@@ -11,11 +11,14 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloakroom.errors import CloakroomError
 from cloakroom.sources.filesystem import FileSystem
 
+LOOKUP_BROADCAST_BYTES = 32 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
@@ -71,6 +74,16 @@ class Scratch:
         kept = self.keep(rows.observe(observation, measure.alias("measure")))
         return kept, observation.get["measure"]
 
+    def keep_for_lookup(self, rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+        """Like `keep`, for the side of a join in which wide rows are looked up.
+
+        The rows are measured as they are written. Up to `LOOKUP_BROADCAST_BYTES` they are broadcast, which
+        spares the wide side its shuffle. Beyond that, or if the session forbids broadcasts, the join shuffles.
+        """
+        kept, size = self.keep_measured(rows, F.zeroifnull(F.sum(F.lit(row_bytes))))
+        allowed = not self._spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return F.broadcast(kept) if allowed and size <= LOOKUP_BROADCAST_BYTES else kept
+
     def all_kept(self, schema: StructType) -> DataFrame:
         """Everything kept so far, as one table. For a folder that gathers results of the same schema."""
         return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
