@@ -14,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.scratch import Scratch
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
@@ -49,6 +50,19 @@ def share[T](spark: SparkSession, model: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(model)
 
 
+def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Applies a function to `bounded_slices` of a column, with any invalid UTF-8 replaced. No row is shuffled."""
+
+    @F.arrow_udf(result_type)
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, bounded_slices(batch))
+            pa.default_memory_pool().release_unused()
+
+    # Marked so that Spark does not copy the call into filters and later steps, and do the work twice.
+    return in_slices.asNondeterministic()(F.make_valid_utf8(text))
+
+
 def bounded_slices(texts: pa.Array, row_bytes: int = 0) -> Iterator[pa.Array]:
     """Consecutive whole texts, about `SLICE_BYTES` at a time. Each row counts ``row_bytes`` more than its text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cloakroom.llm.tasks import FingerprintTable, bounded_slices, fingerprints, share, to_objects
+from cloakroom.llm.tasks import FingerprintTable, bounded_slices, fingerprints, map_texts, share, to_objects
 from cloakroom.operators.skew import shuffle_partitions
 from cloakroom.schema import column
 
@@ -81,13 +81,7 @@ class TokenCounter:
     def count(self, spark: SparkSession, text: Column) -> Column:
         """The number of tokens in the whole text. A null or empty text has 0."""
         counter = share(spark, self)
-
-        @F.arrow_udf("bigint")
-        def token_count(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([np.empty(0, np.int64), *map(counter.value.counts, bounded_slices(texts))]))
-
-        # Marked so that Spark does not copy the call into filters and count each text twice.
-        return token_count.asNondeterministic()(F.make_valid_utf8(text))
+        return map_texts(text, lambda texts: pa.array(counter.value.counts(texts)), "bigint")
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         parts, bounds = self._cut(texts)

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.llm.string_kernel import Landmarks, SubsequenceKernel, WordMachine
-from cloakroom.llm.tasks import FingerprintTable, bounded_slices, fingerprints, share, to_objects
+from cloakroom.llm.tasks import FingerprintTable, fingerprints, map_texts, share, to_objects
 from cloakroom.schema import column
+from cloakroom.sources.scratch import Scratch
 
 THRESHOLD = 0.5
 KERNEL = SubsequenceKernel(length=3, max_gaps=2, decay=0.5, degree=2)
@@ -83,13 +84,7 @@ class ToxicityModel:
     def probability(self, spark: SparkSession, text: Column) -> Column:
         """How likely the text is toxic, from 0 to 1. A null text, or one without letters, scores 0."""
         model = share(spark, self)
-
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *map(model.value.probabilities, bounded_slices(texts))]))
-
-        # Marked so that Spark does not copy the call into filters and score each text twice.
-        return toxicity.asNondeterministic()(F.make_valid_utf8(text))
+        return map_texts(text, lambda texts: pa.array(model.value.probabilities(texts)), "double")
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         if self.machine is None:
@@ -123,17 +118,17 @@ def train_toxicity(
     rows count once. Without examples of both classes there is nothing to learn, and every text scores 0.
     """
     rows = examples.select(F.make_valid_utf8(column(text)), column(label).cast("boolean")).toDF("text", "toxic")
-    rows = rows.dropna().withColumn("draw", F.xxhash64("text", "toxic"))
-    sizes = rows.select("toxic", "draw", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes // 2)
-    chosen = []
-    for toxic in (True, False):
-        drawn = sizes.where(F.col("toxic") == toxic).distinct().orderBy("draw").limit(max_examples // 2).toArrow()
-        chosen.append(drawn["draw"].to_numpy()[np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes // 2])
+    rows = rows.dropna().withColumns({"draw": F.xxhash64("text", "toxic"), "bytes": F.octet_length("text")})
+    rows, chosen = rows.where(F.col("bytes") <= max_bytes // 2), []
+    with Scratch(examples.sparkSession, "draws") as scratch:
+        draws = scratch.keep(rows.drop("text").distinct())
+        for toxic in (True, False):
+            drawn = draws.where(F.col("toxic") == toxic).orderBy("draw").limit(max_examples // 2).toArrow()
+            chosen.append(drawn["draw"].to_numpy()[np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes // 2])
     if not all(map(len, chosen)):
         return ToxicityModel(None, np.zeros(_WORST_WORDS + 2))
     last_draw = F.when(F.col("toxic"), int(chosen[0][-1])).otherwise(int(chosen[1][-1]))
-    sample = rows.where((F.col("draw") <= last_draw) & (F.octet_length("text") <= max_bytes // 2))
-    table = sample.distinct().toArrow().sort_by("draw")
+    table = rows.where(F.col("draw") <= last_draw).distinct().toArrow().sort_by("draw")
 
     words, toxic = _Words.of(table["text"].combine_chunks()), table["toxic"].to_numpy()
     machine = _fit_machine(words, toxic, kernel, landmarks)
