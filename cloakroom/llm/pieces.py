@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.llm.piece_lattice import Chunk, PieceModel, boundary_states
-from cloakroom.llm.tasks import bounded_slices, share, to_objects
+from cloakroom.llm.tasks import map_texts, share, to_objects
 from cloakroom.operators.skew import shuffle_partitions
 from cloakroom.schema import column
 from cloakroom.sources.scratch import Scratch
@@ -32,49 +32,64 @@ _TRANSITION = {"entry": _STATE, "exit": _STATE}
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, text: str = "text", output: str = "piece_ids", chunk_chars: int = CHUNK_CHARS
+    docs: DataFrame,
+    model: PieceModel,
+    text: str = "text",
+    output: str = "piece_ids",
+    *,
+    chunk_chars: int = CHUNK_CHARS,
+    read_back: bool = False,
 ) -> DataFrame:
     """Every row with its other columns and, in place of its text, the ids of its pieces in the column ``output``.
 
     No begin or end marks are added. A null text gives null and an empty one no ids. Rows need no id and may
-    repeat. An existing column ``output`` is replaced.
+    repeat. An existing column ``output`` is replaced. With ``read_back`` the column ``text`` follows, decoded from
+    the ids; unlike a `decode` afterwards, that takes no second Python worker for each task.
     """
     shared = share(docs.sparkSession, model)
-    others = [column(name) for name in docs.columns if name.lower() not in (text.lower(), output.lower())]
-    valid = F.make_valid_utf8(column(text))
+    others = [name for name in docs.columns if name.lower() not in (text.lower(), output.lower())]
     is_giant = F.coalesce(F.length(column(text)) > chunk_chars, F.lit(False))
 
-    @F.arrow_udf("array<int>")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        encode_text = shared.value.processor.encode_as_numpy
-        ids = (encode_text(text or "") for part in bounded_slices(texts) for text in to_objects(part))
-        return _id_lists(ids, texts.is_null())
+        processor = shared.value.processor
+        ids = _id_lists((processor.encode_as_numpy(text or "") for text in to_objects(texts)), texts.is_null())
+        decoded = _decoded(shared.value, ids) if read_back else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
 
-    # Marked so that Spark does not copy the call into later steps and encode each text twice.
-    small = docs.where(~is_giant).select(*others, encode_whole.asNondeterministic()(valid).alias(output))
-    giants = docs.where(is_giant).select(F.struct(*others, F.lit(0).alias(output)).alias("rest"), valid.alias("text"))
-    scanned = _scan(giants, shared, chunk_chars)
-    return small.union(scanned.select(*(F.col("rest")[name] for name in small.columns[:-1]), "ids"))
+    encoded = map_texts(column(text), encode_whole, "struct<ids array<int>, text string>")
+    small = docs.where(~is_giant).select(*map(column, others), encoded.alias(output))
+    small = small.select(*map(column, others), column(output)["ids"].alias(output), column(output)["text"].alias(text))
+
+    rest = F.struct(*map(column, others), F.lit(0).alias(output))
+    giants = docs.where(is_giant).select(rest, F.make_valid_utf8(column(text))).toDF("rest", "text")
+    giants = _scan(giants, shared, chunk_chars)
+    giants = giants.select(*(F.col("rest")[name] for name in others), "ids", _decode(F.col("ids"), shared))
+    return small.union(giants) if read_back else small.union(giants).drop(text)
 
 
 def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     """The text of a list of piece ids. Null if the list is null or has an id that is null or not in the model."""
-    shared = share(spark, model)
+    return _decode(ids.cast("array<int>"), share(spark, model))
+
 
+def _decode(ids: Column, shared: Broadcast[PieceModel]) -> Column:
     @F.arrow_udf("string")
     def decode_pieces(lists: pa.Array) -> pa.Array:
-        processor = shared.value.processor
-        values, size = lists.values.fill_null(-1).to_numpy(), processor.vocab_size()
+        return _decoded(shared.value, lists)
+
+    return decode_pieces(ids)
+
 
-        def text_of(ids: np.ndarray) -> str | None:
-            if not len(ids):
-                return ""
-            return processor.decode(ids) if ids.min() >= 0 and ids.max() < size else None
+def _decoded(model: PieceModel, lists: pa.Array) -> pa.Array:
+    values, size = lists.values.fill_null(-1).to_numpy(), model.processor.vocab_size()
 
-        texts = [text_of(values[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]
-        return pa.array(texts, pa.string(), mask=to_objects(lists.is_null()))
+    def text_of(ids: np.ndarray) -> str | None:
+        if not len(ids):
+            return ""
+        return model.processor.decode(ids) if ids.min() >= 0 and ids.max() < size else None
 
-    return decode_pieces(ids.cast("array<int>"))
+    texts = [text_of(values[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]
+    return pa.array(texts, pa.string(), mask=to_objects(lists.is_null()))
 
 
 def _scan(giants: DataFrame, shared: Broadcast[PieceModel], chunk_chars: int) -> DataFrame:

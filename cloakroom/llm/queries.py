@@ -129,13 +129,12 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     A null text has null ids and 0 pieces. The model's own sign for a space (U+2581) comes back as a space.
     """
     model = PieceModel.from_file(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    encoded = pieces.encode(docs.select("doc_id", "text", F.xxhash64("text").alias("checksum")), model)
-    decoded = pieces.decode(docs.sparkSession, F.col("piece_ids"), model)
+    encoded = pieces.encode(docs.select("doc_id", "text", F.xxhash64("text").alias("checksum")), model, read_back=True)
     return encoded.select(
         "doc_id",
         "piece_ids",
         F.zeroifnull(F.array_size("piece_ids")).cast("bigint").alias("n_pieces"),
-        (F.xxhash64(decoded) == F.col("checksum")).alias("round_trip"),
+        (F.xxhash64("text") == F.col("checksum")).alias("round_trip"),
     )
 
 

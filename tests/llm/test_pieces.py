@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cloakroom.llm.piece_lattice import PieceModel, boundary_states
 from cloakroom.llm.pieces import decode, encode
 from tests.llm.conftest import CLASHING
-from tests.llm.helpers import random_words
+from tests.llm.helpers import bag, random_words
 
 FRAGMENTS = ["the", "tion", "inter", "national", " ", "    ", "\n", "\r\n", "a", "aa", "=", "-", "é", "語", "🙂", "\0", "<s>"]
 
@@ -79,6 +79,7 @@ def test_documents_of_every_size_round_trip(spark, documents, model, as_on_a_clu
     for row in found:
         assert row.piece_ids == (None if row.text is None else model.processor.encode(row.text))
         assert list(row[2:-2]) == CLASHING
+    assert bag(encode(documents(rows), model, chunk_chars=1000, read_back=True), "doc_id", "text") == Counter(rows)
 
 
 def test_ids_that_the_model_lacks_decode_to_null(spark, frame, model):
