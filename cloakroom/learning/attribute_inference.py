@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.generalize import decade, postcode_area
-from cloakroom.learning.classifier import TokenClassifier, accuracy, commonest_labels, is_held_out, tokens
-from cloakroom.operators.skew import latest_records
+from cloakroom.learning.classifier import accuracy, is_held_out, labels_by_frequency, likeliest_labels, tokens
+from cloakroom.operators.skew import latest_records, skew_join
 from cloakroom.sources.scratch import Scratch
 
 
@@ -38,13 +38,15 @@ def infer_segments(records: DataFrame) -> Inference:
     """Trains on four fifths of the customers, by their latest records, and predicts for all of them."""
     latest = latest_records(records, "gender", "birth_date", "city", "postcode", "balance", "segment")
     described = latest.select("id", is_held_out("id"), "segment", _features().alias("tokens"))
-    customers = Scratch(records.sparkSession, "inference").keep(described)
+    scratch = Scratch(records.sparkSession, "inference")
+    customers = scratch.keep(described)
 
-    training = customers.where(~F.col("held_out"))
-    segments = commonest_labels(training, "segment")
-    model = TokenClassifier.train(training, F.col("tokens"), "segment", segments)
-    predictions = model.predict(customers, F.col("tokens"), "predicted_segment").drop("tokens")
+    training = customers.where(~F.col("held_out")).withColumnRenamed("segment", "label")
+    (commonest,) = labels_by_frequency(training, "label").first() or [None]
+    labelled = skew_join(customers, scratch.keep(likeliest_labels(training, customers, scratch)), "tokens", "left")
+    predicted = F.coalesce("label", F.lit(commonest)).alias("predicted_segment")
+    predictions = labelled.select("id", "held_out", "segment", predicted)
 
-    guesses = (F.col("predicted_segment"), F.lit(segments[0] if segments else None))
+    guesses = (F.col("predicted_segment"), F.lit(commonest))
     scores = predictions.where("held_out").agg(*(accuracy(F.col("segment"), guess) for guess in guesses)).first()
     return Inference(predictions, *scores)

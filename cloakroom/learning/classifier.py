@@ -1,4 +1,4 @@
-"""A naive Bayes classifier over descriptive tokens, and the measure by which all models are judged."""
+"""Naive Bayes classifiers over descriptive tokens, and the measure by which all models are judged."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.operators.skew import multiplied, skew_join
 from cloakroom.schema import column
+from cloakroom.sources.scratch import Scratch
 
-# The model has one weight for each label and feature, so these two bound what is sent to executors.
-MAX_LABELS = 200
 _FEATURES = 2**13
+_SMOOTHING = 0.05
 
 
 def tokens(**facts: Column | tuple[Column, ...]) -> Column:
@@ -34,15 +35,37 @@ def accuracy(truth: Column, predicted: Column) -> Column:
     return F.avg(F.when(truth.isNotNull(), truth.eqNullSafe(predicted).cast("int")))
 
 
-def commonest_labels(rows: DataFrame, label: str) -> list[str]:
-    """The most frequent labels, in that order: at most `MAX_LABELS`."""
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count()
-    return [row[label] for row in counts.orderBy(F.desc("count"), label).take(MAX_LABELS)]
+def labels_by_frequency(rows: DataFrame, label: str) -> DataFrame:
+    """The non-null labels, the commonest first."""
+    return rows.dropna(subset=label).groupBy(label).count().orderBy(F.desc("count"), label).select(label)
+
+
+def likeliest_labels(examples: DataFrame, cases: DataFrame, scratch: Scratch) -> DataFrame:
+    """Learns from ``tokens`` and ``label``, and gives each distinct ``tokens`` of the cases its likeliest ``label``.
+
+    For any number of labels: the counts stay in tables, and a case meets only the labels that were seen with one
+    of its tokens. A case without a known token gets no row. Scores are whole numbers, so that sums are exact.
+    """
+
+    def points(value: Column) -> Column:
+        return F.round(1e6 * F.log(value)).cast("bigint")
+
+    labelled = examples.dropna(subset="label")
+    totals = labelled.groupBy("label").agg(
+        points(F.count("*")).alias("prior"), points(F.sum(F.size("tokens")) + _SMOOTHING * _FEATURES).alias("cost")
+    )
+    seen = labelled.select("label", F.explode("tokens").alias("token")).groupBy("label", "token")
+    weights = scratch.keep(skew_join(seen.agg(points(1 + F.count("*") / _SMOOTHING).alias("gain")), totals, "label"))
+
+    clues = multiplied(cases.select("tokens").distinct().withColumn("token", F.explode("tokens")))
+    score = F.sum("gain") + F.max("prior") - F.size("tokens") * F.max("cost")
+    scores = skew_join(clues, weights, "token").groupBy("tokens", "label").agg(score.alias("score"))
+    return scores.groupBy("tokens").agg(F.max_by("label", F.struct("score", "label")).alias("label"))
 
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """Trains in one pass of counting, so the result does not depend on how the rows are partitioned."""
+    """For a few known labels: a model that goes to every task. It does not depend on how rows are partitioned."""
 
     model: PipelineModel
 
@@ -60,7 +83,7 @@ class TokenClassifier:
             predictionCol="_number",
             probabilityCol="",
             rawPredictionCol="",
-            smoothing=0.05,
+            smoothing=_SMOOTHING,
         )
         naming = IndexToString(inputCol="_number", outputCol="_predicted", labels=labels)
         return cls(PipelineModel([hashing, bayes.fit(hashing.transform(examples)), naming]))

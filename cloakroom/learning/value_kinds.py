@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.learning.classifier import TokenClassifier, commonest_labels, tokens
-from cloakroom.operators.profiling import per_column
+from cloakroom.learning.classifier import TokenClassifier, labels_by_frequency, tokens
+from cloakroom.operators.profiling import per_column, unprotected_columns
 from cloakroom.sources.landing import Landing
 
 VALUE_KINDS = ("name", "email", "national_id", "phone", "other")
@@ -35,7 +35,7 @@ def _features(value: Column) -> Column:
 def train(reviewed: DataFrame) -> TokenClassifier:
     """Learns from the rows of ``cell_text`` that have one of the `VALUE_KINDS` as ``value_kind``."""
     labelled = reviewed.where(F.col("value_kind").isin(*VALUE_KINDS))
-    labels = commonest_labels(labelled, "value_kind")
+    labels = [kind for (kind,) in labels_by_frequency(labelled, "value_kind").take(len(VALUE_KINDS))]
     return TokenClassifier.train(labelled, _features(F.col("cell_text")), "value_kind", labels)
 
 
@@ -54,3 +54,12 @@ def classify_columns(landing: Landing, model: TokenClassifier) -> DataFrame:
         F.sum("count").alias("filled_values"), winner.alias("predicted_kind")
     )
     return per_column(landing, verdicts).fillna({"filled_values": 0, "predicted_kind": "other"})
+
+
+def personal_columns(landing: Landing, model: TokenClassifier) -> list[str]:
+    """The further columns of `Landing.records` that are personal in some file, by their shape or by the model."""
+    by_shape = unprotected_columns(landing).where("flagged").select("column_name")
+    by_model = classify_columns(landing, model).where(F.col("predicted_kind") != "other").select("column_name")
+    names = by_shape.union(by_model).select(F.lower("column_name").alias("name")).distinct()
+    further = names.where(F.col("name").isin(landing.further_names)).collect()
+    return sorted(landing.column_name(row.name) for row in further)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from cloakroom.learning import synthesis
+from cloakroom.learning.attribute_inference import infer_segments
 from cloakroom.queries import learning
 from cloakroom.schema import TABLE_SCHEMAS
 from tests.helpers import assert_same_rows, by, latest_by_id, rows_of
@@ -93,6 +94,12 @@ def test_attribute_inference(spark, larger_sample, altered):
     assert all(again[subject]["predicted_segment"] == row["predicted_segment"] for subject, row in result.items())
 
 
+def test_every_one_of_many_segments_can_be_predicted(frame):
+    rows = [{"record_id": n, "id": n, "city": f"city {n // 10}", "segment": f"segment {n // 10}"} for n in range(3_000)]
+    inference = infer_segments(frame("customer_records", rows))
+    assert inference.accuracy == 1 and inference.predictions.select("predicted_segment").distinct().count() == 300
+
+
 def test_synthetic_customers_resemble_the_real_ones_and_copy_none(spark, larger_sample):
     real = list(latest_by_id(larger_sample["customer_records"]).values())
     drawn = rows_of(learning.synthesize_customers(spark, larger_sample.dir))
