@@ -2,33 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.text import if_matches, literal_pattern, matches, name_words, romanize, without_letter
+from cloakroom.functions.text import fold, literal_pattern, lower_ascii, matches
 from cloakroom.operators.anonymization import Anonymizer
-from cloakroom.operators.skew import multiplied, skew_join, with_once
-from cloakroom.sources.scratch import Scratch
 
 # In the order in which they are replaced: an address may contain the name.
 OWN_VALUE_MARKS = {"email": "[EMAIL]", "name_": "[NAME]", "telnr": "[PHONE]", "tcnumber": "[ID]"}
 SHORTEST_OWN_VALUE = 5
 
-# What a value of each personal column looks like in running text.
+# What a value of each personal column looks like in running text, also when mistyped or short of a leading zero.
 _CONTACT_PATTERNS = {
-    "email": r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]++@[\p{L}\w-]++(?:\.[\p{L}\w-]++)++",
-    "telnr": r"(?<![0-9])(?:\+[0-9]{11}|[0-9]{12}|[0-9]{4} [0-9]{4} [0-9]{4}|\([0-9]{4}\) [0-9]{4}-[0-9]{4})(?![0-9])",
-    "tcnumber": r"(?<![0-9])[0-9]{11}(?![0-9])",
+    "email": (
+        r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]++"
+        r"(?:@++| at (?=\p{L})| ?[(\[]at[)\]] ?)[\p{L}\w-]++(?:\.[\p{L}\w-]++)++"
+    ),
+    "telnr": (
+        r"(?<![0-9])(?:\+[0-9]{11,12}|[0-9]{12}|(?:[0-9]{4}|\([0-9]{4}\))[ .-][0-9]{4}[ .-][0-9]{4})(?![0-9])"
+    ),
+    "tcnumber": r"(?<![0-9])(?:[0-9]{10,11}|[0-9]{3}[ .-][0-9]{4}[ .-][0-9]{4})(?![0-9])",
 }
 
-# Shorter strings are one typing error away from too many names, and longer ones are no names.
-_LOOSE_MATCH_LETTERS = (7, 60)
-
-_WORD = r"[\p{L}\p{M}]++"
-_SPACE = r"[\h\v]{1,3}"
-
 
 def scrub_own_values(records: DataFrame) -> DataFrame:
     """Each note with the identifiers of its own record replaced by marks, and the number of replacements.
@@ -49,15 +44,22 @@ def scrub_own_values(records: DataFrame) -> DataFrame:
 def replace_contact_values(records: DataFrame, anonymizer: Anonymizer) -> DataFrame:
     """Each note with every address, national id and phone in it, whoever it belongs to, replaced by a fake.
 
-    A value gets the same fake as it does in a column, so an anonymized note still refers to the right customer.
+    The record's own values are also found literally, however they are spelled. A value gets the same fake as it
+    does in a column, so an anonymized note still refers to the right customer.
     """
-    notes = records.where(F.col("note").isNotNull()).select("record_id", "note")
-    any_value = "|".join(_CONTACT_PATTERNS.values())
-    found = notes.select("record_id", F.posexplode(F.regexp_extract_all("note", F.lit(any_value), 0)))
-    by_kind = found.withColumns({name: if_matches(F.col("col"), shape) for name, shape in _CONTACT_PATTERNS.items()})
+    any_value = F.concat_ws("|", F.lit("|".join(_CONTACT_PATTERNS.values())), *map(_own_pattern, _CONTACT_PATTERNS))
+    notes = records.where(F.col("note").isNotNull()).withColumn("pattern", any_value)
+    found = notes.select("record_id", *_CONTACT_PATTERNS, F.posexplode(F.regexp_extract_all("note", "pattern", 0)))
+    value = F.col("col")
+    readings = [F.when(fold(value) == fold(F.col(name)), _reading(name, F.col(name))) for name in _CONTACT_PATTERNS]
+    readings += [F.when(matches(value, shape), _reading(name, value)) for name, shape in _CONTACT_PATTERNS.items()]
+    read = found.select("record_id", "pos", F.inline(F.array(F.coalesce(*readings))))
+    by_kind = read.withColumns({name: F.when(F.col("kind") == name, F.col("value")) for name in _CONTACT_PATTERNS})
+
     fake = F.struct("pos", F.coalesce(*_CONTACT_PATTERNS).alias("fake"))
     fakes = anonymizer.anonymize(by_kind).groupBy("record_id").agg(F.sort_array(F.collect_list(fake)).alias("fakes"))
-    pieces = F.zip_with(F.split("note", any_value), "fakes.fake", lambda text, value: F.concat_ws("", text, value))
+    between = F.split("note", F.col("pattern"))
+    pieces = F.zip_with(between, "fakes.fake", lambda text, value: F.concat_ws("", text, value))
     has_values = F.col("fakes").isNotNull()
     return notes.join(fakes, "record_id", "left").select(
         "record_id",
@@ -66,160 +68,12 @@ def replace_contact_values(records: DataFrame, anonymizer: Anonymizer) -> DataFr
     )
 
 
-def replace_other_names(records: DataFrame, reviewed: DataFrame, anonymizer: Anonymizer) -> DataFrame:
-    """Each note with the names of people other than its own customer replaced by fakes.
-
-    Known names come from all records and from the cells that staff labelled as names. They are found
-    whatever their case, accents, script or spacing, surname first, around a nickname, or with one typing
-    error, and all spellings of a name get one fake. People who are no customers are found by a known given
-    name or surname. The list of names is joined with the words of the notes, so it may be of any size.
-    """
-    scratch = Scratch(records.sparkSession, "note-names")
-    known = scratch.keep(_known_names(records, reviewed))
-    notes = records.where(F.col("note").isNotNull()).select("record_id", "name_", "note")
-    phrases = _phrases(notes)
-    people = scratch.keep(_people_named(scratch.keep(phrases.select("phrase", "capitals").distinct()), known))
-
-    own = F.array_join(name_words(F.col("name_")), "")
-    mentions = with_once(skew_join(phrases, people, ["phrase", "capitals"]), "own", own)
-    for letters in (_letters(F.col("person")), _letters(F.col("phrase"))):
-        is_own = F.col("own").contains(letters) | (F.levenshtein("own", letters, 1) >= 0)
-        mentions = mentions.where(~is_own.eqNullSafe(True))
-
-    # Of mentions that start at the same word, the longest comes first and wins.
-    span = F.struct("start", (-F.col("length")).alias("order"), "length", F.col("person").alias("fake"))
-    faked = anonymizer.anonymize(mentions, {"person": "name"})
-    spans = faked.groupBy("record_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return _replace_spans(notes.join(spans, "record_id", "left"))
-
-
-def _letters(phrase: Column) -> Column:
-    return F.replace(phrase, F.lit(" "))
-
-
-def _known_names(records: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """The ``letters`` of each known spelling of a name, the ``person`` they stand for, and how often ``seen``.
-
-    A spelling that is close to the one most used under the same customer id stands for that one.
-    """
-    labelled = reviewed.where(F.col("value_kind") == "name").select(F.col("cell_text").alias("name_"))
-    typed = records.select("id", "name_").unionByName(labelled, allowMissingColumns=True).groupBy("id", "name_").count()
-    worded = with_once(typed, "words", name_words(F.col("name_"))).where(F.size("words") > 1)
-    spellings = worded.groupBy("id", F.array_join("words", " ").alias("spelling")).agg(F.sum("count").alias("seen"))
-    usual = spellings.groupBy("id").agg(F.max_by("spelling", F.struct("seen", "spelling")).alias("usual"))
-    person = F.when(F.levenshtein("spelling", "usual", 2) >= 0, F.col("usual")).otherwise(F.col("spelling"))
-    readings = skew_join(spellings, usual, "id", "left").withColumn("person", person)
-    best = F.max_by("person", F.struct(F.col("id").isNotNull(), "seen", "person")).alias("person")
-    return readings.groupBy(_letters(F.col("spelling")).alias("letters")).agg(best, F.sum("seen").alias("seen"))
-
-
-def _phrases(notes: DataFrame) -> DataFrame:
-    """Every run of one to three words that could be a name: its ``start``, ``length`` and romanized ``phrase``.
-
-    ``capitals`` tells how many of its two ends are capitalized. In a single word, a capital after a small
-    letter is the trace of a lost space and counts for both.
-    """
-    split = with_once(notes, "words", F.regexp_extract_all("note", F.lit(_WORD), 0))
-    described = F.arrays_zip(
-        F.split(romanize(F.array_join("words", " ")), " ").alias("text"),
-        F.col("words").alias("typed"),
-        F.slice(F.split("note", _WORD), 1, F.size("words")).alias("gap_before"),
-    )
-    split = with_once(split, "words", described)
-    shifted = (F.slice("words", place, F.size("words")).alias(f"word_{place}") for place in (1, 2, 3))
-    windows = split.select("record_id", "name_", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
-
-    first, second, third = (F.col(f"window.word_{place}") for place in (1, 2, 3))
-
-    def run(length: int, phrase: Column, capitals: Column) -> Column:
-        return F.struct(F.lit(length).alias("length"), phrase.alias("phrase"), capitals.alias("capitals"))
-
-    def spelled(*words: Column) -> Column:
-        return F.concat_ws(" ", *(word["text"] for word in words))
-
-    def capitals(*ends: Column) -> Column:
-        return sum(word["typed"].rlike(r"\A\p{Lu}").cast("int") for word in ends)
-
-    def follows(word: Column, gap: str = f"-|{_SPACE}") -> Column:
-        return matches(word["gap_before"], gap)
-
-    pair = F.when(follows(second), spelled(first, second)).when(follows(second, f",{_SPACE}"), spelled(second, first))
-    nickname = follows(second, f'{_SPACE}"') & follows(third, f'"{_SPACE}')
-    triple = F.when(follows(second) & follows(third), spelled(first, second, third))
-    runs = F.array(
-        run(1, first["text"], 2 * first["typed"].rlike(r"\p{Ll}\p{M}*\p{Lu}").cast("int")),
-        run(2, pair, capitals(first, second)),
-        run(3, triple.when(nickname, spelled(first, third)), capitals(first, third)),
-    )
-    return windows.select("record_id", "name_", "start", F.inline(runs)).where(F.col("phrase") != "")
-
-
-def _with_variants(rows: DataFrame) -> DataFrame:
-    """Adds a row for the ``letters`` and for each way to leave one out, hashed as ``variant``.
-
-    Two texts share a variant if one has a letter more, another letter, or two letters swapped.
-    """
-    letters = F.col("letters")
-    sized = rows.where(F.length(letters).between(*_LOOSE_MATCH_LETTERS))
-    places = sized.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(letters))))
-    return places.select(*rows.columns, F.xxhash64(without_letter(letters, F.col("place"))).alias("variant"))
-
-
-def _strangers(phrases: DataFrame, known: DataFrame) -> DataFrame:
-    """The capitalized pairs in which one word is a known part of a name, and the other ends as such parts do."""
-
-    def clues(name: str) -> Column:
-        parts = [F.substring_index(name, " ", end) for end in (1, -1)]
-        return F.posexplode(F.array(*parts, *(F.right(part, F.lit(2)) for part in parts))).alias("clue_no", "clue")
-
-    pairs = phrases.where((F.col("capitals") == 2) & matches(F.col("phrase"), r"\S+ \S+")).select("*", clues("phrase"))
-    familiar = skew_join(pairs, known.select(clues("person")).distinct(), ["clue_no", "clue"], "left_semi")
-    named = familiar.groupBy("phrase", "capitals").count().where(F.col("count") >= 3)
-    return named.withColumns({"person": F.col("phrase"), "seen": F.lit(0)})
-
+def _own_pattern(name: str) -> Column:
+    """A pattern for the record's own value if the note has it, else null."""
+    value = fold(F.col(name))
+    is_there = (F.length(value) >= SHORTEST_OWN_VALUE) & lower_ascii(F.col("note")).contains(value)
+    return F.when(is_there, F.concat(F.lit("(?i:"), literal_pattern(value), F.lit(")")))
 
-def _people_named(phrases: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``person`` whom each distinct phrase names, for those that name one."""
-    as_written = phrases.withColumn("letters", _letters(F.col("phrase")))
-    turned = phrases.withColumn("letters", F.array_join(F.reverse(F.split("phrase", " ")), ""))
-    likeliest = F.max(F.struct("seen", "person")).alias("likeliest")
-    by_variant = _with_variants(known).groupBy("variant").agg(likeliest).select("variant", "likeliest.*")
-    mistyped = skew_join(_with_variants(as_written.where(F.col("capitals") > 0)), multiplied(by_variant), "variant")
 
-    by_trust = (_strangers(phrases, known), mistyped, turned.join(known, "letters"), as_written.join(known, "letters"))
-    readings = (
-        rows.select("phrase", "capitals", "person", "seen", F.lit(trust).alias("trust"))
-        for trust, rows in enumerate(by_trust)
-    )
-    best = F.max_by("person", F.struct("trust", "seen", "person")).alias("person")
-    return reduce(DataFrame.union, readings).groupBy("phrase", "capitals").agg(best)
-
-
-def _replace_spans(notes: DataFrame) -> DataFrame:
-    """Puts each span's fake in place of its words, skipping spans that overlap an earlier one."""
-    # Gap, word, gap, ..., gap: word i, counted from 0, is piece 2i + 2, counted from 1.
-    words, gaps = F.regexp_extract_all("note", F.lit(_WORD), 0), F.split("note", _WORD)
-    pieces = F.flatten(F.zip_with(gaps, words, lambda gap, word: F.array(gap, word)))
-
-    def text_of(first: Column, stop: Column) -> Column:
-        return F.array_join(F.slice("pieces", first, stop - first), "")
-
-    def state(text: Column, piece: Column, count: Column) -> Column:
-        return F.struct(text.alias("note"), piece.alias("piece"), count.alias("replacements"))
-
-    def take(done: Column, span: Column) -> Column:
-        first = 2 * span["start"] + 2
-        text = F.concat(done["note"], text_of(done["piece"], first), span["fake"])
-        taken = state(text, first + 2 * span["length"] - 1, done["replacements"] + 1)
-        return F.when(first >= done["piece"], taken).otherwise(done)
-
-    def finish(done: Column) -> Column:
-        return done.withField("note", F.concat(done["note"], text_of(done["piece"], F.size("pieces") + 1)))
-
-    split = with_once(notes, "pieces", F.when(F.col("spans").isNotNull(), pieces))
-    rebuilt = split.withColumn("new", F.aggregate("spans", state(F.lit(""), F.lit(1), F.lit(0)), take, finish))
-    return rebuilt.select(
-        "record_id",
-        F.coalesce("new.note", "note").alias("note"),
-        F.zeroifnull("new.replacements").alias("replacements"),
-    )
+def _reading(kind: str, value: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), value.alias("value"))

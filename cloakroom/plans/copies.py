@@ -12,6 +12,7 @@ from cloakroom.functions.digests import utf8
 from cloakroom.functions.secret import Secret
 from cloakroom.operators.anonymization import LINKED_RULES, Anonymizer, rules_for, sample_subjects
 from cloakroom.operators.skew import with_running_total
+from cloakroom.schema import find_column
 from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table, Warehouse
 
@@ -27,15 +28,22 @@ MAPPED_COLUMNS: dict[str, tuple[int, Callable[[Column], Column]]] = {
 
 
 def store_linked_copies(tables: Mapping[str, DataFrame], target: Warehouse, anonymizer: Anonymizer) -> None:
-    """Stores a copy of each table with ids and personal columns replaced, such that joins still work."""
+    """Stores a copy of each table with ids and personal columns replaced, such that joins still work, and no notes."""
     for name, rows in tables.items():
-        target.table(name).save(anonymizer.anonymize(rows, rules_for(rows, LINKED_RULES)), replace_schema=True)
+        copy = anonymizer.anonymize(_without_notes(rows), rules_for(rows, LINKED_RULES))
+        target.table(name).save(copy, replace_schema=True)
 
 
 def store_samples(tables: Mapping[str, DataFrame], target: Warehouse, anonymizer: Anonymizer, share: float) -> None:
-    """Stores from each table all rows of the same ``share`` of the customers, with personal columns replaced."""
+    """Stores from each table all rows of the same ``share`` of the customers, with fakes and no notes."""
     for name, rows in tables.items():
-        target.table(name).save(anonymizer.anonymize(sample_subjects(rows, share)), replace_schema=True)
+        target.table(name).save(anonymizer.anonymize(_without_notes(sample_subjects(rows, share))), replace_schema=True)
+
+
+def _without_notes(rows: DataFrame) -> DataFrame:
+    """Free text can hold anything about anyone, so a copy keeps the column but none of its values."""
+    note = find_column(rows, "note")
+    return rows.withColumn(note, F.lit(None).cast("string")) if note else rows
 
 
 def extend_replacement_map(replacements: Table, rows: DataFrame, run_no: int) -> Table:

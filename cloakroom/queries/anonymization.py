@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.operators import notes
+from cloakroom.operators import note_names, notes
 from cloakroom.operators.anonymization import PERSONAL_RULES, apply_replacement_map
 from cloakroom.plans import copies
 from cloakroom.queries.dataset import Dataset
@@ -117,4 +117,4 @@ def replace_third_party_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note with other people's names, however spelled, replaced by consistent fakes."""
     data = Dataset(spark, data_dir)
     records, reviewed = data.read_spread("customer_records"), data.read("reviewed_values")
-    return notes.replace_other_names(records, reviewed, data.anonymizer())
+    return note_names.replace_other_names(records, reviewed, data.anonymizer())

@@ -1,10 +1,13 @@
 """Personal values in free text. All people are made up for the tests."""
 
+import random
 import re
 
-from cloakroom.operators.notes import replace_contact_values, replace_other_names
+from cloakroom.operators.note_names import replace_other_names
+from cloakroom.operators.notes import replace_contact_values
+from cloakroom.plans import copies
 from cloakroom.queries import anonymization
-from tests.helpers import assert_same_rows, by, rows_of
+from tests.helpers import assert_same_rows, by, fold, rows_of
 
 MARKS = [("email", "[EMAIL]"), ("name_", "[NAME]"), ("telnr", "[PHONE]"), ("tcnumber", "[ID]")]
 
@@ -42,13 +45,31 @@ def test_no_real_address_stays_in_a_note(spark, data):
     result = rows_of(anonymization.replace_contact_values_in_notes(spark, data.dir))
     assert len(result) == sum(row["note"] is not None for row in data["customer_records"])
     assert not any(re.search(r"\w@\w+\.(test|example)\b", row["note"]) for row in result)
+    records = by("record_id", data["customer_records"])
+    for row in result:
+        own = (fold(records[row["record_id"]][name] or "") for name in ("email", "tcnumber", "telnr"))
+        assert not [value for value in own if len(value) >= 5 and value in fold(row["note"])], row["note"]
 
 
-def replace(frame, anonymizer, notes):
-    """The notes of Ada Stone, after replacement, given a few other customers and one reviewed name."""
-    others = ["Daçiv Şolağlo", "Daçiv Şolağlo", "Mira Benson", "Anna Maria Rossi"]
-    records = [{"record_id": -1 - n, "id": len(name), "name_": name} for n, name in enumerate(others)]
-    records += [{"record_id": n, "id": 1, "name_": "Ada Stone", "note": note} for n, note in enumerate(notes)]
+def test_dirty_contact_values_of_other_people_are_replaced(frame, anonymizer):
+    values = ["123 4567 8901", "1234567890", "ada.stone at mail.test", "ada[at]mail.test", "ada@@mail.test"]
+    records = frame("customer_records", [{"record_id": n, "note": f"Try {value}."} for n, value in enumerate(values)])
+    for row in replace_contact_values(records, anonymizer).collect():
+        assert re.fullmatch(r"Try (\d{3}-\d\d-\d{4}|\S+@example\.\w+)\.", row.note)
+
+
+def test_stored_test_copies_hold_no_notes(given, warehouse, anonymizer):
+    copies.store_linked_copies({"linked": given("customer_records")}, warehouse, anonymizer)
+    copies.store_samples({"sampled": given("customer_records")}, warehouse, anonymizer, share=0.5)
+    for name in ("linked", "sampled"):
+        assert warehouse.table(name).read().select("note").distinct().collect() == [(None,)]
+
+
+def replace(frame, anonymizer, notes, own="Ada Stone", others=()):
+    """The notes of one customer, after replacement, given a few other customers and one reviewed name."""
+    others = ["Daçiv Şolağlo", "Daçiv Şolağlo", "Mira Benson", "Anna Maria Rossi", *others]
+    records = [{"record_id": -1 - n, "id": 10 + others.index(name), "name_": name} for n, name in enumerate(others)]
+    records += [{"record_id": n, "id": 1, "name_": own, "note": note} for n, note in enumerate(notes)]
     reviewed = frame("reviewed_values", [(1, "Otto Lindqvist", "name"), (2, "Blue Parcel", "other")])
     result = by("record_id", replace_other_names(frame("customer_records", records), reviewed, anonymizer))
     return [(result[n]["note"], result[n]["replacements"]) for n in range(len(notes))]
@@ -64,9 +85,52 @@ def test_every_spelling_of_a_name_gets_the_same_fake(frame, anonymizer):
 
 def test_own_name_and_other_text_stay(frame, anonymizer):
     notes = ["", "?!", "Ada Stone signed.", "STONE, ADA signed", "Ada Stonee signed", "The Blue Parcel came late."]
+    notes += ["A. Stone signed", "Mrs Stone signed"]
     assert replace(frame, anonymizer, notes) == [(note, 0) for note in notes]
 
 
+def test_names_of_any_length_and_in_short_forms(frame, anonymizer):
+    spellings = {
+        "Eda Kul": ["Eda Kull"],
+        "Juan Carlos de Silva": ["Juan Carlos de Silva", "juan carlos de silvo", "Jaun Carlos de Silva"],
+        "Madonna": ["Madonna", "madonna", "Madona"],
+        "Mira Benson": ["mira bensen", "M. Benson", "M.Benson", "Mira J. Benson"],
+        "Ana " + "Wolfeschlegelstein" * 4: ["Anna " + "Wolfeschlegelstein" * 4],
+    }
+    fakes = anonymizer.anonymize(frame("real string, name_ string", [(name, name.lower()) for name in spellings]))
+    cases = {f"Ask {typed} first.": f"Ask {fake} first." for name, fake in fakes.collect() for typed in spellings[name]}
+    cases["Ask Mrs Benson first."] = cases["Ask M. Benson first."].replace("Ask", "Ask Mrs")
+    assert replace(frame, anonymizer, list(cases), others=spellings) == [(note, 1) for note in cases.values()]
+
+
+def test_the_exact_name_of_another_customer_is_never_taken_for_the_own(frame, anonymizer):
+    notes = ["Ali Can", "Ali Canden", "Ali Candan", "Ali Candann"]
+    result = replace(frame, anonymizer, notes, own="Ali Candan", others=["Ali Can", "Ali Canden", "Ali"])
+    assert [count for _, count in result] == [1, 1, 0, 0]
+
+
+def test_recall_and_precision_on_other_kinds_of_sentence(frame, anonymizer, larger_sample):
+    sentences = [
+        "Spoke to {} (sister) about the refund; no action needed.",
+        "{}'s order was mixed up with this one",
+        "URGENT: do not share details with {}!",
+        "cc: accounts, {}, warehouse",
+        "Keys are with the neighbour - {} - until Monday.\nRing twice.",
+    ]
+    styles = [str, str.upper, str.lower, lambda name: name[:-2] + name[-1]]
+    styles.append(lambda name: f"{name[0]}. {name.split()[1]}")
+    things = ["the Finance Team", "Customer Service", "a colleague", "Black Friday", "nobody", "Plan B"]
+    known = [{key: row[key] for key in ("record_id", "id", "name_")} for row in larger_sample["customer_records"]]
+    names = sorted({row["name_"] for row in known if re.fullmatch(r"[A-Z][a-z]+ [A-Z][a-z]+", row["name_"] or "")})
+    draw = random.Random(5)
+    inserted = [draw.choice(styles)(draw.choice(names)) for _ in range(300)] + things * 10
+    notes = [{"record_id": -1 - n, "note": draw.choice(sentences).format(text)} for n, text in enumerate(inserted)]
+    replaced = replace_other_names(frame("customer_records", known + notes), frame("reviewed_values", []), anonymizer)
+    for row in replaced.collect():
+        text = inserted[-1 - row.record_id]
+        assert (row.replacements, text.split()[-1] in row.note) == ((0, True) if text in things else (1, False)), row
+
+
 def test_names_are_found_anywhere_in_a_long_note(frame, anonymizer):
     filler = "and so on, " * 3_000
     names = ["Mira Benson", "Otto Lindqvist", "Anna Maria Rossi", "Mira Lindqvist", "Mira Benson"]
