@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from cloakroom.sources.scratch import Scratch
 
 SLICE = "_slice"
 
+_TILE_TASKS_PER_PARTITION = 16
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session is set to use for a shuffle."""
@@ -45,18 +47,35 @@ def tiled_join(
 
     Adaptive execution judges partitions by their input and would miss those. Here the left rows of a
     frequent key are dealt, by a hash of ``spread_by``, into tiles of about ``tile_rows``, and each
-    tile meets the key's right rows in a task of its own.
+    tile meets all the key's right rows. The tasks for the tiles are counted out, or Spark would merge them again.
     """
     keys = list(on)
     frequent = left.dropna(subset=keys).groupBy(*keys).count().where(F.col("count") > tile_rows)
     tiles = frequent.select(*keys, F.ceil(F.col("count") / tile_rows).alias("_tiles"))
-    tiles, frequent_keys = Scratch(left.sparkSession, "tiles").keep_measured(tiles, F.count("*"))
-    if frequent_keys == 0:
+    tiles, tile_count = Scratch(left.sparkSession, "tiles").keep_measured(tiles, F.sum("_tiles"))
+    if not tile_count:
         return skew_join(left, right, keys)
-    count = F.coalesce("_tiles", F.lit(1))
-    dealt = skew_join(left, tiles, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*spread_by), count))
-    copied = skew_join(right, tiles, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
-    return skew_join(dealt.drop("_tiles"), multiplied(copied.drop("_tiles")), [*keys, "_tile"]).drop("_tile")
+
+    def in_tiles(rows: DataFrame, tile: Column) -> DataFrame:
+        tasks = min(4 * tile_count, _TILE_TASKS_PER_PARTITION * shuffle_partitions(rows))
+        return skew_join(rows, tiles, keys).withColumn("_tile", tile).drop("_tiles").repartition(tasks, *keys, "_tile")
+
+    dealt = in_tiles(left, F.pmod(F.xxhash64(*spread_by), "_tiles"))
+    copied = in_tiles(right, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    rare = skew_join(*(skew_join(rows, tiles, keys, "left_anti") for rows in (left, right)), keys)
+    return rare.unionByName(dealt.join(multiplied(copied), [*keys, "_tile"]).drop("_tile"))
+
+
+def having_keys(wanted: DataFrame, key: str, max_listed: int = 1_000) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose ``key`` is in ``wanted``.
+
+    Up to ``max_listed`` keys become a filter, by which a scan skips the files that cannot hold them. More are joined.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    listed = [row[0] for row in keys.take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return lambda rows: rows.where(column(key).isin(listed))
+    return lambda rows: skew_join(rows, keys, key, "left_semi")
 
 
 def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

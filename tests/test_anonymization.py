@@ -134,15 +134,14 @@ def test_comparison_pairs_all_rows_of_a_file_and_id(spark, data):
     assert_same_rows(landing.compare_anonymized(spark, data.dir), expected)
 
 
-def test_comparison_of_a_frequent_key_is_whole_and_shared_among_tasks(spark, as_on_a_cluster):
-    rows = spark.range(2_100).select((F.col("id") / 2_000).cast("int").alias("id"), F.col("id").alias("email"))
+def test_comparison_of_a_frequent_key_is_whole_and_shared_among_tasks_under_default_settings(spark):
+    rows = spark.range(10_100).select((F.col("id") / 10_000).cast("int").alias("id"), F.col("id").alias("email"))
     pairs = compare(rows, rows, columns=["email"]).withColumn("task", F.spark_partition_id())
-    tasks = pairs.groupBy("task").agg(
-        F.count("*"), F.sum(F.col("original_email") * F.col("anonymized_email"))
-    ).collect()
-    assert sum(count for _, count, _ in tasks) == 2_000**2 + 100**2
-    assert sum(product for _, _, product in tasks) == sum(range(2_000)) ** 2 + sum(range(2_000, 2_100)) ** 2
-    assert max(count for _, count, _ in tasks) < 0.6 * 2_000**2
+    product = F.sum(F.col("original_email") * F.col("anonymized_email"))
+    _, counts, products = zip(*pairs.groupBy("task").agg(F.count("*"), product).collect())
+    assert sum(counts) == 10_000**2 + 100**2
+    assert sum(products) == sum(range(10_000)) ** 2 + sum(range(10_000, 10_100)) ** 2
+    assert max(counts) < 0.2 * 10_000**2
 
 
 def test_audit_counts_each_kind_of_fault(frame):

@@ -21,10 +21,11 @@ from cloakroom.sources.scratch import Scratch
 from tests.helpers import assert_same_rows, final_plan, rows_of, sha256
 
 
-@pytest.fixture
-def sensitive_to_skew(configure, as_on_a_cluster):
+@pytest.fixture(params=[True, False], ids=["coalescing", "not_coalescing"])
+def sensitive_to_skew(request, configure, as_on_a_cluster):
     configure(
         {
+            "spark.sql.adaptive.coalescePartitions.enabled": request.param,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
