@@ -35,11 +35,11 @@ class NameWords:
     last: list[str]
 
     @classmethod
-    def from_table(cls, words: DataFrame) -> NameWords:
-        """Reads a list of at most `MAX_WORDS` rows of ``word`` and ``word_kind`` ('first' or 'last')."""
-        rows = words.select("word_kind", "word").take(MAX_WORDS + 1)
-        if len(rows) > MAX_WORDS:
-            raise SourceError(f"a list of name words may have at most {MAX_WORDS} rows")
+    def from_table(cls, words: DataFrame, max_words: int = MAX_WORDS) -> NameWords:
+        """Reads rows of ``word`` and ``word_kind`` ('first' or 'last'). Every task gets them, hence ``max_words``."""
+        rows = words.select("word_kind", "word").take(max_words + 1)
+        if len(rows) > max_words:
+            raise SourceError(f"the list of name words has over {max_words} rows; raise max_words to use it")
         first, last = (sorted({word for kind, word in rows if kind == wanted and word}) for wanted in ("first", "last"))
         if not first or not last:
             raise SourceError("fake names need at least one 'first' and one 'last' word")

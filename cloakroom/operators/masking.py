@@ -22,11 +22,11 @@ MAX_RULES = 1_000
 _TREATMENTS: dict[str, Callable[[Column], Column]] = {"clear": lambda text: text, "hash": pseudonym, "last4": last_four}
 
 
-def read_policy(column_rules: DataFrame) -> Policy:
-    """The treatment of each column for each role, from a table of at most `MAX_RULES` rules."""
-    rules = column_rules.select("reader_role", "field_name", "treatment").take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise SourceError(f"a masking policy may have at most {MAX_RULES} rules")
+def read_policy(column_rules: DataFrame, max_rules: int = MAX_RULES) -> Policy:
+    """The treatment of each column for each role. The rules become part of query plans, hence ``max_rules``."""
+    rules = column_rules.select("reader_role", "field_name", "treatment").take(max_rules + 1)
+    if len(rules) > max_rules:
+        raise SourceError(f"the masking policy has over {max_rules} rules; raise max_rules to use it")
     policy: Policy = defaultdict(dict)
     for role, field_name, treatment in rules:
         policy[role][field_name] = treatment

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cloakroom.operators.release import noisy_counts, with_group_sizes
+from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
 def release_generalized(records: DataFrame, folder: str, k: int = 5) -> int:
-    """Writes the coarsened customers who hide among at least ``k`` to a new folder. Returns how many do not."""
+    """Writes the coarsened customers who hide among at least ``k`` to a new folder.
+
+    Returns how many do not, and notes that in the folder's ``_report.json``.
+    """
     hidden_well = F.col("group_size") >= k
     observation = Observation()
     customers = with_group_sizes(records).observe(observation, F.count_if(~hidden_well).alias("suppressed"))
     customers.where(hidden_well).write.parquet(folder)
     suppressed = observation.get.get("suppressed", 0)
+    FileSystem(records.sparkSession, folder).write_json(f"{folder}/_report.json", {"k": k, "suppressed": suppressed})
     log.info("released customers to %s; %d were suppressed", folder, suppressed)
     return suppressed
 

@@ -27,9 +27,12 @@ REPLAY_BATCHES = 3
 # Session settings for the secrets, which Spark redacts in its logs, and the public examples used without them.
 SECRET_SETTINGS = {
     "pseudonyms": ("spark.cloakroom.secret.pseudonyms", "example-secret"),
-    "fakes": ("spark.cloakroom.secret.fakes", "example-seed"),
     "master": ("spark.cloakroom.secret.master", "example-master"),
 }
+SEED_SETTING = "spark.cloakroom.secret.fakes"
+
+# Without the setting, fakes agree within this process, and nobody can test guesses against them afterwards.
+_PROCESS_SEED = Secret.random()
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _LARGEST_SPLIT_BYTES = 128 * 2**20
@@ -70,7 +73,8 @@ class Dataset:
         return Secret(hashlib.sha256(self.secret_text("master").encode()).digest())
 
     def anonymizer(self) -> Anonymizer:
-        return Anonymizer(NameWords.from_table(self.read("fake_words")), Secret(self.secret_text("fakes")))
+        seed = self.spark.conf.get(SEED_SETTING, None)
+        return Anonymizer(NameWords.from_table(self.read("fake_words")), Secret(seed) if seed else _PROCESS_SEED)
 
     @cached_property
     def workspace(self) -> str:

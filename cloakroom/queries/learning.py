@@ -1,4 +1,4 @@
-"""Queries that train a model and apply it. Accuracy on held-out rows is logged."""
+"""Queries that train a model and apply it. Accuracy on held-out rows is logged, and stored beside the model."""
 
 from __future__ import annotations
 
@@ -12,14 +12,19 @@ from cloakroom.learning import same_person, synthesis, value_kinds
 from cloakroom.learning.attribute_inference import infer_segments
 from cloakroom.learning.classifier import TokenClassifier, accuracy, is_held_out
 from cloakroom.queries.dataset import Dataset
+from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 
-def _log_accuracy(scored: DataFrame, truth: str, predicted: str) -> None:
-    share = scored.where("held_out").agg(accuracy(F.col(truth), F.col(predicted))).first()[0]
-    log.info("held-out accuracy for %s: %s", truth, share)
+def _report(spark: SparkSession, folder: str, **figures: float | None) -> None:
+    FileSystem(spark, folder).write_json(f"{folder}/report.json", figures)
+    log.info("held-out figures in %s/report.json: %s", folder, figures)
+
+
+def _held_out_accuracy(scored: DataFrame, truth: str, predicted: str) -> float | None:
+    return scored.where("held_out").agg(accuracy(F.col(truth), F.col(predicted))).first()[0]
 
 
 def learn_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +33,7 @@ def learn_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, folder = data.read("reviewed_values").select("*", is_held_out("value_id")), f"{data.workspace}/model"
     value_kinds.train(cells.where(~F.col("held_out"))).save(folder)
     scored = value_kinds.predict(cells, TokenClassifier.load(folder))
-    _log_accuracy(scored, "value_kind", "predicted_kind")
+    _report(spark, folder, accuracy=_held_out_accuracy(scored, "value_kind", "predicted_kind"))
     return scored.select("value_id", "held_out", "predicted_kind")
 
 
@@ -45,14 +50,15 @@ def learn_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = Scratch(spark, "pairs").keep(same_person.compare_pairs(pairs, data.read("customer_records")))
     same_person.train(compared.where(~F.col("held_out"))).save(folder)
     scored = same_person.score(compared, PipelineModel.load(folder))
-    _log_accuracy(scored, "same_person", "predicted_same")
+    _report(spark, folder, accuracy=_held_out_accuracy(scored, "same_person", "predicted_same"))
     return scored.select("pair_id", "held_out", "score", "predicted_same")
 
 
 def learn_attribute_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment beside a guess made from gender, birth date, place and balance."""
-    inference = infer_segments(Dataset(spark, data_dir).read("customer_records"))
-    log.info("held-out accuracy for segment: %s; guessing the commonest: %s", inference.accuracy, inference.baseline)
+    data = Dataset(spark, data_dir)
+    inference = infer_segments(data.read("customer_records"))
+    _report(spark, f"{data.workspace}/model", accuracy=inference.accuracy, baseline=inference.baseline)
     return inference.predictions
 
 

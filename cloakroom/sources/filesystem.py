@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -67,6 +68,21 @@ class FileSystem:
         finally:
             stream.close()
 
+    def write_json(self, path: str, facts: Mapping) -> None:
+        """Creates a small JSON file, or replaces it in one step."""
+        self.write_bytes(f"{path}.unfinished", json.dumps(facts).encode())
+        self.move(f"{path}.unfinished", path)
+
+    def read_json(self, path: str) -> dict:
+        """What `write_json` stored; empty if there is no such file."""
+        if not self.exists(path):
+            return {}
+        stream = self._plain_client.open(self._path(path))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Renames a file. If the target exists, readers see either its old or its new content."""
         source_path, target_path = self._path(source), self._path(target)
