@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloakroom.operators.encryption import with_opened
 from cloakroom.queries.dataset import REPLAY_BATCHES, Dataset
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
 from cloakroom.sources.landing import list_files
-from cloakroom.streaming import erasure, updates
+from cloakroom.streaming import erasure, held_updates, updates
 from cloakroom.streaming.landing import protect_arriving_files
 
 _CHANGE = ("update_id", "id", "change_type", "changed_at")
@@ -35,6 +36,18 @@ def stream_encrypt_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read().select(*_CHANGE, "held", PSEUDONYM, "email")
 
 
+def retry_held_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change after a first pass and a retry of the held ones: delivered, retried, or still held without an id."""
+    data = Dataset(spark, data_dir)
+    keys, output, quarantine = data.stored_copy("encryption_keys"), data.table("updates"), data.table("held_updates")
+    held_updates.deliver_or_hold(data.read("customer_updates"), keys, output, quarantine)
+    held_updates.retry_held(keys, output, quarantine)
+    outcome = F.when(F.col("retried"), "retried").otherwise("delivered").alias("outcome")
+    delivered = with_opened(output.read().select(*_CHANGE, outcome, PSEUDONYM, "email"), keys.read(), "email_read_back")
+    held = quarantine.read().select(*_CHANGE, F.lit("held").alias("outcome"))
+    return delivered.unionByName(held, allowMissingColumns=True)
+
+
 def stream_anonymize_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change once, with fakes that are consistent across batches."""
     data = Dataset(spark, data_dir)
@@ -65,7 +78,7 @@ def stream_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, keys, log = data.stream("privacy_requests"), data.stored_copy("encryption_keys"), data.table("erasure_log")
     protected = data.read("protected_customers")
     erasure.erase_on_request(feed, keys, protected, log, data.stream_options()).awaitTermination()
-    return log.read().drop("last_batch")
+    return erasure.erasure_log(log.read())
 
 
 def stream_updates_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,16 @@ from pyspark.sql.types import StructType
 from cloakroom.errors import SchemaMismatchError, SourceError
 from cloakroom.functions.digests import short_digest
 from cloakroom.operators.skew import shuffle_partitions
-from cloakroom.schema import find_column
+from cloakroom.schema import column, find_column
 from cloakroom.sources.filesystem import FileSystem, escape_glob
 
 Transform = Callable[[DataFrame], DataFrame]
 
 FORMATS = ("parquet", "orc")
 
-_BUCKET = "_bucket"
-_BUCKET_COUNT = "_bucket_count"
 _FILE = "_file"
+_MARKS = "_column_marks.json"
+_FEWEST_PARTS_MERGED = 8
 
 
 def _checked(name: str) -> str:
@@ -66,13 +66,14 @@ class Table:
     """A stored table, known to SQL as ``sql_name``. It may have one writer at a time.
 
     Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses rows.
-    `replace`, `rewrite` and `upsert` therefore write the new files to a staging folder first, and publish
+    `replace` and `rewrite` therefore write the new files to a staging folder first, and publish
     them only when all are there. If publishing does not finish, `read` serves the new rows all the same,
     and `recover` or the next write completes it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
+        self.name = name
         self.sql_name = f"{warehouse.database}.{name}"
         self.path = f"{warehouse.location}/{name}"
         self._format = warehouse.format
@@ -87,18 +88,21 @@ class Table:
     def read(self) -> DataFrame:
         """The table's present rows. Read it again after a write."""
         if not self._files.exists(self._staged_marker):
-            return self._published().drop(_BUCKET, _BUCKET_COUNT)
+            return self._with_marks(self._published(), self.path)
         if self._files.exists(self._emptied_marker):
-            return self._load((self._data_files(self.path) | self._data_files(self._staged)).values())
-        staged = self._load([self._staged])
-        if _BUCKET in staged.columns and self._has_files():
-            self._declare_partitions(staged.schema)
-            staged = staged.unionByName(self._published().join(staged.select(_BUCKET).distinct(), _BUCKET, "left_anti"))
-        return staged.drop(_BUCKET, _BUCKET_COUNT)
+            paths = (self._data_files(self.path) | self._data_files(self._staged)).values()
+            return self._with_marks(self._load(paths), self._staged)
+        return self._with_marks(self._load([self._staged]), self._staged)
+
+    def version(self) -> str:
+        """A label that differs from table to table, and changes when rows are added or replaced."""
+        return short_digest("\n".join([self.path, *sorted(self.recover().read().inputFiles())]))
 
     def save(self, rows: DataFrame, replace_schema: bool = False) -> Table:
         """Creates the table or replaces its rows. Other columns or types are refused unless ``replace_schema``."""
         if not self.recover().exists():
+            if self._format == "orc":
+                return self.replace(rows)
             self._overwrite(rows)
             return self
         stored, given = (frame.schema.simpleString().lower() for frame in (self.read(), rows))
@@ -106,10 +110,11 @@ class Table:
             raise SchemaMismatchError(f"{self.sql_name} is {stored}, not {given}")
         return self.replace(rows)
 
-    def replace(self, rows: DataFrame) -> Table:
+    def replace(self, rows: DataFrame, **write_options: str | int) -> Table:
         """Replaces rows and schema, completely or not at all. ``rows`` may read this table."""
         self.recover()
-        rows.write.save(self._staged, self._format, mode="overwrite")
+        rows.write.save(self._staged, self._format, mode="overwrite", **write_options)
+        self._note_marks(rows, self._staged)
         self._files.touch(self._staged_marker)
         self._publish(rows.schema)
         self._files.remove_own(self._staged)
@@ -128,6 +133,7 @@ class Table:
         is_first = not self.recover().exists()
         # Always a folder of its own: in a shared one, Spark would commit what a killed write had left there.
         folder = f"{self.path}/{_checked(part or f'added_{uuid.uuid4().hex}')}"
+        self._note_marks(rows, self.path)
         rows.write.save(folder, self._format, mode="overwrite")
         self._add_columns(self._published(rows.schema if is_first else None), rows.schema)
         return self
@@ -149,31 +155,34 @@ class Table:
         found = concerned(stored.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
         # Only paths come back here, of which this process holds the full list anyway.
         paths = {label: unquote(path) for label, path in found.select(F.sha1(_FILE), _FILE).collect()}
-        old = self._load(paths.values(), stored.drop(_BUCKET).schema)
+        old = self._load(paths.values(), stored.schema)
         new = transform(old.withColumn(_FILE, F.sha1("_metadata.file_path")))
         self._add_columns(stored, new.drop(_FILE).schema)
         if paths:
             self._replace_files(new, paths)
         return self
 
-    def upsert(self, changes: DataFrame, key: str, merge: Transform, buckets: int | None = None) -> Table:
-        """Merges changes into a table with one row per key, rewriting only the partitions they fall in.
+    def upsert(self, changes: DataFrame, part: str, merge: Transform, max_parts: int = 1_000) -> Table:
+        """Merges a batch of changes at a cost that follows the batch. ``merge(table.read())`` is the present state.
 
-        ``merge`` gets stored and changed rows together and returns one row for every key among them.
-        The first upsert creates the table, partitioned by a hash of the key into ``buckets``: by default
-        one for each core of the cluster.
+        ``merge`` reduces any rows to one for each key. A batch is stored as a ``part`` of its own, once however
+        often it comes. Earlier parts are merged into the table when they have doubled it, or number ``max_parts``.
         """
-        stored = self._published() if self.recover().exists() else None
-        if stored is not None and _BUCKET not in stored.columns:
-            raise SchemaMismatchError(f"{self.sql_name} is not partitioned for upserts")
-        any_row = None if stored is None else stored.select(_BUCKET_COUNT).first()
-        buckets = any_row[0] if any_row else buckets or self.spark.sparkContext.defaultParallelism
-        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-        if any_row:
-            touched = changes.agg(F.collect_set(bucket)).first()[0]
-            changes = stored.where(F.col(_BUCKET).isin(touched)).select(changes.columns).union(changes)
-        merged = merge(changes).withColumns({_BUCKET_COUNT: F.lit(buckets), _BUCKET: bucket})
-        return self.replace(merged.hint("rebalance", _BUCKET))
+        folder = f"{self.recover().path}/{_checked(part)}"
+        if not self._files.exists(folder):
+            parts = [marker.rsplit("/", 1)[0] for marker in self._files.glob(self.path, "*/_UPSERTED")]
+            if len(parts) >= max_parts or self._doubled_by(parts):
+                self.rewrite(merge)
+        if not self._files.exists(f"{folder}/_UPSERTED"):
+            self.append(merge(changes), part)
+            self._files.touch(f"{folder}/_UPSERTED")
+        return self
+
+    def sort_by(self, key: str, file_rows: int) -> Table:
+        """Lays the rows out in files of consecutive keys, unless they are, so that key filters skip most files."""
+        if not self.recover().has_tag(f"sorted_by_{key}"):
+            self.replace(self.read().orderBy(key), maxRecordsPerFile=file_rows).tag(f"sorted_by_{key}")
+        return self
 
     def recover(self) -> Table:
         """Finishes a replacement that a stopped job had staged. A job calls it before reading what it will replace."""
@@ -188,6 +197,22 @@ class Table:
     def has_tag(self, label: str) -> bool:
         return not self._files.exists(self._staged_marker) and self._files.exists(f"{self.path}/_tag_{_checked(label)}")
 
+    def _doubled_by(self, parts: Sequence[str]) -> bool:
+        is_due = parts and len(parts) % _FEWEST_PARTS_MERGED == 0
+        return bool(is_due) and 2 * sum(map(self._files.size, parts)) > self._files.size(self.path)
+
+    def _note_marks(self, rows: DataFrame, folder: str) -> None:
+        """ORC files have no place for column metadata, such as the mark of an encrypted column. It goes beside them."""
+        if self._format == "orc":
+            marks = {field.name: field.metadata for field in rows.schema if field.metadata}
+            self._files.write_json(f"{folder}/{_MARKS}", self._files.read_json(f"{folder}/{_MARKS}") | marks)
+
+    def _with_marks(self, rows: DataFrame, folder: str) -> DataFrame:
+        marks = self._files.read_json(f"{folder}/{_MARKS}") if self._format == "orc" else {}
+        if not marks:
+            return rows
+        return rows.select([column(name).alias(name, metadata=marks.get(name)) for name in rows.columns])
+
     def _has_files(self) -> bool:
         """Whether there is a data file. A write that stopped may have left folders without any."""
         return any(self._files.has_match(self.path, f"{depth}[!_.]*.*") for depth in ("", "*/"))
@@ -204,11 +229,8 @@ class Table:
         if not catalog.tableExists(self.sql_name):
             if not self._has_files():
                 raise SourceError(f"there is no table at {self.path}")
-            if self._files.has_match(self.path, f"{_BUCKET}=*"):
-                self._declare_partitions(self._load([self.path]).schema)
-            else:
-                options = {"mergeSchema": "true", "recursiveFileLookup": "true"}
-                catalog.createTable(self.sql_name, self.path, self._format, schema and schema.toNullable(), **options)
+            options = {"mergeSchema": "true", "recursiveFileLookup": "true"}
+            catalog.createTable(self.sql_name, self.path, self._format, schema and schema.toNullable(), **options)
         catalog.refreshTable(self.sql_name)
         return self.spark.table(self.sql_name)
 
@@ -231,27 +253,15 @@ class Table:
         self._files.remove_own(self._staged)
         self.spark.catalog.refreshTable(self.sql_name)
 
-    def _declare_partitions(self, schema: StructType) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({schema.toDDL()})"
-            f" USING {self._format} PARTITIONED BY ({_BUCKET}) LOCATION :folder",
-            {"folder": self.path},
-        )
-        self.spark.catalog.recoverPartitions(self.sql_name)
-
     def _overwrite(self, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.sql_name, self._format, "overwrite", path=self.path, recursiveFileLookup=True)
+        self._note_marks(rows, self.path)
 
     def _publish(self, schema: StructType | None = None) -> None:
-        """Overwrites the staged partitions, or else empties the table and moves the staged files in."""
-        rows = None if self._files.exists(self._emptied_marker) else self._load([self._staged], schema)
-        if rows is not None and _BUCKET in rows.columns:
-            rows.write.save(self.path, self._format, "overwrite", partitionBy=_BUCKET, partitionOverwriteMode="dynamic")
-            self._declare_partitions(rows.schema)
-        else:
-            if rows is not None:
-                self._overwrite(rows.limit(0))
-                self._files.touch(self._emptied_marker)
-            self._files.move_all({path: f"{self.path}/{name}" for name, path in self._data_files(self._staged).items()})
-            self._published()
+        """Empties the table and moves the staged files in."""
+        if not self._files.exists(self._emptied_marker):
+            self._overwrite(self._with_marks(self._load([self._staged], schema), self._staged).limit(0))
+            self._files.touch(self._emptied_marker)
+        self._files.move_all({path: f"{self.path}/{name}" for name, path in self._data_files(self._staged).items()})
+        self._published()
         self._files.move(self._staged_marker, f"{self._staged}/_PUBLISHED")

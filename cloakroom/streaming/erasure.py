@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.operators.requests import of_type
-from cloakroom.operators.skew import skew_join
-from cloakroom.plans.erasure import delete_subjects
+from cloakroom.operators.skew import having_keys, skew_join
 from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table
 from cloakroom.streaming.runner import EVENT_TIME, StreamOptions, each_once, start
@@ -20,50 +19,37 @@ def _erasures(requests: DataFrame, options: StreamOptions) -> DataFrame:
 
 
 def erase_on_request(
-    requests: DataFrame, keys: Table, protected: DataFrame, log: Table, options: StreamOptions
+    requests: DataFrame, keys: Table, protected: DataFrame, log: Table, options: StreamOptions, file_keys: int = 100_000
 ) -> StreamingQuery:
-    """Deletes the key of each customer who asks to be erased, and keeps one row about it in ``log``.
+    """Deletes the key of each customer who asks to be erased, and upserts ``log``; read it through `erasure_log`.
 
-    The log is written before the keys go, while it can still be seen who had one. Each row notes the
-    last batch that it includes, so a batch that comes again only finishes the deletion. ``rows_affected``
-    counts the rows that ``protected`` had when the job started, so that no batch has to scan that table.
+    The log is written before the keys go, while it can still be seen who had one, so a batch that comes again
+    only finishes the deletion. The key table is first laid out by id, ``file_keys`` to a file, so that a batch
+    reads and rewrites only its own customers' files. ``rows_affected`` counts the rows that ``protected`` had
+    when the job started.
     """
-    row_counts = Scratch(keys.spark, "row-counts").keep(protected.groupBy("id").count())
+    row_counts = Scratch(keys.spark, "row-counts").keep(protected.groupBy("id").count().orderBy("id"))
+    keys.sort_by("id", file_keys)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        asked = batch.groupBy("id").agg(F.count("*").alias("requests"), F.min("requested_at").alias("first"))
-        ids = asked.select("id")
-        keyed = skew_join(keys.read().select("id", F.lit(True).alias("keyed")), ids, "id", "left_semi")
-        rows = skew_join(row_counts, ids, "id", "left_semi")
-        entries = (
-            asked.join(keyed, "id", "left")
-            .join(rows, "id", "left")
-            .select(
-                "id",
-                F.col("requests").alias("request_count"),
-                F.col("first").alias("first_requested_at"),
-                F.col("keyed").isNotNull().alias("key_deleted"),
-                F.zeroifnull("count").alias("rows_affected"),
-                F.lit(batch_id).cast("bigint").alias("last_batch"),
-            )
-        )
-        with Scratch(keys.spark, "erasures") as scratch:
-            entries, keys_to_delete = scratch.keep_measured(entries, F.count_if("key_deleted"))
-            log.upsert(entries, "id", _merge_entries)
-            if keys_to_delete:
-                delete_subjects(keys, entries)
-
-    keys.recover()
+        concerned = having_keys(batch, "id")
+        asked = batch.select("id", F.lit(1).alias("request_count"), F.col("requested_at").alias("first_requested_at"))
+        keyed = concerned(keys.read()).select("id", F.lit(True).alias("key_deleted"))
+        rows = concerned(row_counts).withColumnRenamed("count", "rows_affected")
+        facts = asked.unionByName(keyed, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
+        log.upsert(facts, options.part(batch_id), erasure_log)
+        keys.amend(concerned, lambda entries: skew_join(entries, batch.select("id"), "id", "left_anti"))
+
     return start(_erasures(requests, options), store_batch, options)
 
 
-def _merge_entries(entries: DataFrame) -> DataFrame:
-    """Joins a customer's stored entry and new one. If both end with the same batch, the stored one has it already."""
-    is_replayed = F.min("last_batch") == F.max("last_batch")
+def erasure_log(entries: DataFrame) -> DataFrame:
+    """One row for each customer from the entries of `erase_on_request`."""
     return entries.groupBy("id").agg(
-        F.when(is_replayed, F.max("request_count")).otherwise(F.sum("request_count")).alias("request_count"),
+        F.sum("request_count").alias("request_count"),
         F.min("first_requested_at").alias("first_requested_at"),
-        *(F.max(name).alias(name) for name in ("key_deleted", "rows_affected", "last_batch")),
+        F.max("key_deleted").eqNullSafe(True).alias("key_deleted"),
+        F.zeroifnull(F.max("rows_affected")).alias("rows_affected"),
     )
 
 

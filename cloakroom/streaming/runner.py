@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,12 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cloakroom.functions.digests import short_digest
 from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.scratch import cached
 
+log = logging.getLogger(__name__)
+
 EVENT_TIME = "_event_time"
 
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
@@ -32,7 +35,8 @@ class StreamOptions:
     ``checkpoint`` is a shared folder that belongs to the job's output tables: keep or drop them together.
     With an ``interval`` such as "1 minute" the job runs until stopped; without, it works through what has
     arrived and ends. ``max_delay`` such as "30 days" bounds the state, at the price of dropping rows that
-    come later; without it every row counts, however late. ``state_partitions`` is fixed by the first run.
+    come later, whose number is logged as a warning; without it every row counts, however late.
+    ``state_partitions`` is fixed by the first run.
     """
 
     checkpoint: str
@@ -45,6 +49,26 @@ class StreamOptions:
         return f"stream_{short_digest(self.checkpoint.rstrip('/'))}_{batch_id:08d}"
 
 
+class _LateRowReport(StreamingQueryListener):
+    """Warns of each batch in which the query of this name drops rows for being too late."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._run = None
+
+    def onQueryStarted(self, event) -> None:
+        if self._run is None and event.name == self._name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+        if dropped and event.progress.runId == self._run:
+            log.warning("batch %d of %s dropped %d late rows", event.progress.batchId, self._name, dropped)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -86,8 +110,12 @@ def start(stream: DataFrame, store_batch: Callable[[DataFrame, int], None], opti
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    name = f"stream_{short_digest(options.checkpoint)}"
+    if options.max_delay:
+        spark.streams.addListener(_LateRowReport(name))
     with _settings(spark, settings):
-        return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=options.checkpoint)
+        writer = stream.writeStream.queryName(name).foreachBatch(handle).trigger(**trigger)
+        return writer.start(checkpointLocation=options.checkpoint)
 
 
 def replay(feed: DataFrame, folder: str, batches: int) -> DataFrame:

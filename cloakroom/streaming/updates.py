@@ -20,10 +20,7 @@ from cloakroom.streaming.runner import StreamOptions, each_once, start
 
 
 def encrypt_or_hold(updates: DataFrame, keys: DataFrame, columns: Sequence[str] = ("email",)) -> DataFrame:
-    """The updates pseudonymized and encrypted. One without a usable key is ``held``, its personal values blank.
-
-    Apply it to the quarantine of `encrypt_updates` to retry the held ones once their keys exist.
-    """
+    """The updates pseudonymized and encrypted. One without a usable key is ``held``, its personal values blank."""
     keyed = join_keys(updates, usable_keys(keys), how="left").withColumn("held", F.col(ROW_KEY).isNull())
     blanked = keyed.withColumns({name: F.when(~F.col("held"), F.col(name)) for name in (*PERSONAL_COLUMNS, *columns)})
     return drop_keys(encrypt_columns(pseudonymize(blanked), columns, F.col(ROW_KEY)))
@@ -34,7 +31,7 @@ def encrypt_updates(
 ) -> StreamingQuery:
     """Appends each change once to ``output``, encrypted under the keys as stored when its batch runs.
 
-    Held changes are also kept, as they came, in ``quarantine``.
+    Held changes are also kept, as they came, in ``quarantine``, from where `held_updates.retry_held` delivers them.
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,16 +56,13 @@ def anonymize_updates(
 def track_customers(updates: DataFrame, states: Table, options: StreamOptions) -> StreamingQuery:
     """Upserts each customer's deciding change into ``states``, without clear personal values.
 
-    A deleted customer keeps a row marked ``deleted``, so that an older change that comes late cannot
-    bring them back; `current_customers` hides those. Taking the latest change twice does no harm, so
-    the job needs no streaming state.
+    Read the table through `current_customers`. A deleted customer keeps a row marked ``deleted``, so that an
+    older change that comes late cannot bring them back. Taking the latest change twice does no harm, so the job
+    needs no streaming state.
     """
 
-    def deciding(rows: DataFrame) -> DataFrame:
-        return latest(rows, "id", ["changed_at", "update_id"])
-
-    def store_batch(batch: DataFrame, _: int) -> None:
-        states.upsert(batch, "id", deciding)
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        states.upsert(batch, options.part(batch_id), _deciding)
 
     deleted = F.col("change_type") == "delete"
     changes = pseudonymize(updates.where(F.col("id").isNotNull())).select(
@@ -79,7 +73,11 @@ def track_customers(updates: DataFrame, states: Table, options: StreamOptions) -
 
 def current_customers(states: DataFrame) -> DataFrame:
     """The customers of `track_customers` who are not deleted."""
-    return states.where(~F.col("deleted")).drop("deleted")
+    return _deciding(states).where(~F.col("deleted")).drop("deleted")
+
+
+def _deciding(changes: DataFrame) -> DataFrame:
+    return latest(changes, "id", ["changed_at", "update_id"])
 
 
 def key_gaps(updates: DataFrame, keys: DataFrame) -> DataFrame:

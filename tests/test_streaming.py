@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cloakroom.operators.encryption import decrypt_table
-from cloakroom.plans.key_management import issue_keys
+from cloakroom.operators.skew import having_keys
 from cloakroom.queries import streams_sql
-from cloakroom.streaming import erasure, landing, runner, updates
+from cloakroom.streaming import erasure, held_updates, landing, runner, updates
 from cloakroom.streaming.runner import StreamOptions, replay
-from tests.helpers import assert_same_rows, by, final_plan, rows_of, write_files
+from tests.helpers import assert_same_rows, by, final_plan, write_files
 from tests.odd_tables import FILES
 from tests.stops import Stopped, stopping
 
@@ -75,8 +75,11 @@ def test_updates_are_encrypted_once_and_held_ones_can_be_retried(odd, feed, keys
     assert set(stored) == set(changes) and held == {n: changes[n] for n, row in stored.items() if row["held"]}
     assert all(odd.open(row) == changes[n]["email"] for n, row in stored.items() if not row["held"])
 
-    retried = updates.encrypt_or_hold(quarantine.read(), issue_keys(keys, quarantine.read()).read())
-    assert all(row["held"] == (row["id"] is None or row["id"] in odd.keys) for row in rows_of(retried))
+    held_updates.retry_held(keys, output, quarantine)
+    delivered = by("update_id", decrypt_table(output.read().where("NOT held"), keys.read()))
+    assert all(row["email"] == changes[n]["email"] for n, row in delivered.items())
+    assert set(by("update_id", quarantine.read())) == set(changes) - set(delivered)
+    assert all(changes[n]["id"] is None for n in set(changes) - set(delivered))
 
 
 def test_fakes_stay_consistent(given, feed, anonymizer, warehouse, options, run_with_a_stop):
@@ -87,7 +90,7 @@ def test_fakes_stay_consistent(given, feed, anonymizer, warehouse, options, run_
 
 def test_current_customers(odd, feed, warehouse, options, run_with_a_stop):
     stream, states = feed("customer_updates"), warehouse.table("states")
-    run_with_a_stop(lambda: updates.track_customers(stream, states, options), 3)
+    run_with_a_stop(lambda: updates.track_customers(stream, states, options), 1)
     assert_same_rows(updates.current_customers(states.read()), odd.sql(streams_sql.CURRENT_CUSTOMERS)[1])
 
 
@@ -101,10 +104,28 @@ def test_erasure_neither_restores_a_key_nor_counts_twice(odd, given, feed, keys,
     stream, log = feed("privacy_requests"), warehouse.table("log")
     run_with_a_stop(lambda: erasure.erase_on_request(stream, keys, given("protected_customers"), log, options), 3)
     expected = by("id", odd.sql(streams_sql.ERASURE_LOG)[1])
-    assert by("id", log.read().drop("last_batch")) == expected
+    assert by("id", erasure.erasure_log(log.read())) == expected
     assert_same_rows(keys.read(), (row for row in odd["encryption_keys"] if row["id"] not in expected))
 
 
+def test_a_small_batch_of_erasures_touches_few_files_of_a_large_key_table(spark, frame, warehouse, options, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "tables" / "keys").glob("*.parquet")}
+
+    entries = spark.range(20_000).selectExpr("id * 7919 % 20000 AS id", "'made up for the test' AS encryption_key")
+    keys = warehouse.table("keys").save(entries).sort_by("id", file_rows=500)
+    asked = frame("privacy_requests", [(n, subject, None, "erase") for n, subject in enumerate((5, 6, 15_000))])
+    lookup = having_keys(asked, "id")(keys.read())
+    assert len(lookup.collect()) == 3
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1_000
+
+    before, stream = files(), replay(asked, str(tmp_path / "feed"), batches=1)
+    erasure.erase_on_request(stream, keys, entries, warehouse.table("log"), options).awaitTermination()
+    assert len(before) >= 40 and len(files().items() - before.items()) == 2
+    assert keys.read().count() == 19_997
+
+
 def test_alerts_are_raised_once(odd, feed, warehouse, options, run_with_a_stop):
     changes, requests, alerts = feed("customer_updates"), feed("privacy_requests"), warehouse.table("alerts")
     run_with_a_stop(lambda: erasure.alert_on_updates_after_erasure(changes, requests, alerts, options), 1)
@@ -118,7 +139,7 @@ def test_batches_of_a_stateful_stream_run_adaptively(feed, options):
     assert len(plans) == 3 and all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
 
 
-def test_a_maximum_delay_lets_old_state_go(spark, odd, given, frame, warehouse, options, tmp_path):
+def test_a_maximum_delay_lets_old_state_go(spark, odd, given, frame, warehouse, options, tmp_path, caplog):
     def deliver(name, rows):
         rows.write.mode("append").parquet(str(tmp_path / name))
         return spark.readStream.schema(rows.schema).parquet(str(tmp_path / name))
@@ -137,3 +158,7 @@ def test_a_maximum_delay_lets_old_state_go(spark, odd, given, frame, warehouse,
     )
     assert state_later < state_at_first / 10
     assert_same_rows(alerts.read(), odd.sql(streams_sql.UPDATES_AFTER_ERASURE)[1])
+
+    run(given("customer_updates"), given("privacy_requests").limit(0))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert "late rows" in caplog.text

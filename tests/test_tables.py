@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cloakroom.errors import SchemaMismatchError, SourceError
 from cloakroom.operators.skew import latest
 from cloakroom.sources.filesystem import FileSystem
-from cloakroom.sources.tables import Table, Warehouse
+from cloakroom.sources.tables import Warehouse
 from tests.helpers import stored_values
 from tests.stops import Stopped, stopping
 
@@ -105,28 +105,44 @@ def test_amend_rewrites_only_the_files_concerned(spark, tmp_path):
     assert values(table.amend(lambda rows: rows.where("id < 0"), lambda rows: rows.where("false"))) == expected
 
 
-def test_upsert_rewrites_only_the_partitions_that_change(spark, warehouse, tmp_path):
-    table = warehouse.table("states").upsert(spark.range(100).withColumn("version", F.lit(1)), "id", newest, buckets=10)
-    files = set(tmp_path.rglob("*.parquet"))
-    table.upsert(spark.range(7, 8).withColumn("version", F.lit(2)), "id", newest, buckets=3)
-    assert values(table) == [(number, 2 if number == 7 else 1) for number in range(100)]
-    assert len(files - set(tmp_path.rglob("*.parquet"))) == 1 and len(files) == 10
+def test_a_small_upsert_rewrites_no_file_of_a_large_table(spark, warehouse, tmp_path):
+    table = warehouse.table("states").upsert(spark.range(10_000).withColumn("version", F.lit(1)), "first", newest)
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    for version in (2, 3):
+        table.upsert(spark.range(7, 8).withColumn("version", F.lit(version)), "second", newest)
+    assert sorted(newest(table.read()).collect()) == [(number, 2 if number == 7 else 1) for number in range(10_000)]
+    after = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    assert after.items() > files.items() and {path.parent.name for path in after.keys() - files} == {"second"}
 
 
-def test_stopped_upsert_is_readable_and_completes(spark, warehouse, monkeypatch):
-    table = warehouse.table("states").upsert(spark.range(20).withColumn("version", F.lit(1)), "id", newest)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "_publish", lambda *_: 1 / 0)
-        table.upsert(spark.range(1).withColumn("version", F.lit(2)), "id", newest)
-    expected = [(number, 1 if number else 2) for number in range(20)]
-    assert values(table) == expected
-    assert values(table.recover()) == expected
+@pytest.mark.parametrize("writes", [0, 1, 2])
+def test_an_upsert_that_stops_while_it_merges_parts_counts_nothing_twice(spark, warehouse, writes):
+    def add_batch(number):
+        changes = spark.range(3).withColumn("seen", F.lit(1))
+        table.upsert(changes, f"batch_{number}", lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")), 2)
+
+    table = warehouse.table("counts")
+    add_batch(0)
+    add_batch(1)
+    with pytest.raises(Stopped), stopping(after=writes):
+        add_batch(2)
+    assert sum(seen for _, seen in values(table)) == 6
+    add_batch(2)
+    add_batch(2)
+    assert values(table) == [(number, seen) for number in range(3) for seen in (1, 2)]
+
+
+def test_parts_are_merged_once_they_outweigh_the_table(spark, warehouse):
+    table = warehouse.table("states")
+    for version in range(9):
+        table.upsert(spark.range(1).withColumn("version", F.lit(version)), f"batch_{version}", newest)
+    assert values(table) == [(0, 7), (0, 8)]
 
 
 def test_tables_are_found_without_their_catalog(spark, frame, warehouse):
     warehouse.table("saved").save(spark.range(2))
     warehouse.table("appended").append(frame("a int", [(1,)]), "one").append(frame("a int, b int", [(2, 3)]), "two")
-    warehouse.table("upserted").upsert(frame("id int, version int", [(1, 1), (1, 2)]), "id", newest)
+    warehouse.table("upserted").upsert(frame("id int, version int", [(1, 1), (1, 2)]), "first", newest)
     spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
     again = Warehouse(spark, warehouse.location)
     assert values(again.table("saved")) == [(0,), (1,)]
