@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloakroom.errors import AlreadyProtectedError
 from cloakroom.functions.digests import keyed_pseudonym, pseudonym
 from cloakroom.functions.secret import Secret
 from cloakroom.functions.text import fold, mail_domain
+from cloakroom.operators.encryption import token_columns
 from cloakroom.operators.skew import SLICE, ordered_slices, skew_join
 from cloakroom.schema import PSEUDONYM, column, require_column
 from cloakroom.sources.scratch import Scratch
@@ -22,9 +24,13 @@ def pseudonymize(
 ) -> DataFrame:
     """Sets ``output`` to the SHA-256 of the exact text of ``source``, or to its HMAC under a secret.
 
-    Without a secret, whoever can guess a value can confirm it; see `guessable_pseudonyms`.
+    Without a secret, whoever can guess a value can confirm it; see `guessable_pseudonyms`. An encrypted
+    column is refused, since the hash of a token identifies nobody.
     """
-    value = column(require_column(rows, source))
+    name = require_column(rows, source)
+    if name in token_columns(rows):
+        raise AlreadyProtectedError(f"{name} is encrypted; pseudonyms are made from clear text")
+    value = column(name)
     digest = pseudonym(value) if secret is None else keyed_pseudonym(rows.sparkSession, value, secret)
     return rows.withColumn(output, digest)
 

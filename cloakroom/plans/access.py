@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cloakroom.operators.encryption import with_opened
 from cloakroom.operators.requests import of_type
-from cloakroom.operators.skew import skew_join
+from cloakroom.operators.skew import shuffle_partitions, skew_join
 from cloakroom.schema import PERSONAL_COLUMNS, column
 from cloakroom.sources.formats import MICROSECOND_TIMES
 from cloakroom.sources.scratch import Scratch
 from cloakroom.sources.tables import Table
-from cloakroom.sources.text_files import write_text_files
+
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2, "maxRecordsPerFile": 0}
 
 
 @dataclass(frozen=True)
@@ -52,15 +53,31 @@ def requested_rows(requests: DataFrame, sources: Sequence[SubjectData], keys: Da
 
 
 def export_subject_data(
-    requests: DataFrame, sources: Sequence[SubjectData], keys: DataFrame, folder: str, unanswered: Table
+    requests: DataFrame,
+    sources: Sequence[SubjectData],
+    keys: DataFrame,
+    folder: str,
+    unanswered: Table,
+    volume_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Writes ``request-<request_id>.jsonl`` for each access request, and returns the rows that went in.
+    """Writes a document of JSON lines for each access request, and returns the rows that went in.
 
-    The access requests that found nothing, those without an id among them, are stored in ``unanswered``.
+    ``folder`` must be new. The tasks themselves put each document in its subfolder ``request_id=<id>``: as one
+    file, or as several if it has more than ``volume_rows``. The access requests that found nothing, those
+    without an id among them, are stored in ``unanswered``.
     """
-    found = Scratch(requests.sparkSession, "export").keep(requested_rows(requests, sources, keys))
-    documents = found.withColumn("file_name", F.concat(F.lit("request-"), "request_id", F.lit(".jsonl")))
-    write_text_files(documents, folder, order=["source_table", "row_id"])
-    answered = found.select("request_id").distinct()
+    scratch = Scratch(requests.sparkSession, "export")
+    found = scratch.keep(requested_rows(requests, sources, keys))
+    answered = found.groupBy("request_id").agg(F.ceil(F.count("*") / volume_rows).alias("volumes"))
+    volume = F.pmod(F.xxhash64("row_id"), "volumes")
+    (
+        skew_join(found, scratch.keep_for_lookup(answered.where(F.col("volumes") > 1), 32), "request_id", "left")
+        .repartition(shuffle_partitions(found), "request_id", volume)
+        .sortWithinPartitions("request_id", "source_table", "row_id")
+        .select("request_id", "line")
+        .write.options(**_COMMIT_IN_TASKS)
+        .partitionBy("request_id")
+        .text(folder)
+    )
     unanswered.save(of_type(requests, "access").distinct().join(answered, "request_id", "left_anti"))
     return found.drop("line")

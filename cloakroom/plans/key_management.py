@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.errors import DuplicateKeyError, VerificationError
+from cloakroom.errors import DuplicateKeyError, SchemaMismatchError, VerificationError
 from cloakroom.functions import fernet
 from cloakroom.functions.secret import Secret
-from cloakroom.operators.encryption import open_token, set_tokens, token_columns
+from cloakroom.operators.encryption import set_tokens, token_columns
 from cloakroom.operators.keys import (
     ROW_KEY,
+    ROW_PREVIOUS_KEY,
     distinct_subjects,
     drop_keys,
     join_keys,
@@ -39,32 +40,41 @@ def build_key_table(keys: Table, rows: DataFrame, subject: str = "id") -> Table:
     return keys.save(with_new_keys(distinct_subjects(rows, subject)))
 
 
-def check_one_key_per_id(keys: Table) -> None:
+def check_one_key_per_id(keys: Table, subject: str = "id") -> None:
     """Raises if the table holds an id twice, which would double that customer's rows in every join."""
     if keys.exists():
-        repeated = keys.read().groupBy("id").count().where(F.col("count") > 1).first()
+        repeated = keys.read().groupBy(column(subject).alias("id")).count().where(F.col("count") > 1).first()
         if repeated:
             raise DuplicateKeyError(f"{keys.sql_name} holds id {repeated.id} more than once")
 
 
-def issue_keys(keys: Table, rows: DataFrame, issuer: str = "load") -> Table:
+def issue_keys(keys: Table, rows: DataFrame, issuer: str = "load", subject: str = "id") -> Table:
     """Appends a fresh key for each distinct id of ``rows`` that has no entry, noting the ``issuer``.
 
     Existing entries are never touched, so a second run, or one after a stop, adds only what is missing.
+    Text ids are refused by a table of numeric ids, and the other way round.
     """
-    subjects = distinct_subjects(rows)
+    subjects = distinct_subjects(rows, subject)
     if keys.recover().exists():
-        stored = keys.read().select(F.col("id").alias("stored_id"))
-        same = F.col("id").eqNullSafe(F.col("stored_id"))
+        stored = keys.read().select(column(subject).alias("_stored"))
+        if (stored.dtypes[0][1] == "string") != (subjects.dtypes[0][1] == "string"):
+            raise SchemaMismatchError(f"the ids of {keys.sql_name} are of type {stored.dtypes[0][1]}")
+        same = column(subject).eqNullSafe(F.col("_stored"))
         # Narrowing the stored ids first spares a small batch the shuffle of the whole key table.
         subjects = subjects.join(stored.join(subjects, same, "left_semi"), same, "left_anti")
     return keys.append(with_new_keys(subjects).withColumn(ISSUED_BY, F.lit(issuer)))
 
 
-def extend_key_table(keys: Table, rows: DataFrame, issuer: str = "load") -> Table:
+def extend_key_table(keys: Table, rows: DataFrame, issuer: str = "load", subject: str = "id") -> Table:
     """Checks the key table, then issues keys to the customers in ``rows`` who have none."""
-    check_one_key_per_id(keys)
-    return issue_keys(keys, rows.where(F.col("id").isNotNull()), issuer)
+    check_one_key_per_id(keys, subject)
+    return issue_keys(keys, rows.where(column(subject).isNotNull()), issuer, subject)
+
+
+def ensure_usable_keys(keys: Table, rows: DataFrame, issuer: str) -> None:
+    """Gives a fresh key to each customer in ``rows`` who has none or a malformed one. Usable keys never change."""
+    extend_key_table(keys, rows, issuer)
+    replace_malformed_keys(keys, issuer, rows)
 
 
 def replace_malformed_keys(keys: Table, issuer: str, rows: DataFrame | None = None) -> None:
@@ -88,8 +98,8 @@ def rotate_keys(keys: Table, tables: Sequence[Table], columns: Sequence[str] = (
     """Replaces every usable key, and encrypts the tokens of ``tables`` anew under the new ones.
 
     Name every table that holds tokens. Besides ``columns``, all columns marked as encrypted are renewed.
-    Each table gains the column ``rotated``. Only the outer layer of a token changes, so unwrap repeated
-    encryption first.
+    Each table gains the column ``rotated``. A value that was encrypted several times comes out with one layer,
+    since its inner ones could not be opened once the old key is gone.
 
     Until the last step each entry holds both keys and readers try both, so every token stays readable
     wherever the job stops. Run again, it carries on with the keys it had drawn.
@@ -106,7 +116,7 @@ def rotate_keys(keys: Table, tables: Sequence[Table], columns: Sequence[str] = (
 def _renew_tokens(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     contents = {name: f"_content_{number}" for number, name in enumerate(token_columns(rows, columns))}
     keyed = join_keys(rows, keys, how="left")
-    opened = keyed.withColumns({content: open_token(keyed, name) for name, content in contents.items()})
+    opened = keyed.withColumns({content: _innermost(column(name)) for name, content in contents.items()})
     tokens = {
         name: F.coalesce(fernet.encrypt(F.col(content), F.col(ROW_KEY)), column(name))
         for name, content in contents.items()
@@ -115,6 +125,13 @@ def _renew_tokens(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> D
     return drop_keys(renewed).drop(*contents.values())
 
 
+def _innermost(token: Column) -> Column:
+    """What a token holds beneath all layers of the old key, or under the new key if it is renewed already."""
+    peeled = F.array(fernet.peel(token, F.col(ROW_PREVIOUS_KEY)))
+    content = F.transform(peeled, lambda result: F.when(result["layers"] > 0, result["content"]))[0]
+    return F.coalesce(content, fernet.try_decrypt(token, F.col(ROW_KEY)))
+
+
 def wrap_key_table(keys: DataFrame, wrapped: Table, master: Secret) -> Table:
     """Stores the keys encrypted under a master key, and checks that every stored one unwraps."""
     wrapped.replace(wrap_keys(keys, master))

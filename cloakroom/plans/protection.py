@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.errors import VerificationError
-from cloakroom.functions.digests import short_digest
 from cloakroom.operators.encryption import decrypt_table, encrypt_table, token_columns
 from cloakroom.operators.keys import rows_without_key
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.operators.skew import latest, skew_join
-from cloakroom.plans.key_management import extend_key_table, replace_malformed_keys
+from cloakroom.plans.key_management import ensure_usable_keys, extend_key_table
 from cloakroom.schema import PERSONAL_COLUMNS, column
-from cloakroom.sources.landing import Landing
+from cloakroom.sources.landing import Landing, text_field
 from cloakroom.sources.scratch import cached
 from cloakroom.sources.tables import Table
 
@@ -27,34 +26,58 @@ def encrypt_in_place(customers: Table, keys: DataFrame, set_aside: Table, column
     """
     rows = customers.recover().read()
     encrypted = encrypt_table(rows, keys, columns, drop_keyless=True)
-    # One part for each set of columns: a rerun replaces its own rows, and keeps those of a run for other columns.
-    set_aside.append(rows_without_key(rows, keys), part=f"columns_{short_digest(','.join(sorted(columns)).lower())}")
+    # A rerun on the same rows replaces its own part. Other tables, later loads and further columns get new ones.
+    set_aside.append(rows_without_key(rows, keys), part=f"from_{customers.version()}")
     return customers.replace(encrypted)
 
 
-def protected_rows(records: DataFrame, keys: DataFrame, columns: Sequence[str] = ("email",)) -> DataFrame:
+def protected_rows(
+    records: DataFrame, keys: DataFrame, columns: Sequence[str] = ("email",), subject: str = "id"
+) -> DataFrame:
     """The records that have an id, pseudonymized and then encrypted under stored keys."""
-    return encrypt_table(pseudonymize(records.where(F.col("id").isNotNull())), keys, columns)
+    return encrypt_table(pseudonymize(records.where(column(subject).isNotNull())), keys, columns, subject)
 
 
 def protect(
-    records: DataFrame, customers: Table, keys: Table, set_aside: Table, columns: Sequence[str] = ("email",)
+    records: DataFrame,
+    customers: Table,
+    keys: Table,
+    set_aside: Table,
+    columns: Sequence[str] = ("email",),
+    subject: str = "id",
 ) -> Table:
     """Issues missing keys and stores the records protected. The ``columns`` are encrypted before the first write.
 
-    Records without an id go to ``set_aside`` as they are. A rerun keeps all keys and rebuilds both tables.
+    The column ``subject`` holds the customers' ids, of any type. Records without one go to ``set_aside`` as they
+    are. A rerun keeps all keys and rebuilds both tables.
     """
-    extend_key_table(keys, records)
-    set_aside.save(records.where(F.col("id").isNull()), replace_schema=True)
-    return customers.save(protected_rows(records, keys.read(), columns), replace_schema=True)
+    extend_key_table(keys, records, subject=subject)
+    set_aside.save(records.where(column(subject).isNull()), replace_schema=True)
+    return customers.save(protected_rows(records, keys.read(), columns, subject), replace_schema=True)
 
 
 def protect_folder(
-    folder: str, customers: Table, keys: Table, set_aside: Table, columns: Sequence[str] = ("email",)
+    folder: str,
+    customers: Table,
+    keys: Table,
+    set_aside: Table,
+    columns: Sequence[str] = ("email",),
+    *,
+    separator: str | None = None,
+    text_id: str | None = None,
 ) -> Table:
-    """`protect` for the files of a landing folder, which are parsed once for all its steps."""
-    with cached(Landing.open(customers.spark, folder).records()) as records:
-        return protect(records, customers, keys, set_aside, columns)
+    """`protect` for the files of a landing folder, which are parsed once for all its steps.
+
+    Customers are identified by the number in ``id``, or by the exact text under the header ``text_id``. A file
+    without that header is refused before anything is stored.
+    """
+    landing, subject, ids = Landing.open(customers.spark, folder, separator=separator), "id", {}
+    if text_id is not None:
+        landing.require(text_id.lower())
+        subject = landing.column_name(text_id.lower())
+        ids[subject] = text_field(text_id.lower())
+    with cached(landing.records(**ids)) as records:
+        return protect(records, customers, keys, set_aside, columns, subject)
 
 
 def verify_protected(records: DataFrame, customers: Table, keys: Table, columns: Sequence[str] = ("email",)) -> None:
@@ -84,8 +107,7 @@ def merge_updates(customers: Table, keys: Table, updates: DataFrame, set_aside:
     rows = customers.recover().read()
     with cached(_due_changes(updates, rows)) as due:
         upserts = due.where(F.col("change_type") != "delete").select("id", *PERSONAL_COLUMNS, "updated_at", "update_id")
-        extend_key_table(keys, upserts, issuer="merge")
-        replace_malformed_keys(keys, "merge", upserts)
+        ensure_usable_keys(keys, upserts, "merge")
         added = protected_rows(upserts, keys.read(), token_columns(rows.select(*PERSONAL_COLUMNS), ["email"]))
         untouched = skew_join(rows, due.select("id"), "id", "left_anti")
         return customers.replace(untouched.unionByName(added, allowMissingColumns=True))

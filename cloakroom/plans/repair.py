@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from cloakroom.errors import AlreadyProtectedError
 from cloakroom.functions import fernet
-from cloakroom.functions.digests import keyed_pseudonym
+from cloakroom.functions.digests import keyed_pseudonym, pseudonym
 from cloakroom.functions.secret import Secret
 from cloakroom.functions.text import fold, non_empty
 from cloakroom.operators.encryption import replace_columns, set_tokens, with_opened
-from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys, rows_without_key, usable_keys
-from cloakroom.schema import PSEUDONYM, column
-from cloakroom.sources.scratch import Scratch
+from cloakroom.operators.keys import ROW_KEY, drop_keys, join_keys, keys_for, rows_without_key, usable_keys
+from cloakroom.operators.requests import erased_ids
+from cloakroom.operators.skew import skew_join
+from cloakroom.plans.key_management import ensure_usable_keys
+from cloakroom.schema import PSEUDONYM
+from cloakroom.sources.scratch import Scratch, cached
 from cloakroom.sources.tables import Table
 
 # Column metadata of pseudonyms that were made with a secret.
@@ -57,17 +60,43 @@ def migrate_pseudonyms(customers: Table, keys: DataFrame, pseudonym_map: Table,
     if rows.schema[PSEUDONYM].metadata.get(KEYED_MARK):
         raise AlreadyProtectedError(f"the pseudonyms of {customers.sql_name} are already keyed")
 
-    content = F.col("content")
+    content = F.col("_content")
     address = F.when(~fernet.looks_like_token(content), non_empty(fold(content)))
-    changes = with_opened(rows, keys, "content").select(
-        "record_id",
-        F.col(PSEUDONYM).alias("old_pseudo_id"),
-        keyed_pseudonym(customers.spark, address, secret).alias("new_pseudo_id"),
-    )
-    changes = Scratch(customers.spark, "migration").keep(changes)
-    pseudonym_map.save(changes.drop("record_id").dropna(how="all").distinct())
-
-    paired = rows.join(changes, "record_id")
-    migrated = replace_columns(paired, {PSEUDONYM: F.col("new_pseudo_id")}, **{KEYED_MARK: True})
-    customers.replace(migrated.select(*map(column, rows.columns)))
+    opened = with_opened(rows, keys, "_content").withColumn("_old", F.col(PSEUDONYM))
+    keyed = {PSEUDONYM: keyed_pseudonym(customers.spark, address, secret)}
+    migrated = replace_columns(opened, keyed, **{KEYED_MARK: True}).drop("_content")
+    with Scratch(customers.spark, "migration") as scratch:
+        migrated = scratch.keep(migrated)
+        changes = migrated.select("record_id", "_old", PSEUDONYM).toDF("record_id", "old_pseudo_id", "new_pseudo_id")
+        changes = Scratch(customers.spark, "pseudonym-changes").keep(changes)
+        pseudonym_map.save(changes.drop("record_id").dropna(how="all").distinct())
+        customers.replace(migrated.drop("_old"))
     return changes
+
+
+def recover_addresses(customers: Table, keys: Table, loads: DataFrame, requests: DataFrame) -> Table:
+    """Encrypts anew the addresses whose token no longer opens, taking them from clear ``loads`` by their pseudonym.
+
+    The column ``recovery`` tells for each such row whether it was 'recovered', is 'lost', or belongs to a customer
+    who asked to be 'erased' and is left so. It is null for other rows. Missing keys are issued first.
+    """
+    rows, scratch = customers.recover().read(), Scratch(customers.spark, "recovery")
+    tokens = rows.where(fernet.looks_like_token(F.col("email"))).select("record_id", "id", "email", PSEUDONYM)
+    unreadable = with_opened(tokens, keys.recover().read(), "text").where(F.col("text").isNull()).drop("email", "text")
+    erasures = erased_ids(requests).withColumn("erased", F.lit(True))
+    unreadable = scratch.keep_for_lookup(skew_join(unreadable, erasures, "id", "left"), 112)
+
+    clear = loads.select(F.col("email").alias("source"), pseudonym(F.col("email")).alias(PSEUDONYM))
+    sources = skew_join(clear, unreadable.select(PSEUDONYM), PSEUDONYM, "left_semi").distinct()
+    is_lost = F.col("id").isNull() | F.col("source").isNull()
+    outcome = F.when(F.col("erased"), "erased").when(is_lost, "lost").otherwise("recovered")
+    with cached(skew_join(unreadable, sources, PSEUDONYM, "left").withColumn("_outcome", outcome)) as cases:
+        is_recovered = F.col("_outcome") == "recovered"
+        ensure_usable_keys(keys, cases.where(is_recovered), "recovery")
+        token = F.when(is_recovered, fernet.encrypt(F.col("source"), F.col(ROW_KEY))).alias("_token")
+        repairs = join_keys(cases, keys_for(cases, keys.read()), how="left").select("record_id", "_outcome", token)
+        repairs = scratch.keep_for_lookup(repairs, 48 + F.zeroifnull(F.length("_token")))
+
+    repaired = set_tokens(skew_join(rows, repairs, "record_id", "left"), {"email": F.coalesce("_token", "email")})
+    recovery = F.coalesce("_outcome", "recovery") if "recovery" in rows.columns else F.col("_outcome")
+    return customers.replace(repaired.withColumn("recovery", recovery).drop("_outcome", "_token"))

@@ -112,6 +112,17 @@ def unwrap_repeated_encryption(spark: SparkSession, data_dir: str) -> DataFrame:
     return encryption.with_opened(stored, keys, "email_read_back")
 
 
+def recover_unreadable_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restores damaged addresses from the clear records, and opens each restored token with its stored key."""
+    data = Dataset(spark, data_dir)
+    customers, keys = data.stored_copy("protected_customers", spread=True), data.stored_copy("encryption_keys")
+    repair.recover_addresses(customers, keys, data.read("customer_records"), data.read("privacy_requests"))
+    outcome = F.coalesce("recovery", F.lit("kept")).alias("outcome")
+    restored = F.when(F.col("recovery") == "recovered", F.col("email")).alias("email_read_back")
+    stored = customers.read().select("record_id", "id", outcome, "email", restored)
+    return encryption.with_opened(stored, keys.read(), "email_read_back", source="email_read_back")
+
+
 def audit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each stored token and its pseudonym, and when the token was made."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,4 @@
-"""A sink for text files that must have given names, such as landing files and export documents."""
+"""A sink for text files that must have given names, such as landing files."""
 
 from __future__ import annotations
 

@@ -97,7 +97,7 @@ def test_protect_landing_folder(spark, data):
 def test_personal_values_under_other_headers_are_encrypted_too(spark, larger_sample):
     result = rows_of(landing.protect_flagged_columns(spark, larger_sample.dir))
     landed = [row for row in larger_sample.landed if row["id"] is not None]
-    for name in (*PERSONAL_COLUMNS, "contact", "ref_no", "gsm"):
+    for name in (*PERSONAL_COLUMNS, "contact", "ref_no", "gsm", "holder"):
         tokens = [row[name] for row in result if row[name] is not None]
         assert len(tokens) == sum(row.get(name) is not None for row in landed) > 0
         assert all(token.startswith("gAAAAA") for token in tokens)
@@ -155,7 +155,10 @@ def test_rotate_keys(spark, data):
     for old in data["protected_customers"]:
         new = result[old["record_id"]]
         assert pick(new, "id", PSEUDONYM) == pick(old, "id", PSEUDONYM)
-        assert new["email_read_back"] == data.open(old)
+        innermost = data.open(old)
+        while (inner := data.open(old | {"email": innermost})) is not None:
+            innermost = inner
+        assert new["email_read_back"] == innermost
         assert new["rotated"] == (data.open(old) is not None) == (new["email"] != old["email"])
         assert data.open(new) is None
 
@@ -318,3 +321,33 @@ def test_erase_subjects(spark, data):
             row["email"] = row["email"] if (row["email"] or "").startswith("gAAAAA") else None
         expected.append(row)
     assert_same_rows(requests.erase_subjects(spark, data.dir), expected)
+
+
+def test_retry_held_updates(spark, data):
+    expected = []
+    for row in {row["update_id"]: row for row in data["customer_updates"]}.values():
+        outcome = "held" if row["id"] is None else "delivered" if row["id"] in data.usable_keys else "retried"
+        email = None if outcome == "held" else row["email"]
+        change = pick(row, "update_id", "id", "change_type", "changed_at")
+        expected.append(change | {"outcome": outcome, PSEUDONYM: sha256(email), "email_read_back": email})
+    result = streams.retry_held_updates(spark, data.dir)
+    assert_same_rows(without_fresh_tokens(result), expected)
+    assert all(data.open(row) == row["email_read_back"] for row in rows_of(result) if row["outcome"] == "delivered")
+
+
+def test_recover_unreadable_addresses(spark, data):
+    erased = {row["id"] for row in data["privacy_requests"] if row["request_type"] == "erase"} - {None}
+    sources = {sha256(row["email"]): row["email"] for row in data["customer_records"]}
+    result = by("record_id", encryption.recover_unreadable_addresses(spark, data.dir))
+    assert len(result) == len(data["protected_customers"])
+    for old in data["protected_customers"]:
+        new, source = result[old["record_id"]], sources.get(old[PSEUDONYM])
+        if not (old["email"] or "").startswith("gAAAAA") or data.open(old) is not None:
+            outcome = "kept"
+        else:
+            outcome = "erased" if old["id"] in erased else "lost" if None in (old["id"], source) else "recovered"
+        assert (new["id"], new["outcome"]) == (old["id"], outcome)
+        if outcome == "recovered":
+            assert new["email_read_back"] == source and (old["id"] not in data.usable_keys or data.open(new) == source)
+        else:
+            assert (new["email"], new["email_read_back"]) == (old["email"], None)
