@@ -22,7 +22,7 @@ def separator_of(header: Column) -> Column:
 
 
 def split_fields(line: Column, separator: Column) -> Column:
-    """The fields of a line, untrimmed.
+    """The fields of a line, untrimmed. The separator is one character other than a letter, a digit or a quote.
 
     Double quotes may enclose a field and are doubled inside it; the end of the line closes an open
     one. A quote anywhere else is plain text. Lines without quotes skip the regular expressions.
@@ -33,6 +33,7 @@ def split_fields(line: Column, separator: Column) -> Column:
         after = F.regexp_extract(field, _QUOTED_FIELD, 2)
         return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
-    field_pattern = F.concat(separator, F.lit(f'((?:"{_INSIDE_QUOTES})?[^'), separator, F.lit("]*+)"))
+    escaped = F.concat(F.lit("\\"), separator)
+    field_pattern = F.concat(escaped, F.lit(f'((?:"{_INSIDE_QUOTES})?[^'), escaped, F.lit("]*+)"))
     raw_fields = F.regexp_extract_all(F.concat(separator, line), field_pattern, 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, separator))
+    return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, escaped))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cloakroom.functions.digests import pseudonym, utf8
 from cloakroom.functions.fakes import NameWords, Speller, fake_id
 from cloakroom.functions.secret import Secret
+from cloakroom.functions.text import non_empty
 from cloakroom.operators.skew import skew_join
 from cloakroom.schema import PERSONAL_COLUMNS, column, find_column, require_column
 from cloakroom.sources.landing import Landing, field, has_field
@@ -80,14 +81,23 @@ class Anonymizer:
         seeded = rows.withColumn("_seed", self.seed.derive(rows.sparkSession, "fakes"))
         return seeded.withColumns(originals | digests).withColumns(replacements).drop("_seed", *digests)
 
-    def anonymize_landing(self, landing: Landing) -> DataFrame:
-        """The records of a landing folder, with a mapping of its own for each file.
+    def anonymize_landing(self, landing: Landing, keep_originals: bool = False) -> DataFrame:
+        """The records of a landing folder with all their columns, anonymized as by `anonymize_by_file`."""
+        return self.anonymize_by_file(landing.records(**filled_fields()), keep_originals)
 
-        A personal column that a file has gets fakes in every row, which also hides where it was empty.
-        One that the file lacks stays null.
+    def anonymize_by_file(self, records: DataFrame, keep_originals: bool = False) -> DataFrame:
+        """Anonymizes records that were read with `filled_fields`, with a mapping of its own for each file.
+
+        A personal column that a file has gets fakes in every row, which also hides where it was empty. One
+        that the file lacks stays null. ``keep_originals`` adds the values as read, as ``original_<column>``.
         """
-        filled = {name: F.when(has_field(name), F.coalesce(field(name), F.lit(""))) for name in PERSONAL_COLUMNS}
-        return self.anonymize(landing.records(**filled), scope="file_name")
+        originals = {f"original_{name}": non_empty(F.col(name)) for name in PERSONAL_COLUMNS if keep_originals}
+        return self.anonymize(records.withColumns(originals), scope="file_name")
+
+
+def filled_fields() -> dict[str, Column]:
+    """The personal columns of a landed row, null only where its file lacks the column, and else at least empty."""
+    return {name: F.when(has_field(name), F.coalesce(field(name), F.lit(""))) for name in PERSONAL_COLUMNS}
 
 
 def _digest(kind: str, value: Column, scope: str | None, fake_nulls: bool) -> Column:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.operators.anonymization import Anonymizer, filled_fields
 from cloakroom.operators.skew import tiled_join
 from cloakroom.schema import PERSONAL_COLUMNS, column, require_column
-from cloakroom.sources.landing import Landing, field
+from cloakroom.sources.landing import Landing
+from cloakroom.sources.scratch import Scratch
 
 
 def preview(rows: DataFrame, columns: Sequence[str] = (), count: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
@@ -41,11 +43,16 @@ def compare(
     return pairs.select(*on, *(column(f"{label}_{name}") for name in columns for label in labels))
 
 
-def compare_landing(landing: Landing, anonymized: DataFrame) -> DataFrame:
-    """Each record of a landing folder beside each anonymized record of the same file and id."""
-    fields = (field(name).alias(name) for name in ("id", *PERSONAL_COLUMNS))
-    originals = landing.rows.select("file_name", "position", *fields)
-    return compare(originals, anonymized, on=("file_name", "id"), row_key="position")
+def compare_landing(landing: Landing, anonymizer: Anonymizer) -> DataFrame:
+    """Each record of a landing folder beside each anonymized record of the same file and id.
+
+    The files are parsed once, with originals and fakes in one projection.
+    """
+    records = landing.standard_records(**filled_fields(), position=F.col("position"))
+    both = anonymizer.anonymize_by_file(records.select("file_name", "id", "position", *PERSONAL_COLUMNS), True)
+    both = Scratch(both.sparkSession, "comparison").keep(both)
+    originals = both.withColumns({name: F.col(f"original_{name}") for name in PERSONAL_COLUMNS})
+    return compare(originals, both, on=("file_name", "id"), row_key="position")
 
 
 def audit_copy(

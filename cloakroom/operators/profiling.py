@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,24 +47,35 @@ def _narrowest_type(value: Column) -> Column:
     )
 
 
-def column_types(landing: Landing) -> DataFrame:
-    """The narrowest type that fits each column of each file, and whether it would lose a leading 0 or +."""
+def _type_ranges(cells: DataFrame, *by: str) -> DataFrame:
+    """For groups of cells: the narrowest ``fitting_type``, and whether that ``loses_text``."""
     value = F.col("value")
-    typed = landing.cells().withColumns({"type": _narrowest_type(value), "fragile": value.rlike(r"\A(\+|0[0-9])")})
-    ranges = typed.groupBy("file_name", "column_no").agg(
-        F.min("type").alias("narrowest"), F.max("type").alias("widest"), F.max("fragile").alias("fragile")
-    )
-    is_numeric = F.col("widest") <= _DOUBLE
-    fitting = F.when(is_numeric | (F.col("narrowest") == F.col("widest")), F.col("widest")).otherwise(_STRING)
-    return per_column(landing, ranges).select(
-        "file_name",
-        "column_no",
-        "column_name",
-        F.get(F.lit(list(_TYPES)), fitting).alias("inferred_type"),
-        (is_numeric & F.col("fragile")).eqNullSafe(True).alias("loses_text"),
+    typed = cells.withColumns({"type": _narrowest_type(value), "fragile": value.rlike(r"\A(\+|0[0-9])")})
+    narrowest, widest = F.min("type"), F.max("type")
+    fitting = F.when((widest <= _DOUBLE) | (narrowest == widest), widest).otherwise(_STRING)
+    return typed.groupBy(*by).agg(
+        F.get(F.lit(list(_TYPES)), fitting).alias("fitting_type"),
+        ((widest <= _DOUBLE) & F.max("fragile")).alias("loses_text"),
     )
 
 
+def column_types(landing: Landing) -> DataFrame:
+    """The narrowest type that fits each column of each file, and whether it would lose a leading 0 or +."""
+    types = per_column(landing, _type_ranges(landing.cells(), "file_name", "column_no"))
+    types = types.fillna({"fitting_type": "string", "loses_text": False})
+    return types.withColumnRenamed("fitting_type", "inferred_type")
+
+
+def lossless_types(landing: Landing, names: Sequence[str]) -> dict[str, str]:
+    """For each of the lower-case names, the narrowest SQL type that holds its values in all files.
+
+    A column in which a number would lose a leading 0 or + stays text. Ragged rows do not count.
+    """
+    cells = landing.cells(~is_ragged()).where(F.col("name").isin(*names) & F.col("is_first"))
+    found = {name: "string" if loses_text else kind for name, kind, loses_text in _type_ranges(cells, "name").collect()}
+    return {name: found.get(name, _TYPES[0]).replace("decimal", "decimal(38,0)") for name in names}
+
+
 def unprotected_columns(landing: Landing) -> DataFrame:
     """For each column that is not a known personal one, how many of its values look personal."""
     value = F.trim("value")
@@ -81,15 +94,13 @@ def unprotected_columns(landing: Landing) -> DataFrame:
     return columns.fillna(0).fillna(False)
 
 
-def flagged_columns(landing: Landing) -> list[str]:
-    """The further columns of `Landing.records` that `unprotected_columns` flags in at least one file."""
-    names = unprotected_columns(landing).where("flagged").select(F.lower("column_name").alias("name")).distinct()
-    further = names.where(F.col("name").isin(landing.further_names)).collect()
-    return sorted(landing.column_name(row.name) for row in further)
+def is_ragged() -> Column:
+    """Whether a data row has more or fewer fields than its header."""
+    return F.size("fields") != F.size("names")
 
 
 def _fault() -> Column:
-    return F.when(F.size("fields") != F.size("names"), "ragged").when(field("id").isNull(), "bad_id")
+    return F.when(is_ragged(), "ragged").when(field("id").isNull(), "bad_id")
 
 
 def faulty_lines(landing: Landing) -> DataFrame:

@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.operators.anonymization import Anonymizer
+from cloakroom.functions.text import non_empty
+from cloakroom.operators.anonymization import Anonymizer, filled_fields
 from cloakroom.operators.comparison import compare
 from cloakroom.plans.key_management import check_one_key_per_id, issue_keys
 from cloakroom.plans.protection import protected_rows, verify_protected
+from cloakroom.schema import PERSONAL_COLUMNS
 from cloakroom.sources.landing import Landing
 from cloakroom.sources.scratch import cached
 from cloakroom.sources.tables import Table, Warehouse
@@ -30,7 +32,8 @@ def deidentify(spark: SparkSession, input_folder: str, output_location: str, ano
     ``rejected`` and ``comparison`` hold clear text and need the same protection as the input.
     """
     landing = Landing.open(spark, input_folder)
-    numbered = landing.records(_position=F.col("position"))
+    parsed = landing.records(**filled_fields(), _position=F.col("position"))
+    numbered = parsed.withColumns({name: non_empty(F.col(name)) for name in PERSONAL_COLUMNS})
     records = numbered.drop("_position")
     warehouse = Warehouse(spark, output_location)
     tables = {name: warehouse.table(name) for name in OUTPUTS}
@@ -47,13 +50,13 @@ def deidentify(spark: SparkSession, input_folder: str, output_location: str, ano
         table.save(records.where(F.col("id").isNull()), replace_schema=True)
 
     def store_anonymized(table: Table) -> None:
-        table.save(anonymizer.anonymize_landing(landing), replace_schema=True)
+        table.save(anonymizer.anonymize_by_file(parsed.drop("_position")), replace_schema=True)
 
     def store_comparison(table: Table) -> None:
         table.save(compare(numbered, tables["anonymized"].read(), on=("file_name", "id"), row_key="_position"))
 
     stages = (store_keys, store_protected, store_rejected, store_anonymized, store_comparison)
-    with cached(numbered):
+    with cached(parsed):
         _run_unfinished(dict(zip(tables.values(), stages)), tag=f"input_{landing.version()}")
     return reduce(DataFrame.union, (_counts(name, table) for name, table in tables.items()))
 

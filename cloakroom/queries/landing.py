@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.learning import value_kinds
 from cloakroom.operators import profiling
+from cloakroom.operators.anonymization import filled_fields
 from cloakroom.operators.comparison import compare_landing
 from cloakroom.operators.encryption import with_opened
 from cloakroom.operators.pseudonyms import pseudonymize
 from cloakroom.plans.deidentification import deidentify
 from cloakroom.plans.erasure import erase_from_folder
 from cloakroom.plans.incremental_load import load_new_files
-from cloakroom.plans.protection import protect_folder
+from cloakroom.plans.protection import protect, protect_folder
+from cloakroom.plans.typed_load import load_typed, typed_values
 from cloakroom.queries.dataset import Dataset
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
-from cloakroom.sources.landing import STANDARD_COLUMNS, Landing, list_files, restore_folder
+from cloakroom.sources.landing import list_files, restore_folder
 
 SECOND_DELIVERY = "20250201"
 
@@ -37,7 +40,7 @@ def read_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of every file, with the standard customer columns found by the file's own header."""
-    return read_folder(spark, data_dir).select("file_name", *STANDARD_COLUMNS)
+    return Dataset(spark, data_dir).landing().standard_records()
 
 
 def pseudonymize_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +62,18 @@ def protect_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def protect_flagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the folder with all personal columns encrypted, also those found under other headers by their values."""
     data = Dataset(spark, data_dir)
-    folder = data.landing_folder()
-    columns = [*PERSONAL_COLUMNS, *profiling.flagged_columns(Landing.open(spark, folder))]
-    return protect_folder(folder, *map(data.table, ("customers", "encryption_keys", "rows_without_id")), columns).read()
+    landing, model = data.landing(), value_kinds.train(data.read("reviewed_values"))
+    columns = [*PERSONAL_COLUMNS, *value_kinds.personal_columns(landing, model)]
+    tables = map(data.table, ("customers", "encryption_keys", "rows_without_id"))
+    return protect(landing.records(), *tables, columns).read()
+
+
+def load_typed_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the folder with inferred types, and lists each stored further value with its column's type."""
+    data = Dataset(spark, data_dir)
+    landing, customers = data.landing(), data.table("customers")
+    names = load_typed(landing, customers, data.table("ragged_lines"))
+    return typed_values(customers.read(), names)
 
 
 def anonymize_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +84,21 @@ def anonymize_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anonymize_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fakes of `anonymize_folder`, with each row's file, id, city and segment."""
-    return anonymize_folder(spark, data_dir).select("file_name", "id", *PERSONAL_COLUMNS, "city", "segment")
+    data = Dataset(spark, data_dir)
+    return data.anonymizer().anonymize_by_file(data.landing().standard_records(**filled_fields())).drop("balance")
+
+
+def build_landing_audit_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores a restricted copy of the folder with each fake beside its original, and shows those columns of it."""
+    data = Dataset(spark, data_dir)
+    copy = data.table("audit_copy").save(data.anonymizer().anonymize_landing(data.landing(), keep_originals=True))
+    return copy.read().select("file_name", "id", *PERSONAL_COLUMNS, *(f"original_{name}" for name in PERSONAL_COLUMNS))
 
 
 def compare_anonymized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original and faked values side by side, for each two rows of one file and id."""
     data = Dataset(spark, data_dir)
-    landing = data.landing()
-    return compare_landing(landing, data.anonymizer().anonymize_landing(landing))
+    return compare_landing(data.landing(), data.anonymizer())
 
 
 def run_deidentification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ STANDARD_COLUMNS = ("id", *PERSONAL_COLUMNS, "city", "segment", "balance")
 MAX_COLUMNS = 2_000
 MAX_BROADCAST_BYTES = 256 * 2**20
 
-_RESERVED = ("file_name", "new_key", "run_no", PSEUDONYM)
+_RESERVED = ("file_name", "new_key", "run_no", PSEUDONYM, *(f"original_{name}" for name in PERSONAL_COLUMNS))
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TYPED_COLUMNS = {
     "id": ("[0-9]{1,18}", "bigint"),
@@ -55,22 +55,38 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(listing).select(F.substring_index("path", "/", -1).alias("file_name"), "*")
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Raises if the folder has content in files that Spark's readers pass over, other than their checksums."""
+    sizes = FileSystem(spark, folder).file_sizes(folder, "[_.]*")
+    if hidden := sorted(path.rsplit("/", 1)[1] for path, size in sizes.items() if size and not path.endswith(".crc")):
+        raise SourceError(f"Spark skips files whose names start with '_' or '.'; rename these in {folder}: {hidden}")
+
+
 def file_names(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``file_name`` of each file that a scan would read, which leaves out empty and hidden ones."""
+    """The ``file_name`` of each file that a scan would read, which leaves out empty ones."""
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(escape_glob(folder))
+    refuse_hidden_files(files.sparkSession, folder)
     return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every ``line`` of the files, with ``file_name``, ``file_size``, ``file_time`` and the offset of its ``block``."""
+    """Every ``line`` of the files, with ``file_name``, ``file_size``, ``file_time`` and its place in the file.
+
+    The place is the offset of its ``block`` and a ``position`` that orders the lines of a block. The files are
+    cut into blocks once, here. Every query then sees the same places, whatever settings and executors it has.
+    """
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(paths, lineSep="\n").select(
+    scan = spark.read.text(paths, lineSep="\n").select(
         F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.unix_millis("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").cast("binary").alias("line"),
     )
+    # A DataFrame plans its splits anew for each query, whereas its RDD in the JVM keeps them.
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    return fixed.withColumn("line", F.col("line").cast("string"))
 
 
 def has_field(name: str) -> Column:
@@ -91,6 +107,11 @@ def field(name: str) -> Column:
     return if_matches(text, pattern).cast(data_type)
 
 
+def text_field(name: str) -> Column:
+    """A data row's exact text under any lower-case header name; null if the field is absent, missing or empty."""
+    return F.nullif(F.get("fields", _place_of(name)), F.lit(""))
+
+
 def _place_of(name: str) -> Column:
     """Where a header first has the lower-case name, or -1. Looked up once per file rather than per row."""
     return (F.array_position("names", name) - 1).cast("int")
@@ -103,36 +124,62 @@ def _text_at(place: str) -> Column:
 class Landing:
     """The files of a landing folder, or of one batch of them, as lines, cells or records.
 
-    ``lines`` adds to `scan_lines` a ``position``, which orders the lines of a block. ``headers`` has
-    one row per file: its ``separator``, its ``header`` as spelled, its lower-case ``names``, the number
-    of its ``data_rows``, and the ``unread_bytes`` by which its size exceeds that of its lines.
+    ``lines`` are those of `scan_lines`. ``headers`` has one row per file: its ``separator``, its ``header`` as
+    spelled, its lower-case ``names``, the number of its ``data_rows``, and the ``unread_bytes`` by which its size
+    exceeds that of its lines.
+
+    Unless a ``separator`` is given, each file has ';' if its header does, else ','. Files that name more than
+    ``max_columns`` different columns can be read, but not as `records`: mostly they lack their headers.
     """
 
-    def __init__(self, lines: DataFrame, scratch: Scratch, broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.lines = lines.withColumns(
-            {"position": F.monotonically_increasing_id(), "text": without_carriage_return(F.col("line"))}
-        )
+    def __init__(
+        self,
+        lines: DataFrame,
+        scratch: Scratch,
+        separator: str | None = None,
+        max_columns: int = MAX_COLUMNS,
+        broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    ):
+        if separator is not None and (len(separator) != 1 or separator.isalnum() or separator in '"\r\n'):
+            raise ValueError(f"{separator!r} cannot separate fields")
+        self.lines = lines.withColumn("text", without_carriage_return(F.col("line")))
         row_bytes = 96 + F.octet_length("file_name") + 2 * F.octet_length(F.concat_ws(" " * 16, "header"))
-        headers, size = scratch.keep_measured(self._find_headers(), F.sum(row_bytes))
+        headers, size = scratch.keep_measured(self._find_headers(separator), F.sum(row_bytes))
         self.headers = headers.withColumns({f"place_of_{name}": _place_of(name) for name in STANDARD_COLUMNS})
         self.is_empty = size is None
+        self._max_columns = max_columns
         self._fits_broadcast = (size or 0) <= broadcast_bytes
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, names: Sequence[str] | None = None, scratch: Scratch | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        names: Sequence[str] | None = None,
+        scratch: Scratch | None = None,
+        *,
+        separator: str | None = None,
+        max_columns: int = MAX_COLUMNS,
     ) -> Landing:
-        """Reads the headers of a folder's files, or of the named ones. A missing or empty folder raises."""
-        # Two scans must number lines alike, so their splits may not follow the count of live executors.
-        if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-            spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+        """Reads the headers of a folder's files, or of the named ones.
+
+        A missing or empty folder raises, and so does one with a file that Spark would pass over.
+        """
         paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
         with reporting_errors(folder):
-            landing = cls(scan_lines(spark, list(map(escape_glob, paths))), scratch or Scratch(spark, "headers"))
+            refuse_hidden_files(spark, folder)
+            lines = scan_lines(spark, list(map(escape_glob, paths)))
+            landing = cls(lines, scratch or Scratch(spark, "headers"), separator, max_columns)
             if landing.is_empty:
                 raise FileNotFoundError("the folder holds no file with any content")
         return landing
 
+    def require(self, name: str) -> None:
+        """Raises if some file's header lacks the lower-case name, as it does under a wrong separator."""
+        lacking = self.headers.where((F.size("names") > 0) & ~F.array_contains("names", name))
+        if files := [row.file_name for row in lacking.orderBy("file_name").take(5)]:
+            raise SourceError(f"there is no column {name!r} in the header of files such as {files}")
+
     @cached_property
     def parsed_lines(self) -> DataFrame:
         """All lines with their file's header. ``fields`` is null for the header and for blank lines."""
@@ -146,11 +193,16 @@ class Landing:
     @cached_property
     def further_names(self) -> list[str]:
         """The lower-case names, other than the `STANDARD_COLUMNS`, that some file's header has."""
-        found = self.headers.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise SourceError(f"the files name over {MAX_COLUMNS} different columns; do they all have a header?")
+        found = self.headers.select(F.explode("names")).distinct().take(self._max_columns + 1)
+        if len(found) > self._max_columns:
+            raise SourceError(f"the files name over {self._max_columns} columns; add headers or raise max_columns")
         return sorted({name for (name,) in found} - set(STANDARD_COLUMNS))
 
+    def standard_records(self, **columns: Column) -> DataFrame:
+        """`records` without the further columns, however many of those there are."""
+        standard = {name: field(name) for name in STANDARD_COLUMNS}
+        return self.rows.select("file_name", *(value.alias(name) for name, value in (standard | columns).items()))
+
     def records(self, **columns: Column) -> DataFrame:
         """One row for each data row: ``file_name``, the standard columns, then every further one by name.
 
@@ -179,14 +231,20 @@ class Landing:
         numbered = self.headers.select("file_name", F.posexplode("header"))
         return numbered.select("file_name", (F.col("pos") + 1).alias("column_no"), F.col("col").alias("column_name"))
 
-    def cells(self) -> DataFrame:
-        """``file_name``, ``column_no``, lower-case ``name`` and ``value`` of each filled field under a header."""
-        numbered = self.rows.select("file_name", "names", F.posexplode(F.slice("fields", 1, F.size("names"))))
+    def cells(self, condition: Column | bool = True) -> DataFrame:
+        """Each filled field under a header, in the `rows` that meet the condition.
+
+        Has ``file_name``, ``column_no``, lower-case ``name``, ``value``, and whether it ``is_first`` of that name.
+        """
+        rows = self.rows.where(F.lit(condition))
+        numbered = rows.select("file_name", "names", F.posexplode(F.slice("fields", 1, F.size("names"))))
+        number, name = F.col("pos") + 1, F.get("names", "pos")
         return numbered.where(F.col("col") != "").select(
             "file_name",
-            (F.col("pos") + 1).alias("column_no"),
-            F.get("names", "pos").alias("name"),
+            number.alias("column_no"),
+            name.alias("name"),
             F.col("col").alias("value"),
+            (F.array_position("names", name) == number).alias("is_first"),
         )
 
     def _parse(self, headers: DataFrame) -> DataFrame:
@@ -197,20 +255,23 @@ class Landing:
         is_data = F.expr("trim(text) != '' AND position != header_position")
         return with_once(joined, "fields", F.when(is_data, split_fields(F.col("text"), F.col("separator"))))
 
-    def _find_headers(self) -> DataFrame:
+    def _find_headers(self, given_separator: str | None) -> DataFrame:
         filled = F.when(F.trim("text") != "", F.struct("block", "position", "text"))
+        # A set of one value. With it Spark aggregates in a hash table; for min alone it would sort all lines.
+        file_time = F.collect_set("file_time")[0]
         first = self.lines.groupBy("file_name").agg(
             F.min(filled).alias("first"),
-            F.greatest(F.count(filled) - 1, F.lit(0)).alias("data_rows"),
-            F.xxhash64("file_name", F.max("file_size"), F.max("file_time")).alias("file_version"),
+            F.greatest(F.count_if(F.trim("text") != "") - 1, F.lit(0)).alias("data_rows"),
+            F.xxhash64("file_name", F.max("file_size"), file_time).alias("file_version"),
             F.min(F.when(F.col("block") == 0, F.col("position"))).alias("first_position"),
             (F.max("file_size") - F.sum(F.octet_length("line") + 1)).alias("unread_bytes"),
         )
         text = F.regexp_replace("first.text", rf"\A{BYTE_ORDER_MARK}", "")
-        header = F.coalesce(split_fields(text, separator_of(text)), F.array().cast("array<string>"))
+        separator = F.lit(given_separator) if given_separator else separator_of(text)
+        header = F.coalesce(split_fields(text, separator), F.array().cast("array<string>"))
         return first.select(
             *first.drop("first").columns,
             F.col("first.position").alias("header_position"),
-            separator_of(text).alias("separator"),
+            separator.alias("separator"),
             header.alias("header"),
         ).withColumn("names", F.transform("header", lambda name: F.lower(name)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cloakroom.errors import CloakroomError, SourceError
 from cloakroom.functions.delimited import split_fields
 from cloakroom.operators.profiling import content_fingerprints
+from cloakroom.plans.incremental_load import load_new_files
 from cloakroom.queries.landing import list_landing_files
 from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.formats import read_source
@@ -24,8 +25,8 @@ from tests.odd_tables import FILES
 
 
 def test_any_line_splits_as_in_the_csv_module(frame):
-    draw = random.Random(1)
-    cases = [("".join(draw.choices('a ,;"""\\\r', k=draw.randint(1, 12))), draw.choice(",;")) for _ in range(3_000)]
+    draw, signs = random.Random(1), 'a ,;|\t^"""\\\r'
+    cases = [("".join(draw.choices(signs, k=draw.randint(1, 12))), draw.choice(",;|\t^\\")) for _ in range(3_000)]
     cases.append(('"' + 'long ""text"", ' * 20_000 + '",b', ","))
     split = frame("line string, separator string", cases).select("*", split_fields(F.col("line"), F.col("separator")))
     for line, separator, fields in split.collect():
@@ -90,6 +91,26 @@ def test_large_files_read_alike_in_many_splits_and_without_broadcast(spark, tmp_
     assert by("file_name", content_fingerprints(landing, scratch)) == whole
 
 
+def test_headers_stay_headers_when_the_split_settings_change(spark, tmp_path, configure):
+    files = {f"{number}.csv": ["ID,NAME_", *(f"{row},name" for row in range(50 * number))] for number in range(12)}
+    settings = spark.conf.getAll
+    records = Landing.open(spark, write_files(tmp_path, files)).records()
+    assert spark.conf.getAll == settings
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.minPartitionNum": 3})
+    assert records.groupBy("name_").count().collect() == [("name", 50 * sum(range(12)))]
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv"])
+def test_a_file_that_spark_would_pass_over_is_named(spark, warehouse, tmp_path, name):
+    folder = write_files(tmp_path / "in", {"a.csv": ["ID", "1"], "_SUCCESS": []})
+    assert Landing.open(spark, folder).records().count() == 1
+    write_files(tmp_path / "in", {name: ["ID", "2"]})
+    with pytest.raises(SourceError, match=name):
+        Landing.open(spark, folder)
+    with pytest.raises(SourceError, match=name):
+        load_new_files(folder, warehouse.table("customers"), warehouse.table("ledger"))
+
+
 @pytest.mark.parametrize("read", [Landing.open, read_source, list_files])
 def test_missing_folder_is_logged_and_raised(spark, tmp_path, caplog, read):
     with pytest.raises(SourceError, match="nowhere"):
