@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.text import fold, is_national_id
-from cloakroom.operators.requests import of_type
+from cloakroom.operators.requests import MAX_HOLDERS, of_type
 from cloakroom.operators.skew import skew_join
 from cloakroom.sources.scratch import Scratch
 
-MAX_HOLDERS = 20
-
 _LONGEST_STRIDE = 8
 
 

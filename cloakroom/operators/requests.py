@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.digests import pseudonym
@@ -11,6 +13,9 @@ from cloakroom.operators.skew import skew_join
 from cloakroom.schema import PSEUDONYM
 from cloakroom.sources.scratch import Scratch
 
+# A value that more customers than this share is a placeholder, and identifies nobody.
+MAX_HOLDERS = 20
+
 
 def of_type(requests: DataFrame, request_type: str) -> DataFrame:
     """The requests of one type, 'erase' or 'access'. One that was delivered twice is still there twice."""
@@ -32,14 +37,64 @@ def erased_addresses(requests: DataFrame) -> DataFrame:
     return of_type(requests, "erase").select(address_of(F.col("email"))).dropna().distinct()
 
 
+def _pseudonyms_of(email: Column) -> Column:
+    """The pseudonyms of an address as given and as folded; null if it is blank."""
+    return F.when(fold(email) != "", F.array_distinct(F.array(pseudonym(email), pseudonym(fold(email)))))
+
+
+def erasure_targets(requests: DataFrame, protected: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """Whom each erase request is about, without any personal value: rows of ``request_id``, ``id`` and ``record_id``.
+
+    A request with an id has one row, with that id. One without has a row for each id among the stored rows with
+    the pseudonym of its address, and the ``record_id`` of each such row that has no id; if there is none, it has one
+    row of nulls. ``by_address`` is false if the address is blank or a placeholder, which finds nothing.
+    """
+    asked = of_type(requests, "erase").select("request_id", "id", "email").distinct()
+    spellings = asked.select("email").distinct().withColumn(PSEUDONYM, F.explode(_pseudonyms_of(F.col("email"))))
+    stored = protected.select(PSEUDONYM, "id", F.when(F.col("id").isNull(), F.col("record_id")).alias("record_id"))
+    owners = skew_join(stored, spellings.select(PSEUDONYM), PSEUDONYM, "left_semi").distinct()
+    owners = Scratch(requests.sparkSession, "owners").keep(owners)
+
+    # One holder too many proves a placeholder, so each task passes on no more than that many.
+    rank = F.row_number().over(Window.partitionBy(PSEUDONYM).orderBy("id"))
+    holders = owners.dropna(subset="id").withColumn("rank", rank).where(F.col("rank") <= max_holders + 1)
+    counts = spellings.join(holders, PSEUDONYM, "left").groupBy("email").agg(F.count_distinct("id").alias("holders"))
+    telling = counts.where(F.col("holders") <= max_holders).select("email", F.lit(True).alias("by_address"))
+    asked = skew_join(asked, telling, "email", "left").fillna(False, "by_address")
+
+    searching = asked.where(F.col("id").isNull() & F.col("by_address"))
+    searching = searching.select("request_id", F.explode(_pseudonyms_of(F.col("email"))).alias(PSEUDONYM))
+    found = skew_join(owners, searching, PSEUDONYM).select("request_id", F.col("id").alias("found"), "record_id")
+    return skew_join(asked, found.distinct(), "request_id", "left").select(
+        "request_id", F.coalesce("id", "found").alias("id"), "record_id", "by_address"
+    )
+
+
+def overdue_requests(requests: DataFrame, replies: DataFrame, audit_day: datetime.date) -> DataFrame:
+    """The access and erase requests that, as of ``audit_day``, were not answered within a calendar month.
+
+    A reply counts if it is dated from the day of its request to the audit day, and the earliest one decides.
+    """
+    asked = requests.where(F.col("request_type").isin("access", "erase"))
+    asked = asked.select("request_id", "id", "request_type", "requested_at").distinct()
+    request_day, reply_day = F.col("requested_at").cast("date"), F.col("answered_at").cast("date")
+    counting = F.when(reply_day.between(request_day, F.lit(audit_day)), F.col("answered_at"))
+    paired = skew_join(asked, replies.select("request_id", "answered_at").dropna().distinct(), "request_id", "left")
+    answered = paired.groupBy(*asked.columns, F.add_months(request_day, 1).alias("due_date"))
+    overdue = {
+        "status": F.when(F.col("answered_at").isNull(), "unanswered").otherwise("late"),
+        "days_overdue": F.date_diff(F.coalesce(reply_day, F.lit(audit_day)), "due_date"),
+    }
+    return answered.agg(F.min(counting).alias("answered_at")).withColumns(overdue).where(F.col("days_overdue") > 0)
+
+
 def requester_rows(requests: DataFrame, protected: DataFrame) -> DataFrame:
     """Each request's stored rows, found by id, by the pseudonym of its address as given or folded, or by both.
 
     The "or" is taken apart into two equi-joins. The second leaves out what the first found, so the
     matches need no further shuffle.
     """
-    email = F.col("email")
-    spellings = F.when(fold(email) != "", F.array_distinct(F.array(pseudonym(email), pseudonym(fold(email)))))
+    spellings = _pseudonyms_of(F.col("email"))
     asked = requests.select("request_id", "id", "email").distinct().withColumn("pseudonyms", spellings).drop("email")
     rows = protected.select("record_id", "id", PSEUDONYM)
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from cloakroom.operators import address_filter, linkage, requests
 from cloakroom.operators.encryption import with_opened
 from cloakroom.operators.near_duplicates import near_duplicates
-from cloakroom.plans import access, erasure
+from cloakroom.operators.skew import skew_join
+from cloakroom.plans import access, erasure, full_erasure
 from cloakroom.queries.dataset import Dataset
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
 
 RETENTION_CUTOFF = datetime.datetime(2023, 1, 1)
+AUDIT_DAY = datetime.date(2025, 3, 20)
 
 
 def find_requester_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,32 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return opened.select("record_id", "id", erased, *PERSONAL_COLUMNS, PSEUDONYM, "balance", readable)
 
 
+def erase_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carries out the erase requests without an id, and shows each stored row and whether its id still has a key."""
+    data = Dataset(spark, data_dir)
+    customers, keys = data.stored_copy("protected_customers"), data.stored_copy("encryption_keys")
+    ledger, unmatched = data.table("erasure_ledger"), data.table("unmatched_requests")
+    full_erasure.erase_by_address(customers, keys, data.read("privacy_requests"), ledger, unmatched)
+    rows = skew_join(customers.read(), keys.read().select("id", F.lit(True).alias("has_key")), "id", "left")
+    return rows.fillna(False).select("record_id", "id", "erased", *PERSONAL_COLUMNS, PSEUDONYM, "balance", "has_key")
+
+
+def run_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carries out all erase requests in four tables and the landing folder, and returns the receipts."""
+    data = Dataset(spark, data_dir)
+    names = ("protected_customers", "encryption_keys", "customer_records", "customer_updates")
+    customers, keys, *clear_tables = map(data.stored_copy, names)
+    stores = full_erasure.Stores(customers, keys, clear_tables, {"landing_lines": data.landing_folder()})
+    ledger, receipts = data.table("erasure_ledger"), data.table("erasure_receipts")
+    return full_erasure.erase_everywhere(stores, data.read("privacy_requests"), ledger, receipts)
+
+
+def audit_request_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access and erase requests that were answered late, or not by `AUDIT_DAY` although they were due."""
+    data = Dataset(spark, data_dir)
+    return requests.overdue_requests(data.read("privacy_requests"), data.read("request_replies"), AUDIT_DAY)
+
+
 def purge_inactive_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes rows and keys of customers not active since `RETENTION_CUTOFF`, and returns the decision on each."""
     data = Dataset(spark, data_dir)

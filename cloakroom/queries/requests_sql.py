@@ -76,3 +76,17 @@ SELECT left_id, right_id,
     levenshtein(translate(left_name, letters, bytes), translate(right_name, letters, bytes))::INT AS edits
 FROM pairs WHERE edits <= 2
 """
+
+OVERDUE_REQUESTS = f"""
+SELECT request_id, id, request_type, requested_at, (requested_at::DATE + INTERVAL 1 MONTH)::DATE AS due_date,
+    first_reply AS answered_at, if(first_reply IS NULL, 'unanswered', 'late') AS status,
+    (coalesce(first_reply::DATE, DATE '2025-03-20') - due_date)::INT AS days_overdue
+FROM (
+    SELECT *, (
+        SELECT min(answered_at) FROM request_replies r
+        WHERE r.request_id = a.request_id AND answered_at::DATE BETWEEN requested_at::DATE AND DATE '2025-03-20'
+    ) AS first_reply
+    FROM {REQUESTS} a WHERE request_type IN ('access', 'erase')
+)
+WHERE days_overdue > 0
+"""

@@ -28,6 +28,7 @@ TABLE_SCHEMAS = {
         "changed_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "privacy_requests": "request_id bigint, id bigint, email string, request_type string, requested_at timestamp_ntz",
+    "request_replies": "reply_id bigint, request_id bigint, answered_at timestamp_ntz",
     "reviewed_values": "value_id bigint, cell_text string, value_kind string",
     "reviewed_pairs": "pair_id bigint, left_record_id bigint, right_record_id bigint, same_person boolean",
     "column_rules": "reader_role string, field_name string, treatment string",

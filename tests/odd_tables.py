@@ -151,6 +151,18 @@ def _request(draw: random.Random, request_id: int) -> dict:
     }
 
 
+def _replies() -> list[dict]:
+    """Replies before, on and after the days that matter, twice, without a time, and to no known request."""
+    draw, first_day = random.Random(8), datetime.datetime(2024, 12, 31)
+    days = (0, 1, 31, 32, 33, 60, 79, 80)
+    times = [None, *(first_day + datetime.timedelta(day, hours=day % 2 * 23) for day in days)]
+    replies = [
+        {"reply_id": number, "request_id": draw.choice([None, *range(65)]), "answered_at": draw.choice(times)}
+        for number in range(80)
+    ]
+    return replies + replies[::6]
+
+
 def _keys() -> list[dict]:
     keys = {subject: make_key(subject or 0) for subject in [*IDS[:-8], HOT_ID, 555]}
     keys |= {None: make_key(998), 3: "revoked", 4: "revoked", 5: keys[5][:-1], 6: keys[6] + "\n", 7: keys[8], 9: ""}
@@ -179,6 +191,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "encryption_keys": _keys(),
         "customer_updates": updates + updates[::9],
         "privacy_requests": requests + requests[::7],
+        "request_replies": _replies(),
         "landing_lines": [
             {"file_name": name, "line_no": 10 * number - 5, "line_text": text}
             for name, lines in FILES.items()

@@ -40,6 +40,7 @@ STATEMENTS = {
     pseudonyms.pseudonymize_table: pseudonyms_sql.RECORD_PSEUDONYMS,
     pseudonyms.summarize_by_pseudonym: pseudonyms_sql.SUMMARY,
     requests.audit_erasure_residue: requests_sql.ERASURE_RESIDUE,
+    requests.audit_request_deadlines: requests_sql.OVERDUE_REQUESTS,
     requests.find_near_duplicate_subjects: requests_sql.NEAR_DUPLICATES,
     requests.find_requester_rows: requests_sql.REQUESTER_ROWS,
     requests.link_subject_ids: requests_sql.SUBJECT_GROUPS,
