@@ -53,7 +53,9 @@ class DigestIndex:
 
     def unknown(self, digests: DataFrame) -> DataFrame:
         """The entries that `text_digests` would add: for each digest that the index lacks, its largest id."""
-        return self._per_digest(digests).drop("group_size").join(self.entries().hint("merge"), "digest", "left_anti")
+        # Stored first, or Spark would move the join below the aggregate and send all copies of a text to one task.
+        candidates = Scratch(self._spark, "load").keep(digests.groupBy("digest").agg(F.max("id").alias("keep_id")))
+        return candidates.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Appends the `unknown` entries. A load that is repeated, or run again after a stop, adds nothing twice."""
@@ -64,7 +66,8 @@ class DigestIndex:
 
         A row without an id is counted, but cannot be named in the index and is always kept.
         """
-        groups = self._per_digest(digests).drop("keep_id").join(self.entries().hint("merge"), "digest", "left")
+        sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size")).repartition(self.buckets, "digest")
+        groups = sizes.join(self.entries().hint("merge"), "digest", "left")
         kept = F.coalesce(F.col("id") == F.col("keep_id"), F.lit(True))
         return skew_join(digests, groups, "digest").select("id", "digest", "keep_id", "group_size", kept.alias("kept"))
 
@@ -76,8 +79,3 @@ class DigestIndex:
         digests = text_digests(docs, id, text)
         self.add(digests)
         return keep_once(docs, self.resolve(digests), id)
-
-    def _per_digest(self, digests: DataFrame) -> DataFrame:
-        """One row for each digest, laid out like the index. Copies are combined before they are shuffled."""
-        groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        return groups.repartition(self.buckets, "digest")

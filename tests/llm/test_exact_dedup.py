@@ -28,6 +28,7 @@ def test_the_index_is_merged_without_being_shuffled(spark, documents, tmp_path):
     assert unknown.count() == 100
     plan = final_plan(unknown)
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
     files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.rglob("part-*.parquet")]
     assert len(files) == 5 and all(digests == sorted(digests) for digests in files)
 
