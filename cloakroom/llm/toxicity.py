@@ -26,13 +26,20 @@ from cloakroom.sources.scratch import Scratch
 THRESHOLD = 0.5
 KERNEL = SubsequenceKernel(length=3, max_gaps=2, decay=0.5, degree=2)
 
-_STEMS = SubsequenceKernel(length=5, max_gaps=0, decay=1, degree=1)
 _WORST_WORDS = 3
+# Margins count up to here, so that a disguised insult weighs nearly as much as a plain one.
+_SURE_MARGIN = 0.5
 _SPELLED_OUT_LETTERS = 4
 _WINDOW_LETTERS = 24
 _CACHE_SLOTS = 2**22
-_RANDOM_WORDS, _SUSPECT_WORDS = 6000, 3000
-_PROVEN_TEXTS, _DISGUISES, _DISGUISE_WEIGHT = 5, 8, 0.6
+
+# A machine is fitted on this many random words of the sample, and this many of those that look worst.
+_RANDOM_WORDS = 6000
+_SUSPECT_WORDS = 3000
+_STEMS = SubsequenceKernel(length=5, max_gaps=0, decay=1, degree=1)
+# An insult from this many toxic texts is also learned in disguises, each with this share of its weight.
+_PROVEN_TEXTS = 5
+_DISGUISE_WEIGHT = 0.6
 
 
 @dataclass(frozen=True)
@@ -66,7 +73,8 @@ class _Words:
         rows = np.ones((len(self.by_text), _WORST_WORDS + 2))
         harmless = np.full(_WORST_WORDS, -1, np.float32)
         for row, numbers in zip(rows, self.by_text):
-            row[:_WORST_WORDS] = np.sort(np.concatenate([harmless, margins[numbers]]))[-_WORST_WORDS:].clip(max=1)
+            worst = np.sort(np.concatenate([harmless, margins[numbers]]))[-_WORST_WORDS:]
+            row[:_WORST_WORDS] = worst.clip(max=_SURE_MARGIN)
             row[_WORST_WORDS] = np.log1p(len(numbers)) / 5
         return rows
 
@@ -114,12 +122,12 @@ def train_toxicity(
     """Learns from labelled sentences or longer texts; a label that is true or not 0 marks a text as toxic.
 
     The fit runs on the driver, on a sample of whole texts drawn by their hash: at most ``max_examples`` texts and
-    ``max_bytes`` bytes, half of each for either class. Rows with a null text or label are ignored, and repeated
+    ``max_bytes`` bytes, half of each for either class. Rows without letters or a label are ignored, and repeated
     rows count once. Without examples of both classes there is nothing to learn, and every text scores 0.
     """
     rows = examples.select(F.make_valid_utf8(column(text)), column(label).cast("boolean")).toDF("text", "toxic")
     rows = rows.dropna().withColumns({"draw": F.xxhash64("text", "toxic"), "bytes": F.octet_length("text")})
-    rows, chosen = rows.where(F.col("bytes") <= max_bytes // 2), []
+    rows, chosen = rows.where((F.col("bytes") <= max_bytes // 2) & F.col("text").rlike(r"\pL")), []
     with Scratch(examples.sparkSession, "draws") as scratch:
         draws = scratch.keep(rows.drop("text").distinct())
         for toxic in (True, False):
@@ -131,6 +139,7 @@ def train_toxicity(
     table = rows.where(F.col("draw") <= last_draw).distinct().toArrow().sort_by("draw")
 
     words, toxic = _Words.of(table["text"].combine_chunks()), table["toxic"].to_numpy()
+    pa.default_memory_pool().release_unused()
     machine = _fit_machine(words, toxic, kernel, landmarks)
     margins = _margins(machine, to_objects(words.distinct))
     return ToxicityModel(machine, _fit_logistic(words.evidence(margins), toxic))
@@ -172,12 +181,12 @@ def _fit_machine(words: _Words, toxic: np.ndarray, kernel: SubsequenceKernel, la
         return fitting[np.argsort(-scores, kind="stable")]
 
     def fit(marks: np.ndarray, studied: np.ndarray, insults: np.ndarray) -> WordMachine:
-        copies = np.repeat(insults, _DISGUISES)
+        disguises = [(number, spelling) for number in insults for spelling in _disguises(vocabulary[number], random)]
         return WordMachine.fit(
             Landmarks(kernel, [*vocabulary[marks], string.ascii_lowercase]),
-            [*vocabulary[studied], *(_disguise(word, random) for word in vocabulary[copies])],
-            np.concatenate([positive[studied], positive[copies] * _DISGUISE_WEIGHT]),
-            np.concatenate([negative[studied], np.zeros(len(copies))]),
+            [*vocabulary[studied], *(spelling for _, spelling in disguises)],
+            np.concatenate([positive[studied], [positive[number] * _DISGUISE_WEIGHT for number, _ in disguises]]),
+            np.concatenate([negative[studied], np.zeros(len(disguises))]),
         )
 
     suspects = ranked(_leaning(vocabulary[fitting], counts[:, fitting]))
@@ -207,9 +216,10 @@ def _leaning(words: Sequence[str], counts: np.ndarray) -> np.ndarray:
     return by_stem + toxic_share(*counts)
 
 
-def _disguise(word: str, random: np.random.Generator) -> str:
-    place = random.integers(len(word) + 1)
-    return word[:place] + random.choice(list(string.ascii_lowercase)) + word[place:]
+def _disguises(word: str, random: np.random.Generator) -> list[str]:
+    """The word with a random letter inserted, once for each place."""
+    letters = random.choice(list(string.ascii_lowercase), len(word) + 1)
+    return [word[:place] + letter + word[place:] for place, letter in enumerate(letters)]
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray, penalty: float = 0.3) -> np.ndarray:

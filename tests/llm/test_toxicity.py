@@ -63,9 +63,13 @@ def test_held_out_sentences(model):
     assert model.probabilities(pa.array([sentence(chance) for _ in range(400)])).max() < 0.5
 
 
+def inserting(character: str, place: int):
+    return lambda word: word[:place] + character + word[place:]
+
+
 @pytest.mark.parametrize(
     "disguise",
-    [".".join, " ".join, str.upper, lambda w: f"{w[:2]}*{w[2:]}", lambda w: w[:3] + w[2:], lambda w: f"{w[:3]}x{w[3:]}"],
+    [".".join, " ".join, str.upper, inserting("*", 2), lambda word: word[:3] + word[2:], inserting("x", 3)],
     ids=["dotted", "spaced", "shouted", "starred", "doubled", "inserted"],
 )
 def test_insults_in_spellings_that_were_never_labelled(model, disguise):
