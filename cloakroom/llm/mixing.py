@@ -56,8 +56,8 @@ class Mixture:
         key, quota, copy = (unused_name(name, docs) for name in ("key", "quota", "copy"))
         quotas = rates.select("source", "quota").toDF(key, quota)
         rated = skew_join(docs.withColumn(key, _source_key(source)), quotas, key)
-        copies = _copies(F.col(quota), _ticket(id, text))
-        return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).selectExpr(*map(quoted, docs.columns))
+        copies = F.array_repeat(F.lit(0), _copies(F.col(quota), _ticket(id, text)))
+        return rated.withColumn(copy, F.explode(copies)).selectExpr(*map(quoted, docs.columns))
 
     def _measure(self, docs: DataFrame, id: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
         """The size of each document, and the target and the quota (rate and seed) of each source."""
@@ -78,7 +78,7 @@ class Mixture:
 
     def _weighted(self, sources: DataFrame, scratch: Scratch) -> DataFrame:
         if isinstance(self.weights, Mapping):
-            named = [F.lit(part) for name, weight in self.weights.items() if name is not None for part in (name, weight)]
+            named = [F.lit(part) for entry in self.weights.items() if entry[0] is not None for part in entry]
             weight = F.create_map(*named).cast("map<string, double>")[F.col("source.name")]
             weight = F.when(F.col("source.is_null"), float(self.weights.get(None, 0))).otherwise(F.zeroifnull(weight))
             return sources.withColumn("weight", weight)

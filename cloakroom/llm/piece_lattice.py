@@ -114,7 +114,8 @@ class PieceModel:
         for start in range(entry[1], stop):
             if before := best.get(start):
                 for end in self._ends(text, start):
-                    steps = [(score + self._step(text[at:start], text[start:end]), at) for at, (score, _) in before.items()]
+                    piece = text[start:end]
+                    steps = [(score + self._step(text[at:start], piece), at) for at, (score, _) in before.items()]
                     if (step := max(steps))[0] > -math.inf:
                         best[end][start] = step
         return _Paths(text, entry, stop, best)

@@ -87,7 +87,8 @@ class TokenCounter:
         parts, bounds = self._cut(texts)
         keys = fingerprints(parts.dictionary)
         lengths, rare = self.frequent.get(keys)
-        lengths[rare] = self._cache.get_or_compute(keys[rare], lambda new: self.lengths(parts.dictionary.take(rare[new])))
+        rare_parts = parts.dictionary.take(rare)
+        lengths[rare] = self._cache.get_or_compute(keys[rare], lambda new: self.lengths(rare_parts.take(new)))
         running = np.concatenate([[0], np.cumsum(lengths[parts.indices.to_numpy()], dtype=np.int64)])
         return np.diff(running[bounds])
 

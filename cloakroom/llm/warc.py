@@ -142,7 +142,7 @@ class Archive:
     def pages(self, wanted: DataFrame | None = None) -> DataFrame:
         """``page_id``, ``url`` and ``html`` of the `records`. A revisit gets the page of its response."""
         records = self.records(wanted)
-        revisits = records.where("record_type = 'revisit'").select("page_id", "url", F.col("refers_to").alias("record_id"))
+        revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "url", "refers_to AS record_id")
         revisits = Scratch(self._spark, "revisits").keep(revisits)
         responses = self.records(revisits).select("record_id", "payload").dropDuplicates(["record_id"])
         resolved = skew_join(revisits, responses.hint("merge"), "record_id")
@@ -205,7 +205,8 @@ def _page_record(page: dict, date: str) -> bytes:
 
 def _info_record(name: str, date: str) -> bytes:
     fields = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
-    return _record("warcinfo", uuid.uuid4().urn, date, fields, b"software: cloakroom\r\nformat: WARC File Format 1.1\r\n")
+    block = b"software: cloakroom\r\nformat: WARC File Format 1.1\r\n"
+    return _record("warcinfo", uuid.uuid4().urn, date, fields, block)
 
 
 def _record(kind: str, record_id: str, date: str, fields: Mapping[str, object], block: bytes) -> bytes:

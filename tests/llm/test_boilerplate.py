@@ -11,7 +11,9 @@ from tests.llm.helpers import bag, final_plan, passed_through
 def brute_force(rows: list[tuple], max_share: float, min_pages: int) -> Counter:
     pages = {(site, text) for _, text, site in rows}
     totals = Counter(site for site, _ in pages)
-    counts = Counter((site, line) for site, text in pages for line in {x.strip(" \t\r") for x in (text or "").split("\n")})
+    counts = Counter(
+        (site, line) for site, text in pages for line in {x.strip(" \t\r") for x in (text or "").split("\n")}
+    )
 
     def stays(site: str | None, line: str) -> bool:
         count = counts[site, line.strip(" \t\r")]
@@ -60,7 +62,8 @@ def test_ties_stay_and_copies_count_once(documents):
         (
             visible_lines,
             {
-                '<!DOCTYPE html><SCRIPT>a="</p>"</script><p>one <b>two</b><BR/> 1 < 2 &amp;lt;</p>': "one two\n1 < 2 &lt;",
+                '<!DOCTYPE html><SCRIPT>a="</p>"</script><p>one <b>two</b></p>': "one two",
+                "one<BR/> 1 < 2 &amp;lt;": "one\n1 < 2 &lt;",
                 "<li>a</li><!-- <p>hidden --><li>b<style>never closed": "a\nb",
                 "<" * 50_000: "<" * 50_000,
                 "": "",

@@ -54,7 +54,7 @@ def test_the_mix_follows_the_plan_whatever_the_partitions(documents, rows):
 
 
 def test_odd_rows(documents):
-    rows = [(1, None, "a"), (2, " \n", "a"), (None, "x\xa0y\x0bz", "b"), (4, "w " * 400_000, None), (4, "w " * 400_000, None)]
+    rows = [(1, None, "a"), (2, " \n", "a"), (None, "x\xa0y\x0bz", "b"), *[(4, "w " * 400_000, None)] * 2]
     plan = bag(Mixture((1, 2, 3)).plan(documents(rows)), "id", "size", "source_size", "target")
     assert plan == Counter([(1, 0, 0, 0), (2, 0, 0, 0), (None, 2, 2, 6), *[(4, 400_000, 800_000, 799_996)] * 2])
     assert bag(Mixture((1,)).plan(documents(rows[:2])), "target", "copies") == Counter({(0, 0): 2})

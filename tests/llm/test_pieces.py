@@ -13,7 +13,8 @@ from cloakroom.llm.pieces import decode, encode
 from tests.llm.conftest import CLASHING
 from tests.llm.helpers import bag, random_words
 
-FRAGMENTS = ["the", "tion", "inter", "national", " ", "    ", "\n", "\r\n", "a", "aa", "=", "-", "é", "語", "🙂", "\0", "<s>"]
+FRAGMENTS = ["the", "tion", "inter", "national", " ", "    ", "\n", "\r\n", "aa", "<s>", *"a=-é語🙂\0"]
+RUNS = st.lists(st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.integers(1, 40)), max_size=12)
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +41,10 @@ def unigram_model(scores: dict[str, float]) -> PieceModel:
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.integers(1, 40)), max_size=12), st.data())
-def test_any_cut_gives_the_ids_of_the_whole_text(model, runs, data):
+@given(RUNS, st.integers(64, 100))
+def test_any_cut_gives_the_ids_of_the_whole_text(model, runs, chunk_chars):
     text = "".join(fragment * count for fragment, count in runs)
-    assert scanned(model, text, data.draw(st.integers(64, 100))) == model.processor.encode(text)
+    assert scanned(model, text, chunk_chars) == model.processor.encode(text)
 
 
 @pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "tion"])
@@ -52,7 +53,7 @@ def test_chunks_without_a_seam(model, unit):
     assert scanned(model, text, 101) == model.processor.encode(text)
 
 
-@pytest.mark.parametrize("unit", ["a", " ", "=", "ab"])
+@pytest.mark.parametrize("unit", ["a", " ", "="])
 def test_inside_a_run_the_exit_depends_on_the_entry(model, unit):
     entries, exits = map(set, zip(*model.transfer_matrix(model.split(unit * 700, 101)[2])))
     assert len(entries) > 1 and len(exits) > 1

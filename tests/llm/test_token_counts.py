@@ -13,7 +13,8 @@ from cloakroom.llm.token_counts import TokenCounter
 from tests.llm.helpers import final_plan, random_words
 
 FRAGMENTS = [
-    *["word", "The", "'s", "'LL", "'", ".", "...", ",", "!?", "12", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "ΟΔΟΣ", "İ"],
+    *["word", "The", "'s", "'LL", "'", ".", "...", ",", "!?", "12", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"],
+    *["ΟΔΟΣ", "İ"],
     *[" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", " ", "́", "é", "語", "🙂", "\0"],
 ]
 
