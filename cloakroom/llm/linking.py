@@ -50,7 +50,8 @@ class GroupLinker:
             members = members.withColumns({"blocks": F.lit(1), "size": F.lit(1)})
 
         is_split = F.col("blocks") > 1
-        is_pivot = is_split & (F.pmod(F.xxhash64("group", "id"), "size") < _PIVOTS)
+        pivots = F.least(F.lit(_PIVOTS), F.col("size") / F.col("blocks"))
+        is_pivot = is_split & (F.pmod(F.xxhash64("group", "id"), "size") < pivots)
         blocks = F.when(is_pivot, _every("blocks")).otherwise(F.array(_own("blocks")))
         dealt = members.select("*", F.explode(blocks).alias("block"), is_pivot.alias("pivot"))
         dealt = dealt.withColumn("at_home", F.col("block") == _own("blocks"))

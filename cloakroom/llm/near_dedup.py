@@ -57,7 +57,7 @@ def find_near_duplicates(
 
     limit = hasher.distance_limit(similarity)
     bucketed = _bucket_members(sets, scratch).join(sets.select("id", F.col("sketch").alias("payload")), "id")
-    likely = GroupLinker(partial(_sketch_matches, limit), 4 * block_rows).link(scratch.keep(bucketed), scratch)
+    likely = GroupLinker(partial(_sketch_matches, limit), block_rows).link(scratch.keep(bucketed), scratch)
 
     suspects = texts.join(scratch.keep_for_lookup(_neighbourhoods(likely), 32), "id")
     exact_matches = partial(_set_matches, hasher, limit, Fraction(str(similarity)))
