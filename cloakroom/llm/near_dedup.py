@@ -6,7 +6,8 @@
 3. Only these documents' texts are fetched, about once each, to confirm their links on the full sets.
 4. The confirmed links are closed into connected components.
 
-Steps 2 and 3 run in blocks of bounded size and emit a link per document, never all pairs (see `linking`).
+Steps 2 and 3 run in blocks of bounded size and emit a link per document, never all pairs (see `linking`). A bucket
+that a widespread passage has crowded with unrelated documents is first broken up by an exact prefix filter.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from cloakroom.sources.scratch import Scratch
 HASHER = MinHasher()
 SIMILARITY = 0.8
 
+# From this many blocks on, comparing a bucket's blocks with each other costs more than counting its shingles.
+_CROWD_BLOCKS = 8
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -55,13 +59,17 @@ def find_near_duplicates(
     sets = sketched.dropna(subset=["id", "digest"]).groupBy("digest")
     sets = scratch.keep(sets.agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("bands", "sketch"))))
 
-    limit = hasher.distance_limit(similarity)
-    bucketed = _bucket_members(sets, scratch).join(sets.select("id", F.col("sketch").alias("payload")), "id")
+    limit, threshold = hasher.distance_limit(similarity), Fraction(str(similarity))
+    members = _bucket_members(sets.select("id", F.explode("bands").alias("group")), scratch)
+    members, largest = scratch.keep_measured(members, F.zeroifnull(F.max("size")))
+    if largest > (crowd := _CROWD_BLOCKS * block_rows):
+        members = _break_up_crowds(members, texts, hasher, threshold, crowd, scratch)
+    bucketed = members.drop("size").join(sets.select("id", F.col("sketch").alias("payload")), "id")
     likely = GroupLinker(partial(_sketch_matches, limit), block_rows).link(scratch.keep(bucketed), scratch)
 
     suspects = texts.join(scratch.keep_for_lookup(_neighbourhoods(likely), 32), "id")
-    exact_matches = partial(_set_matches, hasher, limit, Fraction(str(similarity)))
-    links = GroupLinker(exact_matches, block_rows).link(scratch.keep(suspects), scratch)
+    linker = GroupLinker(partial(_set_matches, hasher, limit, threshold), block_rows)
+    links = linker.link(scratch.keep(suspects), scratch)
 
     edges = links.select(F.greatest("id", "leader").alias("high"), F.least("id", "leader").alias("low"))
     roots = connected_components(edges, scratch).toDF("id", "root")
@@ -100,15 +108,46 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return texts.mapInArrow(sketch_batches, "id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
-def _bucket_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """``group`` and ``id`` for the buckets of several documents. Of buckets with the same members, one is enough."""
-    banded = sets.select("id", F.explode("bands").alias("group"))
-    buckets = banded.groupBy("group").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.bit_xor(F.xxhash64("id")).alias("members")
+def _bucket_members(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``id`` and ``group`` in buckets of a ``size`` above 1. Buckets with equal members count once."""
+    buckets = keyed.groupBy("group").agg(
+        F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members")
     )
-    shared = buckets.where(F.col("first") < F.col("last")).groupBy("first", "last", "members")
-    chosen = scratch.keep_for_lookup(shared.agg(F.min("group").alias("group")).select("group"), 16)
-    return skew_join(multiplied(banded), chosen, "group", "left_semi")
+    shared = buckets.where(F.col("size") > 1).groupBy("size", "first", "members").agg(F.min("group").alias("group"))
+    return skew_join(multiplied(keyed), scratch.keep_for_lookup(shared.select("group", "size"), 24), "group")
+
+
+def _break_up_crowds(
+    members: DataFrame, texts: DataFrame, hasher: MinHasher, similarity: Fraction, crowd: int, scratch: Scratch
+) -> DataFrame:
+    """Moves the members of buckets larger than ``crowd`` into small ones, where that loses no pair.
+
+    Order shingles by how many of these documents have them. Two similar sets then share a shingle of their
+    prefixes, the rarest fifth for a similarity of 0.8. Each rare shingle of a prefix becomes a bucket, and a
+    document stays in its crowds only if its prefix reaches a widespread one.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for batch in batches for part in bounded_slices(batch)):
+            yield pa.array([hasher.shingles(text).view(np.int64) for text in to_objects(part)], pa.list_(pa.int64()))
+
+    crowded = members.where(F.col("size") > crowd)
+    sets = texts.join(scratch.keep_for_lookup(crowded.select("id").distinct(), 16), "id", "left_semi")
+    sets = scratch.keep(sets.select("id", shingles("payload").alias("shingles")))
+    need = F.ceil(F.size("shingles").cast("bigint") * similarity.numerator / similarity.denominator)
+    postings = sets.select("id", need.alias("need"), F.explode("shingles").alias("shingle"))
+    shared = scratch.keep_for_lookup(postings.groupBy("shingle").count().where(F.col("count") > 1), 24)
+
+    # A document's own shingles come first and are no use as buckets. This is the room that they leave in its prefix.
+    room = (F.count("*") - F.col("need") + 1).cast("int").alias("room")
+    rare = F.sort_array(F.collect_list(F.when(F.col("count") <= crowd, F.struct("count", "shingle")))).alias("rare")
+    prefixes = skew_join(multiplied(postings), shared, "shingle").groupBy("id", "need").agg(room, rare)
+    prefixes = scratch.keep(prefixes.where(F.col("room") > 0).withColumn("rare", F.slice("rare.shingle", 1, "room")))
+
+    staying = crowded.join(prefixes.where(F.col("room") > F.size("rare")), "id", "left_semi")
+    moved = _bucket_members(prefixes.select("id", F.explode("rare").alias("group")), scratch)
+    return members.where(F.col("size") <= crowd).unionByName(staying).unionByName(moved)
 
 
 def _neighbourhoods(likely: DataFrame) -> DataFrame:

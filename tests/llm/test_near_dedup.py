@@ -47,6 +47,20 @@ def test_classes_are_those_of_all_pairs(documents, as_on_a_cluster, block_rows):
     assert bag(find_near_duplicates(documents(enumerate(texts)), block_rows=block_rows)) == brute_force(texts)
 
 
+def test_a_passage_that_all_documents_share_makes_no_large_group(documents, monkeypatch):
+    def link_and_measure(linker, members, scratch):
+        largest_groups.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return link(linker, members, scratch)
+
+    chance, link, largest_groups = random.Random(6), GroupLinker.link, []
+    monkeypatch.setattr(GroupLinker, "link", link_and_measure)
+    passage = random_words(chance, 100)
+    quoting = [passage + random_words(chance, own) for own in [30] * 800 + [2, 8, 14, 20, 23, 24, 25]]
+    texts = [" ".join(words) for words in quoting + [edited(chance, words, 3) for words in quoting[:60]]]
+    assert bag(find_near_duplicates(documents(enumerate(texts)), block_rows=8)) == brute_force(texts)
+    assert max(largest_groups) <= 64
+
+
 def test_odd_texts_and_the_threshold_itself(documents):
     words, long = random_words(random.Random(1), 40), random_words(random.Random(2), 200_000)
     texts = [None, None, "", " \n\t", "One", "one\r\n", "ÉTÉ", "été", "a b", "b a", "a\xa0b", "x " * 50, "x " * 9]
