@@ -16,7 +16,7 @@ from cloakroom.functions.secret import Secret
 from cloakroom.operators.anonymization import Anonymizer
 from cloakroom.operators.requests import erased_ids
 from cloakroom.operators.token_reports import token_status
-from cloakroom.plans import deidentification, erasure, key_management, protection
+from cloakroom.plans import deidentification, erasure, full_erasure, key_management, protection
 from cloakroom.sources.formats import read_source
 from cloakroom.sources.tables import Table, Warehouse
 from cloakroom.streaming.landing import protect_arriving_files
@@ -41,7 +41,8 @@ def deidentify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def protect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a landing folder as a pseudonymized, encrypted table."""
-    protection.protect_folder(args.folder, *_tables(spark, args, "rejected"), args.columns)
+    tables = _tables(spark, args, "rejected")
+    protection.protect_folder(args.folder, *tables, args.columns, separator=args.separator, text_id=args.text_id)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,6 +80,14 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
         erasure.erase_from_folder(spark, args.folder, requests)
 
 
+def forget(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry out erase requests, also those with only an address, in every store; verify it and keep receipts."""
+    customers, keys, ledger, receipts, *others = _tables(spark, args, "erasures", "receipts", *args.other_tables)
+    stores = full_erasure.Stores(customers, keys, others, {"landing_folder": args.folder} if args.folder else {})
+    erased = full_erasure.erase_everywhere(stores, read_source(spark, args.requests, "parquet"), ledger, receipts)
+    return erased.groupBy("store_name").sum("rows_erased")
+
+
 def purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Delete the rows and keys of customers who have been inactive since before a cutoff."""
     customers, keys, log = _tables(spark, args, "purge_log")
@@ -105,6 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command(deidentify, names_tables=False, folder=landing, words="Parquet table of words for fake names")
     options.add_argument("--seed-file", type=Path, help="file with a secret seed, to get the same fakes again")
     one_load = command(protect, folder=landing)
+    one_load.add_argument("--separator", help="of all files (default: ';' if a file's header has one, else ',')")
+    one_load.add_argument("--text-id", help="header of the column that identifies customers by its exact text")
     stream = command(watch, folder=landing, checkpoint="shared folder for the stream's progress")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job ends when it has caught up")
     for options in (one_load, stream):
@@ -112,9 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     command(merge, updates="Parquet table of changes")
     command(audit)
     command(rotate).add_argument("--other-tables", nargs="+", default=[], help="further tables under the same keys")
-    options = command(erase, requests="Parquet table of requests")
-    options.add_argument("--folder", help=landing)
-    options.add_argument("--other-tables", nargs="+", default=[], help="tables to delete the customers' rows from")
+    for job in (erase, forget):
+        options = command(job, requests="Parquet table of requests")
+        options.add_argument("--folder", help=landing)
+        options.add_argument("--other-tables", nargs="+", default=[], help="tables to delete the customers' rows from")
     options = command(purge, activity="Parquet table with id and updated_at of recent activity")
     options.add_argument("--cutoff", required=True, type=datetime.datetime.fromisoformat, help="date or time in UTC")
     return parser

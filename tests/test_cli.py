@@ -35,6 +35,16 @@ def test_life_of_a_landing_folder(spark, odd, frame, tmp_path, capsys):
     assert not stored_values(tables) & {"Ada Stone", "ada@mail.test"}
 
 
+def test_a_customer_who_gives_only_an_address_is_forgotten(frame, tmp_path):
+    people = ["ID,NAME_,EMAIL", "1,Ada Stone,ada@mail.test", ",Ada Stone,Ada@mail.test", "2,Bo Reed,bo@mail.test"]
+    folder, tables, requests = write_files(tmp_path / "in", {"a.csv": people}), tmp_path / "tables", tmp_path / "asked"
+    frame("privacy_requests", [(1, None, "ADA@mail.test", "erase")]).write.parquet(str(requests))
+    run("protect", warehouse=tables, folder=folder, separator=",")
+    run("forget", warehouse=tables, requests=requests, folder=folder, other_tables="rejected")
+    assert (tmp_path / "in" / "a.csv").read_text().splitlines() == [people[0], people[3]]
+    assert stored_values(tables) & {"Ada Stone", "Bo Reed"} == {"Bo Reed"}
+
+
 def test_keys_can_live_apart(tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": ["ID,EMAIL", "1,ada@mail.test"]})
     run("protect", warehouse=tmp_path / "tables", key_warehouse=tmp_path / "vault", folder=folder)
