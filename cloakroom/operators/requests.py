@@ -37,23 +37,22 @@ def erased_addresses(requests: DataFrame) -> DataFrame:
     return of_type(requests, "erase").select(address_of(F.col("email"))).dropna().distinct()
 
 
-def _pseudonyms_of(email: Column) -> Column:
+def pseudonyms_of(email: Column) -> Column:
     """The pseudonyms of an address as given and as folded; null if it is blank."""
     return F.when(fold(email) != "", F.array_distinct(F.array(pseudonym(email), pseudonym(fold(email)))))
 
 
 def erasure_targets(requests: DataFrame, protected: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """Whom each erase request is about, without any personal value: rows of ``request_id``, ``id`` and ``record_id``.
+    """Whom each erase request is about, without any personal value: rows of ``request_id`` and ``id``.
 
-    A request with an id has one row, with that id. One without has a row for each id among the stored rows with
-    the pseudonym of its address, and the ``record_id`` of each such row that has no id; if there is none, it has one
-    row of nulls. ``by_address`` is false if the address is blank or a placeholder, which finds nothing.
+    A request with an id has one row, with that id. One without has a row for each id, null included, among the
+    stored rows with the pseudonym of its address; if there is none, it has one row that is not ``found``.
+    ``by_address`` is false if the address is blank or a placeholder, which finds nothing.
     """
     asked = of_type(requests, "erase").select("request_id", "id", "email").distinct()
-    spellings = asked.select("email").distinct().withColumn(PSEUDONYM, F.explode(_pseudonyms_of(F.col("email"))))
-    stored = protected.select(PSEUDONYM, "id", F.when(F.col("id").isNull(), F.col("record_id")).alias("record_id"))
-    owners = skew_join(stored, spellings.select(PSEUDONYM), PSEUDONYM, "left_semi").distinct()
-    owners = Scratch(requests.sparkSession, "owners").keep(owners)
+    spellings = asked.select("email").distinct().withColumn(PSEUDONYM, F.explode(pseudonyms_of(F.col("email"))))
+    owners = skew_join(protected.select(PSEUDONYM, "id"), spellings.select(PSEUDONYM), PSEUDONYM, "left_semi")
+    owners = Scratch(requests.sparkSession, "owners").keep(owners.distinct())
 
     # One holder too many proves a placeholder, so each task passes on no more than that many.
     rank = F.row_number().over(Window.partitionBy(PSEUDONYM).orderBy("id"))
@@ -63,10 +62,11 @@ def erasure_targets(requests: DataFrame, protected: DataFrame, max_holders: int
     asked = skew_join(asked, telling, "email", "left").fillna(False, "by_address")
 
     searching = asked.where(F.col("id").isNull() & F.col("by_address"))
-    searching = searching.select("request_id", F.explode(_pseudonyms_of(F.col("email"))).alias(PSEUDONYM))
-    found = skew_join(owners, searching, PSEUDONYM).select("request_id", F.col("id").alias("found"), "record_id")
-    return skew_join(asked, found.distinct(), "request_id", "left").select(
-        "request_id", F.coalesce("id", "found").alias("id"), "record_id", "by_address"
+    searching = searching.select("request_id", F.explode(pseudonyms_of(F.col("email"))).alias(PSEUDONYM))
+    found = skew_join(owners, searching, PSEUDONYM).select("request_id", F.struct("id").alias("owner")).distinct()
+    is_found = F.col("id").isNotNull() | F.col("owner").isNotNull()
+    return skew_join(asked, found, "request_id", "left").select(
+        "request_id", F.coalesce("id", "owner.id").alias("id"), is_found.alias("found"), "by_address"
     )
 
 
@@ -94,7 +94,7 @@ def requester_rows(requests: DataFrame, protected: DataFrame) -> DataFrame:
     The "or" is taken apart into two equi-joins. The second leaves out what the first found, so the
     matches need no further shuffle.
     """
-    spellings = _pseudonyms_of(F.col("email"))
+    spellings = pseudonyms_of(F.col("email"))
     asked = requests.select("request_id", "id", "email").distinct().withColumn("pseudonyms", spellings).drop("email")
     rows = protected.select("record_id", "id", PSEUDONYM)
 

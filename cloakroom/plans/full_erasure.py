@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.errors import VerificationError
 from cloakroom.operators.encryption import replace_columns
-from cloakroom.operators.requests import address_of, erasure_targets, of_type
+from cloakroom.operators.requests import address_of, erasure_targets, of_type, pseudonyms_of
 from cloakroom.operators.skew import skew_join
 from cloakroom.plans.erasure import delete_subjects, erase_from_folder
 from cloakroom.schema import PERSONAL_COLUMNS, PSEUDONYM
@@ -28,7 +28,10 @@ _CLEARED = (*PERSONAL_COLUMNS, PSEUDONYM)
 
 @dataclass(frozen=True)
 class Stores:
-    """Where customers' data lies. Receipts name tables as the warehouse does, and folders by their key here."""
+    """Where customers' data lies. Receipts name tables as the warehouse does, and folders by their key here.
+
+    Each of the ``clear_tables`` has the columns ``id`` and ``email``.
+    """
 
     customers: Table
     keys: Table
@@ -43,10 +46,11 @@ def erase_by_address(customers: Table, keys: Table, requests: DataFrame, ledger:
     and are marked in the column ``erased``, which is null for other rows.
     """
     asked = of_type(requests, "erase").where(F.col("id").isNull())
-    targets = _once_per_request(ledger, asked, lambda new: erasure_targets(new, customers.recover().read()))
-    nobody = targets.where(F.col("id").isNull() & F.col("record_id").isNull())
-    unmatched.append_missing(asked.join(nobody, "request_id", "left_semi").distinct(), ["request_id"])
-    _erase_protected(customers, keys, targets)
+    with Scratch(requests.sparkSession, "erasure") as scratch:
+        targets = scratch.keep(_targets(asked, customers, ledger))
+        in_vain = asked.join(targets.where(~F.col("found")), "request_id", "left_semi")
+        unmatched.append_missing(in_vain.distinct(), ["request_id"])
+        _erase_protected(customers, keys, targets)
     return customers
 
 
@@ -57,13 +61,9 @@ def erase_everywhere(stores: Stores, requests: DataFrame, ledger: Table, receipt
     Protected rows are cleared as by `erase_by_address`. In clear tables and folders a request also reaches the
     rows with its address, and the rows are deleted. Raises if anything that was reached is still there.
     """
-    asked = of_type(requests, "erase").select("request_id", "id", "email", "request_type").distinct()
-    for table in (stores.customers, stores.keys, *stores.clear_tables):
-        table.recover()
-    targets = _once_per_request(ledger, asked, lambda new: erasure_targets(new, stores.customers.read()))
+    asked = of_type(requests, "erase")
     with Scratch(requests.sparkSession, "erasure") as scratch:
-        email = F.when(F.col("by_address"), F.col("email"))
-        targets = scratch.keep(skew_join(targets, asked.drop("id"), "request_id").withColumn("email", email))
+        targets = scratch.keep(_targets(asked, stores.customers, ledger))
 
         def count(new: DataFrame) -> DataFrame:
             own = targets.join(new, "request_id", "left_semi")
@@ -73,8 +73,8 @@ def erase_everywhere(stores: Stores, requests: DataFrame, ledger: Table, receipt
         _erase_protected(stores.customers, stores.keys, targets)
         for table in stores.clear_tables:
             table.amend(
-                lambda rows: _with_reached(rows, targets, "address").where("_reached"),
-                lambda rows: _with_reached(rows, targets, "address").where("NOT _reached").drop("_reached"),
+                lambda rows: _with_reached(rows, targets, _address_mark()).where("_reached"),
+                lambda rows: _with_reached(rows, targets, _address_mark()).where("NOT _reached").drop("_reached"),
             )
         for folder in stores.landing_folders.values():
             erase_from_folder(requests.sparkSession, folder, targets)
@@ -94,52 +94,66 @@ def _once_per_request(table: Table, requests: DataFrame, compute: Callable[[Data
     return table.read().join(requests, "request_id", "left_semi")
 
 
-def _with_reached(rows: DataFrame, targets: DataFrame, second_key: str) -> DataFrame:
-    """Adds whether a target has the row's id or its ``second_key``, which is 'address' or 'record_id'."""
-    second = address_of(F.col("email")) if second_key == "address" else F.col(second_key)
-    for key, flag in ((F.col("id"), "_by_id"), (second, "_by_second")):
-        wanted = targets.select(key.alias("_wanted"), F.lit(True).alias(flag)).dropna().distinct()
-        rows = skew_join(rows.withColumn("_wanted", key), wanted, "_wanted", "left").drop("_wanted")
-    return rows.withColumn("_reached", F.coalesce("_by_id", "_by_second", F.lit(False))).drop("_by_id", "_by_second")
+def _targets(requests: DataFrame, customers: Table, ledger: Table) -> DataFrame:
+    """The ledger's rows for the requests, with the ``email`` that counts, once for each ``mark`` to look for."""
+    decided = _once_per_request(ledger, requests, lambda new: erasure_targets(new, customers.recover().read()))
+    given = requests.select("request_id", "request_type", "email", F.col("id").isNull().alias("searching")).distinct()
+    targets = skew_join(decided, given, "request_id").withColumn("email", F.when(F.col("by_address"), F.col("email")))
+    pseudonyms = F.when(F.col("searching"), F.transform(pseudonyms_of(F.col("email")), _pseudonym_mark))
+    marks = F.array_append(F.coalesce(pseudonyms, F.array()), _address_mark())
+    return targets.withColumn("mark", F.explode(marks))
+
+
+def _address_mark() -> Column:
+    return address_of(F.col("email"))
+
+
+def _pseudonym_mark(pseudonym: Column | str = PSEUDONYM) -> Column:
+    """Starts with a capital, which no folded address has."""
+    return F.concat(F.lit("P"), pseudonym)
+
+
+def _with_reached(rows: DataFrame, targets: DataFrame, mark: Column) -> DataFrame:
+    """Adds whether a target has the row's id or its mark."""
+    for name, value in (("id", F.col("id")), ("mark", mark)):
+        wanted = targets.select(F.col(name).alias("_wanted"), F.lit(True).alias(f"_by_{name}")).dropna().distinct()
+        rows = skew_join(rows.withColumn("_wanted", value), wanted, "_wanted", "left").drop("_wanted")
+    return rows.withColumn("_reached", F.coalesce("_by_id", "_by_mark", F.lit(False))).drop("_by_id", "_by_mark")
 
 
 def _erase_protected(customers: Table, keys: Table, targets: DataFrame) -> None:
     def clear(rows: DataFrame) -> DataFrame:
-        marked, reached = _with_reached(rows, targets, "record_id"), F.col("_reached")
+        marked, reached = _with_reached(rows, targets, _pseudonym_mark()), F.col("_reached")
         erased = F.when(reached, True).otherwise(F.col("erased") if "erased" in rows.columns else None)
         cleared = replace_columns(marked, {name: F.when(~reached, F.col(name)) for name in _CLEARED})
         return cleared.withColumn("erased", erased).drop("_reached")
 
     delete_subjects(keys, targets)
-    customers.amend(lambda rows: _with_reached(rows, targets, "record_id").where("_reached"), clear)
+    customers.amend(lambda rows: _with_reached(rows, targets, _pseudonym_mark()).where("_reached"), clear)
 
 
 def _rows_reached(stores: Stores, protected: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
     """``rows_erased`` for each request and ``store_name``.
 
-    Requests are never paired with rows. Rows are counted by id and address, and a request's number is what its
-    ids have, plus what its address has, less what was counted twice.
+    Requests are never paired with rows. Rows are counted by id and mark, and a request's number is what its ids
+    have, plus what its marks have, less what was counted twice.
     """
-    spark, no_address = protected.sparkSession, F.lit(None).cast("string").alias("email")
-    by_id_only = {stores.customers.name: protected, stores.keys.name: stores.keys.read()}
-    contents = {name: rows.select("id", no_address) for name, rows in by_id_only.items()}
-    contents |= {table.name: table.read() for table in stores.clear_tables}
-    contents |= {name: Landing.open(spark, path).standard_records() for name, path in stores.landing_folders.items()}
-    named = (rows.select(F.lit(name).alias("store_name"), "id", "email") for name, rows in contents.items())
-    reached = _with_reached(reduce(DataFrame.union, named), targets, "address").where("_reached")
-    cells = scratch.keep(reached.groupBy("store_name", "id", address_of(F.col("email"))).count())
+    folders = {name: Landing.open(protected.sparkSession, path) for name, path in stores.landing_folders.items()}
+    contents = {
+        stores.customers.name: protected.select("id", _pseudonym_mark()),
+        stores.keys.name: stores.keys.read().select("id", F.lit(None)),
+        **{table.name: table.read().select("id", _address_mark()) for table in stores.clear_tables},
+        **{name: landing.standard_records().select("id", _address_mark()) for name, landing in folders.items()},
+    }
+    named = (rows.toDF("id", "mark").withColumn("store_name", F.lit(name)) for name, rows in contents.items())
+    reached = _with_reached(reduce(DataFrame.union, named), targets, F.col("mark")).where("_reached")
+    cells = scratch.keep(reached.groupBy("store_name", "id", "mark").count())
 
     def share(sign: int, *key: str) -> DataFrame:
         sums = cells.groupBy("store_name", *key).agg((sign * F.sum("count")).alias("rows"))
-        wanted = targets.withColumn("address", address_of(F.col("email"))).select("request_id", *key).distinct()
+        wanted = targets.select("request_id", *key).distinct()
         return skew_join(wanted, sums, key).select("request_id", "store_name", "rows")
 
-    without_id = targets.join(protected.where(F.col("id").isNull()), "record_id", "left_semi")
-    parts = [
-        share(1, "id"),
-        share(1, "address"),
-        share(-1, "id", "address"),
-        without_id.select("request_id", F.lit(stores.customers.name), F.lit(1)),
-        targets.select("request_id", F.explode(F.lit(list(contents))), F.lit(0)),
-    ]
-    return reduce(DataFrame.union, parts).groupBy("request_id", "store_name").agg(F.sum("rows").alias("rows_erased"))
+    nothing = targets.select("request_id", F.explode(F.lit(list(contents))), F.lit(0))
+    parts = reduce(DataFrame.union, [share(1, "id"), share(1, "mark"), share(-1, "id", "mark"), nothing])
+    return parts.groupBy("request_id", "store_name").agg(F.sum("rows").alias("rows_erased"))

@@ -52,7 +52,8 @@ class StreamOptions:
 class _LateRowReport(StreamingQueryListener):
     """Warns of each batch in which the query of this name drops rows for being too late."""
 
-    def __init__(self, name: str):
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
         self._name = name
         self._run = None
 
@@ -66,7 +67,8 @@ class _LateRowReport(StreamingQueryListener):
             log.warning("batch %d of %s dropped %d late rows", event.progress.batchId, self._name, dropped)
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        if event.runId == self._run:
+            self._spark.streams.removeListener(self)
 
 
 @contextmanager
@@ -112,7 +114,7 @@ def start(stream: DataFrame, store_batch: Callable[[DataFrame, int], None], opti
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     name = f"stream_{short_digest(options.checkpoint)}"
     if options.max_delay:
-        spark.streams.addListener(_LateRowReport(name))
+        spark.streams.addListener(_LateRowReport(spark, name))
     with _settings(spark, settings):
         writer = stream.writeStream.queryName(name).foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=options.checkpoint)

@@ -62,11 +62,11 @@ def test_run_erasure(spark, larger_sample):
 def test_a_placeholder_finds_nobody(frame):
     holders = {"a@mail.test": [1, 2, None], "A@mail.test": [2, 3], "b@mail.test": [4, 5, 6]}
     pairs = [(subject, sha256(email)) for email, subjects in holders.items() for subject in subjects]
-    protected = frame(f"record_id long, id long, {PSEUDONYM} string", [(n, *pair) for n, pair in enumerate(pairs)])
+    protected = frame(f"id long, {PSEUDONYM} string", pairs)
     asked = [(n, None, email, "erase") for n, email in enumerate([*holders, " "])] + [(9, 4, "b@mail.test", "erase")]
     assert set(erasure_targets(frame("privacy_requests", asked), protected, max_holders=2).collect()) == {
-        *[(0, 1, None, True), (0, 2, None, True), (0, None, 2, True)],
-        *[(1, None, None, False), (2, None, None, False), (3, None, None, False), (9, 4, None, False)],
+        *[(0, 1, True, True), (0, 2, True, True), (0, None, True, True)],
+        *[(1, None, False, False), (2, None, False, False), (3, None, False, False), (9, 4, True, False)],
     }
 
 
