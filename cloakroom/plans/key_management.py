@@ -52,7 +52,7 @@ def issue_keys(keys: Table, rows: DataFrame, issuer: str = "load", subject: str
     """Appends a fresh key for each distinct id of ``rows`` that has no entry, noting the ``issuer``.
 
     Existing entries are never touched, so a second run, or one after a stop, adds only what is missing.
-    Text ids are refused by a table of numeric ids, and the other way round.
+    Text ids and numeric ids cannot share a table.
     """
     subjects = distinct_subjects(rows, subject)
     if keys.recover().exists():

@@ -1,4 +1,4 @@
-"""Fernet in plain Python, written from the published standards, to judge Spark's tokens independently."""
+"""Fernet in plain Python, written from the published standards, to check Spark's tokens independently."""
 
 from __future__ import annotations
 
