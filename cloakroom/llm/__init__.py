@@ -2,4 +2,5 @@
 
 Operators take the names of the columns they read. Those that filter or rewrite documents pass every other
 column through untouched, whatever it is called. Those that report on documents return their own columns only.
+Texts of any length are processed whole, and a table without rows gives a result without rows.
 """

@@ -58,21 +58,11 @@ def find_near_duplicates(
     sketched = scratch.keep(_sketch(texts, hasher))
     sets = sketched.dropna(subset=["id", "digest"]).groupBy("digest")
     sets = scratch.keep(sets.agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("bands", "sketch"))))
+    with Scratch(docs.sparkSession, "candidates") as work:
+        links = _confirmed_links(sets, texts, hasher, Fraction(similarity).limit_denominator(), block_rows, work)
+        edges = links.select(F.greatest("id", "leader").alias("high"), F.least("id", "leader").alias("low"))
+        roots = connected_components(edges, scratch).toDF("id", "root")
 
-    limit, threshold = hasher.distance_limit(similarity), Fraction(str(similarity))
-    members = _bucket_members(sets.select("id", F.explode("bands").alias("group")), scratch)
-    members, largest = scratch.keep_measured(members, F.zeroifnull(F.max("size")))
-    if largest > (crowd := _CROWD_BLOCKS * block_rows):
-        members = _break_up_crowds(members, texts, hasher, threshold, crowd, scratch)
-    bucketed = members.drop("size").join(sets.select("id", F.col("sketch").alias("payload")), "id")
-    likely = GroupLinker(partial(_sketch_matches, limit), block_rows).link(scratch.keep(bucketed), scratch)
-
-    suspects = texts.join(scratch.keep_for_lookup(_neighbourhoods(likely), 32), "id")
-    linker = GroupLinker(partial(_set_matches, hasher, limit, threshold), block_rows)
-    links = linker.link(scratch.keep(suspects), scratch)
-
-    edges = links.select(F.greatest("id", "leader").alias("high"), F.least("id", "leader").alias("low"))
-    roots = connected_components(edges, scratch).toDF("id", "root")
     classes = sets.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
     return skew_join(sketched.select("id", "n_shingles", "digest"), classes, "digest", "left").select(
@@ -108,6 +98,21 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return texts.mapInArrow(sketch_batches, "id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
+def _confirmed_links(
+    sets: DataFrame, texts: DataFrame, hasher: MinHasher, similarity: Fraction, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    limit = hasher.distance_limit(float(similarity))
+    members = _bucket_members(sets.select("id", F.explode("bands").alias("group")), scratch)
+    members, largest = scratch.keep_measured(members, F.zeroifnull(F.max("size")))
+    if largest > (crowd := _CROWD_BLOCKS * block_rows):
+        members = _break_up_crowds(members, texts, hasher, similarity, crowd, scratch)
+    bucketed = members.drop("size").join(sets.select("id", F.col("sketch").alias("payload")), "id")
+    likely = GroupLinker(partial(_sketch_matches, limit), block_rows).link(scratch.keep(bucketed), scratch)
+
+    suspects = scratch.keep(texts.join(scratch.keep_for_lookup(_neighbourhoods(likely), 32), "id"))
+    return GroupLinker(partial(_set_matches, hasher, limit, similarity), block_rows).link(suspects, scratch)
+
+
 def _bucket_members(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``id`` and ``group`` in buckets of a ``size`` above 1. Buckets with equal members count once."""
     buckets = keyed.groupBy("group").agg(

@@ -53,7 +53,7 @@ class PieceModel:
 
     @classmethod
     def from_file(cls, path: str | os.PathLike) -> PieceModel:
-        """Reads a ``.model`` file, on the driver only."""
+        """Reads a ``.model`` file, which executors need not have."""
         return cls(Path(path).read_bytes())
 
     @cached_property

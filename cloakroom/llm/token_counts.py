@@ -46,7 +46,7 @@ class TokenCounter:
 
     @classmethod
     def from_file(cls, path: str | os.PathLike) -> TokenCounter:
-        """Reads a ``tokenizer.json``, on the driver only. A tokenizer whose tokens reach across words is refused."""
+        """Reads a ``tokenizer.json``, which executors need not have. One whose tokens span words is refused."""
         counter = cls(Path(path).read_text("utf-8"), FingerprintTable(1, np.int32))
         probe, trial = pa.array([_PROBE]), replace(counter)
         if json.loads(counter.definition)["pre_tokenizer"] is None or trial.counts(probe) != trial.lengths(probe):

@@ -121,8 +121,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learns from labelled sentences or longer texts; a label that is true or not 0 marks a text as toxic.
 
-    The fit runs on the driver, on a sample of whole texts drawn by their hash: at most ``max_examples`` texts and
-    ``max_bytes`` bytes, half of each for either class. Rows without letters or a label are ignored, and repeated
+    The fit runs in this process, on a sample of whole texts drawn by their hash: at most ``max_examples`` texts
+    and ``max_bytes`` bytes, half of each for either class. Rows without letters or a label are ignored, and repeated
     rows count once. Without examples of both classes there is nothing to learn, and every text scores 0.
     """
     rows = examples.select(F.make_valid_utf8(column(text)), column(label).cast("boolean")).toDF("text", "toxic")
@@ -146,7 +146,10 @@ def train_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``. Each row is judged by its own text alone, repeated rows alike."""
+    """The documents that score below ``threshold``, with all their columns; one that ties with it goes.
+
+    Each row is scored by its own text alone, so repeated rows share their fate. Null and empty texts stay.
+    """
     return docs.where(model.probability(docs.sparkSession, column(text)) < threshold)
 
 
