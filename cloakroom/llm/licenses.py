@@ -12,7 +12,7 @@ All that is broadcast or collected is bounded by the templates.
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -22,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.text import lower_ascii
 from cloakroom.llm.corpus import or_empty
 from cloakroom.llm.license_templates import LICENSE_NAMES, LICENSE_TEMPLATES
 from cloakroom.schema import column
 from cloakroom.sources.scratch import Scratch
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CONTAINMENT = 0.9
 
+# Words are compared with A to Z lowered, and end at any ASCII character that is no letter or digit.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -58,7 +60,7 @@ def scan_licenses(
     vocabulary = sorted(set().union(*sets))
 
     words = F.col("words")
-    scanned = docs.select(column(id), F.regexp_extract_all(lower_ascii(or_empty(text)), F.lit(WORD), 0))
+    scanned = docs.select(column(id), F.array_remove(F.split(F.translate(or_empty(text), *_FOLDING), " "), ""))
     scanned = scanned.toDF("id", "words").select(
         F.monotonically_increasing_id().alias("row"),
         "id",
@@ -83,7 +85,7 @@ def scan_licenses(
 
 def words_of(wording: str) -> list[str]:
     """The words of a template or name, by the rule that the scan applies to texts."""
-    return re.findall(WORD, wording.encode().lower().decode())
+    return [word for word in wording.translate(str.maketrans(*_FOLDING)).split(" ") if word]
 
 
 def _mentions(words: Column, names: Mapping[str, str]) -> Column:

@@ -36,6 +36,7 @@ def test_notices_names_and_odd_rows(documents):
         (None, 0, [], []),
         ("", 0, [], []),
         ("MIT-License, the mit\nLICENSE; apache_license", 7, [0, 3, 5], ["apache", "mit"]),
+        ("🙂mit license\0mit\x7flicense\xa0 a\\b", 6, [], []),
         ("permit license, MİT license, mit licenses, license mit", 8, [], []),
         ("filler " * 300_000 + "General Public License", 300_003, [300_000], ["gpl"]),
         ("filler " * 27 + wrapped, 48, [], ["bsd"]),
