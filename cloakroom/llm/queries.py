@@ -118,9 +118,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model learned from the labelled documents. A fifth of the ids is held out, to measure it on."""
-    labels = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic").dropna()
-    labels = Scratch(spark, "labels").keep_for_lookup(labels, 24)
-    return toxicity.train_toxicity(read_table(spark, data_dir, "documents").join(labels, "doc_id"))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.train_toxicity(toxicity.labelled_examples(docs, labels.where(~_held_out())))
 
 
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from cloakroom.schema import column
 from cloakroom.sources.scratch import Scratch
 
 THRESHOLD = 0.5
+MAX_EXAMPLES = 6000
 KERNEL = SubsequenceKernel(length=3, max_gaps=2, decay=0.5, degree=2)
 
 _WORST_WORDS = 3
@@ -109,12 +110,27 @@ class ToxicityModel:
         return FingerprintTable(_CACHE_SLOTS, np.float32)
 
 
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "toxic", max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Stores documents with their labels for `train_toxicity`: at most ``max_examples`` of either class.
+
+    The labels are drawn first, by a hash of the id. That bounds them, so the corpus is scanned and not shuffled.
+    """
+    known = labels.select(column(id), column(label).cast("boolean")).toDF(id, label).dropna()
+    toxic, clean = (
+        known.where(column(label) == value).orderBy(F.xxhash64(column(id))).limit(max_examples)
+        for value in (True, False)
+    )
+    return Scratch(docs.sparkSession, "examples").keep(docs.drop(label).join(F.broadcast(toxic.union(clean)), id))
+
+
 def train_toxicity(
     examples: DataFrame,
     text: str = "text",
     label: str = "toxic",
     *,
-    max_examples: int = 6000,
+    max_examples: int = MAX_EXAMPLES,
     max_bytes: int = 16 * 2**20,
     landmarks: int = 384,
     kernel: SubsequenceKernel = KERNEL,
