@@ -1,7 +1,8 @@
 """Removal of the lines that a site repeats on many of its pages, such as menus and footers. No Python runs in tasks.
 
 Lines travel as hashes, and every count is combined within tasks first, so a large site or a line that is
-everywhere is no hot key. Texts are only looked up against the pages that lose something.
+everywhere is no hot key. Each page then looks up the list of its site, which cannot be longer than the site's
+mean number of lines divided by the share.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.skew import multiplied, skew_join
+from cloakroom.operators.skew import skew_join
 from cloakroom.schema import column, unused_name
 from cloakroom.sources.scratch import Scratch
 
@@ -58,33 +59,50 @@ def drop_boilerplate(
     page can end up empty. Null and empty texts stay as they are and count as a page. Rows without a site form
     one site. ``count_as`` names a column to set to the number of lines dropped.
     """
-    scratch = Scratch(docs.sparkSession, "boilerplate")
-    lines = F.split(column(text), "\n")
-    site_key = F.xxhash64(column(site))
-    page_key = F.struct(site_key.alias("site"), F.xxhash64(column(text)).alias("a"), F.hash(column(text)).alias("b"))
-    line_keys = F.transform(lines, lambda line: F.when(_trimmed(line) != "", F.xxhash64(_trimmed(line))))
-    pages = scratch.keep(docs.select(page_key.alias("page"), line_keys.alias("lines")).dropDuplicates(["page"]))
-
-    totals = pages.groupBy("page.site").agg(F.count("*").alias("total"))
-    occurrences = pages.select("page.site", F.explode(F.array_distinct("lines")).alias("line")).dropna()
-    counts = occurrences.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    frequent = skew_join(counts, totals, "site").where(F.col("count") / F.col("total") > max_share)
-    frequent = scratch.keep_for_lookup(frequent.select("site", "line"), 32)
-
-    numbered = multiplied(pages.select("page", "page.site", F.posexplode("lines").alias("number", "line")))
-    hits = skew_join(numbered.dropna(subset="line"), frequent, ["site", "line"], "left_semi")
-    losses = hits.groupBy("page").agg(F.collect_list("number").alias("lost"))
-    losses = scratch.keep_for_lookup(losses, 96 + 4 * F.size("lost"))
-
-    page, lost, split = (unused_name(name, docs) for name in ("_page", "_lost", "_split"))
-    marked = skew_join(docs.withColumn(page, page_key), losses.toDF(page, lost), page, "left")
-    marked = marked.withColumn(split, F.when(F.col(lost).isNotNull(), lines))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(split) - 1), lost)
-    rest = F.array_join(F.transform(staying, lambda number: F.col(split)[number]), "\n")
-    changes = {text: F.coalesce(rest, column(text))}
+    key, listed, lines, rest = (unused_name(name, docs) for name in ("_site", "_listed", "_lines", "_rest"))
+    keyed = docs.withColumn(key, F.xxhash64(column(site)))
+    lists = _frequent_lines(keyed.select(key, column(text)).toDF("site", "text"), max_share, min_pages)
+
+    pages = skew_join(keyed, lists.toDF(key, listed), key, "left")
+    pages = pages.withColumn(lines, F.when(F.col(listed).isNotNull(), F.split(column(text), "\n")))
+    pages = pages.withColumn(rest, F.filter(lines, lambda line: ~_is_among(_line_key(line), F.col(listed))))
+    changes = {text: F.coalesce(F.array_join(rest, "\n"), column(text))}
     if count_as:
-        changes[count_as] = F.zeroifnull(F.array_size(lost)).cast("bigint")
-    return marked.withColumns(changes).drop(page, lost, split)
+        changes[count_as] = F.zeroifnull(F.array_size(lines) - F.array_size(rest)).cast("bigint")
+    return pages.withColumns(changes).drop(key, listed, lines, rest)
+
+
+def _frequent_lines(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """Each ``site`` that has boilerplate, with the sorted keys of those lines."""
+    keys = F.transform(F.filter(F.split("text", "\n"), lambda line: _trimmed(line) != ""), _line_key)
+    hashed = pages.select("site", F.xxhash64("text"), F.hash("text"), F.array_distinct(keys))
+    distinct = hashed.toDF("site", "page", "check", "lines").dropDuplicates(["site", "page", "check"])
+    with Scratch(pages.sparkSession, "line-keys") as work:
+        distinct = work.keep(distinct.select("site", "lines"))
+        totals = distinct.groupBy("site").agg(F.count("*").alias("total"))
+        counts = distinct.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count()
+        shares = skew_join(counts.where(F.col("count") >= min_pages), totals, "site")
+        frequent = shares.where(F.col("count") / F.col("total") > max_share)
+        lists = frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        return Scratch(pages.sparkSession, "boilerplate").keep_for_lookup(lists, 48 + 8 * F.size("lines"))
+
+
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Binary search in a sorted array, so that giant pages with long lists do not cost their product."""
+    steps = F.sequence(F.ceil(F.log2(F.array_size(ordered))).cast("int"), F.lit(0), F.lit(-1))
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, step: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), step)
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(place)
+
+        return F.get(ordered, F.aggregate(steps, F.lit(0), advance)) == wanted
+
+    return F.exists(F.array(value), search)
+
+
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(_trimmed(line))
 
 
 def _trimmed(line: Column) -> Column:

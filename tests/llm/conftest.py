@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cloakroom.llm.corpus import TABLE_SCHEMAS
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "id key kept group payload digest size row rest page _page _lost _route quota copy ids score a.`b".split()
+CLASHING = "id key kept group payload digest size row rest page _site _lines _route quota copy ids score a.`b".split()
 
 
 @pytest.fixture(scope="session")

@@ -46,6 +46,13 @@ def test_ties_stay_and_copies_count_once(documents):
     assert bag(cleaned, "text", "score") == expected
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 8, 9, 100_000])
+def test_lists_of_any_length_are_searched_whole(documents, count):
+    shared = "\n".join(map(str, range(count)))
+    cleaned = drop_boilerplate(documents((number, f"{shared}\npage {number}") for number in range(3)), max_share=0.5)
+    assert passed_through(cleaned) == Counter((number, f"page {number}") for number in range(3))
+
+
 @pytest.mark.parametrize(
     "function, cases",
     [
