@@ -136,7 +136,8 @@ class PieceModel:
 
     def _outer_seams(self, chunk: Chunk) -> tuple[int, int] | None:
         def is_seam(place: int) -> bool:
-            return all(end == place for _, end in self._covering(chunk.context, place))
+            starts = reversed(range(max(0, place - self._longest), place))
+            return not any(end > place for start in starts for end in self._ends(chunk.context, start))
 
         places = range(chunk.first, chunk.last)
         first = next(filter(is_seam, places), None)
