@@ -61,6 +61,16 @@ class DigestIndex:
         """Appends the `unknown` entries. A load that is repeated, or run again after a stop, adds nothing twice."""
         self.unknown(digests.dropna(subset="id")).write.insertInto(self._table)
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """A copy of the index in another folder, to go on with. This one is left as it is.
+
+        Each load adds a file to every bucket, and the copy has one again. Give it more ``buckets`` once the index
+        has outgrown its own. A copy that stopped is completed by running it again.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy.add(self.entries().withColumnRenamed("keep_id", "id"))
+        return copy
+
     def resolve(self, digests: DataFrame) -> DataFrame:
         """For each row: ``id``, ``digest``, the index's ``keep_id``, ``group_size`` among these rows, and ``kept``.
 

@@ -40,3 +40,14 @@ def test_a_load_that_stopped_halfway_is_completed(spark, documents, tmp_path):
     index.add(digests)
     expected = Counter((number, 50 + number % 50, 2) for number in range(100))
     assert bag(index.resolve(digests), "id", "keep_id", "group_size") == expected
+
+
+def test_a_compacted_index_has_the_same_entries_in_one_file_for_each_bucket(spark, documents, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for first in (0, 50):
+        index.add(text_digests(documents((number, str(number)) for number in range(first, first + 100))))
+    for _ in range(2):
+        compacted = index.compact_into(str(tmp_path / "new"), buckets=3)
+    assert bag(compacted.entries()) == bag(index.entries()) and compacted.entries().count() == 150
+    assert len([path for path in tmp_path.glob("new/*/part-*.parquet") if pq.read_metadata(path).num_rows]) == 3
+    assert passed_through(compacted.deduplicate(documents([(200, "7"), (201, "new")]))) == Counter([(201, "new")])
