@@ -6,15 +6,20 @@ further ones included. A table without rows passes through every stage as a tabl
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.errors import CloakroomError
 from cloakroom.llm.boilerplate import drop_boilerplate
 from cloakroom.llm.corpus import read_table
 from cloakroom.llm.near_dedup import drop_near_duplicates
 from cloakroom.llm.queries import MIXTURE, encode_and_verify, toxicity_model
 from cloakroom.llm.toxicity import drop_toxic
 from cloakroom.schema import unused_name
+from cloakroom.sources.filesystem import FileSystem, escape_glob
 from cloakroom.sources.scratch import Scratch
 
 
@@ -61,3 +66,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but the results stay in ``folder``, and a run that stopped goes on after its last finished stage.
+
+    ``stages.json`` in the folder has the ``path`` and the ``rows`` of each finished stage. Every attempt writes to
+    a path of its own, so what a stopped one left is never read. A folder that holds another corpus is refused.
+    """
+    files, manifest = FileSystem(spark, folder), f"{folder}/stages.json"
+    corpus = FileSystem(spark, sf_dir).absolute(sf_dir)
+    progress = files.read_json(manifest) or {"corpus": corpus, "stages": {}}
+    if progress["corpus"] != corpus:
+        raise CloakroomError(f"{folder} holds the results for {progress['corpus']}")
+
+    docs, finished = read_table(spark, sf_dir, "documents"), progress["stages"]
+    for name, stage in STAGES:
+        path = finished[name]["path"] if name in finished else f"{name}-{uuid.uuid4().hex}"
+        if name not in finished:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{path}")
+        docs = spark.read.parquet(escape_glob(f"{folder}/{path}"))
+        finished[name] = {"path": path, "rows": docs.count()}
+        files.write_json(manifest, progress)
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("results", help="the folder for the stages' results; name it again to go on after a stop")
+    arguments = parser.parse_args()
+    with SparkSession.builder.appName("corpus-pipeline").getOrCreate() as spark:
+        run_into(spark, arguments.corpus, arguments.results)
+
+
+if __name__ == "__main__":
+    main()
