@@ -1,8 +1,11 @@
+import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cloakroom.errors import CloakroomError
 from cloakroom.llm.corpus import TABLE_SCHEMAS, read_table
 from cloakroom.sources.scratch import Scratch
 from tests.llm.conftest import CLASHING
@@ -42,3 +45,26 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, frame, larger_
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "piece_ids", "n_pieces", "round_trip"] and result.count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample, empty_corpus, tmp_path, monkeypatch):
+    def keep_english(spark, docs, data_dir):
+        calls.append("english")
+        return docs.where("lang = 'en'")
+
+    def fail_once(spark, docs, data_dir):
+        calls.append("fragile")
+        return docs.withColumn("text", F.raise_error("stopped").cast("string")) if len(calls) == 2 else docs
+
+    calls, folder = [], tmp_path / "results [1]"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("english", keep_english), ("fragile", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, sample.dir, str(folder))
+    english = sum(row["lang"] == "en" for row in table_rows(sample.dir, "documents"))
+    for _ in range(2):
+        assert corpus_pipeline.run_into(spark, sample.dir, str(folder)).count() == english > 0
+    assert calls == ["english", "fragile", "fragile"]
+    finished = json.loads((folder / "stages.json").read_text())["stages"]
+    assert {name: stage["rows"] for name, stage in finished.items()} == {"english": english, "fragile": english}
+    with pytest.raises(CloakroomError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, empty_corpus, str(folder))
