@@ -1,14 +1,16 @@
 """Classes of matching rows within groups of any size, without listing pairs or putting a large group in one task.
 
 A group that fits a block is settled there. A larger one is cut into blocks, and each block also gets the same few
-pivot rows. The largest class among the pivots is the group's *core*, and every block finds its own rows of it. For
-a group of near copies that is nearly all, at a linear cost. Only the remaining *strays* go on to meet every block.
+pivot rows: the group's most central row, its *hub*, and some random ones. The largest class among the pivots is the
+group's *core*, and every block finds its own rows of it. For a group of near copies that is nearly all, at a linear
+cost. Only the remaining *strays* go on to meet every block. A group with a crowd of strays is regrouped instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +24,10 @@ from cloakroom.sources.scratch import Scratch
 
 # Tells for one row of a block which of some other rows it matches. Rows are given by their places.
 type Matches = Callable[[int, np.ndarray], np.ndarray]
+type Prepare = Callable[[Sequence[bytes]], Matches]
+
+# From this many blocks on, comparing a group's blocks with each other costs more than breaking the group up.
+CROWD_BLOCKS = 8
 
 _PIVOTS = 32
 _CORE = -1
@@ -29,11 +35,18 @@ _CORE = -1
 
 @dataclass(frozen=True)
 class GroupLinker:
-    """``prepare`` turns the payloads of a block into its `Matches`. Blocks keep to about the rows and bytes given."""
+    """``prepare`` turns the payloads of a block into its `Matches`. Blocks keep to about the rows and bytes given.
+
+    The row with the greatest value in the column ``centrality`` is the hub of a group, and the leader of a class.
+    ``regroup`` gets ``group``, ``id`` and ``in_core`` of the rows of crowded groups. It gives new rows of ``group`` and
+    ``id``, in which each stray is still with its matches.
+    """
 
-    prepare: Callable[[Sequence[bytes]], Matches]
+    prepare: Prepare
     block_rows: int
     block_bytes: int = 4 * 2**20
+    centrality: str = "id"
+    regroup: Callable[[DataFrame], DataFrame] | None = None
 
     def link(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """From stored rows of ``group``, ``id`` and binary ``payload``, rows of ``id`` and ``leader``.
@@ -42,29 +55,43 @@ class GroupLinker:
         a chain of matches connects them.
         """
         ship_library(members.sparkSession)
-        sizes = members.groupBy("group").agg(self._blocks_needed().alias("blocks"), F.count("*").alias("size"))
+        hub = F.max_by("id", self.centrality).alias("hub")
+        sizes = members.groupBy("group").agg(self._blocks_needed().alias("blocks"), F.count("*").alias("size"), hub)
         large, large_count = scratch.keep_measured(sizes.where(F.col("blocks") > 1), F.count("*"))
         if large_count:
-            members = skew_join(members, large, "group", "left").fillna(1, ["blocks", "size"])
+            sized = skew_join(members, large, "group", "left").fillna(1, ["blocks", "size"])
         else:
-            members = members.withColumns({"blocks": F.lit(1), "size": F.lit(1)})
+            sized = members.withColumns({"blocks": F.lit(1), "size": F.lit(1), "hub": F.col("id")})
 
         is_split = F.col("blocks") > 1
         pivots = F.least(F.lit(_PIVOTS), F.col("size") / F.col("blocks"))
-        is_pivot = is_split & (F.pmod(F.xxhash64("group", "id"), "size") < pivots)
+        is_pivot = is_split & ((F.col("id") == F.col("hub")) | (F.pmod(F.xxhash64("group", "id"), "size") < pivots))
         blocks = F.when(is_pivot, _every("blocks")).otherwise(F.array(_own("blocks")))
-        dealt = members.select("*", F.explode(blocks).alias("block"), is_pivot.alias("pivot"))
-        dealt = dealt.withColumn("at_home", F.col("block") == _own("blocks"))
-        settled = _gathered(dealt, ["group", "block"], ["group", "blocks", "pivot", "at_home", "payload"]).mapInArrow(
-            self._settle_blocks, "id long, group long, blocks int, leader long, in_core boolean, payload binary"
+        dealt = sized.select("*", F.explode(blocks).alias("block"), is_pivot.alias("pivot"))
+        dealt = dealt.withColumns({"at_home": F.col("block") == _own("blocks"), "rank": F.bitwise_not(self.centrality)})
+        fields = ["rank", "id", "group", "blocks", "pivot", "at_home", "payload"]
+        settled = _gathered(dealt, ["group", "block"], fields).mapInArrow(
+            partial(_settle_blocks, self.prepare),
+            "id long, group long, blocks int, leader long, in_core boolean, payload binary",
         )
         settled, stray_count = scratch.keep_measured(settled, F.count_if(is_split & ~F.col("in_core")))
 
-        links = settled.select("id", "leader")
+        links, unsettled = settled.select("id", "leader"), settled.where(is_split)
+        if self.regroup and stray_count > (crowd := CROWD_BLOCKS * self.block_rows):
+            strays = unsettled.where(~F.col("in_core")).groupBy("group").count()
+            crowds = scratch.keep_for_lookup(strays.where(F.col("count") > crowd).select("group"), 16)
+            if not crowds.isEmpty():
+                crowded = skew_join(unsettled.select("group", "id", "in_core"), crowds, "group", "left_semi")
+                links = links.union(self._link_regrouped(members, self.regroup(crowded), scratch))
+                unsettled = skew_join(unsettled, crowds, "group", "left_anti")
         if stray_count:
-            links = links.union(self._link_strays(settled.where(is_split), scratch))
+            links = links.union(self._link_strays(unsettled, scratch))
         return links.where(F.col("id") != F.col("leader"))
 
+    def _link_regrouped(self, members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+        regrouped = members.drop("group").join(groups, "id").dropDuplicates(["group", "id"])
+        return replace(self, regroup=None).link(scratch.keep(regrouped), scratch)
+
     def _link_strays(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         tours = rows.where(~F.col("in_core")).groupBy("group").agg(self._blocks_needed().alias("tours"))
         rows = skew_join(rows, scratch.keep_for_lookup(tours, 32), "group")
@@ -75,42 +102,44 @@ class GroupLinker:
         as_host = F.transform(_every("tours"), lambda tour: seat(tour, _own("blocks"), False))
         as_visitor = F.transform(_every("blocks"), lambda block: seat(_own("tours"), block, True))
         dealt = rows.select("*", F.inline(F.when(F.col("in_core"), as_host).otherwise(F.concat(as_host, as_visitor))))
-        tiles = _gathered(dealt, ["group", "tour", "block"], ["visiting", "in_core", "leader", "payload"])
-        return scratch.keep(tiles.mapInArrow(self._settle_visits, "id long, leader long"))
+        tiles = _gathered(dealt, ["group", "tour", "block"], ["id", "visiting", "in_core", "leader", "payload"])
+        return scratch.keep(tiles.mapInArrow(partial(_settle_visits, self.prepare), "id long, leader long"))
 
     def _blocks_needed(self) -> Column:
         load = F.greatest(F.length("payload") / self.block_bytes, F.lit(1 / self.block_rows))
         return F.ceil(F.sum(F.least(load, F.lit(0.25)))).cast("int")
 
-    def _settle_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, blocks in map(_columns, batches):
-            leaders, in_core = rows["id"].copy(), np.zeros(len(rows["id"]), bool)
-            for block in blocks:
-                ids, matches = rows["id"][block], self.prepare(rows["payload"][block])
-                labels, pivots = np.arange(len(ids)), np.flatnonzero(rows["pivot"][block])
-                _merge_among(matches, labels, pivots)
-                anchor = np.bincount(labels[pivots]).argmax() if len(pivots) else _CORE
-                labels[labels == anchor] = _CORE
-                _merge_among(matches, labels, np.arange(len(ids)))
-                in_core[block] = labels == _CORE
-                leaders[block] = ids[np.where(labels == _CORE, anchor, labels)]
-            payloads = pa.array(rows["payload"], pa.binary(), mask=rows["blocks"] == 1)
-            result = {name: rows[name] for name in ("id", "group", "blocks")}
-            result |= {"leader": leaders, "in_core": in_core, "payload": payloads}
-            yield pa.record_batch(result).filter(rows["at_home"])
-
-    def _settle_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, tiles in map(_columns, batches):
-            leaders = rows["id"].copy()
-            for tile in tiles:
-                ids, in_core, visiting = rows["id"][tile], rows["in_core"][tile], rows["visiting"][tile]
-                labels, hosts = np.where(in_core, _CORE, np.arange(len(ids))), np.flatnonzero(~visiting)
-                matches = self.prepare(rows["payload"][tile])
-                for visitor in np.flatnonzero(visiting):
-                    _merge(matches, labels, visitor, hosts)
-                leaders[tile] = np.where(labels == _CORE, rows["leader"][tile][in_core.argmax()], ids[labels])
-            is_news = ~rows["in_core"] & (leaders != rows["id"])
-            yield pa.record_batch({"id": rows["id"], "leader": leaders}).filter(is_news)
+
+def _settle_blocks(prepare: Prepare, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, blocks in map(_columns, batches):
+        leaders, in_core = rows["id"].copy(), np.zeros(len(rows["id"]), bool)
+        for block in blocks:
+            ids, matches = rows["id"][block], prepare(rows["payload"][block])
+            labels, pivots = np.arange(len(ids)), np.flatnonzero(rows["pivot"][block])
+            _merge_among(matches, labels, pivots)
+            anchor = np.bincount(labels[pivots]).argmax() if len(pivots) else _CORE
+            labels[labels == anchor] = _CORE
+            _merge_among(matches, labels, np.arange(len(ids)))
+            in_core[block] = labels == _CORE
+            leaders[block] = ids[np.where(labels == _CORE, anchor, labels)]
+        payloads = pa.array(rows["payload"], pa.binary(), mask=rows["blocks"] == 1)
+        result = {name: rows[name] for name in ("id", "group", "blocks")}
+        result |= {"leader": leaders, "in_core": in_core, "payload": payloads}
+        yield pa.record_batch(result).filter(rows["at_home"])
+
+
+def _settle_visits(prepare: Prepare, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, tiles in map(_columns, batches):
+        leaders = rows["id"].copy()
+        for tile in tiles:
+            ids, in_core, visiting = rows["id"][tile], rows["in_core"][tile], rows["visiting"][tile]
+            labels, hosts = np.where(in_core, _CORE, np.arange(len(ids))), np.flatnonzero(~visiting)
+            matches = prepare(rows["payload"][tile])
+            for visitor in np.flatnonzero(visiting):
+                _merge(matches, labels, visitor, hosts)
+            leaders[tile] = np.where(labels == _CORE, rows["leader"][tile][in_core.argmax()], ids[labels])
+        is_news = ~rows["in_core"] & (leaders != rows["id"])
+        yield pa.record_batch({"id": rows["id"], "leader": leaders}).filter(is_news)
 
 
 def _merge(matches: Matches, labels: np.ndarray, row: int, others: np.ndarray) -> None:
@@ -137,9 +166,9 @@ def _every(count: str) -> Column:
 
 
 def _gathered(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row for each block, with its members by id. The tasks are counted out, since few bytes can be much work."""
+    """One row for each block, with its sorted members. The tasks are counted out, since few bytes can be much work."""
     blocks = rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
-    return blocks.agg(F.sort_array(F.collect_list(F.struct("id", *fields))).alias("members")).select("members")
+    return blocks.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("members")).select("members")
 
 
 def _columns(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], list[slice]]:

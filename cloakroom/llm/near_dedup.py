@@ -7,14 +7,16 @@
 4. The confirmed links are closed into connected components.
 
 Steps 2 and 3 run in blocks of bounded size and emit a link per document, never all pairs (see `linking`). A bucket
-that a widespread passage has crowded with unrelated documents is first broken up by an exact prefix filter.
+that a widespread passage has crowded with unrelated documents is first broken up by an exact prefix filter, and so
+is a family with many copies that fall just short of the threshold (see `crowds`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.llm.corpus import keep_once
-from cloakroom.llm.linking import GroupLinker, Matches
+from cloakroom.llm.crowds import PrefixFilter, bucket_members
+from cloakroom.llm.linking import CROWD_BLOCKS, GroupLinker, Matches
 from cloakroom.llm.minhash import MinHasher, sketch_distances
 from cloakroom.llm.tasks import bounded_slices, ship_library, to_objects
 from cloakroom.operators.linkage import connected_components
-from cloakroom.operators.skew import multiplied, skew_join
+from cloakroom.operators.skew import skew_join
 from cloakroom.schema import column
 from cloakroom.sources.scratch import Scratch
 
 HASHER = MinHasher()
 SIMILARITY = 0.8
 
-# From this many blocks on, comparing a bucket's blocks with each other costs more than counting its shingles.
-_CROWD_BLOCKS = 8
-
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -101,70 +101,44 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
 def _confirmed_links(
     sets: DataFrame, texts: DataFrame, hasher: MinHasher, similarity: Fraction, block_rows: int, scratch: Scratch
 ) -> DataFrame:
-    limit = hasher.distance_limit(float(similarity))
-    members = _bucket_members(sets.select("id", F.explode("bands").alias("group")), scratch)
+    limit, prefixes = hasher.distance_limit(float(similarity)), PrefixFilter(texts, hasher, similarity, scratch)
+    members = bucket_members(sets.select("id", F.explode("bands").alias("group")), scratch)
     members, largest = scratch.keep_measured(members, F.zeroifnull(F.max("size")))
-    if largest > (crowd := _CROWD_BLOCKS * block_rows):
-        members = _break_up_crowds(members, texts, hasher, similarity, crowd, scratch)
-    bucketed = members.drop("size").join(sets.select("id", F.col("sketch").alias("payload")), "id")
-    likely = GroupLinker(partial(_sketch_matches, limit), block_rows).link(scratch.keep(bucketed), scratch)
-
-    suspects = scratch.keep(texts.join(scratch.keep_for_lookup(_neighbourhoods(likely), 32), "id"))
-    return GroupLinker(partial(_set_matches, hasher, limit, similarity), block_rows).link(suspects, scratch)
-
-
-def _bucket_members(keyed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of ``id`` and ``group`` in buckets of a ``size`` above 1. Buckets with equal members count once."""
-    buckets = keyed.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members")
-    )
-    shared = buckets.where(F.col("size") > 1).groupBy("size", "first", "members").agg(F.min("group").alias("group"))
-    return skew_join(multiplied(keyed), scratch.keep_for_lookup(shared.select("group", "size"), 24), "group")
-
-
-def _break_up_crowds(
-    members: DataFrame, texts: DataFrame, hasher: MinHasher, similarity: Fraction, crowd: int, scratch: Scratch
-) -> DataFrame:
-    """Moves the members of buckets larger than ``crowd`` into small ones, where that loses no pair.
-
-    Order shingles by how many of these documents have them. Two similar sets then share a shingle of their
-    prefixes, the rarest fifth for a similarity of 0.8. Each rare shingle of a prefix becomes a bucket, and a
-    document stays in its crowds only if its prefix reaches a widespread one.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in (part for batch in batches for part in bounded_slices(batch)):
-            yield pa.array([hasher.shingles(text).view(np.int64) for text in to_objects(part)], pa.list_(pa.int64()))
-
-    crowded = members.where(F.col("size") > crowd)
-    sets = texts.join(scratch.keep_for_lookup(crowded.select("id").distinct(), 16), "id", "left_semi")
-    sets = scratch.keep(sets.select("id", shingles("payload").alias("shingles")))
-    need = F.ceil(F.size("shingles").cast("bigint") * similarity.numerator / similarity.denominator)
-    postings = sets.select("id", need.alias("need"), F.explode("shingles").alias("shingle"))
-    shared = scratch.keep_for_lookup(postings.groupBy("shingle").count().where(F.col("count") > 1), 24)
-
-    # A document's own shingles come first and are no use as buckets. This is the room that they leave in its prefix.
-    room = (F.count("*") - F.col("need") + 1).cast("int").alias("room")
-    rare = F.sort_array(F.collect_list(F.when(F.col("count") <= crowd, F.struct("count", "shingle")))).alias("rare")
-    prefixes = skew_join(multiplied(postings), shared, "shingle").groupBy("id", "need").agg(room, rare)
-    prefixes = scratch.keep(prefixes.where(F.col("room") > 0).withColumn("rare", F.slice("rare.shingle", 1, "room")))
-
-    staying = crowded.join(prefixes.where(F.col("room") > F.size("rare")), "id", "left_semi")
-    moved = _bucket_members(prefixes.select("id", F.explode("rare").alias("group")), scratch)
-    return members.where(F.col("size") <= crowd).unionByName(staying).unionByName(moved)
-
-
-def _neighbourhoods(likely: DataFrame) -> DataFrame:
+    # The original of a family is in the fullest bucket of every band, and matches copies that do not match each other.
+    centralities = scratch.keep(members.groupBy("id").agg(F.sum("size").alias("centrality")))
+    buckets = members.select("id", "group")
+    if largest > (crowd := CROWD_BLOCKS * block_rows):
+        staying, moved = prefixes.break_up(members.where(F.col("size") > crowd), rare_count=crowd)
+        parts = (members.where(F.col("size") <= crowd), staying, moved)
+        buckets = reduce(DataFrame.union, (part.select("id", "group") for part in parts))
+    sketches = sets.select("id", F.col("sketch").alias("payload")).join(centralities, "id")
+    linker = GroupLinker(partial(_sketch_matches, limit), block_rows, centrality="centrality")
+    likely = linker.link(scratch.keep(buckets.join(sketches, "id")), scratch)
+
+    def regroup(crowded: DataFrame) -> DataFrame:
+        """Takes out of their families the documents that only a rare shingle can link, and groups them by those."""
+        staying, moved = prefixes.break_up(crowded, rare_count=block_rows)
+        strays = moved.join(crowded.where(~F.col("in_core")), "id", "left_semi")
+        leaders = strays.groupBy("group").agg(F.min("id").alias("leader"))
+        led = scratch.keep(skew_join(moved, leaders, "group").select("id", "leader").distinct())
+        return staying.unionByName(_neighbourhoods(led, centralities))
+
+    groups = scratch.keep_for_lookup(_neighbourhoods(likely, centralities).join(centralities, "id"), 40)
+    linker = replace(linker, prepare=partial(_set_matches, hasher, limit, similarity), regroup=regroup)
+    return linker.link(scratch.keep(texts.join(groups, "id")), scratch)
+
+
+def _neighbourhoods(likely: DataFrame, centralities: DataFrame) -> DataFrame:
     """``group`` and ``id`` such that any two documents with a common leader share a group.
 
-    A family of copies has another leader in many buckets. Each leader hands its followers to its own least
+    A family of copies has another leader in many buckets. Each leader hands its followers to its own most central
     leader, so that the family's texts travel to one group. Long chains stay in separate groups.
     """
-    homes = likely.groupBy("id").agg(F.min("leader").alias("home")).withColumnRenamed("id", "leader")
+    ranked = skew_join(likely, centralities.toDF("leader", "centrality"), "leader")
+    homes = ranked.groupBy("id").agg(F.max(F.struct("centrality", "leader"))["leader"]).toDF("leader", "home")
     homed = skew_join(likely, homes, "leader", "left")
     members = F.explode(F.array("id", "leader"))
-    return homed.select(F.least("home", "leader").alias("group"), members.alias("id")).distinct()
+    return homed.select(F.coalesce("home", "leader").alias("group"), members.alias("id")).distinct()
 
 
 def _sketch_matches(limit: int, payloads: Sequence[bytes]) -> Matches:

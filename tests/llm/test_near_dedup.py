@@ -1,11 +1,14 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from cloakroom.llm.linking import GroupLinker
+from cloakroom.llm import near_dedup
+from cloakroom.llm.crowds import PrefixFilter
+from cloakroom.llm.linking import CROWD_BLOCKS, GroupLinker
 from cloakroom.llm.minhash import MinHasher, sketch_distances
 from cloakroom.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from cloakroom.sources.scratch import Scratch
@@ -61,6 +64,38 @@ def test_a_passage_that_all_documents_share_makes_no_large_group(documents, monk
     assert max(largest_groups) <= 64
 
 
+def test_copies_that_resemble_only_their_original_do_not_meet_each_other(documents, monkeypatch):
+    def count_and_link(linker, rows, scratch):
+        if linker.prepare.func is near_dedup._set_matches:
+            strays.extend(bag(rows.where("NOT in_core"), "group").values())
+        return link_strays(linker, rows, scratch)
+
+    chance, link_strays, strays = random.Random(7), GroupLinker._link_strays, []
+    monkeypatch.setattr(GroupLinker, "_link_strays", count_and_link)
+    original = random_words(chance, 120)
+    close, distant = ([edited(chance, original, edits) for _ in range(300)] for edits in (2, 4))
+    copies_of_copies = [edited(chance, words, 1) for words in distant[:30]]
+    texts = [" ".join(words) for words in [*close, original, *distant, *copies_of_copies]]
+    assert bag(find_near_duplicates(documents(enumerate(texts)), block_rows=8)) == brute_force(texts)
+    assert all(count <= CROWD_BLOCKS * 8 for count in strays)
+
+
+def test_breaking_up_a_crowd_separates_no_similar_pair(spark, frame):
+    chance = random.Random(8)
+    original = random_words(chance, 90)
+    family = [edited(chance, original[: chance.randint(80, 90)], chance.randint(0, 3)) for _ in range(150)]
+    texts = [" ".join(words) for words in family + [edited(chance, words, 1) for words in family]]
+    rows = frame("group long, id long, payload binary", [(0, n, text.encode()) for n, text in enumerate(texts)])
+    staying, moved = PrefixFilter(rows, MinHasher(), Fraction(4, 5), Scratch(spark, "test")).break_up(rows, 8)
+    groups = defaultdict(set)
+    for group, id in bag(staying) + bag(moved, "group", "id"):
+        groups[id].add(group)
+    pairs = combinations(enumerate(map(shingle_set, texts)), 2)
+    similar = [(a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)]
+    assert similar and all(groups[a] & groups[b] for a, b in similar)
+    assert staying.count() < len(texts)
+
+
 def test_odd_texts_and_the_threshold_itself(documents):
     words, long = random_words(random.Random(1), 40), random_words(random.Random(2), 200_000)
     texts = [None, None, "", " \n\t", "One", "one\r\n", "ÉTÉ", "été", "a b", "b a", "a\xa0b", "x " * 50, "x " * 9]
