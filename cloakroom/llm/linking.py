@@ -30,6 +30,8 @@ type Prepare = Callable[[Sequence[bytes]], Matches]
 CROWD_BLOCKS = 8
 
 _PIVOTS = 32
+# Below this, the pivots would add over a quarter to a block.
+_FEWEST_BLOCK_ROWS = 4 * _PIVOTS
 _CORE = -1
 
 
@@ -55,8 +57,13 @@ class GroupLinker:
         a chain of matches connects them.
         """
         ship_library(members.sparkSession)
-        hub = F.max_by("id", self.centrality).alias("hub")
-        sizes = members.groupBy("group").agg(self._blocks_needed().alias("blocks"), F.count("*").alias("size"), hub)
+        # A block larger than a task's even share would run on while other tasks are idle.
+        even_share = max(_FEWEST_BLOCK_ROWS, members.count() // shuffle_partitions(members))
+        sizes = members.groupBy("group").agg(
+            self._blocks_needed(min(self.block_rows, even_share)).alias("blocks"),
+            F.count("*").alias("size"),
+            F.max_by("id", self.centrality).alias("hub"),
+        )
         large, large_count = scratch.keep_measured(sizes.where(F.col("blocks") > 1), F.count("*"))
         if large_count:
             sized = skew_join(members, large, "group", "left").fillna(1, ["blocks", "size"])
@@ -93,7 +100,7 @@ class GroupLinker:
         return replace(self, regroup=None).link(scratch.keep(regrouped), scratch)
 
     def _link_strays(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        tours = rows.where(~F.col("in_core")).groupBy("group").agg(self._blocks_needed().alias("tours"))
+        tours = rows.where(~F.col("in_core")).groupBy("group").agg(self._blocks_needed(self.block_rows).alias("tours"))
         rows = skew_join(rows, scratch.keep_for_lookup(tours, 32), "group")
 
         def seat(tour: Column, block: Column, visiting: bool) -> Column:
@@ -105,8 +112,8 @@ class GroupLinker:
         tiles = _gathered(dealt, ["group", "tour", "block"], ["id", "visiting", "in_core", "leader", "payload"])
         return scratch.keep(tiles.mapInArrow(partial(_settle_visits, self.prepare), "id long, leader long"))
 
-    def _blocks_needed(self) -> Column:
-        load = F.greatest(F.length("payload") / self.block_bytes, F.lit(1 / self.block_rows))
+    def _blocks_needed(self, rows: int) -> Column:
+        load = F.greatest(F.length("payload") / self.block_bytes, F.lit(1 / rows))
         return F.ceil(F.sum(F.least(load, F.lit(0.25)))).cast("int")
 
 
