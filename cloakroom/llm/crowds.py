@@ -40,6 +40,16 @@ class PrefixFilter:
     similarity: Fraction
     scratch: Scratch
 
+    def thin_out(self, members: DataFrame, crowd: int) -> DataFrame:
+        """``group`` and ``id`` of `bucket_members`, after a `break_up` of the buckets larger than ``crowd``.
+
+        Their documents are counted anyway, so the small buckets that hold no others are broken up with them.
+        """
+        outsiders = members.join(members.where(F.col("size") > crowd).select("id"), "id", "left_anti")
+        mixed = self.scratch.keep_for_lookup(outsiders.select("group").distinct(), 16)
+        staying, moved = self.break_up(skew_join(members, mixed, "group", "left_anti"), rare_count=crowd)
+        return staying.union(skew_join(members, mixed, "group", "left_semi").unionByName(moved).select("group", "id"))
+
     def break_up(self, crowded: DataFrame, rare_count: int) -> tuple[DataFrame, DataFrame]:
         """The rows of ``group`` and ``id`` that stay, and the `bucket_members` of the rare shingles.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -106,11 +106,8 @@ def _confirmed_links(
     members, largest = scratch.keep_measured(members, F.zeroifnull(F.max("size")))
     # The original of a family is in the fullest bucket of every band, and matches copies that do not match each other.
     centralities = scratch.keep(members.groupBy("id").agg(F.sum("size").alias("centrality")))
-    buckets = members.select("id", "group")
-    if largest > (crowd := CROWD_BLOCKS * block_rows):
-        staying, moved = prefixes.break_up(members.where(F.col("size") > crowd), rare_count=crowd)
-        parts = (members.where(F.col("size") <= crowd), staying, moved)
-        buckets = reduce(DataFrame.union, (part.select("id", "group") for part in parts))
+    crowd = CROWD_BLOCKS * block_rows
+    buckets = prefixes.thin_out(members, crowd) if largest > crowd else members.select("group", "id")
     sketches = sets.select("id", F.col("sketch").alias("payload")).join(centralities, "id")
     linker = GroupLinker(partial(_sketch_matches, limit), block_rows, centrality="centrality")
     likely = linker.link(scratch.keep(buckets.join(sketches, "id")), scratch)
