@@ -95,7 +95,7 @@ class PrefixFilter:
         @F.arrow_udf("array<bigint>")
         def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for part in (part for batch in batches for part in bounded_slices(batch)):
-                sets = [hasher.shingles(text).view(np.int64) for text in to_objects(part)]
+                sets = [hashes.view(np.int64) for hashes in hasher.shingle_sets(to_objects(part))]
                 yield pa.array(sets, pa.list_(pa.int64()))
 
         ship_library(ids.sparkSession)

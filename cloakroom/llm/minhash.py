@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import xxhash
 
-_SHINGLES_AT_ONCE = 256
+# As many words and permuted shingles as stay in a processor's cache.
+_WORDS_AT_ONCE = 2**13
+_PRODUCTS_AT_ONCE = 2**16
+
+# The increment of the SplitMix64 generator, and the shifts and multipliers of its finalizer.
+_INCREMENT = 0x9E3779B97F4A7C15
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 @dataclass(frozen=True)
@@ -30,26 +37,23 @@ class MinHasher:
         if self.bands * self.band_rows > self.samples or self.sketch_bits % 64:
             raise ValueError("the bands must fit into the samples, and sketch_bits must be a multiple of 64")
 
-    def shingles(self, text: bytes | None) -> np.ndarray:
-        """The sorted 64-bit hashes of a text's distinct shingles. A shorter text is one shingle, a blank one none.
+    def shingle_sets(self, texts: Sequence[bytes | None]) -> list[np.ndarray]:
+        """The sorted 64-bit hashes of each text's distinct shingles. A shorter text is one shingle, a blank one none.
 
         Words are what stands between ASCII white space, with A to Z lowered.
         """
-        words = (text or b"").lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
-            return hashes
-        shingles = np.sort(np.correlate(hashes, self._factors[: min(self.shingle_words, len(words))]))
-        return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
+        return [self._shingles(words) if len(words) else words for words in _word_hashes(texts)]
 
     def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """A row of samples for each set of shingles."""
+        """A row of samples for each set of shingles. The sets are sampled together, so short ones cost no more."""
         signatures = np.full((len(sets), self.samples), 2**32 - 1, np.uint32)
-        permutations = self._factors[: self.samples].astype(np.uint32)
-        for signature, shingles in zip(signatures, sets):
-            values = ((shingles >> 32) | 1).astype(np.uint32)[:, None]
-            for start in range(0, len(values), _SHINGLES_AT_ONCE):
-                np.minimum(signature, (values[start : start + _SHINGLES_AT_ONCE] * permutations).min(axis=0), signature)
+        values = ((np.concatenate([np.empty(0, np.uint64), *sets]) >> 32) | 1).astype(np.uint32)
+        owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+        for start in range(0, len(values), _PRODUCTS_AT_ONCE):
+            stretch = slice(start, start + _PRODUCTS_AT_ONCE)
+            firsts = np.flatnonzero(np.diff(owners[stretch], prepend=-1))
+            rows = owners[stretch][firsts]
+            signatures[rows] = np.minimum(signatures[rows], self._minima(values[stretch], firsts))
         return signatures
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
@@ -85,6 +89,16 @@ class MinHasher:
             chances = similarity * chances + (1 - similarity) * flip(flip(chances))
         return int(np.searchsorted(np.cumsum(chances), 1 - risk))
 
+    def _shingles(self, words: np.ndarray) -> np.ndarray:
+        shingles = np.sort(np.correlate(words, self._factors[: min(self.shingle_words, len(words))]))
+        return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
+
+    def _minima(self, values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """A row for each run of values that starts at one of ``firsts``: its least value under each permutation."""
+        permutations, step = self._factors[: self.samples, None].astype(np.uint32), _PRODUCTS_AT_ONCE // len(values)
+        permuted = (permutations[start : start + step] * values for start in range(0, self.samples, step))
+        return np.concatenate([np.minimum.reduceat(products, firsts, axis=1) for products in permuted]).T
+
     @cached_property
     def _factors(self) -> np.ndarray:
         count = max(self.samples, self.shingle_words)
@@ -94,3 +108,36 @@ class MinHasher:
 def sketch_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The number of bits in which an odd sketch differs from each of the others."""
     return np.bitwise_count(sketch ^ others).sum(axis=1)
+
+
+def _word_hashes(texts: Sequence[bytes | None]) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each of its words. No word becomes a Python object."""
+    texts = [text or b"" for text in texts]
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(hashes), _WORDS_AT_ONCE):
+        words = slice(first, first + _WORDS_AT_ONCE)
+        hashes[words] = _span_hashes(joined, starts[words], ends[words])
+    bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+    return [hashes[first:last] for first, last in pairwise(bounds)]
+
+
+def _span_hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span: the sum over its pieces of 8 bytes, each mixed with its distance from the span's end.
+
+    No span may be empty, and 7 more bytes must follow the last.
+    """
+    counts = (ends - starts + 7) >> 3
+    firsts = np.cumsum(counts) - counts
+    places = np.repeat(starts - 8 * firsts, counts) + np.arange(0, 8 * counts.sum(), 8)
+    distances = (np.repeat(ends, counts) - places).view(np.uint64)
+    pieces = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))[places]
+    pieces <<= 8 * (8 - np.minimum(distances, 8))  # Drops the bytes beyond the end.
+    pieces += distances * _INCREMENT
+    for shift, multiplier in _MIXING:
+        pieces ^= pieces >> shift
+        pieces *= multiplier
+    return np.add.reduceat(pieces, firsts)

@@ -37,6 +37,9 @@ from cloakroom.sources.scratch import Scratch
 HASHER = MinHasher()
 SIMILARITY = 0.8
 
+# Up to this many suspects are compared in full sooner than they are sketched a second time.
+_FEW_SETS = 64
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -80,7 +83,7 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
         for batch in batches:
             done = 0
             for part in bounded_slices(batch["payload"], row_bytes=4 * hasher.samples):
-                sets = [hasher.shingles(text) for text in to_objects(part)]
+                sets = hasher.shingle_sets(to_objects(part))
                 signatures = hasher.signatures(sets)
                 digests = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
                 yield pa.record_batch(
@@ -144,8 +147,8 @@ def _sketch_matches(limit: int, payloads: Sequence[bytes]) -> Matches:
 
 
 def _set_matches(hasher: MinHasher, limit: int, similarity: Fraction, texts: Sequence[bytes]) -> Matches:
-    sets = [hasher.shingles(text) for text in texts]
-    sketches = hasher.odd_sketches(hasher.signatures(sets))
+    sets = hasher.shingle_sets(texts)
+    sketches = hasher.odd_sketches(hasher.signatures(sets)) if len(sets) > _FEW_SETS else None
     sizes = np.array([len(shingles) for shingles in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered = np.split(numbers, np.cumsum(sizes)[:-1])
@@ -157,7 +160,8 @@ def _set_matches(hasher: MinHasher, limit: int, similarity: Fraction, texts: Seq
 
     def matches(row: int, others: np.ndarray) -> np.ndarray:
         possible = enough(np.minimum(sizes[row], sizes[others]), row, others)
-        possible &= sketch_distances(sketches[row], sketches[others]) <= limit
+        if sketches is not None:
+            possible &= sketch_distances(sketches[row], sketches[others]) <= limit
         if len(tested := others[possible]):
             is_own[numbered[row]] = True
             shared = is_own[np.concatenate([numbered[other] for other in tested])]

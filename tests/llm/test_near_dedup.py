@@ -5,6 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from cloakroom.llm import near_dedup
 from cloakroom.llm.crowds import PrefixFilter
@@ -134,3 +136,25 @@ def test_odd_sketches_estimate_high_similarities(similarity, error):
     shared_bands = np.equal(*map(hasher.band_keys, signatures))
     assert shared_bands.any(axis=1).all()
     assert shared_bands.mean() == pytest.approx(similarity**hasher.band_rows, abs=0.02)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.none() | st.text("aAbé\0\x08\t\n\x0b\r\x0e\x1f \x85\xa0", max_size=40)), st.sampled_from([1, 2, 5]))
+@example(["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "A" * 8, "a" * 8, "a" * 9, "a", "a\0", "\0a", "\0", "\0\0"], 1)
+@example([], 5)
+def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
+    encoded = [None if text is None else text.encode() for text in texts]
+    hashed = [hashes.tolist() for hashes in MinHasher(shingle_words=width).shingle_sets(encoded)]
+    plain = [shingle_set(text, width) for text in texts]
+    assert list(map(len, hashed)) == list(map(len, plain))
+    for a, b in combinations(range(len(texts)), 2):
+        assert len(set(hashed[a]) & set(hashed[b])) == len(plain[a] & plain[b])
+
+
+def test_a_signature_depends_on_its_own_set_alone():
+    hasher, chance = MinHasher(), np.random.default_rng(4)
+    sets = [chance.integers(0, 2**64, size, np.uint64) for size in (0, 1, 2**16 - 1, 0, 300, 150_000, 2, 0)]
+    for signature, shingles in zip(hasher.signatures(sets), sets, strict=True):
+        parts = [hasher.signatures([part])[0] for part in np.array_split(shingles, 7)]
+        assert (signature == np.min(parts, axis=0)).all()
+    assert hasher.signatures([]).shape == (0, hasher.samples)
