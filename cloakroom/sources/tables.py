@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+import math
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +25,10 @@ from cloakroom.sources.filesystem import FileSystem, escape_glob
 Transform = Callable[[DataFrame], DataFrame]
 
 FORMATS = ("parquet", "orc")
+PIECE_BYTES = 32 * 2**20
 
 _FILE = "_file"
+_PIECE = "_piece"
 _MARKS = "_column_marks.json"
 _FEWEST_PARTS_MERGED = 8
 
@@ -33,6 +39,21 @@ def _checked(name: str) -> str:
     return name
 
 
+def _in_pieces(scan: DataFrame, pieces: dict[str, int]) -> DataFrame:
+    """Numbers each row's file, by its place in ``pieces``, and deals its rows in turn to that many numbered pieces."""
+    layout = {
+        "_file_path": pa.array(pieces, pa.string()),
+        _FILE: pa.array(range(len(pieces)), pa.int32()),
+        "_pieces": pa.array(pieces.values(), pa.int32()),
+        "_last_piece": pa.array(itertools.accumulate(pieces.values()), pa.int32()),
+    }
+    # Rows are counted in the scan itself, so that a task that is run again deals them in the same way.
+    rows = scan.withColumns({"_file_path": F.col("_metadata.file_path"), _PIECE: F.monotonically_increasing_id()})
+    rows = rows.join(F.broadcast(scan.sparkSession.createDataFrame(pa.table(layout))), "_file_path", "left")
+    piece = F.col("_last_piece") - F.col(_PIECE) % F.col("_pieces")
+    return rows.withColumn(_PIECE, piece.cast("int")).drop("_file_path", "_pieces", "_last_piece")
+
+
 class Warehouse:
     """A catalog database whose tables each have a folder below ``location``.
 
@@ -81,12 +102,15 @@ class Table:
         self._staged = f"{warehouse.location}/_staged/{name}"
         self._staged_marker = f"{self._staged}/_READY"
         self._emptied_marker = f"{self._staged}/_TABLE_EMPTIED"
+        self._planned_moves = f"{self._staged}/_MOVES"
 
     def exists(self) -> bool:
         return self._files.exists(self._staged_marker) or self._has_files()
 
     def read(self) -> DataFrame:
         """The table's present rows. Read it again after a write."""
+        if moves := self._open_moves():
+            return self._with_marks(self._as_if_moved(moves), self.path)
         if not self._files.exists(self._staged_marker):
             return self._with_marks(self._published(), self.path)
         if self._files.exists(self._emptied_marker):
@@ -144,22 +168,25 @@ class Table:
             rows = rows.join(self.read(), list(key), "left_anti")
         return self.append(rows)
 
-    def amend(self, concerned: Transform, transform: Transform) -> Table:
+    def amend(self, concerned: Transform, transform: Transform, piece_bytes: int = PIECE_BYTES) -> Table:
         """Like `rewrite`, but only for the files in which ``concerned`` finds a row.
 
         ``transform`` may change or drop rows and add columns, and must pass on the columns it does not know.
-        Each file is replaced in one step. After a stop some files are done and some not, so the
-        transformation must be one that can be applied twice.
+        Several tasks share a file of over ``piece_bytes``: one piece takes its name, and the others lie beside it.
+        A job that was stopped may find its change made, so the transformation must be one that can be applied twice.
         """
         stored = self.recover()._published()
-        found = concerned(stored.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
-        # Only paths come back here, of which this process holds the full list anyway.
-        paths = {label: unquote(path) for label, path in found.select(F.sha1(_FILE), _FILE).collect()}
-        old = self._load(paths.values(), stored.schema)
-        new = transform(old.withColumn(_FILE, F.sha1("_metadata.file_path")))
-        self._add_columns(stored, new.drop(_FILE).schema)
+        found = concerned(stored.withColumn(_FILE, F.struct("_metadata.file_size", "_metadata.file_path")))
+        # Only sizes and paths come back here, of which this process holds the full list anyway.
+        files = sorted(found.select(f"{_FILE}.*").distinct().collect(), reverse=True)
+        pieces = {path: math.ceil(size / piece_bytes) for size, path in files}
+        paths = list(map(unquote, pieces))
+        new = transform(_in_pieces(self._load(paths, stored.schema), pieces))
+        self._add_columns(stored, new.drop(_FILE, _PIECE).schema)
         if paths:
-            self._replace_files(new, paths)
+            # Tasks take the pieces in turn, those of large files first. A hash would give some of them many.
+            tasks = min(sum(pieces.values()), shuffle_partitions(new) + sum(size for size, _ in files) // piece_bytes)
+            self._replace_files(new.repartitionById(tasks, _PIECE).drop(_PIECE), paths)
         return self
 
     def upsert(self, changes: DataFrame, part: str, merge: Transform, max_parts: int = 1_000) -> Table:
@@ -188,6 +215,8 @@ class Table:
         """Finishes a replacement that a stopped job had staged. A job calls it before reading what it will replace."""
         if self._files.exists(self._staged_marker):
             self._publish()
+        elif self._files.exists(self._planned_moves):
+            self._finish_moves()
         return self
 
     def tag(self, label: str) -> None:
@@ -239,19 +268,48 @@ class Table:
         if added:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toNullable().toDDL()})")
 
-    def _replace_files(self, rows: DataFrame, paths: dict[str, str]) -> None:
+    def _replace_files(self, rows: DataFrame, paths: Sequence[str]) -> None:
+        """Stages each file's new rows and notes where they belong, so that a stop neither loses nor repeats any."""
         options = {"maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
-        tasks = min(len(paths), shuffle_partitions(rows))
-        rows.repartition(tasks, _FILE).write.save(self._staged, self._format, "overwrite", _FILE, **options)
-        parts = self._files.glob(self._staged, f"{_FILE}=*/part-*")
-        moves = {part: paths[part.split("/")[-2].removeprefix(f"{_FILE}=")] for part in parts}
-        if emptied := set(paths.values()) - set(moves.values()):
+        rows.write.save(self._staged, self._format, "overwrite", _FILE, **options)
+        names = [self._files.absolute(path).removeprefix(f"{self.path}/") for path in paths]
+        sources = {}
+        for part in self._staged_parts():
+            folder, part_name = part.split("/")
+            number = int(folder.removeprefix(f"{_FILE}="))
+            name = names[number]
+            if name in sources:
+                name = posixpath.join(posixpath.dirname(name), part_name.replace("part-", f"part-{number}-", 1))
+            sources[name] = part
+        if emptied := set(names) - set(sources):
             rows.drop(_FILE).limit(0).write.save(f"{self._staged}/empty", self._format)
-            (empty,) = self._files.glob(f"{self._staged}/empty", "part-*")
-            moves |= {self._files.copy(empty, f"{empty}.{number}"): path for number, path in enumerate(emptied)}
-        self._files.move_all(moves)
+            (empty,) = self._staged_parts("empty")
+            for number, name in enumerate(emptied):
+                sources[name] = f"{empty}.{number}"
+                self._files.copy(f"{self._staged}/{empty}", f"{self._staged}/{sources[name]}")
+        self._files.write_json(self._planned_moves, sources)
+        self._finish_moves()
         self._files.remove_own(self._staged)
-        self.spark.catalog.refreshTable(self.sql_name)
+
+    def _staged_parts(self, folders: str = "*") -> list[str]:
+        return ["/".join(path.split("/")[-2:]) for path in self._files.glob(self._staged, f"{folders}/part-*")]
+
+    def _open_moves(self) -> dict[str, str]:
+        """The staged files that `amend` has yet to move into the table, each with its target."""
+        sources = self._files.read_json(self._planned_moves)
+        left = set(self._staged_parts()) if sources else set()
+        return {f"{self._staged}/{part}": f"{self.path}/{name}" for name, part in sources.items() if part in left}
+
+    def _finish_moves(self) -> None:
+        self._files.move_all(self._open_moves())
+        self._published()
+        self._files.move(self._planned_moves, f"{self._staged}/_MOVED")
+
+    def _as_if_moved(self, moves: dict[str, str]) -> DataFrame:
+        self._add_columns(self._published(), self._load(moves).schema)
+        stored = self._published()
+        staying = {self._files.absolute(unquote(path)) for path in stored.inputFiles()} - set(moves.values())
+        return self._load([*staying, *moves], stored.schema)
 
     def _overwrite(self, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.sql_name, self._format, "overwrite", path=self.path, recursiveFileLookup=True)

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cloakroom.errors import SchemaMismatchError, SourceError
-from cloakroom.operators.skew import latest
+from cloakroom.operators.skew import latest, skew_join
 from cloakroom.sources.filesystem import FileSystem
 from cloakroom.sources.tables import Warehouse
 from tests.helpers import stored_values
@@ -105,6 +106,62 @@ def test_amend_rewrites_only_the_files_concerned(spark, tmp_path):
     assert values(table.amend(lambda rows: rows.where("id < 0"), lambda rows: rows.where("false"))) == expected
 
 
+def test_amend_gives_each_file_a_task_of_its_own(spark, warehouse, monkeypatch):
+    table, written, move = warehouse.table("numbers").save(spark.range(0, 80, 1, 8)), [], FileSystem.move
+
+    def noting(files, source, target):
+        written.append(Path(source).name)
+        move(files, source, target)
+
+    monkeypatch.setattr(FileSystem, "move", noting)
+    table.amend(lambda rows: rows.where("id % 10 = 0"), lambda rows: rows.where("id % 10 > 0"))
+    assert sorted(int(name.split("-")[1]) for name in written if name.startswith("part-")) == list(range(8))
+    assert values(table) == [(number,) for number in range(80) if number % 10]
+
+
+def test_amend_shares_a_large_file_among_tasks(spark, warehouse, tmp_path):
+    noise = F.expr("transform(sequence(1, 1000), n -> xxhash64(id, n))")
+    table = warehouse.table("wide").save(spark.range(0, 5_000, 1, 1).withColumn("noise", noise))
+    table.amend(lambda rows: rows.where("id < 2"), lambda rows: rows.where("id >= 2"))
+    assert [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")] == [2_499, 2_499]
+    intact = table.read().where(F.col("noise") == noise).select("id")
+    assert sorted(intact.collect()) == [(number,) for number in range(2, 5_000)]
+
+
+def test_pieces_stay_in_their_part_and_keep_repeated_rows(spark, warehouse, tmp_path, as_on_a_cluster):
+    table, unwanted = warehouse.table("loads"), spark.range(1, 2)
+    for part, kept in (("first", 7), ("second", None)):
+        table.append(spark.range(0, 50, 1, 1).select(F.when(F.col("id") < 9, 1).otherwise(kept).alias("id")), part)
+    table.amend(lambda rows: rows, lambda rows: skew_join(rows, unwanted, "id", "left_anti"), piece_bytes=200)
+    assert dict(table.read().groupBy("id").count().collect()) == {7: 41, None: 41}
+    assert stored_values(tmp_path) == {7, None} and len(list(tmp_path.rglob("second/*.parquet"))) > 1
+    assert values(table.append(spark.sql("SELECT 8 AS id"), "second")) == [(7,)] * 41 + [(8,)]
+
+
+@pytest.mark.parametrize(("format", "moved"), [("parquet", 0), ("parquet", 3), ("parquet", None), ("orc", 3)])
+def test_rows_survive_a_stop_while_pieces_are_moved_in(spark, tmp_path, monkeypatch, format, moved):
+    def move_some(files, targets):
+        for source, target in list(targets.items())[:moved]:
+            files.move(source, target)
+        raise Stopped
+
+    place = str(tmp_path / "a place")
+    table = Warehouse(spark, place, format=format).table("numbers").save(spark.range(0, 40, 1, 4))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "move_all", move_some)
+        table.amend(
+            lambda rows: rows.where("id < 30"),
+            lambda rows: rows.where("id > 11").withColumn("seen", F.lit("x")),
+            piece_bytes=100,
+        )
+    # As in a new session, whose catalog does not know the table.
+    spark.sql(f"DROP TABLE {table.sql_name}")
+    expected = [(number, "x" if number < 30 else None) for number in range(12, 40)]
+    assert values(table) == values(table.recover()) == sorted(spark.table(table.sql_name).collect()) == expected
+    every_file = spark.read.load([str(path) for path in tmp_path.rglob("part-*")], format, "id long")
+    assert sorted(row.id for row in every_file.collect()) == list(range(12, 40))
+
+
 def test_a_small_upsert_rewrites_no_file_of_a_large_table(spark, warehouse, tmp_path):
     table = warehouse.table("states").upsert(spark.range(10_000).withColumn("version", F.lit(1)), "first", newest)
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
